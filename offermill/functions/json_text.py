@@ -13,20 +13,26 @@ from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Opens an object, and has neither a single quote outside strings nor a control character inside.
-_STANDARD_QUOTING = r"""\A\s*+\{(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
+# Valid objects of strings, integers and nulls, nested once at most: nearly every log record.
+_STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
+_SCALAR = rf"{_STRING}|0|-?[1-9]\d*|null"
+_OBJECT_OF = r"\{{(?:{0}: ?(?:{1})(?:, ?(?=\")|(?=\}})))*+\}}".format
+_SHALLOW_OBJECT = rf"\A{_OBJECT_OF(_STRING, f'{_SCALAR}|{_OBJECT_OF(_STRING, _SCALAR)}')}\z"
+
+# Text that opens an object, in which every string is valid and no single quote stands outside one.
+_STANDARD_QUOTING = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
 _END_MARK = "end of the enclosed record"
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON object; false for null.
+    """Whether ``text`` is exactly one valid JSON object; null for null.
 
-    The text is read as the first element of an array. Only if it is one whole value does the
-    mark placed behind it come out as the second element.
+    Unless its shape already proves that, the text is parsed as the first element of an array.
+    Only if it is one whole value does the mark placed behind it come out as the second element.
     """
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     is_one_value = F.get_json_object(enclosed, "$[1]").eqNullSafe(_END_MARK)
-    return text.rlike(_STANDARD_QUOTING) & is_one_value
+    return text.rlike(_SHALLOW_OBJECT) | (text.rlike(_STANDARD_QUOTING) & is_one_value)
 
 
 def json_field(text: Column, key: str) -> Column:

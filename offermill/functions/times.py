@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 Instant = str | date | datetime
 
 # A day as the log files write it, optionally followed by a time of day.
-_LOG_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d)?\z"
+_LOG_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d)?\z"
 
 
 def as_datetime(instant: Instant) -> datetime:

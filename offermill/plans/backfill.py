@@ -27,10 +27,11 @@ RUN_END = "run_end"
 _FINISHED = "_FINISHED"
 
 
-def weekly_ends(prints: DataFrame, weeks: int) -> list[date]:
-    """The latest print day and the same weekday before it, ``weeks`` dates in all."""
-    latest = Windows().anchored(prints).end
-    return [latest.date() - timedelta(weeks=back) for back in range(weeks)] if latest else []
+def weekly_ends(windows: Windows, weeks: int) -> list[date]:
+    """The day on which ``windows`` end and the same weekday before it, ``weeks`` dates in all."""
+    if windows.end is None:
+        return []
+    return [windows.end.date() - timedelta(weeks=back) for back in range(weeks)]
 
 
 def stage_span(logs: EventLogs, runs: Sequence[Windows]) -> EventLogs:

@@ -1,8 +1,11 @@
 """The plan of the training dataset: recent prints, their click label and their pair's history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offermill.columns import DATASET_COLUMNS, EVENT_KEY, PAIR
+from offermill.columns import DATASET_COLUMNS, EVENT_KEY, LOG, PAIR, TIME
+from offermill.frames import union_named
+from offermill.functions.times import time_literal
 from offermill.logs import EventLogs
 from offermill.operators.activity import pair_history
 from offermill.operators.history import attach_features
@@ -33,3 +36,18 @@ def build_dataset(
     """`enrich_recent_prints` cut to the eight columns of the training dataset, in their order."""
     enriched = enrich_recent_prints(logs.without_extras(), windows, nulls_match=nulls_match)
     return enriched.select(*DATASET_COLUMNS)
+
+
+def window_coverage(logs: EventLogs, windows: Windows = Windows()) -> DataFrame:
+    """A dry run that reads times only: the window bounds, and each log's rows inside and outside."""
+    windows = windows.anchored(logs.prints)
+    figures = (
+        time_literal(windows.history_start).alias("history_start"),
+        time_literal(windows.recent_start).alias("recent_start"),
+        time_literal(windows.end).alias("window_end"),
+        F.count("*").alias("row_count"),
+        F.count_if(windows.history()).alias("history_rows"),
+        F.count_if(windows.recent()).alias("recent_rows"),
+        F.count_if(F.col(TIME).isNull()).alias("undated_rows"),
+    )
+    return union_named(logs.map(lambda table: table.agg(*figures)).by_name(), LOG)

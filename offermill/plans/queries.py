@@ -9,7 +9,7 @@ from offermill.functions.times import Instant
 from offermill.functions.values import cents
 from offermill.plans.backfill import backfill, read_runs, weekly_ends
 from offermill.plans.build import publish_release, run_build, run_build_from_lines, run_labelling
-from offermill.plans.dataset import build_dataset
+from offermill.plans.dataset import build_dataset, window_coverage
 from offermill.plans.reconcile import late_row_changes
 from offermill.sources.event_table import EventMapping, split_event_table
 from offermill.sources.folder import (
@@ -84,6 +84,11 @@ def publish_dataset_with_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_release(logs, scratch_path(spark, "release"))
 
 
+def window_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The windows that a build would use now, and how many rows of each raw log fall in them."""
+    return window_coverage(load_feed(spark, sf_dir))
+
+
 def label_all_prints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw print, whatever its date, with its payload, delivery date and click label."""
     prints = load_log(spark, sf_dir, "prints").select(*EVENT_KEY, PAYLOAD, LANDED)
@@ -93,7 +98,7 @@ def label_all_prints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_weekly_datasets(spark: SparkSession, sf_dir: str, weeks: int = 5) -> DataFrame:
     """The raw feed's datasets for the latest print day and for the weeks before it."""
     logs, output = load_feed(spark, sf_dir), scratch_path(spark, "runs")
-    backfill(logs, output, weekly_ends(logs.prints, weeks))
+    backfill(logs, output, weekly_ends(Windows().anchored(logs.prints), weeks))
     return read_runs(spark, output)
 
 

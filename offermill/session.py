@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     # Logs compress to a few bytes per row and cost CPU to parse: small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Lets jobs, micro-batches and iterations reuse each other's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,10 +7,10 @@ rejection. The canonical columns are meaningful for accepted lines only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.columns import AMOUNT, LOG, OFFER, TIME, USER
+from offermill.columns import AMOUNT, LOG, OFFER, PAYLOAD, TIME, USER
 from offermill.frames import computed_once, union_named
 from offermill.functions.csv_text import csv_fields
-from offermill.functions.json_text import json_field, json_object
+from offermill.functions.json_text import json_object
 from offermill.functions.times import parse_log_time
 from offermill.functions.values import any_of, is_blank
 from offermill.logs import OFFER_ENTRY, EventLogs
@@ -21,8 +21,7 @@ OUTCOME = "outcome"
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_json", "missing_column", "bad_fields", "bad_time", "bad_amount")
 
-# The fields of a print or tap record, and the columns that a payment file must have.
-EVENT_FIELDS = ("day", "event_data", "user_id")
+# The columns that a payment file must have.
 PAY_COLUMNS = ("pay_date", "total", "user_id", "value_prop")
 
 _PLAIN_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
@@ -40,8 +39,8 @@ def is_rejected() -> Column:
 
 def judge_json_lines(lines: DataFrame) -> DataFrame:
     """Judge and parse lines of print or tap files, each of which should be one JSON object."""
-    schema = ", ".join(f"{name} string" for name in EVENT_FIELDS)
-    parsed = computed_once(lines.withColumn("record", json_object(F.col(LINE), schema)), "record")
+    record = json_object(F.col(LINE), "day string, user_id string")
+    parsed = computed_once(lines.withColumn("record", record), "record")
     timed = parsed.withColumn(TIME, parse_log_time(F.col("record.day")))
     outcome = (
         F.when(is_blank(F.col(LINE)), "blank")
@@ -55,7 +54,7 @@ def judge_json_lines(lines: DataFrame) -> DataFrame:
         LINE,
         outcome.alias(OUTCOME),
         F.col("record.user_id").alias(USER),
-        json_field(F.col("record.event_data"), OFFER_ENTRY).alias(OFFER),
+        F.get_json_object(LINE, f"$.{PAYLOAD}.{OFFER_ENTRY}").alias(OFFER),
         TIME,
     )
 

@@ -32,3 +32,8 @@ def source_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def normalize_event_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw feed, stored as one canonical table divided by log and day."""
     return store_events(stored_feed(spark, sf_dir), scratch_path(spark, "events"))
+
+
+def source_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows each raw log has; fails if one lacks a required column."""
+    return stored_feed(spark, sf_dir).canonical().row_counts()
