@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, EVENT_KEY, OFFER, PAIR, TIME, USER, WEEK
-from offermill.frames import where_known
+from offermill.frames import per_key, where_known
 from offermill.functions.times import micros_between, week_start
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.activity import MEASURES, clicked_prints, daily_activity, summed
@@ -50,7 +50,7 @@ def exposure_curves(prints: DataFrame, taps: DataFrame) -> DataFrame:
     events = where_known(stack_logs({"prints": prints, "taps": taps}), *EVENT_KEY)
     exposures = daily_activity(events).where(F.col("print_count") > 0)
     clicked = F.col("tap_count") > 0
-    by_day = Window.partitionBy(*PAIR).orderBy(DAY)
+    by_day = per_key(*PAIR).orderBy(DAY)
     earlier_clicks = F.count_if(clicked).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     numbered = exposures.withColumns(
         {"exposure_no": F.row_number().over(by_day), "clicked_before": earlier_clicks > 0}

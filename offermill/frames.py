@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +51,15 @@ def where_known(table: DataFrame, *names: str) -> DataFrame:
     return computed_once(table, *names).where(all_of(named(name).isNotNull() for name in names))
 
 
+def per_key(*keys: str) -> WindowSpec:
+    """A window over the rows that share ``keys``.
+
+    The leading hash changes no group. It lets the sort settle most comparisons on one number
+    instead of on several texts.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def rank_within(
     table: DataFrame,
     group: Sequence[str],

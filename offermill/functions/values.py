@@ -1,8 +1,6 @@
 """Expressions for missing values, money and column types."""
 
-import math
 import re
-import sys
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
@@ -14,7 +12,8 @@ from pyspark.sql import types as T
 FLOATING = (T.FloatType, T.DoubleType)
 TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-_LARGEST_LOG = math.log(sys.float_info.max)
+# The largest whole number whose exponential is still a finite double.
+_LARGEST_LOG = 709.0
 
 
 def named(name: str) -> Column:

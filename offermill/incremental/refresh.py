@@ -1,7 +1,7 @@
 """A stored dataset that each daily delivery moves forward, without the logs being read again."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from offermill.columns import (
     TIME,
     USER,
 )
+from offermill.frames import per_key
 from offermill.functions.times import time_literal, week_start, weeks_before
 from offermill.functions.values import or_zero
 from offermill.incremental.activity import ACTIVITY_SCHEMA
@@ -79,7 +80,7 @@ def dataset_from_activity(activity: DataFrame, windows: Windows) -> DataFrame:
     A single shuffle by pair serves label and features; the calendar bounds a pair's rows.
     """
     timed = activity.withColumn(TIME, F.col(DAY).cast("timestamp_ntz")).where(windows.either())
-    by_day = Window.partitionBy(*PAIR).orderBy(DAY)
+    by_day = per_key(*PAIR).orderBy(DAY)
     same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
     counts_as_history = windows.history() & F.col(USER).isNotNull() & F.col(OFFER).isNotNull()
     features = (

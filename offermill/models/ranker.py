@@ -1,11 +1,11 @@
 """Learning in which order to show a user the day's offers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.analytics.ranking import RANK
 from offermill.columns import DAY, LABEL, OFFER, PAIR, TIME, USER
-from offermill.frames import rank_within, where_known
+from offermill.frames import per_key, rank_within, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs
 from offermill.models.click import ClickModel
@@ -60,7 +60,7 @@ def _exposures(days: DataFrame, windows: Windows) -> DataFrame:
     prior_clicks = _PRIOR_EXPOSURES * (clicked + 1) / (shown + 2)
     offer_rate = (or_zero("offer_clicked") + prior_clicks) / (or_zero("offer_shown") + _PRIOR_EXPOSURES)
 
-    pair = Window.partitionBy(*PAIR)
+    pair = per_key(*PAIR)
     pair_totals = {
         f"pair_{name}": or_zero(F.sum(F.when(windows.history(), F.col(name))).over(pair))
         for name in ("shown", LABEL, "paid")

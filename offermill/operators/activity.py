@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.columns import AMOUNT, DAY, EVENT_KEY, FEATURES, LABEL, OFFER, PAIR, TIME, USER
-from offermill.frames import computed_once, where_known
+from offermill.frames import computed_once, per_key, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, is_from
 from offermill.operators.history import attach_features
@@ -100,7 +100,7 @@ def rolling_history(logs: EventLogs, days: int = LOOKBACK_DAYS) -> DataFrame:
     if days < 1:
         raise ValueError(f"the history must span at least one day, not {days}")
     activity = daily_activity(logs.where(F.col(TIME).isNotNull()).stacked())
-    preceding = Window.partitionBy(*PAIR).orderBy(F.unix_date(DAY)).rangeBetween(-days, -1)
+    preceding = per_key(*PAIR).orderBy(F.unix_date(DAY)).rangeBetween(-days, -1)
     has_pair = F.col(USER).isNotNull() & F.col(OFFER).isNotNull()
     features = (
         or_zero(F.when(has_pair, F.sum(name).over(preceding))).alias(f"{name}_{days}d")

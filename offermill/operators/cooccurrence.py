@@ -1,13 +1,11 @@
 """Counting in how many baskets two items meet, without listing the pairs of any basket.
 
-Items are numbered, and a basket is packed into one 64-bit mask per block of 64 items. Executors
-multiply batches of masks as 0/1 matrices and emit one partial count per pair and task.
+Items are numbered, and a basket is packed into one 64-bit mask per block of 64 items. Each item
+then adds its basket's mask to 64 counters, which are summed on the map side.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,43 +61,27 @@ def count_meetings(
     """
     left_side = (F.col("block").alias("left_block"), left.alias("left_mask"))
     right_side = (F.col("block").alias("right_block"), right.alias("right_mask"))
-    occupied = (F.col("left_mask") != 0) & (F.col("right_mask") != 0)
     if item_count <= BLOCK_ITEMS:
-        tiles = packed.select(*left_side, *right_side).where(occupied)
+        tiles = packed.select(*left_side, *right_side)
     else:
-        tiles = (
-            packed.select(*basket, *left_side)
-            .join(packed.select(*basket, *right_side), list(basket))
-            .where(occupied)
-            .drop(*basket)
-        )
-    alike = tiles.groupBy(*tiles.columns).count().sortWithinPartitions("left_block", "right_block")
-    partial = alike.mapInArrow(_tile_multiplier(), "left_no bigint, right_no bigint, baskets bigint")
-    return partial.groupBy("left_no", "right_no").agg(F.sum("baskets").alias("baskets"))
-
-
-def _tile_multiplier():
-    """The task function, as a closure so that executors need not have this package installed."""
-    width = BLOCK_ITEMS
-
-    def bits(masks: np.ndarray) -> np.ndarray:
-        octets = masks.astype("<i8").view(np.uint8).reshape(-1, 8)
-        return np.unpackbits(octets, axis=1, bitorder="little").astype(np.float64)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = {name: batch[name].to_numpy() for name in batch.schema.names}
-            turns = np.diff(column["left_block"]) | np.diff(column["right_block"])
-            for tile in np.split(np.arange(batch.num_rows), np.flatnonzero(turns) + 1):
-                weighted = bits(column["left_mask"][tile]) * column["count"][tile, None]
-                counts = weighted.T @ bits(column["right_mask"][tile])
-                lefts, rights = np.nonzero(counts)
-                yield pa.record_batch(
-                    {
-                        "left_no": column["left_block"][tile[0]] * width + lefts,
-                        "right_no": column["right_block"][tile[0]] * width + rights,
-                        "baskets": counts[lefts, rights].astype(np.int64),
-                    }
-                )
-
-    return multiply
+        lefts, rights = packed.select(*basket, *left_side), packed.select(*basket, *right_side)
+        # A basket that spans many blocks yields many tiles; these are dealt out again.
+        tiles = lefts.join(rights, list(basket)).repartition(*basket, "left_block")
+
+    width = max(1, min(item_count, BLOCK_ITEMS))
+    places = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+    counters = (F.sum(F.bit_get("right_mask", F.lit(place))) for place in range(width))
+    return (
+        tiles.where((F.col("left_mask") != 0) & (F.col("right_mask") != 0))
+        .withColumn("place", places)
+        .where(F.bit_get("left_mask", "place") == 1)
+        .groupBy(_item_no("left_block").alias("left_no"), "right_block")
+        .agg(F.array(*counters).alias("counters"))
+        .select("left_no", "right_block", F.posexplode("counters").alias("place", "baskets"))
+        .where(F.col("baskets") > 0)
+        .select("left_no", _item_no("right_block").alias("right_no"), "baskets")
+    )
+
+
+def _item_no(block: str) -> Column:
+    return F.col(block) * BLOCK_ITEMS + F.col("place")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offermill.frames import literal_table, record
+from offermill.frames import literal_table, record, union_all
 from offermill.functions.values import or_zero
 from offermill.storage.scratch import materialize
 
@@ -89,9 +89,9 @@ def summarize(
     distribution: DataFrame, names: Sequence[str], figures: Mapping[str, Column]
 ) -> DataFrame:
     """Aggregate `distributions` to one row per series in ``names``; all null for an empty one."""
-    found = distribution.groupBy(SERIES).agg(*(value.alias(name) for name, value in figures.items()))
-    wanted = literal_table(distribution.sparkSession, zip(names), f"{SERIES} string")
-    return wanted.join(found, SERIES, "left")
+    placeholders = literal_table(distribution.sparkSession, zip(names), f"{SERIES} string")
+    aggregates = (value.alias(name) for name, value in figures.items())
+    return union_all([distribution, placeholders]).groupBy(SERIES).agg(*aggregates)
 
 
 def mean(sample: str = "rows") -> Column:
@@ -102,7 +102,7 @@ def mean(sample: str = "rows") -> Column:
 def squared_deviations() -> Column:
     """Aggregate over `distributions`: the sum of all rows' squared distances from the mean."""
     distance = F.col(VALUE) - F.col("mass_total") / F.col("rows_total")
-    return F.when(F.count("*") > 1, F.sum(distance * distance * F.col("rows"))).otherwise(0.0)
+    return F.when(F.count(VALUE) > 1, F.sum(distance * distance * F.col("rows"))).otherwise(0.0)
 
 
 def quantile(share: float) -> Column:

@@ -14,7 +14,7 @@ from offermill.frames import literal_table
 from offermill.functions.times import time_literal
 from offermill.logs import EventLogs
 from offermill.plans.dataset import build_dataset
-from offermill.session import side_by_side
+from offermill.session import for_each, side_by_side
 from offermill.storage.files import Location
 from offermill.storage.scratch import materialize
 from offermill.storage.sinks import write_table
@@ -66,8 +66,7 @@ def backfill(
         (folder / _FINISHED).write_text("")
         log.info("Stored the run that ends on %s", end)
 
-    side_by_side(logs.spark, [partial(build, end) for end in runs])
-    return list(runs)
+    return list(for_each(logs.spark, runs, build))
 
 
 def finished_runs(spark: SparkSession, output: str) -> list[date]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.columns import EVENT_KEY, FEATURES, LABEL
-from offermill.frames import aggregate_to_rows, record, union_all, union_named
+from offermill.frames import aggregate_to_rows, record, union_named
 from offermill.functions.values import any_of, cents, in_cents, or_zero, type_name
 from offermill.operators import ordered
 from offermill.operators.ordered import SERIES, VALUE

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, LANDED, LOG, TIME
-from offermill.frames import union_named
+from offermill.frames import per_key, union_named
 from offermill.functions.values import or_zero, value_or_null
 from offermill.logs import EventLogs, source_column
 
@@ -67,7 +67,7 @@ def _audit(table: DataFrame, name: str, very_late_days: int) -> DataFrame:
         LANDED,
         F.datediff(LANDED, day).alias("delay"),
     ).agg(F.count("*").alias("copies"))
-    first_time = F.col(LANDED) == F.min(LANDED).over(Window.partitionBy(*content))
+    first_time = F.col(LANDED) == F.min(LANDED).over(per_key(*content))
     is_new, copies, delay = F.col("is_new"), F.col("copies"), F.col("delay")
 
     def total(rows: Column, condition: Column) -> Column:

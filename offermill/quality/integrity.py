@@ -1,10 +1,10 @@
 """Checks across logs: events that nothing explains, and accounts that behave unlike people."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, EVENT_KEY, PAIR, USER
-from offermill.frames import record, where_known
+from offermill.frames import per_key, record, where_known
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.activity import clicked_prints, daily_activity
 from offermill.operators.ordered import distributions, quantile
@@ -19,7 +19,7 @@ def orphan_events(logs: EventLogs, lookback_days: int = LOOKBACK_DAYS) -> DataFr
     second check a tap, on its day or in the ``lookback_days`` before.
     """
     activity = daily_activity(where_known(logs.stacked(), *EVENT_KEY))
-    so_far = Window.partitionBy(*PAIR).orderBy(DAY)
+    so_far = per_key(*PAIR).orderBy(DAY)
 
     def days_since(count: str) -> Column:
         return F.datediff(DAY, F.max(F.when(F.col(count) > 0, F.col(DAY))).over(so_far))

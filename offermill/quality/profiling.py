@@ -3,6 +3,7 @@
 A value is *missing* if it is null or NaN. Deviations are of the sample form.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.columns import FEATURES, LABEL, OFFER, TIME, USER
-from offermill.frames import aggregate_to_rows, literal_table, record
+from offermill.frames import aggregate_to_rows, literal_table, record, union_all
 from offermill.functions.values import TEMPORAL, named, or_zero, type_name, value_or_null
 from offermill.operators import ordered
 from offermill.operators.ordered import SERIES, VALUE
@@ -40,7 +41,7 @@ def quality_metrics(table: DataFrame) -> DataFrame:
 
 def missing_values(table: DataFrame) -> DataFrame:
     """One row per column: its type, and the count and percentage of its missing values."""
-    counts = aggregate_to_rows(
+    return aggregate_to_rows(
         table,
         (
             {
@@ -48,11 +49,11 @@ def missing_values(table: DataFrame) -> DataFrame:
                 "data_type": F.lit(type_name(field.dataType)),
                 "total_rows": F.count("*"),
                 "missing_count": F.count_if(value_or_null(field).isNull()),
+                "missing_percent": _percent(F.count_if(value_or_null(field).isNull())),
             }
             for field in table.schema
         ),
     )
-    return counts.withColumn("missing_percent", _percent("missing_count", "total_rows"))
 
 
 def describe(table: DataFrame) -> DataFrame:
@@ -94,40 +95,31 @@ def column_summary(table: DataFrame) -> DataFrame:
     """One row per column: its missing values, and the figures that suit its type.
 
     Text has ``unique_count``, numbers ``mean`` and ``std``, times ``min_time`` and ``max_time``.
-    Distinct values are counted in a narrow scan of their own: in a shared aggregation, each of
-    them would carry the state of all other figures through the shuffle.
+    Text gets a scan of its own: in a shared aggregation, each of its distinct values would carry
+    the state of all other figures through the shuffle.
     """
 
     def figures(ordinal: int, field: T.StructField) -> dict[str, Column]:
-        value = value_or_null(field)
-        number = (value if _is_numeric(field) else F.lit(None)).cast("double")
-        time = (value if isinstance(field.dataType, TEMPORAL) else F.lit(None)).cast("timestamp_ntz")
+        value, nothing = value_or_null(field), F.lit(None)
+        is_time = isinstance(field.dataType, TEMPORAL)
         return {
             "column_name": F.lit(field.name),
             "ordinal": F.lit(ordinal),
             "data_type": F.lit(type_name(field.dataType)),
             "total_rows": F.count("*"),
             "null_count": F.count_if(value.isNull()),
-            "mean": F.avg(number),
-            "std": F.stddev_samp(number),
-            "min_time": F.min(time),
-            "max_time": F.max(time),
+            "null_percent": _percent(F.count_if(value.isNull())),
+            "unique_count": (F.count_distinct(value) if _is_text(field) else nothing).cast("bigint"),
+            "mean": (F.avg(value) if _is_numeric(field) else nothing).cast("double"),
+            "std": (F.stddev_samp(value) if _is_numeric(field) else nothing).cast("double"),
+            "min_time": (F.min(value) if is_time else nothing).cast("timestamp_ntz"),
+            "max_time": (F.max(value) if is_time else nothing).cast("timestamp_ntz"),
         }
 
-    plain = aggregate_to_rows(table, (figures(*entry) for entry in enumerate(table.schema, 1)))
-    return _with_unique_counts(plain, table).select(
-        "column_name",
-        "ordinal",
-        "data_type",
-        "total_rows",
-        "null_count",
-        _percent("null_count", "total_rows").alias("null_percent"),
-        "unique_count",
-        "mean",
-        "std",
-        "min_time",
-        "max_time",
-    )
+    scans = defaultdict(list)
+    for ordinal, field in enumerate(table.schema, 1):
+        scans[_is_text(field)].append(figures(ordinal, field))
+    return union_all(aggregate_to_rows(table, rows) for rows in scans.values())
 
 
 def overview(dataset: DataFrame) -> DataFrame:
@@ -169,19 +161,13 @@ def _is_numeric(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.NumericType)
 
 
-def _percent(part: str, whole: str) -> Column:
-    return F.try_divide(100.0 * F.col(part), F.col(whole))
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)
 
 
-def _with_unique_counts(summary: DataFrame, table: DataFrame) -> DataFrame:
-    texts = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
-    if not texts:
-        return summary.withColumn("unique_count", F.lit(None).cast("bigint"))
-    counts = aggregate_to_rows(
-        table,
-        ({"column_name": F.lit(name), "unique_count": F.count_distinct(named(name))} for name in texts),
-    )
-    return summary.join(counts, "column_name", "left")
+def _percent(count: Column) -> Column:
+    """Aggregate: ``count`` as a percentage of all rows; null without rows."""
+    return F.try_divide(100.0 * count, F.count("*"))
 
 
 def _comparable(value: Column, data_type: T.DataType) -> Column:

@@ -15,6 +15,7 @@ from offermill.quality.integrity import abnormal_users, orphan_events
 from offermill.quality.quarantine import quarantine_events
 from offermill.quality.report import write_summary_report
 from offermill.quality.validation import check_schema, warn_of_violations
+from offermill.session import for_each
 from offermill.sources.folder import FLAT, load_feed, load_log, load_table, stored_feed
 from offermill.storage.scratch import scratch_path
 from offermill.windows import LOOKBACK_DAYS, Windows
@@ -139,7 +140,7 @@ def _per_table(
     profile: Callable[[DataFrame], DataFrame],
     names: tuple[str, ...] = LOG_TABLES,
 ) -> DataFrame:
-    profiles = {name: profile(load_table(spark, data_dir, name)) for name in names}
+    profiles = for_each(spark, names, lambda name: profile(load_table(spark, data_dir, name)))
     return union_named(profiles, "table_name")
 
 

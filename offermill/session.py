@@ -1,7 +1,8 @@
 """Session settings that suit the jobs, and a way to run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,3 +50,9 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each[K, V](spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
+    """Run ``action`` for all ``keys`` `side_by_side`, and return the results by key."""
+    results = side_by_side(spark, [partial(action, key) for key in keys])
+    return dict(zip(keys, results, strict=True))

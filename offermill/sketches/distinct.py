@@ -9,6 +9,7 @@ from offermill.functions.values import all_of, or_zero
 from offermill.operators.cooccurrence import ITEM_NO, catalog_pairs, describe_pairs
 from offermill.operators.ordered import number_rows
 from offermill.operators.skew import LookupTable
+from offermill.sketches.merging import group_by_source
 from offermill.windows import Windows
 
 # A sketch has 2**PRECISION one-byte registers, for a standard error of 0.6%.
@@ -27,14 +28,15 @@ def log_cardinalities(events: DataFrame) -> DataFrame:
         # The hash passes over nulls, so the flags keep (null, x) apart from (x, null).
         "events": F.xxhash64(*EVENT_KEY, *(F.isnull(key) for key in EVENT_KEY)),
     }
-    hashed = computed_once(events, OFFER).select(*(value.alias(name) for name, value in hashes.items()))
+    sketches = (F.hll_sketch_agg(value, PRECISION).alias(name) for name, value in hashes.items())
+    partial = group_by_source(computed_once(events, OFFER)).agg(F.count("*").alias("rows"), *sketches)
     return aggregate_to_rows(
-        hashed,
+        partial,
         (
             {
                 "measure": F.lit(name),
-                "row_count": F.count("*"),
-                "estimate": F.hll_sketch_estimate(F.hll_sketch_agg(name, PRECISION)),
+                "row_count": or_zero(F.sum("rows")),
+                "estimate": F.hll_sketch_estimate(F.hll_union_agg(name)),
             }
             for name in hashes
         ),
@@ -74,7 +76,8 @@ def audience_overlap(prints: DataFrame) -> DataFrame:
 
     The log is reduced to one sketch per offer, so the cost beyond one scan is that of the result.
     """
-    audiences = where_known(prints, *PAIR).groupBy(OFFER).agg(_audience())
+    partial = group_by_source(where_known(prints, *PAIR), OFFER).agg(_audience())
+    audiences = partial.groupBy(OFFER).agg(F.hll_union_agg("audience").alias("audience"))
     offers = LookupTable.of(number_rows(audiences, OFFER, ITEM_NO), row_bytes=1 << PRECISION)
     pairs = describe_pairs(
         catalog_pairs(prints.sparkSession, offers.row_count),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from offermill.columns import OFFER, PAIR, USER
 from offermill.frames import where_known
+from offermill.sketches.merging import group_by_source
 
-# Sketches of all input partitions are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
 # A sketch that tracks k items overcounts by at most this many k-ths of all rows.
 _ERROR_FACTOR = 3.5 * 0.75
 
@@ -33,9 +32,7 @@ def heavy_keys(events: DataFrame, share: float = 0.002, error: float = 0.0005) -
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(tracked))
     heavy = (
-        where_known(events, *PAIR)
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
+        group_by_source(where_known(events, *PAIR))
         .agg(F.count("*").alias("rows"), *sketches)
         .unpivot("rows", list(keys), "kind", "sketch")
         .groupBy("kind")

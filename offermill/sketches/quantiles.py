@@ -14,7 +14,7 @@ def feature_quantiles(
     dataset: DataFrame,
     percents: Sequence[int] = (25, 50, 75, 90, 99),
     features: Sequence[str] = FEATURES,
-    accuracy: int = 10_000,
+    accuracy: int = 4000,
 ) -> DataFrame:
     """Estimate each feature's percentiles by values whose rank is off by ``1/accuracy`` at most."""
     shares = [percent / 100 for percent in percents]

@@ -2,16 +2,15 @@
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import DAY, LOG, TIME
+from offermill.columns import DAY, EVENT_KEY, LOG, TIME
 from offermill.frames import union_named
 from offermill.functions.times import Instant, time_literal
 from offermill.logs import EventLogs
-from offermill.session import side_by_side
+from offermill.session import for_each
 from offermill.sources.lines import FILE, LINE, LINE_NO
 from offermill.sources.parsing import (
     ACCEPTED,
@@ -47,7 +46,7 @@ def ingest_lines(
         kept_text = F.when(is_rejected(), F.col(LINE))
         return materialize(verdicts.withColumn(LINE, kept_text), f"judged-{name}")
 
-    judged = dict(zip(lines, side_by_side(spark, [partial(judge, name) for name in lines])))
+    judged = for_each(spark, lines, judge)
     _report_outcomes(union_named(judged, LOG), strict)
 
     def store(name: str) -> DataFrame:
@@ -55,7 +54,7 @@ def ingest_lines(
         accepted = judged[name].where(is_accepted()).drop(LINE, OUTCOME)
         return write_table(accepted, f"{output}/{name}")
 
-    return dict(zip(lines, side_by_side(spark, [partial(store, name) for name in lines])))
+    return for_each(spark, lines, store)
 
 
 def quarantined(judged: DataFrame, *extra: str) -> DataFrame:
@@ -87,9 +86,12 @@ def read_events(
 
 def _report_outcomes(judged: DataFrame, strict: bool) -> None:
     damage = []
-    for name, outcome, count in sorted(judged.groupBy(LOG, OUTCOME).count().collect()):
+    counts = judged.groupBy(LOG, OUTCOME).agg(F.count("*"), *map(F.count, EVENT_KEY))
+    for name, outcome, count, *filled in sorted(counts.collect()):
         if outcome == ACCEPTED:
             log.info("Loaded %d rows of %s", count, name)
+            if absent := [column for column, values in zip(EVENT_KEY, filled) if not values]:
+                log.warning("No row of %s has a value for %s", name, ", ".join(absent))
         elif outcome in REJECTIONS:
             damage.append(f"{count} of {name} as {outcome}")
     if damage and strict:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offermill.columns import AMOUNT, LOG, OFFER, PAYLOAD, TIME, USER
 from offermill.frames import computed_once, union_named
 from offermill.functions.csv_text import csv_fields
-from offermill.functions.json_text import json_object
+from offermill.functions.json_text import is_json_object, json_field
 from offermill.functions.times import parse_log_time
 from offermill.functions.values import any_of, is_blank
 from offermill.logs import OFFER_ENTRY, EventLogs
@@ -21,7 +21,8 @@ OUTCOME = "outcome"
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_json", "missing_column", "bad_fields", "bad_time", "bad_amount")
 
-# The columns that a payment file must have.
+# The fields of a print or tap record, and the columns that a payment file must have.
+EVENT_FIELDS = ("day", "event_data", "user_id")
 PAY_COLUMNS = ("pay_date", "total", "user_id", "value_prop")
 
 _PLAIN_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
@@ -39,24 +40,23 @@ def is_rejected() -> Column:
 
 def judge_json_lines(lines: DataFrame) -> DataFrame:
     """Judge and parse lines of print or tap files, each of which should be one JSON object."""
-    record = json_object(F.col(LINE), "day string, user_id string")
-    parsed = computed_once(lines.withColumn("record", record), "record")
-    timed = parsed.withColumn(TIME, parse_log_time(F.col("record.day")))
+    line = F.col(LINE)
+    fields = F.json_tuple(F.when(F.col("is_object"), line), *EVENT_FIELDS).alias(*EVENT_FIELDS)
+    parsed = (
+        lines.withColumn("is_object", is_json_object(line))
+        .select("*", fields)
+        .withColumn(TIME, parse_log_time(F.col("day")))
+    )
     outcome = (
-        F.when(is_blank(F.col(LINE)), "blank")
-        .when(F.col("record").isNull(), "bad_json")
-        .when(F.col("record.day").isNotNull() & F.col(TIME).isNull(), "bad_time")
+        F.when(is_blank(line), "blank")
+        .when(~F.col("is_object"), "bad_json")
+        .when(F.col("day").isNotNull() & F.col(TIME).isNull(), "bad_time")
         .otherwise(ACCEPTED)
     )
-    return timed.select(
-        FILE,
-        LINE_NO,
-        LINE,
-        outcome.alias(OUTCOME),
-        F.col("record.user_id").alias(USER),
-        F.get_json_object(LINE, f"$.{PAYLOAD}.{OFFER_ENTRY}").alias(OFFER),
-        TIME,
-    )
+    # With escapes, a payload that reads like an object may really be a string that spells one.
+    offer = F.when(line.contains("\\"), F.get_json_object(line, f"$.{PAYLOAD}.{OFFER_ENTRY}"))
+    offer = offer.otherwise(json_field(F.col(PAYLOAD), OFFER_ENTRY))
+    return parsed.select(FILE, LINE_NO, LINE, outcome.alias(OUTCOME), USER, offer.alias(OFFER), TIME)
 
 
 def judge_pay_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import csv
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,6 +19,7 @@ from offermill.columns import DATASET_TYPES, PAYLOAD
 from offermill.frames import literal_table, union_all
 from offermill.functions.json_text import json_object
 from offermill.logs import EventLogs, MissingColumnError
+from offermill.session import side_by_side
 from offermill.storage.files import Location
 from offermill.storage.sinks import CSV_DIALECT
 
@@ -70,7 +72,8 @@ def read_logs(spark: SparkSession, paths: LogPaths, layout: str = "raw") -> Even
             return spark.read.parquet(path)
         return read_csv(spark, path, types.csv_types)
 
-    return EventLogs(read_events(paths.prints), read_events(paths.taps), read_pays(paths.pays))
+    reads = map(partial, (read_events, read_events, read_pays), paths)
+    return EventLogs(*side_by_side(spark, reads))
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -126,7 +129,7 @@ def _csv_file_groups(spark: SparkSession, path: str) -> list[tuple[str, bool, li
     Spark binds CSV columns by position, so each header needs a read of its own. And it cannot
     split a file with multi-line records, so that mode is kept for the files that need it.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
@@ -134,7 +137,8 @@ def _csv_file_groups(spark: SparkSession, path: str) -> list[tuple[str, bool, li
         F.monotonically_increasing_id().alias("place"),
     )
     per_file = (
-        lines.where(F.trim("value") != "")
+        lines.where((F.col("split_start") == 0) | (quotes % 2 == 1))
+        .where(F.trim("value") != "")
         .groupBy("file")
         .agg(
             F.min(F.struct("split_start", "place", "value"))["value"].alias("header"),

@@ -13,6 +13,9 @@ from offermill.functions.values import all_of
 from offermill.storage.files import Location
 from offermill.storage.sinks import write_table
 
+# The most folders that one partition of a versioned table is spread over.
+MOST_FOLDERS = 64
+
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -98,12 +101,19 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def commit(self, rows: DataFrame, position: int | str, drop: Collection[str] = ()) -> None:
-        """Drop the stored rows of the partitions ``drop`` and add ``rows``, as one change."""
+        """Drop the stored rows of the partitions ``drop`` and add ``rows``, as one change.
+
+        A partition that many changes have added to is compacted along the way.
+        """
         if self.has_applied(position):
             return
         stored = self._current["folders"]
         folders = {name: list(stored[name]) for name in stored if name not in drop}
-        for name, folder in self._write(rows.select(*self._columns)).items():
+        rows = rows.select(*self._columns)
+        if scattered := {name for name in folders if len(folders[name]) >= MOST_FOLDERS}:
+            rows = rows.unionByName(self.read(scattered))
+            folders = {name: folders[name] for name in folders.keys() - scattered}
+        for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
         version = self._current["version"] + 1
         upcoming = {"version": version, "position": position, "folders": folders}

@@ -27,7 +27,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one cached micro-batch to the stored tables."""
+        """Apply one cached micro-batch to the stored tables.
+
+        After a stateful operator this must read the whole batch, or the state is not committed.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,6 +59,4 @@ class StreamJob(ABC):
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Stateful operators commit only if the whole batch is computed, also on a replay.
-            batch.count()
             self.process(batch, batch_id)

@@ -39,6 +39,14 @@ def test_a_position_is_applied_once(open_table, rows):
     assert_same_rows(open_table().read(), [(1, "a", 0), (1, "a", 1)])
 
 
+def test_a_partition_that_grows_by_many_changes_is_compacted(open_table, rows, monkeypatch):
+    monkeypatch.setattr("offermill.storage.tables.MOST_FOLDERS", 2)
+    for position in range(3):
+        open_table().commit(rows((1, "a", position)), position)
+    assert_same_rows(open_table().read(), [(1, "a", value) for value in range(3)])
+    assert len(open_table().read().inputFiles()) == 1
+
+
 def test_a_failed_change_leaves_no_trace_and_can_be_repeated(spark, open_table, rows):
     open_table().commit(rows((1, "a", 1)), position=0)
     failing = rows((1, "b", 2)).repartition(2).withColumn("value", F.raise_error("disk full").cast("int"))
