@@ -1,4 +1,4 @@
-"""Turn logs of offers shown, tapped and paid for into training data, reports and models on Spark."""
+"""Training data, reports and models from logs of offers shown, tapped and paid for."""
 
 from offermill.logs import EventLogs, MissingColumnError, canonical_log
 from offermill.operators.history import Feature, add_history

@@ -16,7 +16,7 @@ from offermill.storage.scratch import materialize
 
 
 def audience_catalog(links: DataFrame) -> LookupTable:
-    """The numbered offers of ``links``, which has one row per user and offer, with their ``users``."""
+    """Numbered offers with their ``users``; ``links`` has one row per user and offer."""
     return build_catalog(links, OFFER, F.count("*").alias("users"))
 
 

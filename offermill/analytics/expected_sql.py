@@ -99,7 +99,8 @@ SELECT feature, avg(v) FILTER (clicked = 1) AS mean_clicked,
        if(isnan(corr(v, clicked)), NULL, corr(v, clicked)) AS correlation,
        (avg(mid_rank) FILTER (clicked = 1) - (sum(clicked) + 1) / 2) / nullif(sum(1 - clicked), 0)
          AS auc
-FROM (SELECT unnest(['print_count_3w', 'tap_count_3w', 'pay_count_3w', 'total_amount_3w']) AS feature)
+FROM (
+  SELECT unnest(['print_count_3w', 'tap_count_3w', 'pay_count_3w', 'total_amount_3w']) AS feature)
 LEFT JOIN ranked USING (feature) GROUP BY feature
 """
 

@@ -51,7 +51,10 @@ _QUERY_PACKAGES = (
 # The streaming jobs that need no preparation, each with the part of the logs that it takes.
 _EVENT_STREAMS = {
     "distinct-taps": (DistinctEvents, lambda logs: logs.taps),
-    "labels": (LiveClickLabels, lambda logs: stack_logs({"prints": logs.prints, "taps": logs.taps})),
+    "labels": (
+        LiveClickLabels,
+        lambda logs: stack_logs({"prints": logs.prints, "taps": logs.taps}),
+    ),
     "offer-metrics": (DailyOfferMetrics, lambda logs: logs.stacked(LANDED)),
     "quality": (QualityMonitor, lambda logs: logs.stacked(LANDED)),
     "history": (LiveHistory, EventLogs.stacked),
@@ -219,10 +222,20 @@ _OPTIONS = {
     "--taps": {"required": True, "help": "file or folder of the clicks"},
     "--pays": {"required": True, "help": "file or folder of the payments"},
     "--output": {"required": True, "help": "where to store the result"},
-    "--layout": {"choices": sorted(LAYOUTS), "default": "raw", "help": "columns of JSON and CSV logs"},
-    "--end": {"help": "ISO date or time at which the recent window ends; default: the latest print"},
+    "--layout": {
+        "choices": sorted(LAYOUTS),
+        "default": "raw",
+        "help": "columns of JSON and CSV logs",
+    },
+    "--end": {
+        "help": "ISO date or time at which the recent window ends; default: the latest print"
+    },
     "--recent-days": {"type": int, "default": RECENT_DAYS, "help": "length of the recent window"},
-    "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "start of history before the end"},
+    "--lookback-days": {
+        "type": int,
+        "default": LOOKBACK_DAYS,
+        "help": "start of history before the end",
+    },
     "--single-file": {"action": "store_true", "help": "write one CSV file, not a folder of parts"},
     "--null-keys-match": {
         "action": argparse.BooleanOptionalAction,
@@ -233,13 +246,19 @@ _OPTIONS = {
     "--name": {"default": "dataset", "help": "name of the dataset within the output"},
     "--weeks": {"type": int, "default": 5, "help": "number of weekly runs"},
     "--rebuild": {"action": "store_true", "help": "replace finished runs too"},
-    "--through": {"type": date.fromisoformat, "required": True, "help": "last delivery date to take in"},
+    "--through": {
+        "type": date.fromisoformat,
+        "required": True,
+        "help": "last delivery date to take in",
+    },
     "--left": {"required": True, "help": "CSV file or folder of the first dataset"},
     "--right": {"required": True, "help": "CSV file or folder of the second dataset"},
     "--left-name": {"default": "left", "help": "display name of the first dataset"},
     "--right-name": {"default": "right", "help": "display name of the second dataset"},
     "job": {"choices": ["ingest", *_EVENT_STREAMS, "enrich", "score"]},
-    "--every": {"help": "keep running at this interval, such as '5 minutes'; default: catch up and end"},
+    "--every": {
+        "help": "keep running at this interval, such as '5 minutes'; default: catch up and end"
+    },
     "--files-per-batch": {"type": int, "help": "most files of one log in a micro-batch"},
 }
 _FILES = ("--prints", "--taps", "--pays", "--output")
@@ -248,7 +267,14 @@ _LENGTHS = ("--recent-days", "--lookback-days")
 _WINDOWS = ("--end", *_LENGTHS)
 _COMMANDS = {
     "build": (_build, *_LOGS, *_WINDOWS, "--single-file", "--null-keys-match"),
-    "build-from-lines": (_build_from_lines, *_FILES, *_WINDOWS, "--name", "--strict", "--single-file"),
+    "build-from-lines": (
+        _build_from_lines,
+        *_FILES,
+        *_WINDOWS,
+        "--name",
+        "--strict",
+        "--single-file",
+    ),
     "publish": (_publish, *_LOGS, *_WINDOWS),
     "backfill": (_backfill, *_LOGS, *_WINDOWS, "--weeks", "--rebuild"),
     "compare": (_compare, "--left", "--right", "--output", "--left-name", "--right-name"),
@@ -266,11 +292,15 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offermill", description=__doc__)
     parser.add_argument("--master", help="Spark master; default: as submitted")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument(
+        "--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
+    )
     parser.add_argument("--log-file", help="local file that also receives the log")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, run: Callable[[SparkSession, Args], None]) -> argparse.ArgumentParser:
+    def add_command(
+        name: str, run: Callable[[SparkSession, Args], None]
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command

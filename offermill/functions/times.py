@@ -30,7 +30,7 @@ def time_literal(instant: Instant | None) -> Column:
 
 
 def parse_log_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd`` with an optional ``HH:mm:ss``; anything else, or no real time, is null."""
+    """Parse ``yyyy-MM-dd`` with an optional ``HH:mm:ss``; null unless it is a real time."""
     return F.when(text.rlike(_LOG_TIME), text.try_cast("timestamp_ntz"))
 
 

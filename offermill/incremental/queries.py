@@ -14,7 +14,7 @@ from offermill.windows import Windows
 
 
 def merge_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The activity table after one merge of the backlog and one each for the last two deliveries."""
+    """The activity table after merging the backlog and then the last two deliveries."""
     logs = load_feed(spark, sf_dir)
     activity = DailyActivity(spark, scratch_path(spark, "activity"))
     for through in delivery_dates(logs)[-3:]:

@@ -78,7 +78,7 @@ def is_from(name: str) -> Column:
 
 
 class EventLogs(NamedTuple):
-    """Offers shown (``prints``), clicked (``taps``) and paid for (``pays``), as batches or streams."""
+    """Offers shown (``prints``), clicked (``taps``) and paid for (``pays``), batch or stream."""
 
     prints: DataFrame
     taps: DataFrame

@@ -60,7 +60,9 @@ class ClickModel:
             "examples",
         )
         copies = F.col("_copies")
-        rows, clicks = examples.agg(or_zero(F.sum(copies)), or_zero(F.sum(copies * F.col(LABEL)))).first()
+        rows, clicks = examples.agg(
+            or_zero(F.sum(copies)), or_zero(F.sum(copies * F.col(LABEL)))
+        ).first()
         if clicks in (0, rows):
             return cls(None, dict.fromkeys(features), rows, clicks)
         inputs = dense_vector(signed_log(named(name)) for name in features)
@@ -94,7 +96,9 @@ class ClickModel:
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per coefficient, beside the size of the training set."""
         coefficients = {"intercept": self.intercept, **self.weights}
-        rows = ((*entry, self.training_rows, self.training_clicks) for entry in coefficients.items())
+        rows = (
+            (*entry, self.training_rows, self.training_clicks) for entry in coefficients.items()
+        )
         schema = "term string, weight double, training_rows bigint, training_clicks bigint"
         return literal_table(spark, rows, schema)
 

@@ -41,7 +41,9 @@ def _cells(prints: DataFrame, taps: DataFrame) -> DataFrame:
     position = payload_field(F.col(PAYLOAD), prints.schema[PAYLOAD].dataType, POSITION)
     placed = where_known(prints.select(*EVENT_KEY, position.alias(POSITION)), *EVENT_KEY, POSITION)
     labelled = label_clicks(placed, taps, nulls_match=False, hot=HotKeys.find(prints, EVENT_KEY))
-    return labelled.groupBy(USER, *_SLOT).agg(F.count("*").alias("prints"), F.sum(LABEL).alias("clicks"))
+    return labelled.groupBy(USER, *_SLOT).agg(
+        F.count("*").alias("prints"), F.sum(LABEL).alias("clicks")
+    )
 
 
 def _rescaled_slots(fitted: DataFrame) -> DataFrame:

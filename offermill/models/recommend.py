@@ -35,7 +35,9 @@ def recommend(logs: EventLogs, windows: Windows = Windows(), top: int = 5) -> Da
     contributions = _similarity_blocks(links, catalog, width).attach_to(links, [OFFER])
     if catalog.row_count > BLOCK_ITEMS:
         contributions = union_all([contributions, _leading_blocks(links, top)])
-    scores = (or_zero(F.sum(F.col("weight") * F.col("similarities")[place])) for place in range(width))
+    scores = (
+        or_zero(F.sum(F.col("weight") * F.col("similarities")[place])) for place in range(width)
+    )
     blocks = contributions.groupBy(USER, "block").agg(F.array(*scores).alias("scores"))
 
     candidates = F.filter(
@@ -60,12 +62,16 @@ def _similarity_blocks(links: DataFrame, catalog: LookupTable, width: int) -> Lo
     """
     cosine = F.col("shared_users") / F.sqrt(F.col("users_a").cast("double") * F.col("users_b"))
     similarity = F.when(F.col("left_no") == F.col("right_no"), _TRIED).otherwise(cosine)
-    by_place = F.map_from_entries(F.collect_list(F.struct(F.col("right_no") % BLOCK_ITEMS, similarity)))
+    by_place = F.map_from_entries(
+        F.collect_list(F.struct(F.col("right_no") % BLOCK_ITEMS, similarity))
+    )
     places = F.sequence(F.lit(0).cast("bigint"), F.lit(width - 1))
     dense = F.transform(places, lambda place: or_zero(F.try_element_at("by_place", place)))
     return LookupTable.of(
         shared_audiences(links, catalog)
-        .groupBy(F.col("offer_a").alias(OFFER), F.floor(F.col("right_no") / BLOCK_ITEMS).alias("block"))
+        .groupBy(
+            F.col("offer_a").alias(OFFER), F.floor(F.col("right_no") / BLOCK_ITEMS).alias("block")
+        )
         .agg(by_place.alias("by_place"))
         .select(OFFER, "block", dense.alias("similarities")),
         row_bytes=8 * width,

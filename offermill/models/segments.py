@@ -12,7 +12,9 @@ from offermill.operators.skew import LookupTable
 from offermill.storage.scratch import materialize
 
 
-def segment_by_taps(taps: DataFrame, segments: int = 6, iterations: int = 30, seed: int = 1) -> DataFrame:
+def segment_by_taps(
+    taps: DataFrame, segments: int = 6, iterations: int = 30, seed: int = 1
+) -> DataFrame:
     """Each tapping user's ``tap_count``, k-means ``segment`` and ``distance`` to its centre.
 
     A user's profile is each offer's share of their taps. It has one entry per offer, so the
@@ -28,7 +30,9 @@ def segment_by_taps(taps: DataFrame, segments: int = 6, iterations: int = 30, se
             F.sum("count").alias("tap_count"),
             F.sort_array(F.collect_list(F.struct(ITEM_NO, "count"))).alias("entries"),
         )
-        .select(USER, "tap_count", F.col(f"entries.{ITEM_NO}").alias(ITEM_NO), shares.alias("share"))
+        .select(
+            USER, "tap_count", F.col(f"entries.{ITEM_NO}").alias(ITEM_NO), shares.alias("share")
+        )
         .withColumn("features", sparse_vector(catalog.row_count, F.col(ITEM_NO), F.col("share"))),
         "profiles",
     )
@@ -40,7 +44,9 @@ def segment_by_taps(taps: DataFrame, segments: int = 6, iterations: int = 30, se
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
     """Measure against the mean of each segment's final members, not the last iteration's centre."""
-    entries = assigned.select(USER, "tap_count", "segment", F.inline(F.arrays_zip(ITEM_NO, "share")))
+    entries = assigned.select(
+        USER, "tap_count", "segment", F.inline(F.arrays_zip(ITEM_NO, "share"))
+    )
     segment = Window.partitionBy("segment")
     share, centre = F.col("share"), F.col("centre")
     # Each profile adds up to 1, so a segment's shares add up to the number of its members.

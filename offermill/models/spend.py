@@ -13,7 +13,9 @@ from offermill.storage.scratch import materialize
 from offermill.windows import Windows
 
 
-def forecast_spend(logs: EventLogs, windows: Windows = Windows(), penalty: float = 0.001) -> DataFrame:
+def forecast_spend(
+    logs: EventLogs, windows: Windows = Windows(), penalty: float = 0.001
+) -> DataFrame:
     """``actual_amount`` and ``predicted_amount`` for each user with an event in the history window.
 
     A ridge regression, trained on the preceding windows, maps the logs of a user's four history

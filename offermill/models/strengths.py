@@ -38,15 +38,21 @@ def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000
     events = materialize(known.select(LOG, *PAIR, F.to_date(TIME).alias(DAY)), "choices")
     catalog = build_catalog(events.where(is_from("prints")), OFFER)
     numbered = catalog.attach_to(events, [OFFER]).where(F.col(ITEM_NO).isNotNull())
-    days = pack_baskets(numbered, [USER, DAY], {"shown": is_from("prints"), "tapped": is_from("taps")})
+    days = pack_baskets(
+        numbered, [USER, DAY], {"shown": is_from("prints"), "tapped": is_from("taps")}
+    )
     winners = F.col("shown").bitwiseAND(F.col("tapped"))
     losers = F.col("shown").bitwiseXOR(winners)
-    duels = materialize(count_meetings(days, [USER, DAY], winners, losers, catalog.row_count), "duels")
+    duels = materialize(
+        count_meetings(days, [USER, DAY], winners, losers, catalog.row_count), "duels"
+    )
 
     solve = _solve_dense if catalog.row_count <= max(dense_offers, 1) else _solve_distributed
     strengths = np.exp(solve(duels, catalog.row_count))
     fitted = literal_table(
-        prints.sparkSession, enumerate(strengths / strengths.sum()), f"{ITEM_NO} bigint, strength double"
+        prints.sparkSession,
+        enumerate(strengths / strengths.sum()),
+        f"{ITEM_NO} bigint, strength double",
     )
     return (
         catalog.rows.join(fitted, ITEM_NO)
@@ -92,7 +98,10 @@ def _solve_distributed(duels: DataFrame, offers: int) -> np.ndarray:
     left, right = F.col("left_no"), F.col("right_no")
     observed = duels.select(left, right, (left < right).alias("lower_won"), "baskets")
     granted = catalog_pairs(duels.sparkSession, offers).select(
-        left, right, F.explode(F.lit([True, False])).alias("lower_won"), F.lit(PRIOR_WINS).alias("baskets")
+        left,
+        right,
+        F.explode(F.lit([True, False])).alias("lower_won"),
+        F.lit(PRIOR_WINS).alias("baskets"),
     )
     contrast = sparse_vector(offers, F.sort_array(F.array(left, right)), F.lit([1.0, -1.0]))
     examples = observed.unionByName(granted).select(

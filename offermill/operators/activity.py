@@ -1,4 +1,4 @@
-"""The four standard measures of activity (prints, taps, pays and amount paid) over various spans."""
+"""The four measures of activity (prints, taps, pays and amount paid) over various spans."""
 
 from collections.abc import Sequence
 

@@ -30,7 +30,7 @@ def catalog_pairs(spark: SparkSession, item_count: int) -> DataFrame:
 
 
 def describe_pairs(pairs: DataFrame, catalog: LookupTable, **details: Column) -> DataFrame:
-    """Add ``details`` from the catalog to numbered pairs: with ``_a`` the left item's, else ``_b``."""
+    """Add catalog ``details`` to pairs, suffixed ``_a`` for the left item, ``_b`` for the right."""
     for number, side in (("left_no", "a"), ("right_no", "b")):
         columns = (value.alias(f"{name}_{side}") for name, value in details.items())
         items = catalog.select(F.col(ITEM_NO).alias(number), *columns)
@@ -47,7 +47,9 @@ def pack_baskets(rows: DataFrame, basket: Sequence[str], sets: Mapping[str, Colu
     """
     bit = F.expr(f"shiftleft(1L, cast({ITEM_NO} % {BLOCK_ITEMS} AS int))")
     block = F.expr(f"{ITEM_NO} div {BLOCK_ITEMS}").alias("block")
-    masks = (F.bit_or(F.when(member, bit).otherwise(0)).alias(name) for name, member in sets.items())
+    masks = (
+        F.bit_or(F.when(member, bit).otherwise(0)).alias(name) for name, member in sets.items()
+    )
     return rows.groupBy(*basket, block).agg(*masks)
 
 

@@ -73,7 +73,9 @@ def distributions(
     come with their `running_totals`.
     """
     samples = samples or {}
-    cells = [record(series=F.lit(name), value=value.cast("double")) for name, value in series.items()]
+    cells = [
+        record(series=F.lit(name), value=value.cast("double")) for name, value in series.items()
+    ]
     flags = [condition.alias(name) for name, condition in samples.items()]
     counts = (
         table.select(*flags, F.inline(F.array(*cells)))
@@ -96,7 +98,9 @@ def summarize(
 
 def mean(sample: str = "rows") -> Column:
     """Aggregate over `distributions`: the mean value of a sample."""
-    return F.try_divide(F.sum(F.when(F.col(sample) > 0, F.col(VALUE) * F.col(sample))), F.sum(sample))
+    return F.try_divide(
+        F.sum(F.when(F.col(sample) > 0, F.col(VALUE) * F.col(sample))), F.sum(sample)
+    )
 
 
 def squared_deviations() -> Column:

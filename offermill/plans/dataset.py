@@ -39,7 +39,7 @@ def build_dataset(
 
 
 def window_coverage(logs: EventLogs, windows: Windows = Windows()) -> DataFrame:
-    """A dry run that reads times only: the window bounds, and each log's rows inside and outside."""
+    """A dry run that reads times only: the window bounds, and each log's rows within them."""
     windows = windows.anchored(logs.prints)
     figures = (
         time_literal(windows.history_start).alias("history_start"),

@@ -18,7 +18,8 @@ def dataset(events: str, end: str = LATEST_PRINT, equals: str = "IS NOT DISTINCT
     """SQL for the dataset of ``events``; ``equals`` compares a tap's key with a print's."""
     return f"""
     WITH e AS ({events})
-    SELECT user_id, value_prop_id, "timestamp", {was_tapped(equals)} AS clicked, {zero_filled("_3w")}
+    SELECT user_id, value_prop_id, "timestamp", {was_tapped(equals)} AS clicked,
+           {zero_filled("_3w")}
     FROM ({recent_prints(end)}) p
     LEFT JOIN ({pair_measures(history_events(end), "_3w")}) USING (user_id, value_prop_id)"""
 
@@ -61,7 +62,8 @@ bounds AS (
   SELECT unnest(['prints', 'taps', 'pays']) AS log_name, {days_before(21)} AS history_start,
          {days_before(7)} AS recent_start, {LATEST_PRINT} AS window_end)
 SELECT bounds.*, count(landed_on) AS row_count,
-       count(*) FILTER ("timestamp" >= history_start AND "timestamp" < recent_start) AS history_rows,
+       count(*) FILTER ("timestamp" >= history_start AND "timestamp" < recent_start)
+         AS history_rows,
        count(*) FILTER ("timestamp" BETWEEN recent_start AND window_end) AS recent_rows,
        count(landed_on) - count("timestamp") AS undated_rows
 FROM bounds LEFT JOIN e USING (log_name) GROUP BY ALL

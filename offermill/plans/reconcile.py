@@ -43,9 +43,8 @@ def run_comparison(
     measures = sorted(comparison.collect(), key=lambda row: row[:2])
     for measure, column, left_value, right_value, gap in measures:
         if gap != 0:
-            log.info(
-                "%s of %s: %s in %s, %s in %s", measure, column, left_value, left_name, right_value, right_name
-            )
+            sides = f"{left_value} in {left_name}, {right_value} in {right_name}"
+            log.info("%s of %s: %s", measure, column, sides)
     info = {
         "left": {"name": left_name, "path": left_path, "columns": left.columns},
         "right": {"name": right_name, "path": right_path, "columns": right.columns},

@@ -62,7 +62,13 @@ def compare_layouts(left: DataFrame, right: DataFrame) -> DataFrame:
 def compare_values(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per column that both tables have with one type: each side's figures for that type."""
     shared = [name for name, _ in _types(left).items() & _types(right).items()]
-    figures = {"distinct": "unique_count", "mean": "mean", "std": "std", "min": "min_time", "max": "max_time"}
+    figures = {
+        "distinct": "unique_count",
+        "mean": "mean",
+        "std": "std",
+        "min": "min_time",
+        "max": "max_time",
+    }
     return (
         _summaries(left, right)
         .where(F.col("column_name").isin(shared))
@@ -86,12 +92,17 @@ def compare_datasets(left: DataFrame, right: DataFrame) -> DataFrame:
     """
 
     def shared(kind: type[T.DataType]) -> Column:
-        names = [{field.name for field in side.schema if isinstance(field.dataType, kind)} for side in (left, right)]
+        names = [
+            {field.name for field in side.schema if isinstance(field.dataType, kind)}
+            for side in (left, right)
+        ]
         return F.col("column_name").isin(sorted(set.intersection(*names)))
 
     def measure(name: str, value: Column, applies: Column, whole_table: bool = False) -> Column:
         subject = F.lit("*") if whole_table else F.col("column_name")
-        return record(measure=F.lit(name), subject=subject, value=value.cast("double"), applies=applies)
+        return record(
+            measure=F.lit(name), subject=subject, value=value.cast("double"), applies=applies
+        )
 
     always = F.lit(True)
     figures = F.array(
@@ -103,12 +114,15 @@ def compare_datasets(left: DataFrame, right: DataFrame) -> DataFrame:
         measure("std", F.col("std"), shared(T.NumericType)),
     )
     if_absent = F.when(F.col("measure") == "present", 0.0)
+    values = (
+        F.coalesce(_on_side(side, "value"), if_absent).alias(f"{side}_value") for side in _SIDES
+    )
     return (
         _summaries(left, right)
         .select("side", F.inline(figures))
         .where("applies")
         .groupBy("measure", F.col("subject").alias("column_name"))
-        .agg(*(F.coalesce(_on_side(side, "value"), if_absent).alias(f"{side}_value") for side in _SIDES))
+        .agg(*values)
         .withColumn("gap", F.round(F.abs(F.col("left_value") - F.col("right_value")), 6))
     )
 
@@ -133,7 +147,9 @@ def diff_datasets(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(figure("new", "copies") == 0, "removed")
         .otherwise("changed")
     )
-    deltas = ((figure("new", name) - figure("old", name)).alias(delta) for name, delta in _DELTAS.items())
+    deltas = (
+        (figure("new", name) - figure("old", name)).alias(delta) for name, delta in _DELTAS.items()
+    )
     return (
         union_named({"old": old, "new": new}, "side")
         .groupBy(*EVENT_KEY)
@@ -163,7 +179,9 @@ def distribution_drift(
     buckets = range(len(edges) + 1)
 
     def shares(side: str) -> Column:
-        counts = (F.sum(F.when(F.col("bucket") == bucket, F.col(side)).otherwise(0)) for bucket in buckets)
+        counts = (
+            F.sum(F.when(F.col("bucket") == bucket, F.col(side)).otherwise(0)) for bucket in buckets
+        )
         return F.array(*((count + 1) / (F.sum(side) + len(buckets)) for count in counts))
 
     def cumulative_share(side: str) -> Column:

@@ -52,7 +52,9 @@ def volume_anomalies(logs: EventLogs, low: float = 0.5, high: float = 1.5) -> Da
     return (
         calendar.join(counts, [LOG, DAY], "left")
         .withColumn("row_count", or_zero(rows))
-        .withColumn("baseline", F.when(F.size(earlier) == BASELINE_DAYS, earlier[BASELINE_DAYS // 2]))
+        .withColumn(
+            "baseline", F.when(F.size(earlier) == BASELINE_DAYS, earlier[BASELINE_DAYS // 2])
+        )
         .withColumn("status", status)
     )
 

@@ -23,7 +23,9 @@ _STORED_TYPES = {
     "flat_pays": {**_FLAT, "amount": "double"},
 }
 _STORED_COLUMNS = [
-    (table, column, kind) for table, types in _STORED_TYPES.items() for column, kind in types.items()
+    (table, column, kind)
+    for table, types in _STORED_TYPES.items()
+    for column, kind in types.items()
 ]
 _FEATURES = ("print_count_3w", "tap_count_3w", "pay_count_3w", "total_amount_3w")
 _NUMBERS = dict(zip(("clicked", *_FEATURES), ("int", "bigint", "bigint", "bigint", "double")))
@@ -261,7 +263,8 @@ FROM ({RAW_DATASET})
 COLUMN_SUMMARY = f"WITH d AS ({RAW_DATASET})" + union(
     f"""
     SELECT '{name}' AS column_name, {ordinal} AS ordinal, '{kind}' AS data_type,
-           count(*) - count(v) AS null_count, 100 * null_count / nullif(count(*), 0) AS null_percent,
+           count(*) - count(v) AS null_count,
+           100 * null_count / nullif(count(*), 0) AS null_percent,
            {"count(DISTINCT v)" if kind == "string" else "NULL"} AS unique_count,
            {"avg(v)" if name in _NUMBERS else "NULL"} AS mean,
            {"stddev_samp(v)" if name in _NUMBERS else "NULL"} AS std,
@@ -293,7 +296,8 @@ report AS (
       || (SELECT list(line ORDER BY ordinal) FROM described)
       || ['', 'CLICK STATISTICS:', repeat('-', 20),
           'Click rate: ' || {_fixed("click_rate_percent")} || '%',
-          printf('Total clicks: %,d', total_clicks), printf('Total impressions: %,d', total_records),
+          printf('Total clicks: %,d', total_clicks),
+          printf('Total impressions: %,d', total_records),
           '', 'USER STATISTICS:', repeat('-', 20), printf('Unique users: %,d', unique_users),
           'Average records per user: ' || {_fixed("records_per_user")}] AS lines
   FROM ({DATASET_OVERVIEW}))

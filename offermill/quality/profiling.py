@@ -17,7 +17,16 @@ from offermill.operators import ordered
 from offermill.operators.ordered import SERIES, VALUE
 
 # Bytes that one value of each fixed-width type takes; any other such type takes 8.
-_TYPE_BYTES = {"void": 0, "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4, "decimal": 16}
+_TYPE_BYTES = {
+    "void": 0,
+    "boolean": 1,
+    "tinyint": 1,
+    "smallint": 2,
+    "int": 4,
+    "float": 4,
+    "date": 4,
+    "decimal": 16,
+}
 _MIB = 1 << 20
 
 
@@ -74,7 +83,9 @@ def describe(table: DataFrame) -> DataFrame:
     }
     if not series:
         numbers = ", ".join(f"{name} double" for name in figures)
-        return literal_table(table.sparkSession, [], f"column_name string, value_count bigint, {numbers}")
+        return literal_table(
+            table.sparkSession, [], f"column_name string, value_count bigint, {numbers}"
+        )
     summary = ordered.summarize(
         ordered.distributions(table, series), list(series), {"rows": F.sum("rows"), **figures}
     )
@@ -109,7 +120,9 @@ def column_summary(table: DataFrame) -> DataFrame:
             "total_rows": F.count("*"),
             "null_count": F.count_if(value.isNull()),
             "null_percent": _percent(F.count_if(value.isNull())),
-            "unique_count": (F.count_distinct(value) if _is_text(field) else nothing).cast("bigint"),
+            "unique_count": (
+                F.count_distinct(value) if _is_text(field) else nothing
+            ).cast("bigint"),
             "mean": (F.avg(value) if _is_numeric(field) else nothing).cast("double"),
             "std": (F.stddev_samp(value) if _is_numeric(field) else nothing).cast("double"),
             "min_time": (F.min(value) if is_time else nothing).cast("timestamp_ntz"),

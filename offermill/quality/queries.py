@@ -14,7 +14,7 @@ from offermill.quality.deliveries import audit_deliveries, volume_anomalies
 from offermill.quality.integrity import abnormal_users, orphan_events
 from offermill.quality.quarantine import quarantine_events
 from offermill.quality.report import write_summary_report
-from offermill.quality.validation import check_schema, warn_of_violations
+from offermill.quality.validation import FINDING_SCHEMA, check_schema, warn_of_violations
 from offermill.session import for_each
 from offermill.sources.folder import FLAT, load_feed, load_log, load_table, stored_feed
 from offermill.storage.scratch import scratch_path
@@ -43,8 +43,7 @@ def check_log_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_validation_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The violations of each output rule in the current dataset, each also logged as a warning."""
     findings = warn_of_violations(build_dataset(load_feed(spark, sf_dir)))
-    schema = "rule string, column_name string, checked_rows bigint, violations bigint, status string"
-    return literal_table(spark, findings, schema)
+    return literal_table(spark, findings, FINDING_SCHEMA)
 
 
 def quarantine_invalid_events(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ Average records per user: {average}"""
 
 
 def summary_lines(dataset: DataFrame, generated_at: Instant | None = None) -> list[str]:
-    """The lines of the report. The click and user sections appear if the dataset has that column."""
+    """The report's lines. The click and user sections appear if the dataset has that column."""
     by_name = {row["column_name"]: row for row in column_summary(dataset).collect()}
     columns = [by_name[name] for name in dataset.columns]
     moment = datetime.now() if generated_at is None else as_datetime(generated_at)

@@ -12,8 +12,12 @@ from offermill.functions.values import cents, type_name
 
 log = logging.getLogger(__name__)
 
-_SCHEMA_FINDINGS = (
-    "column_name string, expected_type string, actual_type string, status string, table_passes boolean"
+FINDING_SCHEMA = (
+    "rule string, column_name string, checked_rows bigint, violations bigint, status string"
+)
+_COLUMN_CHECK_SCHEMA = (
+    "column_name string, expected_type string, actual_type string, status string, "
+    "table_passes boolean"
 )
 
 
@@ -35,7 +39,7 @@ def check_schema(table: DataFrame, expected: Mapping[str, str], name: str = "tab
             status = "type_mismatch"
             log.warning("%s.%s is %s instead of %s", name, column, actual[column], wanted)
         findings.append((column, wanted, actual.get(column), status, passes))
-    return literal_table(table.sparkSession, findings, _SCHEMA_FINDINGS)
+    return literal_table(table.sparkSession, findings, _COLUMN_CHECK_SCHEMA)
 
 
 def validation_findings(dataset: DataFrame) -> DataFrame:
@@ -58,7 +62,10 @@ def validation_findings(dataset: DataFrame) -> DataFrame:
         [
             *(finding("null_key", key, F.col(key).isNull()) for key in EVENT_KEY),
             finding("non_binary", LABEL, not_binary),
-            *(finding("negative", name, (F.col(name) < 0) & (cents(name) < 0)) for name in FEATURES),
+            *(
+                finding("negative", name, (F.col(name) < 0) & (cents(name) < 0))
+                for name in FEATURES
+            ),
         ],
     )
     return counts.withColumn("status", F.when(F.col("violations") > 0, "warn").otherwise("ok"))

@@ -52,7 +52,9 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
-def for_each[K, V](spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
+def for_each[K, V](
+    spark: SparkSession, keys: Collection[K], action: Callable[[K], V]
+) -> dict[K, V]:
     """Run ``action`` for all ``keys`` `side_by_side`, and return the results by key."""
     results = side_by_side(spark, [partial(action, key) for key in keys])
     return dict(zip(keys, results, strict=True))

@@ -1 +1 @@
-"""One-pass estimates for logs too large to profile exactly. Only fixed-size sketches are shuffled."""
+"""One-pass estimates for logs too large to profile exactly. Only sketches are shuffled."""

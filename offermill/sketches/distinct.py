@@ -29,7 +29,9 @@ def log_cardinalities(events: DataFrame) -> DataFrame:
         "events": F.xxhash64(*EVENT_KEY, *(F.isnull(key) for key in EVENT_KEY)),
     }
     sketches = (F.hll_sketch_agg(value, PRECISION).alias(name) for name, value in hashes.items())
-    partial = group_by_source(computed_once(events, OFFER)).agg(F.count("*").alias("rows"), *sketches)
+    partial = group_by_source(computed_once(events, OFFER)).agg(
+        F.count("*").alias("rows"), *sketches
+    )
     return aggregate_to_rows(
         partial,
         (

@@ -10,7 +10,8 @@ WHERE log_name = 'prints' AND user_id IS NOT NULL AND value_prop_id IS NOT NULL
 _DISTINCT = {
     "users": "count(DISTINCT user_id)",
     "offers": "count(DISTINCT value_prop_id)",
-    "pairs": "count(DISTINCT (user_id, value_prop_id)) FILTER (user_id || value_prop_id IS NOT NULL)",
+    "pairs": "count(DISTINCT (user_id, value_prop_id))"
+    " FILTER (user_id IS NOT NULL AND value_prop_id IS NOT NULL)",
     "events": "count(DISTINCT (user_id, value_prop_id, event_day))",
 }
 

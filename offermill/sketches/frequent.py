@@ -46,7 +46,9 @@ def heavy_keys(events: DataFrame, share: float = 0.002, error: float = 0.0005) -
     return heavy.select(
         kind,
         F.when(kind == "user", item).when(kind == "pair", F.left(both, user_length)).alias(USER),
-        F.when(kind == "offer", item).when(kind == "pair", F.substr(both, user_length + 1)).alias(OFFER),
+        F.when(kind == "offer", item).when(
+            kind == "pair", F.substr(both, user_length + 1)
+        ).alias(OFFER),
         F.col("count").alias("estimate"),
         "total_prints",
     )

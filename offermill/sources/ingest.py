@@ -73,7 +73,10 @@ def store_events(logs: EventLogs, path: str) -> DataFrame:
 
 
 def read_events(
-    spark: SparkSession, path: str, first_day: Instant | None = None, last_day: Instant | None = None
+    spark: SparkSession,
+    path: str,
+    first_day: Instant | None = None,
+    last_day: Instant | None = None,
 ) -> EventLogs:
     """The canonical logs that `store_events` wrote, optionally for a range of days only."""
     events = spark.read.parquet(path)

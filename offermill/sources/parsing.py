@@ -12,7 +12,7 @@ from offermill.frames import computed_once, union_named
 from offermill.functions.csv_text import csv_fields
 from offermill.functions.json_text import is_json_object, json_field
 from offermill.functions.times import parse_log_time
-from offermill.functions.values import any_of, is_blank
+from offermill.functions.values import any_of, is_blank, or_zero
 from offermill.logs import OFFER_ENTRY, EventLogs
 from offermill.operators.skew import LookupTable
 from offermill.sources.lines import FILE, LINE, LINE_NO
@@ -56,7 +56,9 @@ def judge_json_lines(lines: DataFrame) -> DataFrame:
     # With escapes, a payload that reads like an object may really be a string that spells one.
     offer = F.when(line.contains("\\"), F.get_json_object(line, f"$.{PAYLOAD}.{OFFER_ENTRY}"))
     offer = offer.otherwise(json_field(F.col(PAYLOAD), OFFER_ENTRY))
-    return parsed.select(FILE, LINE_NO, LINE, outcome.alias(OUTCOME), USER, offer.alias(OFFER), TIME)
+    return parsed.select(
+        FILE, LINE_NO, LINE, outcome.alias(OUTCOME), USER, offer.alias(OFFER), TIME
+    )
 
 
 def judge_pay_lines(lines: DataFrame) -> DataFrame:
@@ -86,7 +88,14 @@ def judge_pay_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return typed.select(
-        FILE, LINE_NO, LINE, outcome.alias(OUTCOME), USER, F.col("value_prop").alias(OFFER), TIME, AMOUNT
+        FILE,
+        LINE_NO,
+        LINE,
+        outcome.alias(OUTCOME),
+        USER,
+        F.col("value_prop").alias(OFFER),
+        TIME,
+        AMOUNT,
     )
 
 
@@ -116,7 +125,7 @@ def _pay_headers(lines: DataFrame) -> LookupTable:
         F.min(LINE_NO).alias("header_no"), F.min_by(LINE, LINE_NO).alias("header")
     )
     places = (
-        F.coalesce(F.array_position("names", name) - 1, F.lit(-1)).cast("int").alias(f"{name}_place")
+        (or_zero(F.array_position("names", name)) - 1).cast("int").alias(f"{name}_place")
         for name in PAY_COLUMNS
     )
     headers = first_lines.withColumn("names", csv_fields(F.col("header")))

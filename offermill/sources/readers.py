@@ -42,7 +42,12 @@ class Layout:
     csv_types: Mapping[str, str]
 
 
-_RAW_PAYS = {"pay_date": "timestamp_ntz", "total": "double", "user_id": "string", "value_prop": "string"}
+_RAW_PAYS = {
+    "pay_date": "timestamp_ntz",
+    "total": "double",
+    "user_id": "string",
+    "value_prop": "string",
+}
 _FLAT_EVENTS = {"user_id": "string", "value_prop_id": "string", "timestamp": "timestamp_ntz"}
 
 LAYOUTS = {

@@ -69,7 +69,9 @@ class LiveHistory(StreamJob):
 
     def _measures(self, ends: DataFrame) -> DataFrame:
         start = F.col(_LAST) - F.lit(self._span)
-        reach = ends.select(week_start(start).alias("first"), week_start(_LAST).alias("last")).distinct()
+        reach = ends.select(
+            week_start(start).alias("first"), week_start(_LAST).alias("last")
+        ).distinct()
         weeks = reach.select(F.explode(F.sequence("first", "last")).alias(TIME))
         events = self.events.read(self.events.partitions_of(weeks))
         return (
@@ -89,13 +91,17 @@ class PrintEnricher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         weekly = f"{WEEK} date, {FEATURE_SCHEMA}"
-        self.features = VersionedTable(spark, f"{folder}/features", f"{PAIR_SCHEMA}, {weekly}", F.col(WEEK))
+        self.features = VersionedTable(
+            spark, f"{folder}/features", f"{PAIR_SCHEMA}, {weekly}", F.col(WEEK)
+        )
         self.prints = AppendTable(spark, f"{folder}/prints", f"{EVENT_SCHEMA}, {weekly}")
 
     def store_features(self, logs: EventLogs, weeks: int = 2) -> None:
         """Replace the stored features by those of canonical ``logs``, each over ``weeks`` weeks."""
         served = (F.date_add(week_start(TIME), 7 * ahead) for ahead in range(1, weeks + 1))
-        events = where_known(logs.stacked(), *EVENT_KEY).withColumn(WEEK, F.explode(F.array(*served)))
+        events = where_known(logs.stacked(), *EVENT_KEY).withColumn(
+            WEEK, F.explode(F.array(*served))
+        )
         edition = (self.features.position or 0) + 1
         self.features.replace(events.groupBy(*PAIR, WEEK).agg(*measures(FEATURES)), edition)
 

@@ -28,7 +28,9 @@ class LogFileIngest(StreamJob):
         super().__init__(spark, folder)
         self._file_id_type = file_id_type
         origin = f"log_name string, file_id {file_id_type}, line_no bigint"
-        self.events = AppendTable(spark, f"{folder}/events", f"{origin}, {EVENT_SCHEMA}, amount double")
+        self.events = AppendTable(
+            spark, f"{folder}/events", f"{origin}, {EVENT_SCHEMA}, amount double"
+        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{origin}, raw_line string, reason string"
         )

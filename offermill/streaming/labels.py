@@ -24,7 +24,9 @@ class LiveClickLabels(StreamJob):
         first_hour = F.hour(TIME) - F.hour(TIME) % partition_hours
         period = F.concat_ws("T", F.to_date(TIME).cast("string"), first_hour.cast("string"))
         self.taps = VersionedTable(spark, f"{folder}/taps", EVENT_SCHEMA, period)
-        self.prints = VersionedTable(spark, f"{folder}/prints", f"{EVENT_SCHEMA}, {LABEL} int", period)
+        self.prints = VersionedTable(
+            spark, f"{folder}/prints", f"{EVENT_SCHEMA}, {LABEL} int", period
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col(TIME).isNotNull()).select(LOG, *EVENT_KEY)

@@ -20,13 +20,17 @@ def stream_table(
     return reader.parquet(_watchable(spark, path))
 
 
-def stream_logs(spark: SparkSession, paths: LogPaths, files_per_batch: int | None = None) -> EventLogs:
+def stream_logs(
+    spark: SparkSession, paths: LogPaths, files_per_batch: int | None = None
+) -> EventLogs:
     """The three logs, in canonical form, as their Parquet files land."""
     tables = (stream_table(spark, path, files_per_batch=files_per_batch) for path in paths)
     return EventLogs(*tables).canonical()
 
 
-def stream_lines(spark: SparkSession, paths: LogPaths, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, paths: LogPaths, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of all three logs, with ``log_name``, as text files or line tables land.
 
     A line table must deliver all lines of a log file in the same Parquet file.

@@ -32,7 +32,9 @@ class DailyOfferMetrics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = F.datediff(LANDED, F.to_date(TIME)).between(0, self._grace_days)
-        return stream.withColumns({DAY: F.to_date(TIME), "timely": F.coalesce(in_time, F.lit(False))})
+        return stream.withColumns(
+            {DAY: F.to_date(TIME), "timely": F.coalesce(in_time, F.lit(False))}
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def add_up(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ class QualityMonitor(StreamJob):
         self._alert_percent = alert_percent
         schema = (
             "log_name string, landed_on date, row_count bigint, null_users bigint, "
-            "null_offers bigint, bad_days bigint, bad_amounts bigint, bad_rows bigint, alert boolean"
+            "null_offers bigint, bad_days bigint, bad_amounts bigint, bad_rows bigint, "
+            "alert boolean"
         )
         self.metrics = VersionedTable(spark, f"{folder}/metrics", schema)
 
@@ -83,7 +86,7 @@ class QualityMonitor(StreamJob):
         self.metrics.upsert(batch, batch_id, [LOG, LANDED])
         for delivery in sorted(batch.where("alert").collect()):
             log.warning(
-                "%(bad_rows)d of the %(row_count)d %(log_name)s that landed on %(landed_on)s are faulty",
+                "%(bad_rows)d of %(row_count)d %(log_name)s landed on %(landed_on)s are faulty",
                 delivery.asDict(),
             )
 

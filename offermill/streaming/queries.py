@@ -1,4 +1,4 @@
-"""The streaming jobs, run on a data folder until they have caught up. They store into scratch space."""
+"""The streaming jobs, run on a data folder until caught up. They store into scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -72,7 +72,7 @@ class PrintScorer(StreamJob):
 
 
 class ClickModelUpdater(StreamJob):
-    """Retrains the click model on a stream of stacked logs, and publishes it only when it is better.
+    """Retrains the click model on a stream of stacked logs, and publishes it only if it is better.
 
     After each batch both datasets are rebuilt from the stored events, so late taps correct their
     labels. A challenger learns from the preceding windows. It and the model in use are then
@@ -106,8 +106,18 @@ class ClickModelUpdater(StreamJob):
             version += 1
             challenger.save(self.spark, self._model_path(version))
             log.info("Publishing click model %d: log loss %.5f becomes %.5f", version, *losses)
-        review = (batch_id, windows.end, challenger.training_rows, holdout_rows, *losses, published, version)
-        history = self.reviews.read().unionByName(literal_table(self.spark, [review], _REVIEW_SCHEMA))
+        review = (
+            batch_id,
+            windows.end,
+            challenger.training_rows,
+            holdout_rows,
+            *losses,
+            published,
+            version,
+        )
+        history = self.reviews.read().unionByName(
+            literal_table(self.spark, [review], _REVIEW_SCHEMA)
+        )
         # This commit is what puts the saved model into use.
         self.reviews.replace(history.hint("rebalance"), batch_id)
 

@@ -6,7 +6,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from offermill import Feature, MissingColumnError, Windows, add_history, build_dataset, canonical_log
+from offermill import (
+    Feature,
+    MissingColumnError,
+    Windows,
+    add_history,
+    build_dataset,
+    canonical_log,
+)
 from offermill.columns import AMOUNT, FEATURES, LABEL, OFFER, PAIR
 from offermill.frames import literal_table
 from offermill.operators.activity import multi_window_history
@@ -64,15 +71,24 @@ def test_repeated_taps_and_other_partitions_change_no_label(logs):
 
 
 def test_events_within_the_last_week_give_labels_but_no_history(spark):
-    prints = [("u1", "a", "05-09"), ("u2", "b", "05-08"), ("u1", "a", "05-07"), ("u3", "c", "05-06")]
+    prints = [
+        ("u1", "a", "05-09"),
+        ("u2", "b", "05-08"),
+        ("u1", "a", "05-07"),
+        ("u3", "c", "05-06"),
+    ]
     logs = make_logs(spark, prints, prints[:2], [("u1", "a", "05-05", 100.0)])
-    expected = [(user, offer, at(day), int(day >= "05-08"), 0, 0, 0, 0.0) for user, offer, day in prints]
+    expected = [
+        (user, offer, at(day), int(day >= "05-08"), 0, 0, 0, 0.0) for user, offer, day in prints
+    ]
     assert_same_rows(build_dataset(logs), expected)
 
 
 def test_later_taps_and_pays_neither_move_the_end_nor_count(spark):
     logs = make_logs(
-        spark, [("u", "a", "05-01")], [("u", "a", "05-01 00:00:00.000001")], [("u", "a", "06-01", 9.0)]
+        spark, [("u", "a", "05-01")], [("u", "a", "05-01 00:00:00.000001")], [
+            ("u", "a", "06-01", 9.0)
+        ]
     )
     assert_same_rows(build_dataset(logs), [("u", "a", at("05-01"), 0, 0, 0, 0, 0.0)])
 
@@ -115,12 +131,16 @@ def test_plan_prunes_by_day_parses_once_and_stays_in_the_jvm(spark, small_dir):
     ],
 )
 def test_offer_comes_from_the_first_column_that_the_table_has(spark, columns, values, offer):
-    table = literal_table(spark, [(1, "2024-01-01", *values)], f"user_id int, day string, {columns}")
+    table = literal_table(
+        spark, [(1, "2024-01-01", *values)], f"user_id int, day string, {columns}"
+    )
     row = canonical_log(table, "prints").first()
     assert (row["user_id"], row[OFFER], row["timestamp"]) == ("1", offer, at("01-01"))
 
 
-@pytest.mark.parametrize(("log", "column"), [("prints", "user_id"), ("taps", OFFER), ("pays", AMOUNT)])
+@pytest.mark.parametrize(
+    ("log", "column"), [("prints", "user_id"), ("taps", OFFER), ("pays", AMOUNT)]
+)
 def test_a_missing_column_fails_and_names_the_log(logs, log, column):
     damaged = logs._replace(**{log: getattr(logs, log).drop(column)})
     with pytest.raises(MissingColumnError, match=f"{log} needs a column called {column}"):
@@ -130,26 +150,37 @@ def test_a_missing_column_fails_and_names_the_log(logs, log, column):
 def test_features_from_settings_count_all_rows_but_average_known_amounts(spark):
     pays = make_log(spark, [*PAYS, ("u1", "a", "01-16", math.nan)], ", amount double")
     rows = make_log(spark, [("u1", "a", None), ("u2", "a", None)]).select(*PAIR)
-    features = features_from_config({"n": {"agg_func": "count"}, "avg": {"agg_func": "mean", "column": AMOUNT}})
+    features = features_from_config(
+        {"n": {"agg_func": "count"}, "avg": {"agg_func": "mean", "column": AMOUNT}}
+    )
     enriched = add_history(rows, pays, "2024-01-09", "2024-01-23", features)
     assert_same_rows(enriched, [("u1", "a", 4, 7.375), ("u2", "a", 0, 0.0)])
 
 
 def test_an_empty_window_gives_zeros_and_a_warning(logs, caplog):
     with caplog.at_level(logging.WARNING):
-        enriched = add_history(logs.prints, logs.pays, "2030-01-01", "2031-01-01", Feature("paid", "sum", AMOUNT))
+        enriched = add_history(
+            logs.prints, logs.pays, "2030-01-01", "2031-01-01", Feature("paid", "sum", AMOUNT)
+        )
     assert_same_rows(enriched.select("paid"), [(0.0,)] * len(PRINTS))
     assert "No rows in" in caplog.text
 
 
-@pytest.mark.parametrize(("aggregate", "column"), [("median", AMOUNT), ("sum", None), ("mean", None)])
+@pytest.mark.parametrize(
+    ("aggregate", "column"), [("median", AMOUNT), ("sum", None), ("mean", None)]
+)
 def test_unknown_or_incomplete_aggregates_are_refused(aggregate, column):
     with pytest.raises(ValueError, match="paid"):
         Feature("paid", aggregate, column)
 
 
 @pytest.mark.parametrize(
-    "features", [[], [Feature("n"), Feature("n")], [Feature("timestamp")], [Feature("s", "sum", "nothing")]]
+    "features", [
+        [],
+        [Feature("n"), Feature("n")],
+        [Feature("timestamp")],
+        [Feature("s", "sum", "nothing")],
+    ]
 )
 def test_features_need_free_names_and_existing_columns(logs, features):
     with pytest.raises(ValueError):

@@ -19,7 +19,22 @@ from offermill.sources.readers import LAYOUTS, read_csv, read_json_lines
 from offermill.storage.sinks import write_csv, write_table
 from tests.support import assert_same_rows, at, make_logs, plan_of, session_settings
 
-AWKWARD_TEXT = [None, "", " ", " a ", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "#x", "null", "é🎁", "\t"]
+AWKWARD_TEXT = [
+    None,
+    "",
+    " ",
+    " a ",
+    "a,b",
+    '"',
+    '""',
+    'say "hi"',
+    "\\",
+    '\\"',
+    "#x",
+    "null",
+    "é🎁",
+    "\t",
+]
 LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "\n"]
 
 
@@ -35,7 +50,9 @@ def write_files(folder, **contents):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-@pytest.mark.parametrize("texts", [AWKWARD_TEXT, AWKWARD_TEXT + LINE_BREAKS], ids=["plain", "line-breaks"])
+@pytest.mark.parametrize(
+    "texts", [AWKWARD_TEXT, AWKWARD_TEXT + LINE_BREAKS], ids=["plain", "line-breaks"]
+)
 def test_saving_and_reading_changes_no_value(spark, tmp_path, texts, single_file):
     rows = [*dataset_rows(texts), (None,) * 8, ("u", "a", None, 0, 0, 0, 0, math.inf)]
     path = str(tmp_path / "out put")
@@ -45,7 +62,10 @@ def test_saving_and_reading_changes_no_value(spark, tmp_path, texts, single_file
 
 @pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"])
 def test_one_file_has_one_header_and_replaces_the_earlier_one(spark, tmp_path, file_system):
-    settings = {"fs.file.impl": f"org.apache.hadoop.fs.{file_system}", "fs.file.impl.disable.cache": "true"}
+    settings = {
+        "fs.file.impl": f"org.apache.hadoop.fs.{file_system}",
+        "fs.file.impl.disable.cache": "true",
+    }
     with session_settings(spark, settings):
         for size in (50, 20):
             write_csv(spark.range(size), str(tmp_path / "out.csv"), single_file=True)
@@ -104,7 +124,9 @@ def test_flat_files_keep_microseconds_and_each_csv_has_its_own_column_order(spar
 
 
 def test_a_column_that_the_files_lack_is_an_error(spark, tmp_path):
-    events, pays = write_files(tmp_path, p='{"day":"2024-01-30","event_data":{}}\n', y="pay_date,total\n")
+    events, pays = write_files(
+        tmp_path, p='{"day":"2024-01-30","event_data":{}}\n', y="pay_date,total\n"
+    )
     with pytest.raises(MissingColumnError, match="user_id"):
         read_json_lines(spark, events, LAYOUTS["raw"].json_types)
     with pytest.raises(MissingColumnError, match="value_prop"):
@@ -112,8 +134,13 @@ def test_a_column_that_the_files_lack_is_an_error(spark, tmp_path):
 
 
 def test_a_malformed_record_fails_the_plain_readers(spark, tmp_path):
-    events, pays = write_files(tmp_path, p='{"day":"2024-01-30"}\n{"day":"never"}\n', y="total\n$8\n")
-    for table in (read_json_lines(spark, events, {"day": "date"}), read_csv(spark, pays, {"total": "double"})):
+    events, pays = write_files(
+        tmp_path, p='{"day":"2024-01-30"}\n{"day":"never"}\n', y="total\n$8\n"
+    )
+    for table in (
+        read_json_lines(spark, events, {"day": "date"}),
+        read_csv(spark, pays, {"total": "double"}),
+    ):
         with pytest.raises((Py4JJavaError, PySparkException)):
             table.collect()
 
@@ -128,7 +155,11 @@ def test_lines_are_numbered_across_splits_and_in_compressed_files(spark, tmp_pat
 
 
 def test_damaged_lines_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
-    reasons = {"2024-01-09,1,u": "bad_fields", "2024-02-30,x,u,a": "bad_time", '2024-01-09,"1,5",u,a': "bad_amount"}
+    reasons = {
+        "2024-01-09,1,u": "bad_fields",
+        "2024-02-30,x,u,a": "bad_time",
+        '2024-01-09,"1,5",u,a': "bad_amount",
+    }
     text = "\n".join(["pay_date,total,user_id,value_prop", *reasons, "  ", "2024-01-09,-1.50, u,"])
     (path,) = write_files(tmp_path, pays=text)
     lines, output = {"pays": read_lines(spark, path)}, tmp_path / "out"
@@ -140,7 +171,9 @@ def test_damaged_lines_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
     accepted = ingest_lines(lines, str(output))["pays"]
     assert_same_rows(accepted.drop("file_id"), [(6, " u", None, at("01-09"), -1.5)])
     quarantine = spark.read.parquet(str(output / "quarantine"))
-    expected = [(f"file:{path}", number, *entry, "pays") for number, entry in enumerate(reasons.items(), 2)]
+    expected = [
+        (f"file:{path}", number, *entry, "pays") for number, entry in enumerate(reasons.items(), 2)
+    ]
     assert_same_rows(quarantine, expected)
 
 

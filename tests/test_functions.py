@@ -23,7 +23,9 @@ from tests.unruly import BROKEN_JSON
 
 def evaluate(spark, values, expression, kind="string"):
     table = literal_table(spark, enumerate(values), f"place int, value {kind}").repartition(2)
-    return [result for _, result in sorted(table.select("place", expression(F.col("value"))).collect())]
+    return [
+        result for _, result in sorted(table.select("place", expression(F.col("value"))).collect())
+    ]
 
 
 def python_object(text):
@@ -50,7 +52,9 @@ def test_json_lookup_agrees_with_a_strict_parser_on_mutated_payloads(spark):
 
     texts = [*sound, *BROKEN_JSON, *(mutated(rng.choice(sound)) for _ in range(4000))]
     texts += [mutated(text) for text in texts]
-    found = evaluate(spark, texts, lambda text: F.struct(is_json_object(text), json_field(text, "value_prop")))
+    found = evaluate(
+        spark, texts, lambda text: F.struct(is_json_object(text), json_field(text, "value_prop"))
+    )
     for text, (is_object, offer) in zip(texts, found, strict=True):
         parsed = python_object(text)
         member = (parsed or {}).get("value_prop")
@@ -86,13 +90,21 @@ def test_csv_fields_refuse_broken_quoting(spark):
 
 def test_log_times_must_be_real_and_complete(spark):
     accepted = ["2024-02-29", "2024-03-10T02:30:00", "2024-12-31 23:59:59"]
-    refused = ["2023-02-29", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-03-01\n"]
+    refused = [
+        "2023-02-29",
+        "2024-3-1",
+        "2024-03-01 24:00:00",
+        "2024-03-01 10:00:60",
+        "2024-03-01\n",
+    ]
     refused += [" 2024-03-01", "2024-03-01 10:00", "2024-03-01T10:00:00Z", "0000-01-01", ""]
     expected = [*map(datetime.fromisoformat, accepted), *[None] * len(refused)]
     assert evaluate(spark, accepted + refused, parse_log_time) == expected
 
 
-@pytest.mark.parametrize("end", ["2024-03-17", "2024-03-17 00:00:00", date(2024, 3, 17), datetime(2024, 3, 17)])
+@pytest.mark.parametrize(
+    "end", ["2024-03-17", "2024-03-17 00:00:00", date(2024, 3, 17), datetime(2024, 3, 17)]
+)
 def test_an_instant_may_be_text_date_or_timestamp(end):
     assert as_datetime(end) == datetime(2024, 3, 17)
 
@@ -104,7 +116,9 @@ def test_an_instant_with_a_zone_is_refused():
 
 def test_durations_ignore_summer_time(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        span = micros_between(time_literal("2024-03-10 01:00"), time_literal("2024-03-10 04:00:00.000001"))
+        span = micros_between(
+            time_literal("2024-03-10 01:00"), time_literal("2024-03-10 04:00:00.000001")
+        )
         assert spark.range(1).select(span).first()[0] == 3 * 3600 * 10**6 + 1
 
 

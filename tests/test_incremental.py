@@ -46,7 +46,7 @@ def test_each_refresh_from_its_own_delivery_equals_a_full_build(spark, logs, tmp
     assert min(stored.activity.partitions) == "2024-02-26"
 
 
-def test_a_refresh_stopped_between_its_commits_publishes_nothing_until_repeated(spark, logs, tmp_path):
+def test_a_half_done_refresh_publishes_nothing_until_repeated(spark, logs, tmp_path):
     stopped = IncrementalDataset(spark, str(tmp_path))
     stopped.dataset.commit = interrupt
     with pytest.raises(InterruptedError):
@@ -59,8 +59,15 @@ def test_a_refresh_stopped_between_its_commits_publishes_nothing_until_repeated(
 
 
 def test_a_snapshot_takes_all_changes_of_a_day_or_none_and_only_once(spark, tmp_path):
-    prints = [("leaves", "a", "01-08"), ("stays", "a", "01-15"), ("grows", "a", "01-15"), ("enters", "a", "01-22")]
-    logs = make_logs(spark, prints, pays=[("grows", "a", "01-22", 0.1), ("grows", "a", "01-22", 0.2)])
+    prints = [
+        ("leaves", "a", "01-08"),
+        ("stays", "a", "01-15"),
+        ("grows", "a", "01-15"),
+        ("enters", "a", "01-22"),
+    ]
+    logs = make_logs(
+        spark, prints, pays=[("grows", "a", "01-22", 0.1), ("grows", "a", "01-22", 0.2)]
+    )
     today = Windows("2024-01-30")
     stopped = FeatureSnapshot(spark, str(tmp_path))
     stopped.initialize(logs, today.earlier(1))

@@ -41,7 +41,9 @@ def damage(path):
     path.write_text(path.read_text() + '{"day":"2024-01-3\n')
 
 
-def test_build_command_saves_the_dataset_and_keeps_it_when_a_rerun_fails(spark, tmp_path, log_files):
+def test_build_command_saves_the_dataset_and_keeps_it_when_a_rerun_fails(
+    spark, tmp_path, log_files
+):
     command = ["build", *log_files, "--single-file", f"--output={tmp_path / 'out.csv'}"]
     assert main(command) == 0
     damage(tmp_path / "taps")
@@ -85,8 +87,13 @@ def test_a_build_reports_its_figures_and_warns_without_dropping_rows(spark, tmp_
     logs = make_logs(spark, PRINTS, TAPS, [("u2", "b", "01-10", -5.0)])
     with caplog.at_level(logging.INFO, "offermill"):
         result = run_build(logs, str(tmp_path / "out"))
-    warnings = [record.getMessage() for record in caplog.records if record.levelno == logging.WARNING]
-    assert warnings == ["1 of 5 rows break null_key in value_prop_id", "1 of 5 rows break negative in total_amount_3w"]
+    warnings = [
+        record.getMessage() for record in caplog.records if record.levelno == logging.WARNING
+    ]
+    assert warnings == [
+        "1 of 5 rows break null_key in value_prop_id",
+        "1 of 5 rows break negative in total_amount_3w",
+    ]
     assert result.input_rows == {"prints": 10, "taps": 6, "pays": 1}
     assert "Saved 5 recent prints with 3 clicks (60.00%)" in caplog.text
     assert "3 users and 2 offers from 2024-01-23 00:00:00 to 2024-01-30 00:00:00" in caplog.text
@@ -96,18 +103,34 @@ def test_a_build_reports_its_figures_and_warns_without_dropping_rows(spark, tmp_
 def test_a_second_release_replaces_all_three_outputs_consistently(spark, logs, tmp_path):
     publish_release(logs, str(tmp_path), Windows("2024-01-10"))
     returned = publish_release(logs, str(tmp_path), created_at=datetime(2024, 2, 1, 12)).first()
-    info = {"total_records": 5, "total_columns": 8, "click_rate": 0.6, "unique_users": 3, "unique_value_props": 2}
+    info = {
+        "total_records": 5,
+        "total_columns": 8,
+        "click_rate": 0.6,
+        "unique_users": 3,
+        "unique_value_props": 2,
+    }
     stored = json.loads((tmp_path / "metadata.json").read_text())
     assert stored == {"created_at": "2024-02-01T12:00:00", "dataset_info": info}
     assert returned.asDict() == {"created_at": datetime(2024, 2, 1, 12), **info}
     report = (tmp_path / "summary.txt").read_text(encoding="utf-8").splitlines()
-    assert {"Total records: 5", "Click rate: 60.00%", "Average records per user: 1.67"} <= set(report)
+    assert {
+        "Total records: 5",
+        "Click rate: 60.00%",
+        "Average records per user: 1.67",
+    } <= set(report)
     assert_same_rows(read_dataset(spark, str(tmp_path / "dataset")), DATASET)
 
 
 def test_compare_command_reads_both_forms_and_stores_nothing_without_a_side(spark, logs, tmp_path):
     left, right, output = (tmp_path / name for name in ("left.csv", "right", "comparison.json"))
-    command = ["compare", f"--left={left}", f"--right={right}", f"--output={output}", "--left-name=full"]
+    command = [
+        "compare",
+        f"--left={left}",
+        f"--right={right}",
+        f"--output={output}",
+        "--left-name=full",
+    ]
     dataset = build_dataset(logs)
     write_csv(dataset, str(left), single_file=True)
     assert main(command) == 1
@@ -119,10 +142,16 @@ def test_compare_command_reads_both_forms_and_stores_nothing_without_a_side(spar
     gaps = {(entry["measure"], entry["column_name"]): entry["gap"] for entry in info["measures"]}
     assert info["left"]["name"] == "full"
     assert len(gaps) == 20
-    assert (gaps["rows", "*"], gaps["present", "pay_count_3w"], gaps["mean", "clicked"]) == (1, 1, 0.15)
+    assert (
+        gaps["rows", "*"],
+        gaps["present", "pay_count_3w"],
+        gaps["mean", "clicked"],
+    ) == (1, 1, 0.15)
 
 
-def test_a_stopped_backfill_keeps_finished_runs_and_completes_the_rest(spark, logs, tmp_path, monkeypatch):
+def test_a_stopped_backfill_keeps_finished_runs_and_completes_the_rest(
+    spark, logs, tmp_path, monkeypatch
+):
     early, late, output = date(2024, 1, 23), date(2024, 1, 30), str(tmp_path)
 
     def files_of(end):

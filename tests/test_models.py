@@ -31,7 +31,8 @@ KEY = ["user", "offer", "day"]
 def events_of(folder):
     """The prints, taps and pays of a data folder as pandas frames."""
     position = json_member("event_data", "position")
-    sql = f'SELECT log_name, user_id, value_prop_id, "timestamp", amount, {position} FROM ({RAW_EVENTS})'
+    columns = f'log_name, user_id, value_prop_id, "timestamp", amount, {position}'
+    sql = f"SELECT {columns} FROM ({RAW_EVENTS})"
     events = pd.DataFrame(sql_rows(folder, sql), columns=["log", *KEY, "amount", "position"])
     return (events[events["log"] == name] for name in ("prints", "taps", "pays"))
 
@@ -69,11 +70,17 @@ def test_click_weights_minimize_the_penalized_loss(spark, request, folder):
     for _ in range(30):
         chance = 1 / (1 + np.exp(-inputs @ best))
         slope = inputs.T @ (chance - labels) / len(labels) + 2 * penalty @ best
-        best -= np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs / len(labels) + 2 * penalty, slope)
+        best -= np.linalg.solve(
+            inputs.T * (chance * (1 - chance)) @ inputs / len(labels) + 2 * penalty, slope
+        )
 
-    terms = frame(queries.train_click_model(spark, folder)).set_index("term").loc[["intercept", *FEATURES]]
+    terms = frame(queries.train_click_model(spark, folder)).set_index("term").loc[
+        ["intercept", *FEATURES]
+    ]
     assert objective(terms["weight"].to_numpy()) - objective(best) < 1e-6
-    assert set(zip(terms["training_rows"], terms["training_clicks"])) == {(len(labels), labels.sum())}
+    assert set(zip(terms["training_rows"], terms["training_clicks"])) == {
+        (len(labels), labels.sum())
+    }
 
 
 def test_a_model_of_one_class_has_no_weights_and_scores_a_half(spark, tmp_path):
@@ -92,13 +99,23 @@ def test_scores_never_reach_zero_or_one(spark):
 def test_scores_and_backtest_beat_a_constant_on_later_prints(spark, medium_dir):
     scored = frame(queries.score_recent_prints(spark, medium_dir))
     folds = frame(queries.backtest_click_model(spark, medium_dir)).sort_values("fold")
-    labels = [np.array([row[3] for row in sql_rows(medium_dir, earlier_dataset(8 * n))]) for n in range(4)]
+    labels = [
+        np.array([row[3] for row in sql_rows(medium_dir, earlier_dataset(8 * n))]) for n in range(4)
+    ]
     for fold, test, train in zip(folds.itertuples(), labels[:3], labels[1:], strict=True):
-        assert (fold.train_rows, fold.test_rows, fold.test_clicks) == (len(train), len(test), test.sum())
-        assert fold.baseline_log_loss == pytest.approx(log_loss((train.sum() + 1) / (len(train) + 2), test))
+        assert (fold.train_rows, fold.test_rows, fold.test_clicks) == (
+            len(train),
+            len(test),
+            test.sum(),
+        )
+        assert fold.baseline_log_loss == pytest.approx(
+            log_loss((train.sum() + 1) / (len(train) + 2), test)
+        )
         assert fold.auc >= 0.58 and fold.model_log_loss < fold.baseline_log_loss
     assert auc(scored["score"], scored["clicked"]) == pytest.approx(folds["auc"].iloc[0], abs=1e-4)
-    assert log_loss(scored["score"], scored["clicked"]) == pytest.approx(folds["model_log_loss"].iloc[0], abs=1e-5)
+    assert log_loss(scored["score"], scored["clicked"]) == pytest.approx(
+        folds["model_log_loss"].iloc[0], abs=1e-5
+    )
 
 
 def test_learned_ranking_puts_clicked_offers_ahead(spark, medium_dir):
@@ -115,11 +132,16 @@ def test_learned_ranking_puts_clicked_offers_ahead(spark, medium_dir):
     assert (duels["offer_rank_x"] < duels["offer_rank_y"]).mean() > 0.58
 
 
-@pytest.mark.parametrize(("predict", "outcome"), [(rank_shown_offers, "clicked"), (forecast_spend, "actual_amount")])
+@pytest.mark.parametrize(
+    ("predict", "outcome"), [(rank_shown_offers, "clicked"), (forecast_spend, "actual_amount")]
+)
 def test_recent_outcomes_do_not_leak_into_predictions(spark, unruly_dir, predict, outcome):
     logs = load_feed(spark, unruly_dir)
     blind = logs.where(Windows().anchored(logs.prints).past())._replace(prints=logs.prints)
-    runs = [lambda feed=feed: predict(feed).drop(outcome, "offer_rank").collect() for feed in (logs, blind)]
+    runs = [
+        lambda feed=feed: predict(feed).drop(outcome, "offer_rank").collect()
+        for feed in (logs, blind)
+    ]
     assert_same_rows(*side_by_side(spark, runs), tolerance=1e-5)
 
 
@@ -141,7 +163,12 @@ def test_users_without_related_offers_still_get_a_full_list(spark):
     taps = [(f"u{number}", f"{number:03d}", "01-01") for number in range(100, 170)]
     taps += [("busy", f"{number:03d}", "01-01") for number in range(63)]
     picks = recommend(make_logs(spark, taps=taps), Windows("2024-02-01"), top=2)
-    expected = [("busy", 1, "100", 0.0), ("busy", 2, "101", 0.0), ("u169", 1, "000", 0.0), ("u169", 2, "001", 0.0)]
+    expected = [
+        ("busy", 1, "100", 0.0),
+        ("busy", 2, "101", 0.0),
+        ("u169", 1, "000", 0.0),
+        ("u169", 2, "001", 0.0),
+    ]
     assert_same_rows(picks.where(F.col("user_id").isin("busy", "u169")), expected)
 
 
@@ -159,7 +186,9 @@ def test_recommendations_beat_popularity_on_later_taps(spark, medium_dir):
     }
     later = taps[taps["day"].between(end - timedelta(days=7), end)]
     tapped = set(zip(later["user"], later["offer"]))
-    recommended = {(row[0], row[2]) for row in queries.recommend_offers(spark, medium_dir).collect()}
+    recommended = {
+        (row[0], row[2]) for row in queries.recommend_offers(spark, medium_dir).collect()
+    }
     assert len(recommended) == len(popular)
     assert len(recommended & tapped) > 1.3 * len(popular & tapped)
 
@@ -169,7 +198,9 @@ def test_spend_forecast_beats_the_mean(spark, medium_dir):
     prints, taps, pays = events_of(medium_dir)
     events = pd.concat([prints, taps, pays])
     age = (prints["day"].max() - events["day"]).dt.days
-    spent = events[age.between(0, 7)].groupby("user")["amount"].sum().reindex(forecast.index, fill_value=0)
+    spent = events[age.between(0, 7)].groupby("user")["amount"].sum().reindex(
+        forecast.index, fill_value=0
+    )
     actual, predicted = forecast["actual_amount"], forecast["predicted_amount"]
     assert set(forecast.index) == set(events[age.between(8, 21)]["user"].dropna())
     assert np.allclose(actual, spent) and predicted.min() >= 0
@@ -184,10 +215,13 @@ def test_segments_are_compact_and_distances_exact(spark, medium_dir):
     profiles = counts.div(counts.sum(axis=1), axis=0)
     centres = profiles.groupby(users["segment"]).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
-    assert (users["tap_count"] == counts.sum(axis=1)).all() and set(users["segment"]) == set(range(6))
+    assert (users["tap_count"] == counts.sum(axis=1)).all()
+    assert set(users["segment"]) == set(range(6))
     assert np.allclose(users["distance"], distances[np.arange(len(users)), users["segment"]])
     assert np.mean(distances.argmin(axis=1) == users["segment"]) >= 0.95
-    assert (users["distance"] ** 2).sum() <= 0.93 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert (users["distance"] ** 2).sum() <= 0.93 * (
+        (profiles - profiles.mean()) ** 2
+    ).to_numpy().sum()
 
 
 def test_equal_profiles_share_a_segment_even_if_there_are_few(spark):
@@ -200,8 +234,8 @@ def test_click_factors_equal_plain_rescaling(spark, unruly_dir):
     shown = with_clicks(prints.dropna(subset="position"), taps)
     factors = pd.DataFrame(1.0, shown.index, ["offer", "position", "user"])
     for _, kind in product(range(10), factors):
-        expected_clicks = factors.drop(columns=kind).prod(axis=1).groupby(shown[kind]).transform("sum")
-        factors[kind] = (1 + shown.groupby(kind)["clicked"].transform("sum")) / (1 + expected_clicks)
+        others = factors.drop(columns=kind).prod(axis=1).groupby(shown[kind]).transform("sum")
+        factors[kind] = (1 + shown.groupby(kind)["clicked"].transform("sum")) / (1 + others)
     expected = [
         (kind, member, len(rows), int(rows["clicked"].sum()), float(factors[kind][rows.index[0]]))
         for kind in factors
@@ -218,7 +252,9 @@ def test_lookalike_scores_equal_a_dense_walk(spark, unruly_dir):
     matrix = links.to_numpy(float)
     scores = start = seeds / seeds.sum()
     for _ in range(10):
-        scores = 0.85 * matrix @ (scores / matrix.sum(axis=1) @ matrix / matrix.sum(axis=0)) + 0.15 * start
+        scores = 0.85 * matrix @ (
+            scores / matrix.sum(axis=1) @ matrix / matrix.sum(axis=0)
+        ) + 0.15 * start
     expected = zip(links.index, seeds.tolist(), scores.tolist())
     assert_same_rows(queries.expand_offer_audience(spark, unruly_dir), expected)
 
@@ -233,13 +269,17 @@ def test_offer_strengths_make_expected_wins_equal_real_ones(spark, unruly_dir, d
     wins = pd.crosstab(duels["offer_x"], duels["offer_y"])
     wins = wins.reindex(index=fitted.index, columns=fitted.index, fill_value=0).to_numpy()
     assert set(fitted.index) == set(shown["offer"])
-    assert (wins.sum(axis=1) == fitted["wins"]).all() and (wins.sum(axis=0) == fitted["losses"]).all()
+    assert (wins.sum(axis=1) == fitted["wins"]).all() and (
+        wins.sum(axis=0) == fitted["losses"]
+    ).all()
 
     strength = fitted["strength"].to_numpy()
     smoothed = wins + 0.5 * (1 - np.eye(len(wins)))
     chance = strength[:, None] / (strength[:, None] + strength)
     assert strength.sum() == pytest.approx(1)
-    assert ((smoothed + smoothed.T) * chance).sum(axis=1) == pytest.approx(smoothed.sum(axis=1), rel=1e-6)
+    assert ((smoothed + smoothed.T) * chance).sum(axis=1) == pytest.approx(
+        smoothed.sum(axis=1), rel=1e-6
+    )
 
 
 def test_a_lone_offer_has_all_the_strength(spark):

@@ -9,7 +9,12 @@ import pytest
 from offermill.columns import DATASET_SCHEMA
 from offermill.frames import literal_table
 from offermill.quality import profiling
-from offermill.quality.comparison import compare_datasets, compare_values, diff_datasets, distribution_drift
+from offermill.quality.comparison import (
+    compare_datasets,
+    compare_values,
+    diff_datasets,
+    distribution_drift,
+)
 from offermill.quality.report import fixed, summary_lines
 from offermill.quality.validation import check_schema, validation_findings
 from tests.support import assert_same_rows, at
@@ -23,14 +28,20 @@ def test_maps_and_missing_values_count_as_equal_among_duplicates(spark):
 
 def test_sizes_reach_into_arrays_maps_and_structs(spark):
     row = (["é", None, "ab"], {"k": 1}, {"flag": True, "n": None})
-    table = literal_table(spark, [row, (None,) * 3], "a array<string>, m map<string,int>, s struct<flag:boolean,n:bigint>")
+    table = literal_table(
+        spark,
+        [row, (None,) * 3],
+        "a array<string>, m map<string,int>, s struct<flag:boolean,n:bigint>",
+    )
     sizes = profiling.logical_sizes(table).select("column_name", "column_bytes", "bytes_per_row")
     assert_same_rows(sizes, [("a", 4, 5.0), ("m", 5, 5.0), ("s", 1, 5.0)])
 
 
 def test_describe_finds_the_numeric_columns(spark):
     rows = [("x", 1, Decimal("2.5"), None), ("y", 4, None, math.nan)]
-    table = literal_table(spark, rows, "name string, value smallint, `a.b` decimal(4,1), none double")
+    table = literal_table(
+        spark, rows, "name string, value smallint, `a.b` decimal(4,1), none double"
+    )
     assert_same_rows(
         profiling.describe(table),
         [
@@ -44,11 +55,16 @@ def test_describe_finds_the_numeric_columns(spark):
 
 def test_feature_statistics_skip_absent_features(spark):
     table = literal_table(spark, [(1, 9), (2, 9)], "tap_count_3w bigint, other int")
-    assert_same_rows(profiling.describe_features(table), [("tap_count_3w", 1.5, math.sqrt(0.5), 1.0, 2.0, 1.5)])
+    assert_same_rows(
+        profiling.describe_features(table), [("tap_count_3w", 1.5, math.sqrt(0.5), 1.0, 2.0, 1.5)]
+    )
 
 
 def test_every_output_rule_can_fire(spark):
-    rows = [(None, None, None, None, -1, -1, -1, -0.01), ("", "", at("01-01"), 2, None, 0, 0, -0.004)]
+    rows = [
+        (None, None, None, None, -1, -1, -1, -0.01),
+        ("", "", at("01-01"), 2, None, 0, 0, -0.004),
+    ]
     findings = validation_findings(literal_table(spark, rows, DATASET_SCHEMA)).collect()
     assert [row["violations"] for row in findings] == [1, 1, 1, 2, 1, 1, 1, 1]
     assert {row["status"] for row in findings} == {"warn"}
@@ -63,13 +79,21 @@ def test_a_wrong_type_warns_and_a_missing_column_fails(spark, caplog):
 
 def test_the_report_has_only_the_sections_that_its_columns_allow(spark):
     table = literal_table(spark, [(1, 1), (1, 0), (2, 0)], "user_id int, clicked int")
-    users_only, clicks_only = summary_lines(table.select("user_id")), summary_lines(table.select("clicked"))
+    users_only, clicks_only = summary_lines(table.select("user_id")), summary_lines(
+        table.select("clicked")
+    )
     assert "Unique users: 2" in users_only and "CLICK STATISTICS:" not in users_only
     assert "Click rate: 33.33%" in clicks_only and "USER STATISTICS:" not in clicks_only
 
 
 @pytest.mark.parametrize(
-    ("number", "text"), [(0.125, "0.13"), (1.005, "1.01"), (-0.001, "0.00"), (1234.5, "1234.50"), (None, "nan")]
+    ("number", "text"), [
+        (0.125, "0.13"),
+        (1.005, "1.01"),
+        (-0.001, "0.00"),
+        (1234.5, "1234.50"),
+        (None, "nan"),
+    ]
 )
 def test_report_numbers_are_rounded_half_up(number, text):
     assert fixed(number) == text
@@ -85,9 +109,13 @@ def test_numbers_of_different_width_are_compared_by_mean_but_not_by_value(spark)
 
 def test_a_row_diff_reports_removals_and_ignores_rounding_noise(spark):
     kept = ("u", None, at("01-01"), 0, 1, 0, 2)
-    old = literal_table(spark, [(*kept, 0.3), ("gone", "a", at("01-01"), 1, 2, 3, 4, 5.0)], DATASET_SCHEMA)
+    old = literal_table(
+        spark, [(*kept, 0.3), ("gone", "a", at("01-01"), 1, 2, 3, 4, 5.0)], DATASET_SCHEMA
+    )
     new = literal_table(spark, [(*kept, 0.1 + 0.2)], DATASET_SCHEMA)
-    assert_same_rows(diff_datasets(old, new), [("gone", "a", at("01-01"), "removed", -1, -1, -2, -3, -4, -5.0)])
+    assert_same_rows(
+        diff_datasets(old, new), [("gone", "a", at("01-01"), "removed", -1, -1, -2, -3, -4, -5.0)]
+    )
 
 
 def test_drift_against_an_empty_side_is_undefined(spark):

@@ -100,7 +100,9 @@ def comparisons(request, spark):
     folder_fixture, settings = SCENARIOS[request.param]
     folder = request.getfixturevalue(folder_fixture)
     selected = {
-        item.callspec.params["query"] for item in request.session.items if item.module is request.module
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module
     }
 
     def compare(query):

@@ -20,7 +20,9 @@ def folder(request):
 
 def paired(table, folder, sql):
     """Estimated and exact figures side by side; both have the same keys in two first columns."""
-    estimated, exact = ({row[:2]: row[2:] for row in rows} for rows in (table.collect(), sql_rows(folder, sql)))
+    estimated, exact = (
+        {row[:2]: row[2:] for row in rows} for rows in (table.collect(), sql_rows(folder, sql))
+    )
     assert estimated.keys() == exact.keys()
     return [(estimated[key], exact[key]) for key in exact]
 
@@ -46,7 +48,9 @@ def test_distinct_counts(spark, folder, query, sql):
 
 def test_audience_overlap(spark, folder):
     overlaps = queries.approx_audience_overlap(spark, folder)
-    for (union, shared, jaccard), (true_union, true_shared) in paired(overlaps, folder, expected_sql.EXACT_OVERLAP):
+    for (union, shared, jaccard), (true_union, true_shared) in paired(
+        overlaps, folder, expected_sql.EXACT_OVERLAP
+    ):
         assert (union, shared) == (near(true_union), near(true_shared, true_union))
         assert 0 <= shared <= union and jaccard == shared / union
 
@@ -54,7 +58,9 @@ def test_audience_overlap(spark, folder):
 def test_heavy_keys(spark, folder):
     reported = {row[:3]: row[3:] for row in queries.approx_heavy_keys(spark, folder).collect()}
     exact = {row[:3]: row[3:] for row in sql_rows(folder, expected_sql.EXACT_KEY_COUNTS)}
-    assert {key for key, (count, total) in exact.items() if count >= 0.002 * total} <= reported.keys()
+    assert {
+        key for key, (count, total) in exact.items() if count >= 0.002 * total
+    } <= reported.keys()
     for key, (estimate, total) in reported.items():
         assert exact[key] == (pytest.approx(estimate, abs=0.0005 * total), total)
         assert exact[key][0] >= 0.001 * total
@@ -68,7 +74,9 @@ def test_feature_quantiles(spark, folder):
         assert rows == len(dataset) and (estimate is None) == (rows == 0)
         if rows:
             values = sorted(round(row[DATASET_COLUMNS.index(feature)], 2) for row in dataset)
-            first, last = bisect_left(values, round(estimate, 2)) + 1, bisect_right(values, round(estimate, 2))
+            first, last = bisect_left(values, round(estimate, 2)) + 1, bisect_right(
+                values, round(estimate, 2)
+            )
             slack = 0.001 * rows + 1
             assert first <= last and first - slack <= rows * percent / 100 <= last + slack
 
@@ -81,6 +89,11 @@ def test_estimates_hold_once_the_sketches_are_saturated(spark):
         F.lit(None).cast("timestamp_ntz").alias("timestamp"),
     )
     counts = dict(log_cardinalities(prints).select("measure", "estimate").collect())
-    assert counts == {"users": near(300_000), "offers": 2, "pairs": near(400_000), "events": near(400_000)}
+    assert counts == {
+        "users": near(300_000),
+        "offers": 2,
+        "pairs": near(400_000),
+        "events": near(400_000),
+    }
     assert audience_overlap(prints).first()[2:4] == (near(300_000), near(100_000, 300_000))
     assert sorted(row["value_prop_id"] for row in heavy_keys(prints).collect()) == ["a", "b"]

@@ -31,8 +31,12 @@ def test_salted_join_equals_a_plain_one(spark, as_if_large, nulls_match, keep_un
     rows = literal_table(spark, enumerate(keys), "id int, key string")
     assert len(HotKeys.find(rows, ["key"]).hashes) == 3
     lookup = literal_table(spark, values.items(), "key string, value int")
-    joined = lookup_join(rows, lookup, ["key"], nulls_match=nulls_match, keep_unmatched=keep_unmatched)
-    expected = [(n, key, values.get(key) if key or nulls_match else None) for n, key in enumerate(keys)]
+    joined = lookup_join(
+        rows, lookup, ["key"], nulls_match=nulls_match, keep_unmatched=keep_unmatched
+    )
+    expected = [
+        (n, key, values.get(key) if key or nulls_match else None) for n, key in enumerate(keys)
+    ]
     assert_same_rows(joined, [row for row in expected if keep_unmatched or row[2]])
 
 
@@ -50,7 +54,9 @@ def test_keys_of_different_width_still_match(spark, as_if_large):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
-def test_a_lookup_table_is_broadcast_only_within_its_size_limit(spark, as_if_large, limit, is_broadcast):
+def test_a_lookup_table_is_broadcast_only_within_its_size_limit(
+    spark, as_if_large, limit, is_broadcast
+):
     with session_settings(spark, {BROADCAST_ROWS: str(limit)}):
         doubles = LookupTable.of(spark.range(10).withColumn("twice", 2 * F.col("id")))
     joined = doubles.attach_to(spark.range(9, 11), ["id"])
@@ -60,7 +66,9 @@ def test_a_lookup_table_is_broadcast_only_within_its_size_limit(spark, as_if_lar
 
 def test_a_huge_count_is_expanded_by_many_tasks(spark, as_if_large):
     counts = {"huge": 1001, "one": 1, "none": 0}
-    expanded = repeat_rows(literal_table(spark, counts.items(), "key string, n bigint"), "n", ["key"])
+    expanded = repeat_rows(
+        literal_table(spark, counts.items(), "key string, n bigint"), "n", ["key"]
+    )
     assert Counter(key for (key,) in expanded.collect()) == Counter(counts)
     assert largest_task_share(expanded) < 0.4
 
@@ -71,11 +79,15 @@ def test_nearest_event_equals_brute_force_across_slices(spark, as_if_large, forw
     within = timedelta(minutes=400)
 
     def event(minutes):
-        time = rng.choice([None] + [datetime(2024, 1, 1) + timedelta(minutes=rng.choice(minutes))] * 9)
+        time = rng.choice(
+            [None] + [datetime(2024, 1, 1) + timedelta(minutes=rng.choice(minutes))] * 9
+        )
         return rng.choice(["hot"] * 30 + ["cold", None]), "a", time
 
     rows = [event([500] * 1000 + list(range(1000))) for _ in range(400)]
-    events = [event([100, 500, 900]) for _ in range(12)] + [(None, "a", datetime(2024, 1, 1, 8, 20))]
+    events = [event([100, 500, 900]) for _ in range(12)] + [
+        (None, "a", datetime(2024, 1, 1, 8, 20))
+    ]
 
     def nearest(user, offer, time):
         if user is None or time is None:
@@ -85,7 +97,9 @@ def test_nearest_event_equals_brute_force_across_slices(spark, as_if_large, forw
         return (min if forward else max)(times, default=None)
 
     sources = {"nearest": literal_table(spark, events, EVENT_SCHEMA)}
-    found = nearest_event_times(literal_table(spark, rows, EVENT_SCHEMA), sources, within, forward=forward)
+    found = nearest_event_times(
+        literal_table(spark, rows, EVENT_SCHEMA), sources, within, forward=forward
+    )
     assert_same_rows(found, [(*row, nearest(*row)) for row in rows])
 
 
@@ -94,8 +108,12 @@ def test_quantiles_and_auc_are_exact_across_slices(spark, as_if_large):
     rows = [(1e9 + rng.choice([0, rng.random()]), rng.random() < 0.3) for _ in range(301)]
     table = literal_table(spark, rows, "x double, hit boolean")
     shares = [0, 0.013, 0.5, 0.777, 1]
-    distribution = ordered.distributions(table, {"x": F.col("x")}, {"yes": F.col("hit"), "no": ~F.col("hit")})
-    *quantiles, auc = distribution.agg(*map(ordered.quantile, shares), ordered.auc("yes", "no")).first()
+    distribution = ordered.distributions(
+        table, {"x": F.col("x")}, {"yes": F.col("hit"), "no": ~F.col("hit")}
+    )
+    *quantiles, auc = distribution.agg(
+        *map(ordered.quantile, shares), ordered.auc("yes", "no")
+    ).first()
     duels = product((x for x, hit in rows if hit), (x for x, hit in rows if not hit))
     assert quantiles == pytest.approx(np.quantile([x for x, _ in rows], shares), abs=1e-6)
     assert auc == pytest.approx(np.mean([(yes > no) + (yes == no) / 2 for yes, no in duels]))

@@ -108,7 +108,9 @@ def scored_prints(spark, landing, folder):
     logs = load_feed(spark, landing, FLAT)
     windows = Windows().anchored(logs.prints)
     PrintScorer(spark, folder, windows).train(logs)
-    job = run_with_a_stop(lambda: PrintScorer(spark, folder, windows), file_by_file(spark, landing).prints)
+    job = run_with_a_stop(
+        lambda: PrintScorer(spark, folder, windows), file_by_file(spark, landing).prints
+    )
     score = ClickModel.load(spark, f"{folder}/model.json").probability()
     assert_same_rows(job.read(), build_dataset(logs).drop(LABEL).withColumn("score", score))
 
@@ -150,7 +152,9 @@ def test_text_files_are_loaded_once_as_they_land(spark, tmp_path):
     job.catch_up(lines)
     (tmp_path / "pays" / "1.csv").write_text("total,user_id,value_prop,pay_date\n2.50,u,a,\n")
     events = job.catch_up(lines).drop("file_id")
-    assert_same_rows(events, [("prints", 2, "5", None, at("01-02"), None), ("pays", 2, "u", "a", None, 2.5)])
+    assert_same_rows(
+        events, [("prints", 2, "5", None, at("01-02"), None), ("pays", 2, "u", "a", None, 2.5)]
+    )
     assert_same_rows(job.quarantine.read().drop("file_id"), [("prints", 1, '{"day', "bad_json")])
 
 
@@ -177,7 +181,9 @@ def test_late_taps_get_a_model_published_and_a_worse_one_is_held_back(spark, tmp
         return job, max(job.catch_up(stream_table(spark, landing, STACKED_SCHEMA)).collect())
 
     eager, idle = range(5), range(5, 20)
-    _, untapped = deliver(events("prints", [*eager, *idle], range(30)) + events("prints", [0], [90_000]))
+    _, untapped = deliver(
+        events("prints", [*eager, *idle], range(30)) + events("prints", [0], [90_000])
+    )
     assert (untapped["window_end"], untapped["model_version"]) == (at("03-30"), 0)
 
     job, tapped = deliver(events("taps", eager, range(30)))

@@ -28,7 +28,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(open_table, rows):
     untouched = open_table().read({"2", "none"}).inputFiles()
     open_table().upsert(rows((1, None, 2), (3, "d", 2)), position=1, keys=["shelf", "key"])
     table = open_table()
-    assert_same_rows(table.read(), [(1, "a", 1), (1, None, 2), (2, "b", 1), (None, "c", 1), (3, "d", 2)])
+    assert_same_rows(
+        table.read(), [(1, "a", 1), (1, None, 2), (2, "b", 1), (None, "c", 1), (3, "d", 2)]
+    )
     assert sorted(table.read({"2", "none"}).inputFiles()) == sorted(untouched)
     assert [folder.rpartition("/")[2] for folder in table.obsolete_folders()] == ["part=1"]
 
@@ -49,7 +51,9 @@ def test_a_partition_that_grows_by_many_changes_is_compacted(open_table, rows, m
 
 def test_a_failed_change_leaves_no_trace_and_can_be_repeated(spark, open_table, rows):
     open_table().commit(rows((1, "a", 1)), position=0)
-    failing = rows((1, "b", 2)).repartition(2).withColumn("value", F.raise_error("disk full").cast("int"))
+    failing = rows((1, "b", 2)).repartition(2).withColumn(
+        "value", F.raise_error("disk full").cast("int")
+    )
     with pytest.raises((Py4JJavaError, PySparkException)):
         open_table().replace(failing, position=1)
     assert_same_rows(open_table().read(), [(1, "a", 1)])

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 LAST_DAY = date(2024, 3, 20)
-TEXT, DAY, TIME, NUMBER, LONG = pa.string(), pa.date32(), pa.timestamp("us"), pa.float64(), pa.int64()
+TEXT, DAY, TIME = pa.string(), pa.date32(), pa.timestamp("us")
+NUMBER, LONG = pa.float64(), pa.int64()
 
 _RAW = {"day": DAY, "event_data": TEXT, "user_id": TEXT, "landed_on": DAY}
 _FLAT = {"user_id": TEXT, "value_prop_id": TEXT, "timestamp": TIME}
@@ -21,7 +22,13 @@ _LINES = {"file_id": LONG, "line_no": LONG, "raw_line": TEXT}
 SCHEMAS = {
     "prints": _RAW,
     "taps": _RAW,
-    "pays": {"pay_date": DAY, "total": NUMBER, "user_id": TEXT, "value_prop": TEXT, "landed_on": DAY},
+    "pays": {
+        "pay_date": DAY,
+        "total": NUMBER,
+        "user_id": TEXT,
+        "value_prop": TEXT,
+        "landed_on": DAY,
+    },
     "flat_prints": {**_FLAT, "event_data": _PAYLOAD},
     "flat_taps": {**_FLAT, "event_data": _PAYLOAD},
     "flat_pays": {**_FLAT, "amount": NUMBER},
@@ -61,7 +68,14 @@ BROKEN_JSON = [
     '{"origin":{"value_prop":"a"}}',
     "{}",
 ]
-DAY_TEXTS = ["2024-02-30", "31/03/2024", "2024-3-1", "2024-03-10T02:30:00", "2024-03-15 24:00:00", ""]
+DAY_TEXTS = [
+    "2024-02-30",
+    "31/03/2024",
+    "2024-3-1",
+    "2024-03-10T02:30:00",
+    "2024-03-15 24:00:00",
+    "",
+]
 PAY_HEADERS = [
     ["pay_date", "total", "user_id", "value_prop"],
     ["value_prop", "channel", "user_id", "total", "pay_date"],
@@ -98,7 +112,9 @@ def unruly_tables(seed=5):
     return {
         "prints": [_raw_event(rng, *event) for event in prints],
         "taps": [_raw_event(rng, *event) for event in taps],
-        "pays": [(_day(time), paid, user, offer, _landing(rng, time)) for user, offer, time, paid in pays],
+        "pays": [
+            (_day(time), paid, user, offer, _landing(rng, time)) for user, offer, time, paid in pays
+        ],
         "flat_prints": [(*event, _flat_payload(rng)) for event in prints],
         "flat_taps": [(*event, _flat_payload(rng)) for event in taps],
         "flat_pays": pays,
@@ -113,7 +129,9 @@ def unruly_tables(seed=5):
 def _event(rng):
     midnight = datetime.combine(LAST_DAY, datetime.min.time())
     days_back = rng.choice([0, 7, 8, 10, 14, 21, 22, *range(50)])
-    time = midnight - timedelta(days=days_back) + timedelta(minutes=rng.choice([0, 0, 110, 150, 150]))
+    time = midnight - timedelta(days=days_back) + timedelta(
+        minutes=rng.choice([0, 0, 110, 150, 150])
+    )
     odd_times = [None, datetime(1970, 1, 1), time - timedelta(microseconds=1)]
     return rng.choice(USERS), rng.choice(OFFERS), rng.choice(odd_times + [time] * 20)
 
@@ -159,7 +177,9 @@ def _raw_event(rng, user, offer, time):
 
 
 def _flat_payload(rng):
-    return rng.choice([None, {"value_prop": None, "position": None}, {"value_prop": "é", "position": 1}])
+    return rng.choice(
+        [None, {"value_prop": None, "position": None}, {"value_prop": "é", "position": 1}]
+    )
 
 
 def _day_text(rng, time):
@@ -169,9 +189,15 @@ def _day_text(rng, time):
 def _json_files(rng, events):
     def line(user, offer, time):
         payload = rng.choice([None, 0, ["a"], '{"value_prop":"a"}'] + [_payload(rng, offer)] * 20)
-        record = {"day": _day_text(rng, time), "event_data": payload, "user_id": 7 if user == "7" else user}
+        record = {
+            "day": _day_text(rng, time),
+            "event_data": payload,
+            "user_id": 7 if user == "7" else user,
+        }
         text = _json(rng, dict(rng.sample(sorted(record.items()), rng.choice([2] + [3] * 9))))
-        return rng.choice([rng.choice(BROKEN_JSON), text[:-1], text + text, text + "}"] + [text] * 30)
+        return rng.choice(
+            [rng.choice(BROKEN_JSON), text[:-1], text + text, text + "}"] + [text] * 30
+        )
 
     return [(place % 3, place // 3 + 1, line(*event)) for place, event in enumerate(events)]
 
@@ -205,7 +231,9 @@ def _mixed_event(rng):
     keys = [-8, -7, -1, 0, 1, 8, 10**20, 1.5, "1", None]
     props = rng.choice([None, '{"k": 1', '{"K": 1}', *(json.dumps({"k": key}) for key in keys)])
     kind = rng.choice(["view", "view", "click", "purchase", "View", "signup", None])
-    return _event(rng)[2], rng.choice([1, 2, None]), kind, rng.choice([1.005, 0.125, *AMOUNTS]), props
+    return _event(rng)[2], rng.choice([1, 2, None]), kind, rng.choice(
+        [1.005, 0.125, *AMOUNTS]
+    ), props
 
 
 def _order_line(rng):
