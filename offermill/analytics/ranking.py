@@ -22,9 +22,8 @@ def rank_by_history(logs: EventLogs, windows: Windows = Windows(), top: int = 3)
     prints, taps, pays, _ = FEATURES
     history = pair_history(logs, windows.anchored(logs.prints))
     order = [F.desc(pays), F.desc(taps), F.asc(prints), F.asc(OFFER)]
-    return rank_within(history, [USER], order, RANK, top).select(
-        USER, RANK, OFFER, prints, taps, pays
-    )
+    ranked = rank_within(history, [USER], order, RANK, top)
+    return ranked.select(USER, RANK, OFFER, prints, taps, pays)
 
 
 def evaluate_ranking(

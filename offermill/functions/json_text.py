@@ -13,11 +13,8 @@ from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Valid objects of strings, integers and nulls, nested once at most: nearly every log record.
 _STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
 _SCALAR = rf"{_STRING}|0|-?[1-9]\d*|null"
-_OBJECT_OF = r"\{{(?:{0}: ?(?:{1})(?:, ?(?=\")|(?=\}})))*+\}}".format
-_SHALLOW_OBJECT = rf"\A{_OBJECT_OF(_STRING, f'{_SCALAR}|{_OBJECT_OF(_STRING, _SCALAR)}')}\z"
 
 # Text that opens an object, in which every string is valid and no single quote stands outside one.
 _STANDARD_QUOTING = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
@@ -27,12 +24,14 @@ _END_MARK = "end of the enclosed record"
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON object; null for null.
 
-    Unless its shape already proves that, the text is parsed as the first element of an array.
-    Only if it is one whole value does the mark placed behind it come out as the second element.
+    A pattern recognises nearly every log record: strings, integers and nulls, nested once at most.
+    Other text is parsed as the first element of an array. Only if it is one whole value does the
+    mark placed behind it come out as the second element.
     """
+    shallow = _object_of(f"{_SCALAR}|{_object_of(_SCALAR)}")
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     is_one_value = F.get_json_object(enclosed, "$[1]").eqNullSafe(_END_MARK)
-    return text.rlike(_SHALLOW_OBJECT) | (text.rlike(_STANDARD_QUOTING) & is_one_value)
+    return text.rlike(rf"\A{shallow}\z") | (text.rlike(_STANDARD_QUOTING) & is_one_value)
 
 
 def json_field(text: Column, key: str) -> Column:
@@ -40,7 +39,7 @@ def json_field(text: Column, key: str) -> Column:
 
     Parsing payloads is the largest per-row cost of most jobs. The usual payload, a few plain
     members without escapes, is recognised by a pattern that matches only valid JSON and is
-    several times cheaper than a strict parse. All other text goes through the parser.
+    much cheaper than a strict parse. All other text goes through the parser.
     """
     plain = F.get(F.regexp_extract_all(text, F.lit(_plain_object(key)), 1), 0)
     return F.coalesce(plain, F.when(is_json_object(text), F.get_json_object(text, f"$.{key}")))
@@ -69,6 +68,12 @@ def payload_field(payload: Column, payload_type: T.DataType, key: str) -> Column
     return F.lit(None).cast("string")
 
 
+def _object_of(value: str) -> str:
+    """A pattern for an object whose values all match the pattern ``value``."""
+    separator_or_end = r'(?:, ?(?=")|(?=\}))'
+    return rf"\{{(?:{_STRING}: ?(?:{value}){separator_or_end})*+\}}"
+
+
 def _plain_object(key: str) -> str:
     """A pattern for objects of words and digits that captures the one member called ``key``."""
     if not re.fullmatch(r"\w+", key, re.ASCII):

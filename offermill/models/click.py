@@ -60,9 +60,8 @@ class ClickModel:
             "examples",
         )
         copies = F.col("_copies")
-        rows, clicks = examples.agg(
-            or_zero(F.sum(copies)), or_zero(F.sum(copies * F.col(LABEL)))
-        ).first()
+        totals = examples.agg(or_zero(F.sum(copies)), or_zero(F.sum(copies * F.col(LABEL))))
+        rows, clicks = totals.first()
         if clicks in (0, rows):
             return cls(None, dict.fromkeys(features), rows, clicks)
         inputs = dense_vector(signed_log(named(name)) for name in features)

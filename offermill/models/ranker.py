@@ -56,22 +56,18 @@ def _exposures(days: DataFrame, windows: Windows) -> DataFrame:
         .groupBy(OFFER)
         .agg(F.sum("shown").alias("offer_shown"), F.sum(LABEL).alias("offer_clicked"))
     )
-    shown, clicked = offers.rows.agg(
-        or_zero(F.sum("offer_shown")), or_zero(F.sum("offer_clicked"))
-    ).first()
-    prior_clicks = _PRIOR_EXPOSURES * (clicked + 1) / (shown + 2)
-    offer_rate = (or_zero("offer_clicked") + prior_clicks) / (
-        or_zero("offer_shown") + _PRIOR_EXPOSURES
-    )
+    totals = offers.rows.agg(or_zero(F.sum("offer_shown")), or_zero(F.sum("offer_clicked")))
+    all_shown, all_clicked = totals.first()
+    offer_clicks = or_zero("offer_clicked") + _PRIOR_EXPOSURES * (all_clicked + 1) / (all_shown + 2)
+    offer_rate = offer_clicks / (or_zero("offer_shown") + _PRIOR_EXPOSURES)
 
     pair = per_key(*PAIR)
     pair_totals = {
         f"pair_{name}": or_zero(F.sum(F.when(windows.history(), F.col(name))).over(pair))
         for name in ("shown", LABEL, "paid")
     }
-    lift = (F.col("pair_clicked") + _PRIOR_CLICKS) / (
-        F.col("pair_shown") * offer_rate + _PRIOR_CLICKS
-    )
+    expected_clicks = F.col("pair_shown") * offer_rate
+    lift = (F.col("pair_clicked") + _PRIOR_CLICKS) / (expected_clicks + _PRIOR_CLICKS)
     return (
         offers.attach_to(days.where(windows.either()), [OFFER])
         .withColumns(pair_totals)

@@ -31,6 +31,7 @@ _BROADCAST_BYTES = 32 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 1000
 _MOST_SHARDS = 4096
+_MOST_RUNS = 1_000_000
 _SHARD = "_shard"
 
 
@@ -99,13 +100,13 @@ def lookup_join(
         keys = (*keys, _SHARD)
 
     aliases = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
-    matches = all_of(
-        named(key).eqNullSafe(F.col(alias)) if nulls_match and key != _SHARD
-        else named(key) == F.col(alias)
-        for key, alias in aliases.items()
-    )
+
+    def same(key: str) -> Column:
+        own, other = named(key), F.col(aliases[key])
+        return own.eqNullSafe(other) if nulls_match and key != _SHARD else own == other
+
     how = "left" if keep_unmatched else "inner"
-    joined = rows.join(lookup.withColumnsRenamed(aliases), matches, how)
+    joined = rows.join(lookup.withColumnsRenamed(aliases), all_of(map(same, keys)), how)
     return joined.drop(_SHARD, *aliases.values())
 
 
@@ -152,9 +153,9 @@ def repeat_rows(table: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame
     A large count is cut into runs that are shuffled apart first, so no task has to emit it alone.
     """
     spark = table.sparkSession
-    run_length = max(1, hot_key_rows(spark) // 10)
-    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(run_length))
-    run = F.least(F.col(copies) - F.col("_run_start"), F.lit(run_length)).cast("int")
+    run_length = F.greatest(F.lit(hot_key_rows(spark) // 10), F.ceil(F.col(copies) / _MOST_RUNS))
+    starts = F.sequence(F.lit(0), F.col(copies) - 1, run_length)
+    run = F.least(F.col(copies) - F.col("_run_start"), run_length).cast("int")
     return (
         table.where(F.col(copies) > 0)
         .withColumn("_run_start", F.explode(starts))

@@ -34,10 +34,9 @@ def orphan_events(logs: EventLogs, lookback_days: int = LOOKBACK_DAYS) -> DataFr
         check("pay_without_tap", "pay_count", "tap_age", lookback_days),
     )
     orphan_rows = F.sum(F.when(F.col("is_orphan"), F.col("rows")).otherwise(0))
+    ages = {"print_age": days_since("print_count"), "tap_age": days_since("tap_count")}
     return (
-        activity.withColumns(
-            {"print_age": days_since("print_count"), "tap_age": days_since("tap_count")}
-        )
+        activity.withColumns(ages)
         .select(DAY, USER, F.inline(checks))
         .where(F.col("rows") > 0)
         .groupBy("check_name", DAY)
@@ -74,9 +73,8 @@ def abnormal_users(
         "users",
     )
     upper_fence = quantile(0.75) + fence * (quantile(0.75) - quantile(0.25))
-    most_usual, all_prints = distributions(users, {"prints": shown}).agg(
-        upper_fence, F.sum("mass")
-    ).first()
+    volumes = distributions(users, {"prints": shown})
+    most_usual, all_prints = volumes.agg(upper_fence, F.sum("mass")).first()
     judged = shown >= min_prints
     return users.withColumns(
         {

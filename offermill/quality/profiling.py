@@ -112,7 +112,7 @@ def column_summary(table: DataFrame) -> DataFrame:
 
     def figures(ordinal: int, field: T.StructField) -> dict[str, Column]:
         value, nothing = value_or_null(field), F.lit(None)
-        is_time = isinstance(field.dataType, TEMPORAL)
+        is_text, is_time = _is_text(field), isinstance(field.dataType, TEMPORAL)
         return {
             "column_name": F.lit(field.name),
             "ordinal": F.lit(ordinal),
@@ -120,9 +120,7 @@ def column_summary(table: DataFrame) -> DataFrame:
             "total_rows": F.count("*"),
             "null_count": F.count_if(value.isNull()),
             "null_percent": _percent(F.count_if(value.isNull())),
-            "unique_count": (
-                F.count_distinct(value) if _is_text(field) else nothing
-            ).cast("bigint"),
+            "unique_count": (F.count_distinct(value) if is_text else nothing).cast("bigint"),
             "mean": (F.avg(value) if _is_numeric(field) else nothing).cast("double"),
             "std": (F.stddev_samp(value) if _is_numeric(field) else nothing).cast("double"),
             "min_time": (F.min(value) if is_time else nothing).cast("timestamp_ntz"),

@@ -43,12 +43,11 @@ def heavy_keys(events: DataFrame, share: float = 0.002, error: float = 0.0005) -
     kind, item = F.col("kind"), F.col("item")
     user_length = F.substring_index(item, ":", 1).try_cast("int")
     both = F.substr(item, F.instr(item, ":") + 1)
+    pair_user, pair_offer = F.left(both, user_length), F.substr(both, user_length + 1)
     return heavy.select(
         kind,
-        F.when(kind == "user", item).when(kind == "pair", F.left(both, user_length)).alias(USER),
-        F.when(kind == "offer", item).when(
-            kind == "pair", F.substr(both, user_length + 1)
-        ).alias(OFFER),
+        F.when(kind == "user", item).when(kind == "pair", pair_user).alias(USER),
+        F.when(kind == "offer", item).when(kind == "pair", pair_offer).alias(OFFER),
         F.col("count").alias("estimate"),
         "total_prints",
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import DAY, EVENT_KEY, LOG, TIME
+from offermill.columns import DAY, EVENT_KEY, LOG, STACKED_SCHEMA, TIME
 from offermill.frames import union_named
 from offermill.functions.times import Instant, time_literal
 from offermill.logs import EventLogs
@@ -79,7 +79,7 @@ def read_events(
     last_day: Instant | None = None,
 ) -> EventLogs:
     """The canonical logs that `store_events` wrote, optionally for a range of days only."""
-    events = spark.read.parquet(path)
+    events = spark.read.schema(f"{STACKED_SCHEMA}, {DAY} date").parquet(path)
     if first_day is not None:
         events = events.where(F.col(DAY) >= F.to_date(time_literal(first_day)))
     if last_day is not None:

@@ -69,11 +69,10 @@ class LiveHistory(StreamJob):
 
     def _measures(self, ends: DataFrame) -> DataFrame:
         start = F.col(_LAST) - F.lit(self._span)
-        reach = ends.select(
-            week_start(start).alias("first"), week_start(_LAST).alias("last")
-        ).distinct()
-        weeks = reach.select(F.explode(F.sequence("first", "last")).alias(TIME))
-        events = self.events.read(self.events.partitions_of(weeks))
+        reach = F.sequence(F.date_sub("day", self._span.days), "day")
+        last_days = ends.select(F.to_date(_LAST).alias("day")).distinct()
+        days = last_days.select(F.explode(reach).alias(TIME))
+        events = self.events.read(self.events.partitions_of(days))
         return (
             lookup_join(events, ends, PAIR, keep_unmatched=False)
             .where(F.col(TIME) >= start)

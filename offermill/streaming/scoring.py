@@ -96,30 +96,17 @@ class ClickModelUpdater(StreamJob):
         logs = EventLogs.unstack(self.events.read())
         challenger = ClickModel.fit(build_dataset(logs, windows.preceding()))
         version, champion = self.model_in_use()
-        holdout_rows, *losses = (
-            build_dataset(logs, windows)
-            .agg(F.count("*"), log_loss(champion.probability()), log_loss(challenger.probability()))
-            .first()
-        )
-        published = challenger.intercept is not None and holdout_rows > 0 and losses[1] < losses[0]
+        losses = (log_loss(model.probability()) for model in (champion, challenger))
+        holdout = build_dataset(logs, windows).agg(F.count("*"), *losses).first()
+        rows, old_loss, new_loss = holdout
+        published = challenger.intercept is not None and rows > 0 and new_loss < old_loss
         if published:
             version += 1
             challenger.save(self.spark, self._model_path(version))
-            log.info("Publishing click model %d: log loss %.5f becomes %.5f", version, *losses)
-        review = (
-            batch_id,
-            windows.end,
-            challenger.training_rows,
-            holdout_rows,
-            *losses,
-            published,
-            version,
-        )
-        history = self.reviews.read().unionByName(
-            literal_table(self.spark, [review], _REVIEW_SCHEMA)
-        )
+            log.info("Publishing model %d: log loss %.5f, was %.5f", version, new_loss, old_loss)
+        review = (batch_id, windows.end, challenger.training_rows, *holdout, published, version)
         # This commit is what puts the saved model into use.
-        self.reviews.replace(history.hint("rebalance"), batch_id)
+        self.reviews.commit(literal_table(self.spark, [review], _REVIEW_SCHEMA), batch_id)
 
     def read(self) -> DataFrame:
         """One row per batch: what was compared, and which version was in use afterwards."""
