@@ -14,7 +14,7 @@ from offermill.incremental.activity import DailyActivity
 from offermill.incremental.refresh import IncrementalDataset
 from offermill.incremental.snapshot import FeatureSnapshot
 from offermill.logs import EventLogs, stack_logs
-from offermill.models.click import run_scoring
+from offermill.models.click import run_scoring, run_training
 from offermill.plans.backfill import backfill, weekly_ends
 from offermill.plans.build import publish_release, run_build, run_build_from_lines
 from offermill.plans.reconcile import run_comparison
@@ -156,9 +156,14 @@ def _snapshot(spark: SparkSession, args: Args) -> None:
     FeatureSnapshot(spark, args.output).advance(_logs(spark, args), _windows(args))
 
 
+def _train(spark: SparkSession, args: Args) -> None:
+    """Fit a click model on the dataset and save it as a JSON file."""
+    run_training(_logs(spark, args), args.output, _windows(args))
+
+
 def _score(spark: SparkSession, args: Args) -> None:
-    """Train and save a click model, and store the recent prints with its scores."""
-    run_scoring(_logs(spark, args), args.output, _windows(args))
+    """Store the recent prints with the scores of a saved click model."""
+    run_scoring(_logs(spark, args), args.model, args.output, _windows(args))
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -228,7 +233,7 @@ _OPTIONS = {
         "help": "columns of JSON and CSV logs",
     },
     "--end": {
-        "help": "ISO date or time at which the recent window ends; default: the latest print"
+        "help": "ISO date or time at which the recent window ends; default: the latest print",
     },
     "--recent-days": {"type": int, "default": RECENT_DAYS, "help": "length of the recent window"},
     "--lookback-days": {
@@ -251,13 +256,14 @@ _OPTIONS = {
         "required": True,
         "help": "last delivery date to take in",
     },
+    "--model": {"required": True, "help": "JSON file of a trained click model"},
     "--left": {"required": True, "help": "CSV file or folder of the first dataset"},
     "--right": {"required": True, "help": "CSV file or folder of the second dataset"},
     "--left-name": {"default": "left", "help": "display name of the first dataset"},
     "--right-name": {"default": "right", "help": "display name of the second dataset"},
     "job": {"choices": ["ingest", *_EVENT_STREAMS, "enrich", "score"]},
     "--every": {
-        "help": "keep running at this interval, such as '5 minutes'; default: catch up and end"
+        "help": "keep running at this interval, such as '5 minutes'; default: catch up and end",
     },
     "--files-per-batch": {"type": int, "help": "most files of one log in a micro-batch"},
 }
@@ -284,7 +290,8 @@ _COMMANDS = {
     "merge-activity": (_merge_activity, *_LOGS, "--through"),
     "refresh": (_refresh, *_LOGS, *_LENGTHS, "--through"),
     "snapshot": (_snapshot, *_LOGS, *_WINDOWS),
-    "score": (_score, *_LOGS, *_WINDOWS),
+    "train": (_train, *_LOGS, *_WINDOWS),
+    "score": (_score, *_LOGS, *_WINDOWS, "--model"),
     "stream": (_stream, "job", *_LOGS, *_WINDOWS, "--every", "--files-per-batch"),
 }
 

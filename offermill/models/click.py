@@ -124,17 +124,19 @@ def evaluate(model: ClickModel, dataset: DataFrame) -> Row:
     ).first()
 
 
-def run_scoring(logs: EventLogs, output: str, windows: Windows = Windows()) -> DataFrame:
-    """Learn from the preceding dataset, then score the recent prints with the saved model.
+def run_training(logs: EventLogs, model_path: str, windows: Windows = Windows()) -> ClickModel:
+    """Fit a model on the dataset of ``windows`` and save it as the file ``model_path``."""
+    model = ClickModel.fit(build_dataset(logs, windows))
+    model.save(logs.spark, model_path)
+    return model
 
-    ``output`` receives ``model.json`` and the table ``scores``, which is returned.
-    """
-    windows = windows.anchored(logs.prints)
-    model_path = f"{output}/model.json"
-    ClickModel.fit(build_dataset(logs, windows.preceding())).save(logs.spark, model_path)
+
+def run_scoring(
+    logs: EventLogs, model_path: str, output: str, windows: Windows = Windows()
+) -> DataFrame:
+    """Store the recent prints with their label and a saved model's ``score``, and return them."""
     score = ClickModel.load(logs.spark, model_path).probability().alias("score")
-    scored = build_dataset(logs, windows).select(*EVENT_KEY, LABEL, score)
-    return write_table(scored, f"{output}/scores")
+    return write_table(build_dataset(logs, windows).select(*EVENT_KEY, LABEL, score), output)
 
 
 def backtest(logs: EventLogs, folds: int = 3, windows: Windows = Windows()) -> DataFrame:

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from offermill.columns import USER
 from offermill.frames import cached, shuffle_partitions
+from offermill.storage.scratch import materialize
+
+# Every iteration pays for each task again, so small inputs get few partitions.
+_ROWS_PER_TASK = 50_000
 
 
 def cached_by_user(links: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache aggregated user-offer rows so that `user_sum` needs neither a shuffle nor a sort.
 
-    The catalog bounds a user's rows, whatever their share of the events. A block lost with its
-    executor is recomputed.
+    The catalog bounds a user's rows, whatever their share of the events. The rows are stored
+    first, so a block that is lost with its executor is rebuilt without going back to the logs.
     """
-    partitions = shuffle_partitions(links.sparkSession)
-    return cached(links.repartition(partitions, USER).sortWithinPartitions(USER))
+    stored = materialize(links, "links")
+    partitions = min(1 + stored.count() // _ROWS_PER_TASK, shuffle_partitions(links.sparkSession))
+    return cached(stored.repartition(partitions, USER).sortWithinPartitions(USER))
 
 
 def user_sum(value: Column | str) -> Column:

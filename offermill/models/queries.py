@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offermill.models.audience import lookalike_scores
-from offermill.models.click import ClickModel, backtest, run_scoring
+from offermill.models.click import backtest, run_scoring, run_training
 from offermill.models.factors import click_factors
 from offermill.models.ranker import rank_shown_offers
 from offermill.models.recommend import recommend
 from offermill.models.segments import segment_by_taps
 from offermill.models.spend import forecast_spend
 from offermill.models.strengths import offer_strengths
-from offermill.plans.dataset import build_dataset
 from offermill.sources.folder import load_feed, load_log
 from offermill.storage.scratch import scratch_path
+from offermill.windows import Windows
 
 
 def train_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The coefficients of a click model that is fitted on the current dataset and saved."""
-    model = ClickModel.fit(build_dataset(load_feed(spark, sf_dir)))
-    model.save(spark, f"{scratch_path(spark, 'model')}/model.json")
-    return model.terms(spark)
+    return run_training(load_feed(spark, sf_dir), scratch_path(spark, "model")).terms(spark)
 
 
 def score_recent_prints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every recent print with its click probability under a model of the week before."""
-    return run_scoring(load_feed(spark, sf_dir), scratch_path(spark, "scoring"))
+    logs, model_path = load_feed(spark, sf_dir), scratch_path(spark, "model")
+    windows = Windows().anchored(logs.prints)
+    run_training(logs, model_path, windows.preceding())
+    return run_scoring(logs, model_path, scratch_path(spark, "scores"), windows)
 
 
 def backtest_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The four measures of activity (prints, taps, pays and amount paid) over various spans."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from offermill.frames import computed_once, per_key, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, is_from
 from offermill.operators.history import attach_features
-from offermill.operators.skew import LookupTable, repeat_rows
+from offermill.operators.skew import HotKeys, LookupTable, repeat_rows
 from offermill.windows import LOOKBACK_DAYS, Windows
 
 MEASURES = ("print_count", "tap_count", "pay_count", "total_amount")
@@ -45,27 +46,40 @@ def clicked_prints() -> Column:
     return F.when(F.col("tap_count") > 0, F.col("print_count")).otherwise(0)
 
 
+def history_by(
+    logs: EventLogs, windows: Windows, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """The four measures of the history window, under ``names``, per non-null value of ``keys``."""
+    extra = [key for key in keys if key not in EVENT_KEY]
+    events = where_known(logs.where(windows.history()).stacked(*extra), *keys)
+    return events.groupBy(*keys).agg(*measures(names))
+
+
 def pair_history(logs: EventLogs, windows: Windows) -> DataFrame:
     """The dataset's features for every user and offer with an event in the history window."""
-    events = where_known(logs.where(windows.history()).stacked(), *PAIR)
-    return events.groupBy(*PAIR).agg(*measures(FEATURES))
+    return history_by(logs, windows, PAIR, FEATURES)
 
 
-def user_and_offer_history(logs: EventLogs, windows: Windows = Windows()) -> DataFrame:
-    """Recent prints with their user's history over all offers and their offer's over all users."""
-    windows = windows.anchored(logs.prints)
-    recent = logs.prints.where(windows.recent()).select(*EVENT_KEY)
-    with_user = attach_features(recent, history_by(logs, windows, [USER], "user"), [USER])
-    per_offer = LookupTable.of(history_by(logs, windows, [OFFER], "offer"))
-    return per_offer.attach_to(with_user, [OFFER]).fillna(0, per_offer.rows.columns[1:])
-
+def multi_key_history(
+    logs: EventLogs, key_sets: Mapping[str, Sequence[str]], windows: Windows = Windows()
+) -> DataFrame:
+    """Recent prints with their history under each of several named sets of key columns.
 
-def history_by(logs: EventLogs, windows: Windows, keys: Sequence[str], prefix: str) -> DataFrame:
-    """The measures of the history window per non-null ``keys``, named after ``prefix``."""
-    names = [f"{prefix}_{measure}" for measure in (*EventLogs._fields, AMOUNT)]
-    extra = [key for key in keys if key not in EVENT_KEY]
-    events = where_known(logs.where(windows.history()).stacked(*extra), *keys)
-    return events.groupBy(*keys).agg(*measures(names))
+    The set ``name`` adds ``name_prints``, ``name_taps``, ``name_pays`` and ``name_amount``.
+    """
+    windows = windows.anchored(logs.prints)
+    columns = dict.fromkeys(chain(EVENT_KEY, *key_sets.values()))
+    rows = logs.prints.where(windows.recent()).select(*columns)
+    hot = HotKeys.find(rows, *key_sets.values())
+    for prefix, keys in key_sets.items():
+        names = [f"{prefix}_{measure}" for measure in (*EventLogs._fields, AMOUNT)]
+        history = history_by(logs, windows, keys, names)
+        if USER in keys:
+            rows = attach_features(rows, history, keys, hot)
+        else:
+            # Keys without the user tend to have few values, so a broadcast is worth trying.
+            rows = LookupTable.of(history).attach_to(rows, keys, hot).fillna(0, names)
+    return rows
 
 
 def multi_window_history(

@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.columns import AMOUNT, EVENT_KEY
-from offermill.operators.activity import (
-    multi_window_history,
-    rolling_history,
-    user_and_offer_history,
-)
+from offermill.columns import AMOUNT, EVENT_KEY, OFFER, USER
+from offermill.operators.activity import multi_key_history, multi_window_history, rolling_history
 from offermill.operators.history import Feature, add_history, recent_with_history
 from offermill.operators.labels import label_delayed_clicks
 from offermill.sources.folder import load_feed, load_log, load_table
@@ -50,7 +46,7 @@ def history_on_custom_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def history_by_user_and_by_offer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recent prints with the history of their user and, separately, of their offer."""
-    return user_and_offer_history(load_feed(spark, sf_dir))
+    return multi_key_history(load_feed(spark, sf_dir), {"user": [USER], "offer": [OFFER]})
 
 
 def multi_window_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ STARTUP_SETTINGS = {
 
 # Defaults that yield to whatever the cluster or the submitter has set.
 TUNING_DEFAULTS = {
+    # File sizes understate compressed logs many times over, so broadcast by measured size only.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Lookup sides have one row per key, so hashing a partition of this size beats sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Logs compress to a few bytes per row and cost CPU to parse: small files are worth splitting.
@@ -40,12 +43,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in TUNING_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    apply_defaults(spark, TUNING_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session has not made itself, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 6
 ) -> list[Any]:

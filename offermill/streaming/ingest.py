@@ -7,14 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from offermill.columns import EVENT_KEY, EVENT_SCHEMA, LOG
 from offermill.frames import cached
 from offermill.logs import EventLogs
+from offermill.session import apply_defaults
 from offermill.sources.ingest import quarantined
 from offermill.sources.lines import FILE, LINE_NO, number_lines
 from offermill.sources.parsing import is_accepted, judge_logs
 from offermill.storage.tables import AppendTable
 from offermill.streaming.job import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LogFileIngest(StreamJob):
@@ -75,11 +81,11 @@ class DistinctEvents(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """As the state never expires, it goes to RocksDB unless the session names a store."""
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return super().start(stream, every)
-        settings.set(_STATE_STORE, _ROCKSDB)
+        spark = stream.sparkSession
+        applied = apply_defaults(spark, _OFF_HEAP_STATE)
         try:
             return super().start(stream, every)
         finally:
-            settings.unset(_STATE_STORE)
+            # The started query has its own copy of the settings.
+            for name in applied:
+                spark.conf.unset(name)

@@ -11,7 +11,7 @@ from offermill.columns import EVENT_KEY, EVENT_SCHEMA, FEATURE_SCHEMA, STACKED_S
 from offermill.frames import literal_table
 from offermill.functions.times import time_literal, week_start, weeks_before
 from offermill.logs import EventLogs, is_from
-from offermill.models.click import ClickModel, log_loss
+from offermill.models.click import ClickModel, log_loss, run_training
 from offermill.operators.activity import pair_history
 from offermill.operators.history import attach_features
 from offermill.plans.dataset import build_dataset
@@ -48,15 +48,13 @@ class PrintScorer(StreamJob):
 
     def train(self, logs: EventLogs) -> None:
         """Save a model of the preceding windows' dataset, and these windows' history features."""
-
-        def save_model() -> None:
-            dataset = build_dataset(logs, self._windows.preceding())
-            ClickModel.fit(dataset).save(self.spark, self._model_path)
-
-        def save_features() -> None:
-            write_table(pair_history(logs, self._windows), self._features_path)
-
-        side_by_side(self.spark, [save_model, save_features])
+        side_by_side(
+            self.spark,
+            [
+                lambda: run_training(logs, self._model_path, self._windows.preceding()),
+                lambda: write_table(pair_history(logs, self._windows), self._features_path),
+            ],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         self._model = ClickModel.load(self.spark, self._model_path)

@@ -18,6 +18,7 @@ AS_IF_LARGE = {
     HOT_KEY_ROWS: "20",
     BROADCAST_ROWS: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
 }

@@ -77,6 +77,14 @@ def test_other_commands_store_their_output(spark, small_dir, tmp_path, command):
     assert any(tmp_path.rglob("*.parquet"))
 
 
+def test_a_trained_model_can_be_loaded_for_scoring(spark, tmp_path, log_files):
+    model, scores = tmp_path / "model.json", tmp_path / "scores"
+    assert main(["train", *log_files, f"--output={model}"]) == 0
+    assert main(["score", *log_files, f"--model={model}", f"--output={scores}"]) == 0
+    mean_score = spark.read.parquet(str(scores)).selectExpr("avg(score)").first()[0]
+    assert mean_score == pytest.approx(0.6, abs=1e-4)
+
+
 def test_any_query_can_be_run_by_name(spark, small_dir, tmp_path):
     assert "build_feature_dataset" in folder_queries()
     assert main(["query", "source_row_counts", f"--data={small_dir}", f"--output={tmp_path}"]) == 0

@@ -17,6 +17,8 @@ from offermill.operators.cooccurrence import count_meetings, pack_baskets
 from offermill.operators.skew import BROADCAST_ROWS, HotKeys, LookupTable, lookup_join, repeat_rows
 from tests.support import assert_same_rows, plan_of, session_settings
 
+OPTIMIZER = "org.apache.spark.sql.catalyst.optimizer"
+
 
 def largest_task_share(table):
     sizes = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
@@ -47,6 +49,18 @@ def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, as_if_larg
     assert largest_task_share(lookup_join(rows, lookup, ["key"])) < 0.6
 
 
+def test_a_retry_that_sees_rows_in_another_order_sends_each_to_the_same_task(spark, as_if_large):
+    rows = spark.range(0, 800, numPartitions=8).withColumn("key", F.col("id") < 0)
+    lookup = literal_table(spark, [(False, 1)], "key boolean, value int")
+
+    def destinations(attempt):
+        return lookup_join(attempt, lookup, ["key"]).select("id", F.spark_partition_id())
+
+    keep_sort = {"spark.sql.optimizer.excludedRules": f"{OPTIMIZER}.EliminateSorts"}
+    with session_settings(spark, keep_sort):
+        assert_same_rows(destinations(rows), destinations(rows.sortWithinPartitions(F.desc("id"))))
+
+
 def test_keys_of_different_width_still_match(spark, as_if_large):
     rows = literal_table(spark, [(1,)] * 50, "key int")
     lookup = literal_table(spark, [(1, "x")], "key bigint, value string")

@@ -158,6 +158,15 @@ def test_text_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert_same_rows(job.quarantine.read().drop("file_id"), [("prints", 1, '{"day', "bad_json")])
 
 
+def test_unbounded_state_is_kept_off_heap_without_changing_the_session(spark, unruly_dir, tmp_path):
+    before = spark.conf.getAll
+    taps = stream_logs(spark, feed_paths(unruly_dir, FLAT)).taps
+    query = DistinctEvents(spark, str(tmp_path)).start(taps)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == before
+
+
 def test_an_alert_is_logged_and_does_not_stop_the_stream(spark, unruly_dir, tmp_path, caplog):
     events = stream_logs(spark, feed_paths(unruly_dir)).stacked(LANDED)
     alerts = QualityMonitor(spark, str(tmp_path)).catch_up(events).where("alert").count()
