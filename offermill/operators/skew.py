@@ -28,6 +28,7 @@ BROADCAST_ROWS = "spark.offermill.broadcastRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_BROADCAST_ROWS = 20_000
 _BROADCAST_BYTES = 32 << 20
+_BROADCAST_BYTES_PER_HASH = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 1000
 _MOST_SHARDS = 4096
@@ -147,6 +148,18 @@ class LookupTable:
         return lookup_join(rows, self.rows, keys, hot=hot)
 
 
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, shed rows of a large ``stored`` table that no row of ``batch`` can match.
+
+    If the cached ``batch`` is small, the hashes of its keys are broadcast, and the table is then
+    scanned but not shuffled. Otherwise it is returned whole. The keys must have equal types.
+    """
+    if batch.count() * _BROADCAST_BYTES_PER_HASH > _BROADCAST_BYTES:
+        return stored
+    wanted = batch.select(_key_hash(keys).alias("_wanted"))
+    return stored.join(F.broadcast(wanted), _key_hash(keys) == F.col("_wanted"), "left_semi")
+
+
 def repeat_rows(table: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
     """Expand each row, identified by ``keys``, into as many as its column ``copies`` says.
 

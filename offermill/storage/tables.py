@@ -53,10 +53,16 @@ class VersionedTable:
     change that was already applied is recognised and skipped.
 
     ``partition_by`` is an expression with few values, such as a date or a hash bucket.
+    ``condense`` may reduce a partition's rows when it is compacted, say to each key's latest.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Column | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._spark = spark
         self._folder = Location(spark, path)
@@ -64,6 +70,7 @@ class VersionedTable:
         self._schema = schema
         self._columns = T.StructType.fromDDL(schema).names
         self._partition_by = partition_by
+        self._condense = condense
         self._current = {"version": 0, "position": None, "folders": {}}
         if published := self._versions.names():
             self._current = json.loads((self._versions / published[-1]).read_text())
@@ -111,7 +118,7 @@ class VersionedTable:
         folders = {name: list(stored[name]) for name in stored if name not in drop}
         rows = rows.select(*self._columns)
         if scattered := {name for name in folders if len(folders[name]) >= MOST_FOLDERS}:
-            rows = rows.unionByName(self.read(scattered))
+            rows = rows.unionByName(self._condense(self.read(scattered)))
             folders = {name: folders[name] for name in folders.keys() - scattered}
         for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)

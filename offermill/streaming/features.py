@@ -16,17 +16,18 @@ from offermill.columns import (
     TIME,
     WEEK,
 )
-from offermill.frames import cached, where_known
+from offermill.frames import cached, rank_within, union_all, where_known
 from offermill.functions.times import week_start
 from offermill.logs import EventLogs
 from offermill.operators.activity import MEASURE_SCHEMA, measures
 from offermill.operators.history import attach_features
-from offermill.operators.skew import lookup_join
+from offermill.operators.skew import lookup_join, narrow_to_batch
 from offermill.storage.tables import AppendTable, VersionedTable
 from offermill.streaming.job import StreamJob
 from offermill.windows import LOOKBACK_DAYS
 
 _LAST = "last_time"
+_BATCH = "batch_id"
 
 
 class LiveHistory(StreamJob):
@@ -34,19 +35,16 @@ class LiveHistory(StreamJob):
 
     A window that slides by the microsecond needs the events themselves. They are kept in a table
     by week and not in per-key state, which a busy pair would outgrow. A batch recomputes only
-    its own pairs, from the weeks that their windows reach, and upserts them into a lookup table
-    of hash ``buckets``.
+    its own pairs, from the weeks that their windows reach. It upserts them by appending rows that
+    supersede the pairs' earlier ones, so the lookup table is not rewritten for every batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS, buckets: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS) -> None:
         super().__init__(spark, folder)
-        self._span = timedelta(days=days)
-        schema = f"{PAIR_SCHEMA}, {_LAST} timestamp_ntz, {MEASURE_SCHEMA}"
-        bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets))
+        self._days = days
+        schema = f"{PAIR_SCHEMA}, {_LAST} timestamp_ntz, {MEASURE_SCHEMA}, {_BATCH} bigint"
         self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, week_start(TIME))
-        self.features = VersionedTable(spark, f"{folder}/features", schema, bucket)
+        self.features = VersionedTable(spark, f"{folder}/features", schema, condense=_latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return where_known(stream, *EVENT_KEY)
@@ -55,32 +53,43 @@ class LiveHistory(StreamJob):
         if self.features.has_applied(batch_id):
             return
         self.events.commit(batch, batch_id)
-        with cached(self._window_ends(batch)) as ends, cached(self._measures(ends)) as changed:
-            self.features.upsert(changed, batch_id, PAIR)
+        with cached(self._window_ends(batch)) as ends:
+            changed = self._measures(ends).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+            self.features.commit(changed, batch_id)
 
     def read(self) -> DataFrame:
-        return self.features.read()
+        return _latest(self.features.read()).drop(_BATCH)
 
     def _window_ends(self, batch: DataFrame) -> DataFrame:
-        arrived = batch.groupBy(*PAIR).agg(F.max(TIME).alias("arrived"))
-        stored = self.features.read(self.features.partitions_of(batch)).select(*PAIR, _LAST)
-        both = arrived.join(stored, list(PAIR), "left")
-        return both.select(*PAIR, F.greatest("arrived", _LAST).alias(_LAST))
+        """The latest time, stored or new, of each pair in the batch."""
+        arrived = batch.select(*PAIR, F.col(TIME).alias(_LAST), F.lit(True).alias("arrived"))
+        stored = narrow_to_batch(self.features.read(), batch, PAIR).select(*PAIR, _LAST)
+        return (
+            union_all([arrived, stored])
+            .groupBy(*PAIR)
+            .agg(F.max(_LAST).alias(_LAST), F.bool_or("arrived").alias("arrived"))
+            .where("arrived")
+            .drop("arrived")
+        )
 
     def _measures(self, ends: DataFrame) -> DataFrame:
-        start = F.col(_LAST) - F.lit(self._span)
-        reach = F.sequence(F.date_sub("day", self._span.days), "day")
         last_days = ends.select(F.to_date(_LAST).alias("day")).distinct()
-        days = last_days.select(F.explode(reach).alias(TIME))
-        events = self.events.read(self.events.partitions_of(days))
+        reach = F.explode(F.sequence(F.date_sub("day", self._days), "day"))
+        weeks = self.events.partitions_of(last_days.select(reach.alias(TIME)))
+        events = narrow_to_batch(self.events.read(weeks), ends, PAIR)
         return (
             lookup_join(events, ends, PAIR, keep_unmatched=False)
-            .where(F.col(TIME) >= start)
+            .where(F.col(TIME) >= F.col(_LAST) - F.lit(timedelta(days=self._days)))
             .groupBy(*PAIR)
             .agg(F.max(_LAST).alias(_LAST), *measures())
         )
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """Each pair's row from the last batch that changed it."""
+    return rank_within(versions, PAIR, [F.desc(_BATCH)], "_age", top=1).drop("_age")
+
+
 class PrintEnricher(StreamJob):
     """Appends each arriving print with its pair's features for the weeks before its own.
 
@@ -110,8 +119,10 @@ class PrintEnricher(StreamJob):
         return stream.select(*EVENT_KEY, week_start(TIME).alias(WEEK))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        features = self.features.read(self.features.partitions_of(batch))
-        self.prints.append(attach_features(batch, features, (*PAIR, WEEK)), batch_id)
+        keys = (*PAIR, WEEK)
+        weeks = self.features.read(self.features.partitions_of(batch))
+        enriched = attach_features(batch, narrow_to_batch(weeks, batch, keys), keys)
+        self.prints.append(enriched, batch_id)
 
     def read(self) -> DataFrame:
         return self.prints.read()

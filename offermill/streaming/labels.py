@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offermill.columns import EVENT_KEY, EVENT_SCHEMA, LABEL, LOG, TIME
 from offermill.logs import is_from
 from offermill.operators.labels import label_clicks
+from offermill.operators.skew import narrow_to_batch
 from offermill.storage.tables import VersionedTable
 from offermill.streaming.job import StreamJob
 
@@ -36,15 +37,19 @@ class LiveClickLabels(StreamJob):
             return
         prints, taps = (batch.where(is_from(name)).drop(LOG) for name in ("prints", "taps"))
         self.taps.commit(taps.distinct(), batch_id)
-        corrected = self._partitions_corrected_by(taps)
-        unlabelled = prints.unionByName(self.prints.read(corrected).drop(LABEL))
-        known_taps = self.taps.read(corrected | self.prints.partitions_of(prints))
-        self.prints.commit(label_clicks(unlabelled, known_taps), batch_id, drop=corrected)
+        known_taps = self.taps.read(self.prints.partitions_of(prints))
+        labelled = label_clicks(prints, narrow_to_batch(known_taps, prints, EVENT_KEY))
+        if outdated := self._partitions_corrected_by(taps):
+            corrected = label_clicks(self.prints.read(outdated), self.taps.read(outdated))
+            labelled = labelled.unionByName(corrected)
+        self.prints.commit(labelled, batch_id, drop=outdated)
 
     def read(self) -> DataFrame:
         return self.prints.read()
 
     def _partitions_corrected_by(self, taps: DataFrame) -> set[str]:
-        stored = self.prints.read(self.prints.partitions_of(taps))
-        relabelled = label_clicks(stored.where(F.col(LABEL) == 0), taps)
+        if not self.prints.partitions:
+            return set()
+        unclicked = self.prints.read(self.prints.partitions_of(taps)).where(F.col(LABEL) == 0)
+        relabelled = label_clicks(narrow_to_batch(unclicked, taps, EVENT_KEY), taps)
         return self.prints.partitions_of(relabelled.where(F.col(LABEL) == 1))

@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import EVENT_KEY, EVENT_SCHEMA, FEATURE_SCHEMA, STACKED_SCHEMA, TIME
+from offermill.columns import EVENT_KEY, EVENT_SCHEMA, FEATURE_SCHEMA, PAIR, STACKED_SCHEMA, TIME
 from offermill.frames import literal_table
 from offermill.functions.times import time_literal, week_start, weeks_before
 from offermill.logs import EventLogs, is_from
 from offermill.models.click import ClickModel, log_loss, run_training
 from offermill.operators.activity import pair_history
 from offermill.operators.history import attach_features
+from offermill.operators.skew import narrow_to_batch
 from offermill.plans.dataset import build_dataset
 from offermill.session import side_by_side
 from offermill.storage.sinks import write_table
@@ -62,7 +63,7 @@ class PrintScorer(StreamJob):
         return stream.where(self._windows.recent()).select(*EVENT_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = attach_features(batch, self._features)
+        enriched = attach_features(batch, narrow_to_batch(self._features, batch, PAIR))
         self.scores.append(enriched.withColumn("score", self._model.probability()), batch_id)
 
     def read(self) -> DataFrame:

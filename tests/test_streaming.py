@@ -94,7 +94,7 @@ def quality_monitor(spark, landing, folder):
 
 def live_history(spark, landing, folder):
     events = file_by_file(spark, landing).stacked()
-    job = run_with_a_stop(lambda: LiveHistory(spark, folder, buckets=3), events, "features")
+    job = run_with_a_stop(lambda: LiveHistory(spark, folder), events, "features")
     assert_matches_sql(job.read(), landing, expected_sql.LIVE_HISTORY)
 
 
@@ -158,6 +158,16 @@ def test_text_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert_same_rows(job.quarantine.read().drop("file_id"), [("prints", 1, '{"day', "bad_json")])
 
 
+def test_live_history_slides_its_window_and_sheds_superseded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("offermill.storage.tables.MOST_FOLDERS", 2)
+    job = LiveHistory(spark, str(tmp_path))
+    for batch_id, (day, paid) in enumerate([("01-01", 1.0), ("01-23", 2.0), ("01-02", 4.0)]):
+        pay = literal_table(spark, [("pays", "u", "a", at(day), paid)], STACKED_SCHEMA)
+        job.process(pay, batch_id)
+    assert_same_rows(job.read(), [("u", "a", at("01-23"), 0, 0, 2, 6.0)])
+    assert job.features.read().count() == 2
+
+
 def test_unbounded_state_is_kept_off_heap_without_changing_the_session(spark, unruly_dir, tmp_path):
     before = spark.conf.getAll
     taps = stream_logs(spark, feed_paths(unruly_dir, FLAT)).taps
