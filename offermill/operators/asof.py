@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offermill.columns import PAIR, TIME
 from offermill.frames import union_all, where_known
 from offermill.operators.ordered import SLICE, slice_by_range
-from offermill.operators.skew import HotKeys
+from offermill.operators.skew import HotKeys, with_salt
 
 _IS_ROW = "_is_row"
 
@@ -66,9 +66,9 @@ def _slice_hot_keys(
     hot = HotKeys.find(timeline, keys)
     if not hot:
         return timeline.withColumn(SLICE, F.lit(0))
-    # The partition number breaks ties, so that even copies of one row spread over slices.
-    crowded = timeline.where(hot.contain(keys)).withColumn("_origin", F.spark_partition_id())
-    sliced = slice_by_range(crowded, [*keys, *order, "_origin"]).drop("_origin")
+    # The salt breaks ties, so that even copies of one row spread over slices.
+    crowded = with_salt(timeline.where(hot.contain(keys)), "_salt", F.lit(True))
+    sliced = slice_by_range(crowded, [*keys, *order, "_salt"]).drop("_salt")
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openers = (
         sliced.groupBy(*keys, SLICE)

@@ -14,9 +14,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offermill.frames import shuffle_partitions
-from offermill.functions.values import TEMPORAL, all_of, named
+from offermill.functions.values import all_of, named
 from offermill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -74,6 +75,20 @@ class HotKeys:
         return _key_hash(keys).isin(sorted(self.hashes))
 
 
+def with_salt(rows: DataFrame, name: str, needed: Column) -> DataFrame:
+    """Give the rows that meet ``needed`` all different numbers, even copies of one row; others 0.
+
+    A random salt depends on row order, which a retried task need not repeat, and rows would then
+    be lost or doubled. Here each partition is first sorted by content, so a retry gives the same
+    numbers to the same rows.
+    """
+    values = [_hashable(field) for field in rows.schema]
+    content = F.xxhash64(*values, *map(F.isnull, values))
+    number = F.monotonically_increasing_id() + F.spark_partition_id()
+    in_order = rows.sortWithinPartitions(F.when(needed, content))
+    return in_order.withColumn(name, F.when(needed, number).otherwise(0))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -94,9 +109,10 @@ def lookup_join(
         log.warning("Hot keys stay unsplit because the types of %s differ between sides", keys)
         hot = HotKeys()
     if hot:
-        shards = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SHARDS)
+        shards = min(16 * shuffle_partitions(rows.sparkSession), _MOST_SHARDS)
         key_shards = F.when(hot.contain(keys), shards).otherwise(1)
-        rows = rows.withColumn(_SHARD, F.pmod(_retry_safe_spread(rows), key_shards))
+        salted = with_salt(rows, _SHARD, hot.contain(keys))
+        rows = salted.withColumn(_SHARD, (F.col(_SHARD) % key_shards).cast("int"))
         lookup = lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), key_shards - 1)))
         keys = (*keys, _SHARD)
 
@@ -186,11 +202,7 @@ def _key_types(table: DataFrame, keys: Sequence[str]) -> list[str]:
     return [table.schema[key].dataType.simpleString() for key in keys]
 
 
-def _retry_safe_spread(rows: DataFrame) -> Column:
-    """A number that separates rows of one key, and that a retried task computes again alike.
-
-    A random salt depends on row order, which a retry need not repeat, and rows would be lost or
-    doubled. The partition number does not, and it also separates exact copies of a row.
-    """
-    times = [named(field.name) for field in rows.schema if isinstance(field.dataType, TEMPORAL)]
-    return F.hash(F.spark_partition_id(), *times)
+def _hashable(field: T.StructField) -> Column:
+    """Spark refuses to hash maps and variants, so a column with one is hashed as text."""
+    refused = any(kind in field.dataType.simpleString() for kind in ("map<", "variant"))
+    return named(field.name).cast("string") if refused else named(field.name)

@@ -14,11 +14,16 @@ from offermill.frames import literal_table
 from offermill.operators import ordered
 from offermill.operators.asof import nearest_event_times
 from offermill.operators.cooccurrence import count_meetings, pack_baskets
-from offermill.operators.skew import BROADCAST_ROWS, HotKeys, LookupTable, lookup_join, repeat_rows
+from offermill.operators.skew import (
+    BROADCAST_ROWS,
+    HotKeys,
+    LookupTable,
+    lookup_join,
+    repeat_rows,
+    with_salt,
+)
 from tests.support import assert_same_rows, plan_of, session_settings
 
-OPTIMIZER = "org.apache.spark.sql.catalyst.optimizer"
-
 
 def largest_task_share(table):
     sizes = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
@@ -42,23 +47,28 @@ def test_salted_join_equals_a_plain_one(spark, as_if_large, nulls_match, keep_un
     assert_same_rows(joined, [row for row in expected if keep_unmatched or row[2]])
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, as_if_large):
-    rows = spark.range(0, 6400, numPartitions=32).select((F.col("id") < 0).alias("key"))
+def test_copies_of_one_row_in_one_partition_are_spread_over_a_join(spark, as_if_large):
+    rows = spark.range(0, 6400, numPartitions=1).select((F.col("id") < 0).alias("key"))
     lookup = literal_table(spark, [(False, 1)], "key boolean, value int")
     assert largest_task_share(lookup_join(rows, lookup, ["key"], hot=HotKeys())) == 1
-    assert largest_task_share(lookup_join(rows, lookup, ["key"])) < 0.6
+    assert largest_task_share(lookup_join(rows, lookup, ["key"])) < 0.4
 
 
-def test_a_retry_that_sees_rows_in_another_order_sends_each_to_the_same_task(spark, as_if_large):
-    rows = spark.range(0, 800, numPartitions=8).withColumn("key", F.col("id") < 0)
-    lookup = literal_table(spark, [(False, 1)], "key boolean, value int")
+def test_a_retry_that_sees_rows_in_another_order_salts_them_alike(spark):
+    rows = [
+        ("a", None, {"k": 1}),
+        (None, "a", {"k": 1}),
+        ("a", None, {"k": 2}),
+        ("b", "b", None),
+    ] * 9
 
-    def destinations(attempt):
-        return lookup_join(attempt, lookup, ["key"]).select("id", F.spark_partition_id())
+    def salted(attempt):
+        table = literal_table(spark, attempt, "x string, y string, z map<string,int>").coalesce(1)
+        return with_salt(table, "salt", F.col("z").isNotNull()).repartition("salt")
 
-    keep_sort = {"spark.sql.optimizer.excludedRules": f"{OPTIMIZER}.EliminateSorts"}
-    with session_settings(spark, keep_sort):
-        assert_same_rows(destinations(rows), destinations(rows.sortWithinPartitions(F.desc("id"))))
+    assert_same_rows(
+        *(salted(attempt).withColumn("z", F.col("z.k")) for attempt in (rows, rows[::-1]))
+    )
 
 
 def test_keys_of_different_width_still_match(spark, as_if_large):
