@@ -74,8 +74,11 @@ def clip(number: Column, low: float, high: float) -> Column:
 
 
 def signed_log(number: Column) -> Column:
-    """``sign(v) * ln(1 + |v|)``: tames heavy tails. Always finite; a missing value gives 0."""
-    value = or_zero(nan_to_null(number.cast("double")))
+    """``sign(v) * ln(1 + |v|)``: tames heavy tails. Always finite; a missing value gives 0.
+
+    ``v`` is taken to six decimals, so that the order in which it was summed cannot show.
+    """
+    value = F.rint(or_zero(nan_to_null(number.cast("double"))) * 1e6) / 1e6
     return F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LARGEST_LOG))
 
 

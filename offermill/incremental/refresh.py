@@ -47,31 +47,32 @@ class IncrementalDataset:
         The activity is committed first. A run that stops before it has also published the
         dataset does just that step when it is repeated.
         """
-        if not self.activity.has_applied(through.isoformat()):
-            self._absorb(landed_between(delivery, self.activity.position, through), through)
-        if not self.dataset.has_applied(self.activity.position):
-            windows = self._lengths.anchored(self._stored_print_times())
-            dataset = dataset_from_activity(self.activity.read(), windows)
-            self.dataset.replace(dataset, self.activity.position)
+        position = through.isoformat()
+        if self.dataset.has_applied(position):
+            return
+        unseen = landed_between(delivery, self.activity.position, through)
+        windows = self._windows_with(unseen)
+        self._absorb(unseen, position, windows)
+        dataset = dataset_from_activity(self.activity.read(), windows)
+        self.dataset.replace(dataset, self.activity.position)
 
     def read(self) -> DataFrame:
         """The dataset of the last finished run."""
         return self.dataset.read()
 
-    def _stored_print_times(self) -> DataFrame:
+    def _windows_with(self, unseen: EventLogs) -> Windows:
         printed = self.activity.read().where(F.col("print_count") > 0)
-        return printed.select(F.col(DAY).cast("timestamp_ntz").alias(TIME))
+        stored_times = printed.select(F.col(DAY).cast("timestamp_ntz").alias(TIME))
+        return self._lengths.anchored(stored_times.unionByName(unseen.prints.select(TIME)))
 
-    def _absorb(self, delivery: EventLogs, through: date) -> None:
-        print_times = self._stored_print_times().unionByName(delivery.prints.select(TIME))
+    def _absorb(self, unseen: EventLogs, position: str, windows: Windows) -> None:
         # The end never moves back, so nothing before this horizon can matter again.
-        horizon = self._lengths.anchored(print_times).history_start
+        horizon = windows.history_start
         needed, expired = F.col(TIME).isNotNull(), set()
         if horizon is not None:
-            needed = F.col(TIME) >= time_literal(horizon.date())
+            needed = F.col(TIME) >= time_literal(horizon)
             expired = weeks_before(self.activity.partitions, horizon)
-        arrived = daily_activity(delivery.where(needed).stacked())
-        self.activity.commit(arrived, through.isoformat(), drop=expired)
+        self.activity.commit(daily_activity(unseen.where(needed).stacked()), position, drop=expired)
 
 
 def dataset_from_activity(activity: DataFrame, windows: Windows) -> DataFrame:

@@ -33,7 +33,9 @@ def segment_by_taps(
         .select(
             USER, "tap_count", F.col(f"entries.{ITEM_NO}").alias(ITEM_NO), shares.alias("share")
         )
-        .withColumn("features", sparse_vector(catalog.row_count, F.col(ITEM_NO), F.col("share"))),
+        .withColumn("features", sparse_vector(catalog.row_count, F.col(ITEM_NO), F.col("share")))
+        # The seed gives the same start only if the rows come in the same order.
+        .sortWithinPartitions(USER),
         "profiles",
     )
     if catalog.row_count == 0:

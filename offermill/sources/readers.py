@@ -7,7 +7,6 @@ import csv
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,8 +18,9 @@ from offermill.columns import DATASET_TYPES, PAYLOAD
 from offermill.frames import literal_table, union_all
 from offermill.functions.json_text import json_object
 from offermill.logs import EventLogs, MissingColumnError
-from offermill.session import side_by_side
+from offermill.session import for_each
 from offermill.storage.files import Location
+from offermill.storage.scratch import materialize
 from offermill.storage.sinks import CSV_DIALECT
 
 _TEXT_MAP = "map<string,string>"
@@ -61,24 +61,29 @@ LAYOUTS = {
 }
 
 
-def read_logs(spark: SparkSession, paths: LogPaths, layout: str = "raw") -> EventLogs:
-    """Read the three logs as stored: each a Parquet table, or text files in the given layout."""
+def read_logs(
+    spark: SparkSession, paths: LogPaths, layout: str = "raw", *, parse_once: bool = True
+) -> EventLogs:
+    """Read the three logs as stored: each a Parquet table, or text files in the given layout.
+
+    Jobs scan a log several times for a few columns or days, which text cannot prune. So text is
+    parsed into scratch space right away; turn ``parse_once`` off for a single pass.
+    """
     if layout not in LAYOUTS:
         raise ValueError(f"{layout!r} is not one of the layouts {sorted(LAYOUTS)}")
     types = LAYOUTS[layout]
 
-    def read_events(path: str) -> DataFrame:
+    def read(name: str) -> DataFrame:
+        path = getattr(paths, name)
         if holds_parquet(spark, path):
             return _with_declared_payload(spark.read.parquet(path), types.json_types)
-        return read_json_lines(spark, path, types.json_types)
-
-    def read_pays(path: str) -> DataFrame:
-        if holds_parquet(spark, path):
-            return spark.read.parquet(path)
-        return read_csv(spark, path, types.csv_types)
+        if name == "pays":
+            parsed = read_csv(spark, path, types.csv_types)
+        else:
+            parsed = read_json_lines(spark, path, types.json_types)
+        return materialize(parsed, name) if parse_once else parsed
 
-    reads = map(partial, (read_events, read_events, read_pays), paths)
-    return EventLogs(*side_by_side(spark, reads))
+    return EventLogs(**for_each(spark, LogPaths._fields, read))
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
