@@ -72,6 +72,10 @@ class VersionedTable:
         self._partition_by = partition_by
         self._condense = condense
         self._current = {"version": 0, "position": None, "folders": {}}
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the latest version, which another process may have published."""
         if published := self._versions.names():
             self._current = json.loads((self._versions / published[-1]).read_text())
 

@@ -93,7 +93,8 @@ def _latest(versions: DataFrame) -> DataFrame:
 class PrintEnricher(StreamJob):
     """Appends each arriving print with its pair's features for the weeks before its own.
 
-    Call `store_features` first. A batch reads only the stored weeks that its prints fall in.
+    Call `store_features` first, and again every week: a running stream picks up the new edition.
+    A batch reads only the stored weeks that its prints fall in.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -120,6 +121,7 @@ class PrintEnricher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys = (*PAIR, WEEK)
+        self.features.reload()
         weeks = self.features.read(self.features.partitions_of(batch))
         enriched = attach_features(batch, narrow_to_batch(weeks, batch, keys), keys)
         self.prints.append(enriched, batch_id)

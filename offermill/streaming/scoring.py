@@ -24,7 +24,7 @@ from offermill.windows import Windows
 
 log = logging.getLogger(__name__)
 
-_REVIEW_SCHEMA = (
+_DECISION_SCHEMA = (
     "batch_id bigint, window_end timestamp_ntz, training_rows bigint, holdout_rows bigint, "
     "champion_log_loss double, challenger_log_loss double, published boolean, model_version int"
 )
@@ -82,13 +82,13 @@ class ClickModelUpdater(StreamJob):
         super().__init__(spark, folder)
         self._lengths = windows
         self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, week_start(TIME))
-        self.reviews = VersionedTable(spark, f"{folder}/reviews", _REVIEW_SCHEMA)
+        self.decisions = VersionedTable(spark, f"{folder}/decisions", _DECISION_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col(TIME).isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.reviews.has_applied(batch_id):
+        if self.decisions.has_applied(batch_id):
             return
         windows = self._windows_after(batch)
         self._store_events(batch, batch_id, windows)
@@ -103,17 +103,17 @@ class ClickModelUpdater(StreamJob):
             version += 1
             challenger.save(self.spark, self._model_path(version))
             log.info("Publishing model %d: log loss %.5f, was %.5f", version, new_loss, old_loss)
-        review = (batch_id, windows.end, challenger.training_rows, *holdout, published, version)
+        decision = (batch_id, windows.end, challenger.training_rows, *holdout, published, version)
         # This commit is what puts the saved model into use.
-        self.reviews.commit(literal_table(self.spark, [review], _REVIEW_SCHEMA), batch_id)
+        self.decisions.commit(literal_table(self.spark, [decision], _DECISION_SCHEMA), batch_id)
 
     def read(self) -> DataFrame:
         """One row per batch: what was compared, and which version was in use afterwards."""
-        return self.reviews.read()
+        return self.decisions.read()
 
     def model_in_use(self) -> tuple[int, ClickModel]:
         """The latest published version and its model."""
-        version = self.reviews.read().agg(F.max("model_version")).first()[0]
+        version = self.decisions.read().agg(F.max("model_version")).first()[0]
         if not version:
             return 0, ClickModel(intercept=None, weights={})
         return version, ClickModel.load(self.spark, self._model_path(version))
@@ -125,7 +125,7 @@ class ClickModelUpdater(StreamJob):
         """The end moves up to the latest print, but not to one that is dated in the future."""
         plausible = F.col(TIME) <= F.localtimestamp() + F.lit(timedelta(days=1))
         print_times = batch.where(is_from("prints") & plausible).select(TIME)
-        earlier_ends = self.reviews.read().select(F.col("window_end").alias(TIME))
+        earlier_ends = self.decisions.read().select(F.col("window_end").alias(TIME))
         return replace(self._lengths, end=None).anchored(print_times.unionByName(earlier_ends))
 
     def _store_events(self, batch: DataFrame, batch_id: int, windows: Windows) -> None:

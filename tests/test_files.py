@@ -123,6 +123,13 @@ def test_flat_files_keep_microseconds_and_each_csv_has_its_own_column_order(spar
     assert_same_rows(logs.pays, [("u", "a", at("01-09 10:00"), 1.5), ("v", "b", at("01-10"), 2.5)])
 
 
+def test_a_folder_of_parquet_parts_is_recognised_whatever_its_name(spark, tmp_path):
+    logs = make_logs(spark, [("u", "a", "01-01")], [("v", "a", None)], [("w", "a", "01-02", 1.0)])
+    store_events(logs, str(tmp_path))
+    paths = LogPaths(*(f"{tmp_path}/log_name={name}" for name in LogPaths._fields))
+    assert_same_rows(read_logs(spark, paths).canonical().stacked(), logs.stacked())
+
+
 def test_a_column_that_the_files_lack_is_an_error(spark, tmp_path):
     events, pays = write_files(
         tmp_path, p='{"day":"2024-01-30","event_data":{}}\n', y="pay_date,total\n"

@@ -19,6 +19,7 @@ from offermill.operators.skew import (
     HotKeys,
     LookupTable,
     lookup_join,
+    narrow_to_batch,
     repeat_rows,
     with_salt,
 )
@@ -88,6 +89,12 @@ def test_a_lookup_table_is_broadcast_only_within_its_size_limit(
     assert_same_rows(joined, [(9, 18), (10, None)])
 
 
+def test_only_a_small_batch_is_broadcast_to_narrow_a_stored_table(spark):
+    stored = spark.range(-5, 5)
+    assert_same_rows(narrow_to_batch(stored, spark.range(3, 9), ["id"]), [(3,), (4,)])
+    assert narrow_to_batch(stored, spark.range(10**7), ["id"]) is stored
+
+
 def test_a_huge_count_is_expanded_by_many_tasks(spark, as_if_large):
     counts = {"huge": 1001, "one": 1, "none": 0}
     expanded = repeat_rows(

@@ -20,7 +20,7 @@ from offermill.streaming.labels import LiveClickLabels
 from offermill.streaming.landing import stream_lines, stream_logs, stream_table
 from offermill.streaming.metrics import DailyOfferMetrics, QualityMonitor
 from offermill.streaming.scoring import ClickModelUpdater, PrintScorer
-from tests.support import assert_matches_sql, assert_same_rows, at, interrupt
+from tests.support import assert_matches_sql, assert_same_rows, at, interrupt, make_log, make_logs
 from tests.unruly import unruly_tables, write_table
 
 
@@ -188,6 +188,14 @@ def test_enriching_needs_stored_features(spark, landing, tmp_path):
         PrintEnricher(spark, str(tmp_path)).start(file_by_file(spark, landing).prints)
 
 
+def test_a_running_enricher_picks_up_newly_stored_features(spark, tmp_path):
+    running = PrintEnricher(spark, str(tmp_path))
+    running.store_features(make_logs(spark))
+    PrintEnricher(spark, str(tmp_path)).store_features(make_logs(spark, taps=[("u", "a", "01-07")]))
+    running.process(running.prepare(make_log(spark, [("u", "a", "01-08")])), batch_id=0)
+    assert running.read().first()["tap_count_3w"] == 1
+
+
 def test_late_taps_get_a_model_published_and_a_worse_one_is_held_back(spark, tmp_path):
     def events(log_name, users, days):
         times = [datetime(2024, 3, 1) + timedelta(days=day) for day in days]

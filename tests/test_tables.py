@@ -1,12 +1,14 @@
 """Stored tables apply each change once, and whole or not at all."""
 
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offermill.frames import literal_table
-from offermill.storage.scratch import materialize
+from offermill.storage.scratch import materialize, scratch_path
 from offermill.storage.tables import AppendTable, VersionedTable
 from tests.support import assert_same_rows
 
@@ -81,3 +83,11 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "anything")
