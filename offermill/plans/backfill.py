@@ -16,7 +16,7 @@ from offermill.logs import EventLogs
 from offermill.plans.dataset import build_dataset
 from offermill.session import for_each, side_by_side
 from offermill.storage.files import Location
-from offermill.storage.scratch import materialize
+from offermill.storage.scratch import materialize, scratch_scope
 from offermill.storage.sinks import write_table
 from offermill.windows import Windows
 
@@ -57,16 +57,16 @@ def backfill(
     """
     done = () if rebuild else finished_runs(logs.spark, output)
     runs = {end: replace(windows, end=end) for end in sorted(ends) if end not in done}
-    if len(runs) > 1:
-        logs = stage_span(logs, list(runs.values()))
 
-    def build(end: date) -> None:
+    def build(source: EventLogs, end: date) -> None:
         folder = Location(logs.spark, output) / f"{RUN_END}={end}"
-        write_table(build_dataset(logs, runs[end]), folder.path)
+        write_table(build_dataset(source, runs[end]), folder.path)
         (folder / _FINISHED).write_text("")
         log.info("Stored the run that ends on %s", end)
 
-    return list(for_each(logs.spark, runs, build))
+    with scratch_scope(logs.spark):
+        source = stage_span(logs, list(runs.values())) if len(runs) > 1 else logs
+        return list(for_each(logs.spark, runs, partial(build, source)))
 
 
 def finished_runs(spark: SparkSession, output: str) -> list[date]:

@@ -20,7 +20,7 @@ from offermill.sources.parsing import (
     is_rejected,
     judge_lines,
 )
-from offermill.storage.scratch import materialize
+from offermill.storage.scratch import materialize, scratch_scope
 from offermill.storage.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -46,15 +46,14 @@ def ingest_lines(
         kept_text = F.when(is_rejected(), F.col(LINE))
         return materialize(verdicts.withColumn(LINE, kept_text), f"judged-{name}")
 
-    judged = for_each(spark, lines, judge)
-    _report_outcomes(union_named(judged, LOG), strict)
+    def store(name: str, judged: DataFrame) -> DataFrame:
+        write_table(quarantined(judged), f"{output}/quarantine/{LOG}={name}")
+        return write_table(judged.where(is_accepted()).drop(LINE, OUTCOME), f"{output}/{name}")
 
-    def store(name: str) -> DataFrame:
-        write_table(quarantined(judged[name]), f"{output}/quarantine/{LOG}={name}")
-        accepted = judged[name].where(is_accepted()).drop(LINE, OUTCOME)
-        return write_table(accepted, f"{output}/{name}")
-
-    return for_each(spark, lines, store)
+    with scratch_scope(spark):
+        judged = for_each(spark, lines, judge)
+        _report_outcomes(union_named(judged, LOG), strict)
+        return for_each(spark, lines, lambda name: store(name, judged[name]))
 
 
 def quarantined(judged: DataFrame, *extra: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from offermill.storage.files import OwnFolder
 
 _FOLDERS: dict[tuple[str, str], str] = {}
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    """A new path under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or within a `scratch_scope` until that does.
+    """
+    return f"{_SCOPE.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, so that long jobs do not pile it up.
+
+    No DataFrame that reads from that space may outlive the block.
+    """
+    with OwnFolder(spark, scratch_path(spark, "scope")) as folder:
+        outer = _SCOPE.set(folder.path)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def materialize(table: DataFrame, purpose: str = "table") -> DataFrame:

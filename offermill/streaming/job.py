@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offermill.frames import cached
+from offermill.storage.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -58,5 +59,5 @@ class StreamJob(ABC):
         return self.read()
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(self.spark), cached(batch):
             self.process(batch, batch_id)

@@ -1,6 +1,7 @@
 """Streams over landing folders: each file that appears there is read once, and whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from offermill.columns import LOG
 from offermill.frames import union_named
@@ -14,9 +15,7 @@ def stream_table(
     spark: SparkSession, path: str, schema: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files at ``path``. ``schema`` is needed only while there are none."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, files_per_batch).schema(schema or spark.read.parquet(path).schema)
     return reader.parquet(_watchable(spark, path))
 
 
@@ -39,12 +38,17 @@ def stream_lines(
     def lines(path: str) -> DataFrame:
         if holds_parquet(spark, path):
             return stream_table(spark, path, files_per_batch=files_per_batch)
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return located_lines(spark.readStream.options(**options).text(_watchable(spark, path)))
+        return located_lines(_reader(spark, files_per_batch).text(_watchable(spark, path)))
 
     return union_named({name: lines(path) for name, path in paths._asdict().items()}, LOG)
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """By default Spark skips a file a week older than the newest, as a late copy may well be."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """File streams watch folders and globs only, so a single file becomes a glob of itself."""
     location = Location(spark, path)

@@ -1,5 +1,6 @@
 """Streams end with the batch result although rows come in any order and the job is cut short."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -142,7 +143,7 @@ def test_a_restarted_stream_loses_and_repeats_nothing(restarts, scenario):
     restarts[scenario].result()
 
 
-def test_text_files_are_loaded_once_as_they_land(spark, tmp_path):
+def test_text_files_are_loaded_once_as_they_land_however_old(spark, tmp_path):
     for name in LogPaths._fields:
         (tmp_path / name).mkdir()
     lines = stream_lines(spark, LogPaths(*(str(tmp_path / name) for name in LogPaths._fields)))
@@ -151,9 +152,15 @@ def test_text_files_are_loaded_once_as_they_land(spark, tmp_path):
     (tmp_path / "prints" / "1.json").write_text('{"day\n{"day":"2024-01-02","user_id":5}\n')
     job.catch_up(lines)
     (tmp_path / "pays" / "1.csv").write_text("total,user_id,value_prop,pay_date\n2.50,u,a,\n")
+    (tmp_path / "prints" / "old.json").write_text('{"user_id":6}\n')
+    os.utime(tmp_path / "prints" / "old.json", (1, 1))
     events = job.catch_up(lines).drop("file_id")
     assert_same_rows(
-        events, [("prints", 2, "5", None, at("01-02"), None), ("pays", 2, "u", "a", None, 2.5)]
+        events, [
+            ("prints", 2, "5", None, at("01-02"), None),
+            ("prints", 1, "6", None, None, None),
+            ("pays", 2, "u", "a", None, 2.5),
+        ]
     )
     assert_same_rows(job.quarantine.read().drop("file_id"), [("prints", 1, '{"day', "bad_json")])
 

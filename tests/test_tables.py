@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offermill.frames import literal_table
-from offermill.storage.scratch import materialize, scratch_path
+from offermill.session import side_by_side
+from offermill.storage.files import Location
+from offermill.storage.scratch import materialize, scratch_path, scratch_scope
 from offermill.storage.tables import AppendTable, VersionedTable
 from tests.support import assert_same_rows
 
@@ -85,6 +87,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = side_by_side(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+        assert Location(spark, passing).exists()
+    assert not Location(spark, passing).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
