@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.analytics.affinity import audience_catalog, shared_audiences
 from offermill.analytics.ranking import RANK
 from offermill.columns import OFFER, PAIR, USER
-from offermill.frames import rank_within, record, union_all, where_known
+from offermill.frames import rank_within, record, shuffle_partitions, union_all, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.cooccurrence import BLOCK_ITEMS, ITEM_NO
@@ -32,7 +32,9 @@ def recommend(logs: EventLogs, windows: Windows = Windows(), top: int = 5) -> Da
     catalog = audience_catalog(links)
     width = max(1, min(catalog.row_count, BLOCK_ITEMS))
 
-    contributions = _similarity_blocks(links, catalog, width).attach_to(links, [OFFER])
+    # Shuffling the narrow links by user spares shuffling a block of scores for each of them.
+    by_user = links.repartition(shuffle_partitions(logs.spark), USER)
+    contributions = _similarity_blocks(links, catalog, width).attach_to(by_user, [OFFER])
     if catalog.row_count > BLOCK_ITEMS:
         contributions = union_all([contributions, _leading_blocks(links, top)])
     scores = (

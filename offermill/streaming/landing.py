@@ -10,6 +10,9 @@ from offermill.sources.lines import located_lines
 from offermill.sources.readers import LogPaths, holds_parquet
 from offermill.storage.files import Location
 
+# A backlog is worked off in batches of about this much per log, each cached and committed alone.
+BATCH_BYTES = 100 << 30
+
 
 def stream_table(
     spark: SparkSession, path: str, schema: str | None = None, files_per_batch: int | None = None
@@ -44,9 +47,11 @@ def stream_lines(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """By default Spark skips a file a week older than the newest, as a late copy may well be."""
+    # By default Spark skips a file a week older than the newest, as a late copy may well be.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
