@@ -9,7 +9,7 @@ from offermill.columns import USER
 from offermill.frames import cached, shuffle_partitions
 from offermill.storage.scratch import materialize
 
-# Every iteration pays for each task again, so small inputs get few partitions.
+# Every iteration pays for each task again, so a small input gets just one per core.
 _ROWS_PER_TASK = 50_000
 
 
@@ -20,7 +20,9 @@ def cached_by_user(links: DataFrame) -> AbstractContextManager[DataFrame]:
     first, so a block that is lost with its executor is rebuilt without going back to the logs.
     """
     stored = materialize(links, "links")
-    partitions = min(1 + stored.count() // _ROWS_PER_TASK, shuffle_partitions(links.sparkSession))
+    spark = links.sparkSession
+    wanted = max(stored.count() // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    partitions = min(wanted, shuffle_partitions(spark))
     return cached(stored.repartition(partitions, USER).sortWithinPartitions(USER))
 
 

@@ -16,7 +16,7 @@ from offermill import (
 )
 from offermill.columns import AMOUNT, FEATURES, LABEL, OFFER, PAIR
 from offermill.frames import literal_table
-from offermill.operators.activity import multi_window_history
+from offermill.operators.activity import multi_key_history, multi_window_history, rolling_history
 from offermill.operators.history import features_from_config
 from offermill.plans.dataset import enrich_recent_prints
 from offermill.sources.folder import load_feed
@@ -191,3 +191,21 @@ def test_a_two_week_span_equals_the_dataset_features(logs):
     spans = multi_window_history(logs, lengths=[14, 15])
     assert_same_rows(spans.select(*spans.columns[:7]), [row[:3] + row[4:] for row in DATASET])
     assert spans.agg(F.max("total_amount_15d")).first()[0] == 1014.75
+
+
+def test_history_can_be_keyed_by_any_column_that_the_logs_share(logs):
+    region = F.when(F.col("user_id").isin("u1", "u2", "u9"), "north")
+    regional = multi_key_history(
+        logs.map(lambda log: log.withColumn("region", region)), {"area": ["region"]}
+    )
+    expected = [("north", 2, 2, 4, 21.75)] * 4 + [(None, 0, 0, 0, 0.0)]
+    assert_same_rows(
+        regional.select("region", "area_prints", "area_taps", "area_pays", "area_amount"), expected
+    )
+
+
+def test_rolling_history_excludes_the_own_day_and_returns_to_exactly_zero(spark):
+    prints = [("u", "a", day) for day in ("01-02", "01-03", "01-04", "01-05")]
+    logs = make_logs(spark, prints, pays=[("u", "a", "01-01", 1e17), ("u", "a", "01-02", 0.1)])
+    amounts = rolling_history(logs, days=2).orderBy("timestamp").select("total_amount_2d")
+    assert [amount for (amount,) in amounts.collect()] == [1e17, 1e17, 0.1, 0.0]

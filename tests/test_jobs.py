@@ -68,13 +68,25 @@ def test_build_from_lines_sets_damage_aside_unless_strict(spark, tmp_path, log_f
         "merge-activity --through=2024-02-13",
         "refresh --through=2024-02-13 --recent-days=1",
         "snapshot",
+        "publish",
+        "normalize",
+        "quarantine",
         "stream quality",
+        "stream enrich",
+        "stream score",
     ],
 )
 def test_other_commands_store_their_output(spark, small_dir, tmp_path, command):
     paths = [f"--{name}={path}" for name, path in feed_paths(small_dir)._asdict().items()]
     assert main([*command.split(), *paths, f"--output={tmp_path}"]) == 0
-    assert any(tmp_path.rglob("*.parquet"))
+    assert any(tmp_path.rglob("part-*"))
+
+
+@pytest.mark.parametrize(("command", "table"), [("ingest", "pays"), ("stream ingest", "events")])
+def test_ingest_commands_load_text_files(spark, tmp_path, log_files, command, table):
+    assert main([*command.split(), *log_files, f"--output={tmp_path / 'out'}"]) == 0
+    paid = spark.read.parquet(str(tmp_path / "out" / table)).selectExpr("sum(amount)").first()[0]
+    assert paid == sum(amount or 0 for *_, amount in PAYS)
 
 
 def test_a_trained_model_can_be_loaded_for_scoring(spark, tmp_path, log_files):

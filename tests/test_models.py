@@ -19,10 +19,11 @@ from offermill.models.recommend import recommend
 from offermill.models.segments import segment_by_taps
 from offermill.models.spend import forecast_spend
 from offermill.models.strengths import offer_strengths
-from offermill.plans.expected_sql import RAW_DATASET, earlier_dataset
+from offermill.plans.expected_sql import FLAT_DATASET, RAW_DATASET, earlier_dataset
 from offermill.session import side_by_side
 from offermill.sources.expected_sql import RAW_EVENTS, json_member
 from offermill.sources.folder import load_feed
+from offermill.streaming.queries import stream_score_prints
 from tests.support import assert_same_rows, make_log, make_logs, sql_rows
 
 KEY = ["user", "offer", "day"]
@@ -118,6 +119,15 @@ def test_scores_and_backtest_beat_a_constant_on_later_prints(spark, medium_dir):
     )
 
 
+def test_streamed_scores_cover_the_recent_prints_and_foretell_their_clicks(spark, medium_dir):
+    scored = stream_score_prints(spark, medium_dir).collect()
+    dataset = sql_rows(medium_dir, FLAT_DATASET)
+    assert_same_rows([row[:-1] for row in scored], [row[:3] + row[4:] for row in dataset])
+    clicked = {row[:3]: row[3] for row in dataset}
+    labels = pd.Series([clicked[row[:3]] for row in scored])
+    assert auc(pd.Series([row["score"] for row in scored]), labels) >= 0.55
+
+
 def test_learned_ranking_puts_clicked_offers_ahead(spark, medium_dir):
     ranked = frame(queries.learn_offer_ranking(spark, medium_dir))
     prints, taps, _ = events_of(medium_dir)

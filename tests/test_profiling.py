@@ -26,6 +26,13 @@ def test_maps_and_missing_values_count_as_equal_among_duplicates(spark):
     assert_same_rows(profiling.quality_metrics(table), [(4, 2, 4, 3, 1)])
 
 
+def test_maps_inside_arrays_and_structs_compare_by_content(spark):
+    entries = [{"a": 1, "b": 2}, {"b": 2, "a": 1}, None]
+    rows = [*(([{"tags": tags}],) for tags in entries), ([None],)]
+    table = literal_table(spark, rows, "items array<struct<tags:map<string,int>>>")
+    assert profiling.quality_metrics(table).first()["duplicate_rows"] == 1
+
+
 def test_sizes_reach_into_arrays_maps_and_structs(spark):
     row = (["é", None, "ab"], {"k": 1}, {"flag": True, "n": None})
     table = literal_table(

@@ -175,6 +175,17 @@ def test_live_history_slides_its_window_and_sheds_superseded_rows(spark, tmp_pat
     assert job.features.read().count() == 2
 
 
+@pytest.mark.parametrize("job_class", [LiveClickLabels, LiveHistory, ClickModelUpdater])
+def test_replaying_a_finished_batch_changes_nothing(spark, tmp_path, job_class):
+    events = [(name, "u", "a", at("01-01"), None) for name in ("taps", "prints")]
+    for batch_id in (0, 1, 1):
+        job = job_class(spark, str(tmp_path))
+        before = job.read().collect()
+        job.process(job.prepare(literal_table(spark, [events[batch_id]], STACKED_SCHEMA)), batch_id)
+    assert before
+    assert_same_rows(job.read(), before)
+
+
 def test_unbounded_state_is_kept_off_heap_without_changing_the_session(spark, unruly_dir, tmp_path):
     before = spark.conf.getAll
     taps = stream_logs(spark, feed_paths(unruly_dir, FLAT)).taps

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offermill.frames import literal_table
 from offermill.session import side_by_side
-from offermill.storage.files import Location
+from offermill.storage.files import Location, OwnFolder
 from offermill.storage.scratch import materialize, scratch_path, scratch_scope
 from offermill.storage.tables import AppendTable, VersionedTable
 from tests.support import assert_same_rows
@@ -96,6 +96,12 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
