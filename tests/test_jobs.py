@@ -2,7 +2,9 @@
 
 import json
 import logging
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -103,6 +105,11 @@ def test_any_query_can_be_run_by_name(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_the_documentation_lists_exactly_the_queries_that_exist():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(folder_queries())
+
+
 def test_a_build_reports_its_figures_and_warns_without_dropping_rows(spark, tmp_path, caplog):
     logs = make_logs(spark, PRINTS, TAPS, [("u2", "b", "01-10", -5.0)])
     with caplog.at_level(logging.INFO, "offermill"):
