@@ -22,7 +22,8 @@ from offermill.storage.scratch import materialize
 # Every offer is granted this many wins over every other, which keeps all strengths positive.
 PRIOR_WINS = 0.5
 
-_MOST_ITERATIONS = 500
+_MOST_NEWTON_STEPS = 10_000
+_MOST_PASSES = 500
 
 
 def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000) -> DataFrame:
@@ -48,11 +49,10 @@ def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000
     )
 
     solve = _solve_dense if catalog.row_count <= max(dense_offers, 1) else _solve_distributed
-    strengths = np.exp(solve(duels, catalog.row_count))
+    levels = solve(duels, catalog.row_count)
+    strengths = np.exp(levels - np.logaddexp.reduce(levels))
     fitted = literal_table(
-        prints.sparkSession,
-        enumerate(strengths / strengths.sum()),
-        f"{ITEM_NO} bigint, strength double",
+        prints.sparkSession, enumerate(strengths), f"{ITEM_NO} bigint, strength double"
     )
     return (
         catalog.rows.join(fitted, ITEM_NO)
@@ -61,6 +61,26 @@ def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000
     )
 
 
+def log_strengths(wins: np.ndarray) -> np.ndarray:
+    """The likeliest log strengths for a matrix of wins, row over column, by Newton's method.
+
+    No step moves the difference of two levels by more than 1, which guarantees that it gains.
+    """
+    levels = np.zeros(len(wins))
+    # Huge counts leave fewer digits for the rest.
+    tolerance = 1e-10 + 1e-15 * wins.max()
+    for _ in range(_MOST_NEWTON_STEPS):
+        chance = np.exp(-np.logaddexp(0, levels[None, :] - levels[:, None]))
+        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
+        variance = (wins + wins.T) * chance * chance.T
+        # Only differences of levels matter; the added constant pins their sum at 0.
+        step = np.linalg.solve(np.diag(variance.sum(axis=1)) - variance + variance.mean(), surplus)
+        levels += step / max(1.0, np.ptp(step))
+        if np.ptp(step) < tolerance:
+            return levels
+    raise ArithmeticError(f"the strengths did not settle in {_MOST_NEWTON_STEPS} steps")
+
+
 def _win_loss_records(duels: DataFrame) -> DataFrame:
     count, none = F.col("baskets"), F.lit(0).cast("bigint")
     sides = F.array(
@@ -72,25 +92,12 @@ def _win_loss_records(duels: DataFrame) -> DataFrame:
 
 
 def _solve_dense(duels: DataFrame, offers: int) -> np.ndarray:
-    """Log strengths by Newton's method, with steps of at most 1 so that it cannot overshoot far."""
-    levels = np.zeros(offers)
     if offers < 2:
-        return levels
+        return np.zeros(offers)
     wins = PRIOR_WINS * (1 - np.eye(offers))
     winner, loser, count = (column.to_numpy() for column in duels.toArrow().columns)
     wins[winner, loser] += count
-    games = wins + wins.T
-    for _ in range(_MOST_ITERATIONS):
-        chance = 1 / (1 + np.exp(levels[None, :] - levels[:, None]))
-        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
-        variance = games * chance * chance.T
-        # Only differences of levels matter; the added constant pins their sum at 0.
-        curvature = np.diag(variance.sum(axis=1)) - variance + variance.mean()
-        step = np.linalg.solve(curvature, surplus)
-        levels += step / max(1.0, np.ptp(step))
-        if np.ptp(step) < 1e-11:
-            break
-    return levels
+    return log_strengths(wins)
 
 
 def _solve_distributed(duels: DataFrame, offers: int) -> np.ndarray:
@@ -108,6 +115,6 @@ def _solve_distributed(duels: DataFrame, offers: int) -> np.ndarray:
         F.col("lower_won").cast("double").alias("label"), contrast.alias("features"), "baskets"
     )
     regression = LogisticRegression(
-        fitIntercept=False, weightCol="baskets", maxIter=_MOST_ITERATIONS, tol=1e-14
+        fitIntercept=False, weightCol="baskets", maxIter=_MOST_PASSES, tol=1e-14
     )
     return regression.fit(materialize(examples, "contrasts")).coefficients.toArray()

@@ -18,7 +18,7 @@ from offermill.models.ranker import rank_shown_offers
 from offermill.models.recommend import recommend
 from offermill.models.segments import segment_by_taps
 from offermill.models.spend import forecast_spend
-from offermill.models.strengths import offer_strengths
+from offermill.models.strengths import log_strengths, offer_strengths
 from offermill.plans.expected_sql import FLAT_DATASET, RAW_DATASET, earlier_dataset
 from offermill.session import side_by_side
 from offermill.sources.expected_sql import RAW_EVENTS, json_member
@@ -292,6 +292,13 @@ def test_offer_strengths_make_expected_wins_equal_real_ones(spark, unruly_dir, d
     )
 
 
+def test_strengths_converge_when_each_offer_always_beats_the_next():
+    wins = 1e12 * np.eye(60, k=1) + 0.5 * (1 - np.eye(60))
+    levels = log_strengths(wins)
+    chance = np.exp(-np.logaddexp(0, levels[None, :] - levels[:, None]))
+    assert (wins * chance.T).sum(axis=1) == pytest.approx((wins.T * chance).sum(axis=1))
+
+
 def test_a_lone_offer_has_all_the_strength(spark):
     shown = make_log(spark, [("u", "a", "01-01")])
     assert_same_rows(offer_strengths(shown, shown), [("a", 0, 0, 1.0)])
