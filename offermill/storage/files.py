@@ -59,11 +59,23 @@ class Location:
                     return found.getName()
         return None
 
+    def is_vacant(self) -> bool:
+        """Whether nothing is stored here, or only a folder without even a hidden entry."""
+        return not self.exists() or not self._system.listStatusIterator(self._handle).hasNext()
+
+    def companion(self, suffix: str) -> Location:
+        """A hidden path next to this one, named after it."""
+        full = self._system.makeQualified(self._handle)
+        parent = Location(self._spark, full.getParent().toString())
+        return parent / f".{full.getName()}.{suffix}"
+
     def draft(self) -> Location:
         """A new hidden path next to this one, to prepare content that will be moved here."""
-        name = f"_draft-{uuid4().hex}"
-        parent = self._system.makeQualified(self._handle).getParent()
-        return Location(self._spark, self._hadoop.fs.Path(parent, name).toString())
+        return self.companion(f"draft-{uuid4().hex}")
+
+    def touch(self) -> None:
+        """Create an empty file here unless something exists already."""
+        self._system.createNewFile(self._handle)
 
     def move_file_to(self, target: Location, *, replace: bool) -> None:
         """Rename this file. Without ``replace``, an existing target makes it fail."""
@@ -96,7 +108,7 @@ class Location:
         for place, name in enumerate(names):
             pieces[place] = self._hadoop.fs.Path(self._handle, name)
         try:
-            self._system.createNewFile(joined._handle)
+            joined.touch()
             self._system.concat(joined._handle, pieces)
         except UnsupportedOperationException:
             with closing(self._system.create(joined._handle, True)) as output:

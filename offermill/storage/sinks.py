@@ -30,7 +30,7 @@ def write_csv(table: DataFrame, path: str, *, single_file: bool = False) -> None
     if single_file:
         _write_csv_file(table, target)
     else:
-        _require_earlier_output(target)
+        _claim_folder(target)
         table.write.options(**_CSV_OUTPUT).csv(target.path, header=True, mode="overwrite")
 
 
@@ -41,7 +41,7 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """
     spark = table.sparkSession
     target = Location(spark, path)
-    _require_earlier_output(target, partition_by)
+    _claim_folder(target, partition_by)
     arranged = table.hint("rebalance", *partition_by) if partition_by else table
     writer = arranged.write.option("partitionOverwriteMode", "static")
     writer.parquet(target.path, mode="overwrite", partitionBy=list(partition_by))
@@ -60,6 +60,7 @@ def write_metadata(
 def _write_csv_file(table: DataFrame, target: Location) -> None:
     if target.is_folder():
         raise IsADirectoryError(f"{target.path} is a folder; give the path of the file to write")
+    _claim(target)
     with OwnFolder(table.sparkSession, target.draft().path) as draft:
         table.limit(0).write.options(**_CSV_OUTPUT).csv(draft.path, header=True, mode="append")
         header = draft.names()
@@ -68,13 +69,24 @@ def _write_csv_file(table: DataFrame, target: Location) -> None:
         draft.join_files(header + parts, "joined.csv").move_file_to(target, replace=True)
 
 
-def _require_earlier_output(target: Location, partition_by: Sequence[str] = ()) -> None:
-    """Let an overwrite go ahead only over what an earlier run of the same writer would leave."""
+def _claim(target: Location) -> None:
+    """Let a write go ahead only into a vacant path, or over what one of these writers put there.
+
+    A hidden mark beside the path records that. It is set before the first write, so that the
+    remains of an interrupted one can be replaced too.
+    """
+    mark = target.companion("offermill")
+    if not (mark.exists() or target.is_vacant()):
+        raise FileExistsError(f"{target.path} is not earlier output, so it is not replaced")
+    mark.touch()
+
+
+def _claim_folder(target: Location, partition_by: Sequence[str] = ()) -> None:
     if target.exists() and not target.is_folder():
         raise NotADirectoryError(f"{target.path} is a file; give the path of the folder to write")
+    _claim(target)
     written = ("part-", *(f"{name}=" for name in partition_by))
-    foreign = [name for name in target.names() if not name.startswith(written)]
-    if foreign:
+    if foreign := [name for name in target.names() if not name.startswith(written)]:
         raise FileExistsError(f"{target.path} holds {foreign[0]!r}, which is not earlier output")
 
 

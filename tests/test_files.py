@@ -4,6 +4,7 @@ import csv
 import gzip
 import math
 from datetime import date
+from functools import partial
 from itertools import product
 
 import pytest
@@ -81,13 +82,21 @@ def test_an_empty_dataset_keeps_its_columns(spark, tmp_path, single_file):
     assert read_dataset(spark, str(tmp_path / "out")).columns == list(DATASET_COLUMNS[1:])
 
 
-@pytest.mark.parametrize("write", [write_csv, write_table])
-def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, write):
-    (notes,) = write_files(tmp_path, notes="keep me")
-    for path in (str(tmp_path), notes):
+@pytest.mark.parametrize("write", [write_csv, partial(write_csv, single_file=True), write_table])
+@pytest.mark.parametrize("name", ["notes", "part-0.parquet", ".hidden"])
+def test_files_of_other_origin_are_never_replaced(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(OSError):
-            write(spark.range(1), path)
-    assert (tmp_path / "notes").read_text() == "keep me"
+            write(spark.range(1), str(path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_earlier_output_is_not_replaced_once_other_files_have_joined_it(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path))
+    write_files(tmp_path, notes="keep me")
+    with pytest.raises(FileExistsError, match="notes"):
+        write_table(spark.range(2), str(tmp_path))
 
 
 @pytest.mark.parametrize("layout", ["raw", "typed"])
