@@ -92,9 +92,13 @@ class Location:
 
     def write_text(self, text: str, *, replace: bool = True) -> None:
         """Store ``text`` as a UTF-8 file that readers see whole or not at all."""
+        self.write_bytes(text.encode("utf-8"), replace=replace)
+
+    def write_bytes(self, content: bytes, *, replace: bool = True) -> None:
+        """Store ``content`` as a file that readers see whole or not at all."""
         draft = self.draft()
         with closing(self._system.create(draft._handle, False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         draft.move_file_to(self, replace=replace)
 
     def join_files(self, names: Sequence[str], joined_name: str) -> Location:
