@@ -57,11 +57,11 @@ def estimate_jaccard(
     """
     used = np.maximum(np.count_nonzero(own | others, axis=1), 1)
     agreeing = np.count_nonzero((others == own) & (own != 0), axis=1)
-    accidental = _expected_collisions(own_size, other_sizes)
+    accidental = expected_collisions(own_size, other_sizes)
     return np.maximum(agreeing - accidental, 0) / (used - accidental), used
 
 
-def _expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
+def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     """How many registers two disjoint sets of these sizes are expected to share.
 
     A bucket's minimum is close to exponentially distributed. Each count of leading zeros covers a

@@ -89,7 +89,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Texts without words are not copies of each other, so each of them stays.
     """
-    verdicts = _grouped(documents, similarity).groupBy("key", "keeper").count()
+    worded = _grouped(documents, similarity).where(F.col("n_shingles") > 0)
+    verdicts = worded.groupBy("key", "keeper").count()
     is_keeper = F.col("key") == F.col("keeper")
     doubtful, repeats = stored_with_total(
         verdicts.where(~is_keeper | (F.col("count") > 1)), "copies", is_keeper
