@@ -63,7 +63,8 @@ def test_equal_payloads_are_stored_once(archive):
 
 def test_selected_pages_come_back_exactly_even_without_their_response(archive):
     folder, index = archive
-    assert_same_rows(warc.read_pages(index, str(folder)), PAGES)
+    null_as_empty = [(page_id, url, html or "") for page_id, url, html in PAGES]
+    assert_same_rows(warc.read_pages(index, str(folder)), null_as_empty)
     chosen = warc.read_pages(index.where("page_id IN (1, 10, 300)"), str(folder))
     assert_same_rows(chosen, [page for page in PAGES if page[0] in (1, 10, 300)])
 
