@@ -14,6 +14,17 @@ TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # The largest whole number whose exponential is still a finite double.
 _LARGEST_LOG = 709.0
+# Bytes that one value of each fixed-width type takes; any other such type takes 8.
+_TYPE_BYTES = {
+    "void": 0,
+    "boolean": 1,
+    "tinyint": 1,
+    "smallint": 2,
+    "int": 4,
+    "float": 4,
+    "date": 4,
+    "decimal": 16,
+}
 
 
 def named(name: str) -> Column:
@@ -85,3 +96,31 @@ def signed_log(number: Column) -> Column:
 def type_name(data_type: T.DataType) -> str:
     """The lower-case SQL name of a type without its parameters, such as ``struct``."""
     return re.split(r"[<( ]", data_type.simpleString(), maxsplit=1)[0]
+
+
+def logical_bytes(value: Column, data_type: T.DataType) -> Column:
+    """The bytes of ``value`` before compression; 0 for null."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(data_type, T.StructType):
+        parts = (logical_bytes(value[field.name], field.dataType) for field in data_type)
+        size = sum(parts, F.lit(0))
+    elif isinstance(data_type, T.ArrayType):
+        item_type = data_type.elementType
+        size = array_sum(F.transform(value, lambda item: logical_bytes(item, item_type)))
+    elif isinstance(data_type, T.MapType):
+        key_bytes = logical_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
+        size = key_bytes + logical_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
+    else:
+        size = F.when(value.isNotNull(), _TYPE_BYTES.get(type_name(data_type), 8))
+    return or_zero(size).cast("bigint")
+
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of a list of whole numbers."""
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """The `logical_bytes` of a whole row."""
+    return sum((logical_bytes(named(field.name), field.dataType) for field in schema), F.lit(0))

@@ -76,7 +76,7 @@ def _similarity_blocks(links: DataFrame, catalog: LookupTable, width: int) -> Lo
         )
         .agg(by_place.alias("by_place"))
         .select(OFFER, "block", dense.alias("similarities")),
-        row_bytes=8 * width,
+        usual_row_bytes=8 * width,
     )
 
 

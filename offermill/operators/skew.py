@@ -8,7 +8,6 @@ processed: every row is joined exactly once whatever it shows.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.frames import shuffle_partitions
-from offermill.functions.values import all_of, named
+from offermill.functions.values import all_of, any_of, named, row_bytes
 from offermill.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Session settings: the rows from which a key counts as hot, and the most rows to broadcast.
 HOT_KEY_ROWS = "spark.offermill.hotKeyRows"
 BROADCAST_ROWS = "spark.offermill.broadcastRows"
@@ -31,10 +28,11 @@ _DEFAULT_BROADCAST_ROWS = 20_000
 _BROADCAST_BYTES = 32 << 20
 _BROADCAST_BYTES_PER_HASH = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MOST_HOT_KEYS = 1000
+_HOT_KEYS_PER_PARTITION = 16
 _MOST_SHARDS = 4096
 _MOST_RUNS = 1_000_000
 _SHARD = "_shard"
+SALT = "_row_salt"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -52,28 +50,35 @@ class HotKeys:
     def find(cls, table: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
         """Look for hot values of each of ``key_sets`` in one sampled pass over ``table``.
 
-        Keys beyond the thousand fullest hold too small a share to matter and are joined plainly.
+        A key is hot if it has `hot_key_rows` and a sixteenth of one shuffle partition's share of
+        all rows. So there are at most sixteen per partition, and every one of them is found.
         """
         threshold = hot_key_rows(table.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        fullest = (
+        most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(table.sparkSession) * len(key_sets)
+        counts = dict(
             table.sample(fraction, seed=0)
             .select(F.explode(F.array(*map(_key_hash, key_sets))).alias("hash"))
-            .groupBy("hash")
+            .rollup("hash")
             .count()
             .where(F.col("count") >= threshold * fraction)
             .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS)
+            .take(most + 1)
         )
-        return cls(frozenset(row["hash"] for row in fullest))
+        total = counts.pop(None, 0)
+        return cls(frozenset(key for key, count in counts.items() if count * most >= total))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def contain(self, keys: Sequence[str]) -> Column:
+    def contain(self, keys: Sequence[str | Column]) -> Column:
         """Whether a row's value of ``keys`` is hot; never null."""
         return _key_hash(keys).isin(sorted(self.hashes))
 
+    def salted(self, rows: DataFrame, *key_sets: Sequence[str | Column]) -> DataFrame:
+        """``rows`` with a column `SALT` that one `lookup_join` after another can use."""
+        return with_salt(rows, SALT, any_of(map(self.contain, key_sets))) if self else rows
+
 
 def with_salt(rows: DataFrame, name: str, needed: Column) -> DataFrame:
     """Give the rows that meet ``needed`` all different numbers, even copies of one row; others 0.
@@ -103,16 +108,22 @@ def lookup_join(
     The rows of a hot key are dealt over many tasks, and its lookup rows are copied to each.
     Pass ``hot`` when it is already known, or when ``rows`` is too costly to sample.
     """
+    values = [named(key) for key in keys]
+    if _key_types(rows, keys) != _key_types(lookup, keys):
+        # Equal keys must hash alike, so both sides are hashed in the type that holds either.
+        common = rows.select(*values).union(lookup.select(*values)).schema
+        values = [value.cast(field.dataType) for value, field in zip(values, common, strict=True)]
+        hot = None if hot else hot
     if hot is None:
-        hot = HotKeys.find(rows, keys)
-    if hot and _key_types(rows, keys) != _key_types(lookup, keys):
-        log.warning("Hot keys stay unsplit because the types of %s differ between sides", keys)
-        hot = HotKeys()
+        hot = HotKeys.find(rows, values)
     if hot:
         shards = min(16 * shuffle_partitions(rows.sparkSession), _MOST_SHARDS)
-        key_shards = F.when(hot.contain(keys), shards).otherwise(1)
-        salted = with_salt(rows, _SHARD, hot.contain(keys))
-        rows = salted.withColumn(_SHARD, (F.col(_SHARD) % key_shards).cast("int"))
+        key_shards = F.when(hot.contain(values), shards).otherwise(1)
+        shard = (F.col(SALT) % key_shards).cast("int")
+        if SALT in rows.columns:
+            rows = rows.withColumn(_SHARD, shard)
+        else:
+            rows = hot.salted(rows, values).withColumn(_SHARD, shard).drop(SALT)
         lookup = lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), key_shards - 1)))
         keys = (*keys, _SHARD)
 
@@ -140,16 +151,26 @@ class LookupTable:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, row_bytes: int = 1) -> LookupTable:
-        """Compute ``table``; ``row_bytes`` warns of wide rows, so that fewer are fetched."""
+    def of(cls, table: DataFrame, usual_row_bytes: int = 1) -> LookupTable:
+        """Compute ``table``; ``usual_row_bytes`` warns of wide rows, so that fewer are fetched.
+
+        A row that is wider than its share of the limit stays on the cluster, and the table is
+        then measured there.
+        """
         spark = table.sparkSession
         configured = int(spark.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-        most_rows = min(configured, _BROADCAST_BYTES // row_bytes)
-        probe = table.limit(most_rows + 1).toArrow()
-        if probe.num_rows <= most_rows and probe.nbytes <= _BROADCAST_BYTES:
-            return cls(spark.createDataFrame(probe, table.schema), probe.num_rows, is_small=True)
+        most_rows = min(configured, _BROADCAST_BYTES // (2 * usual_row_bytes))
+        width = row_bytes(table.schema)
+        is_narrow = width <= _BROADCAST_BYTES // (most_rows + 1)
+        values = (F.when(is_narrow, named(name)).alias(name) for name in table.columns)
+        narrow = table.select(*values, F.when(is_narrow, True).alias("_narrow"))
+        probe = narrow.limit(most_rows + 1).toArrow()
+        if probe.num_rows <= most_rows and not probe["_narrow"].null_count:
+            rows = spark.createDataFrame(probe.drop_columns("_narrow"), table.schema)
+            return cls(rows, probe.num_rows, is_small=True)
         stored = materialize(table, "lookup")
-        return cls(stored, stored.count(), is_small=False)
+        count, size = stored.agg(F.count("*"), F.sum(width)).first()
+        return cls(stored, count, is_small=count <= configured and size <= _BROADCAST_BYTES)
 
     def select(self, *columns: Column | str) -> LookupTable:
         """The same rows with other columns."""
@@ -179,23 +200,29 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 def repeat_rows(table: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
     """Expand each row, identified by ``keys``, into as many as its column ``copies`` says.
 
-    A large count is cut into runs that are shuffled apart first, so no task has to emit it alone.
+    Small counts are expanded where they are. A large one is cut into runs that are shuffled apart
+    first, so no task has to emit it alone.
     """
-    spark = table.sparkSession
-    run_length = F.greatest(F.lit(hot_key_rows(spark) // 10), F.ceil(F.col(copies) / _MOST_RUNS))
-    starts = F.sequence(F.lit(0), F.col(copies) - 1, run_length)
-    run = F.least(F.col(copies) - F.col("_run_start"), run_length).cast("int")
+    spark, count = table.sparkSession, F.col(copies)
+    longest_in_place = max(hot_key_rows(spark) // 10, 1)
+    run_length = F.greatest(F.lit(longest_in_place), F.ceil(count / _MOST_RUNS))
+    runs = (
+        table.where(count > longest_in_place)
+        .withColumn("_run_start", F.explode(F.sequence(F.lit(0), count - 1, run_length)))
+        .repartition(shuffle_partitions(spark), *map(named, keys), "_run_start")
+        .withColumn(copies, F.least(count - F.col("_run_start"), run_length))
+        .drop("_run_start")
+    )
     return (
-        table.where(F.col(copies) > 0)
-        .withColumn("_run_start", F.explode(starts))
-        .repartition(shuffle_partitions(spark), *keys, "_run_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), run)))
-        .drop(copies, "_run_start", "_copy")
+        table.where(count.between(1, longest_in_place))
+        .union(runs)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
+        .drop(copies, "_copy")
     )
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(named, keys))
+def _key_hash(keys: Sequence[str | Column]) -> Column:
+    return F.xxhash64(*(named(key) if isinstance(key, str) else key for key in keys))
 
 
 def _key_types(table: DataFrame, keys: Sequence[str]) -> list[str]:

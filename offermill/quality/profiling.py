@@ -12,21 +12,18 @@ from pyspark.sql import types as T
 
 from offermill.columns import FEATURES, LABEL, OFFER, TIME, USER
 from offermill.frames import aggregate_to_rows, literal_table, record, union_all
-from offermill.functions.values import TEMPORAL, named, or_zero, type_name, value_or_null
+from offermill.functions.values import (
+    TEMPORAL,
+    array_sum,
+    logical_bytes,
+    named,
+    or_zero,
+    type_name,
+    value_or_null,
+)
 from offermill.operators import ordered
 from offermill.operators.ordered import SERIES, VALUE
 
-# Bytes that one value of each fixed-width type takes; any other such type takes 8.
-_TYPE_BYTES = {
-    "void": 0,
-    "boolean": 1,
-    "tinyint": 1,
-    "smallint": 2,
-    "int": 4,
-    "float": 4,
-    "date": 4,
-    "decimal": 16,
-}
 _MIB = 1 << 20
 
 
@@ -133,12 +130,15 @@ def column_summary(table: DataFrame) -> DataFrame:
     return union_all(aggregate_to_rows(table, rows) for rows in scans.values())
 
 
-def overview(dataset: DataFrame) -> DataFrame:
-    """One row of headline figures: size, clicks, users, offers and time range."""
+def overview(dataset: DataFrame, total_columns: int | None = None) -> DataFrame:
+    """One row of headline figures: size, clicks, users, offers and time range.
+
+    No feature enters them, so labelled prints can stand in for a dataset of ``total_columns``.
+    """
     records, clicks, users = F.count("*"), or_zero(F.sum(LABEL)), F.count_distinct(USER)
     return dataset.agg(
         records.alias("total_records"),
-        F.lit(len(dataset.columns)).alias("total_columns"),
+        F.lit(total_columns or len(dataset.columns)).alias("total_columns"),
         clicks.alias("total_clicks"),
         F.try_divide(100.0 * clicks, records).alias("click_rate_percent"),
         users.alias("unique_users"),
@@ -154,12 +154,12 @@ def logical_sizes(table: DataFrame) -> DataFrame:
     sizes = (
         record(
             column_name=F.lit(field.name),
-            column_bytes=or_zero(F.sum(_bytes_of(named(field.name), field.dataType))),
+            column_bytes=or_zero(F.sum(logical_bytes(named(field.name), field.dataType))),
         )
         for field in table.schema
     )
     measured = table.agg(F.array(*sizes).alias("sizes"), F.count("*").alias("rows"))
-    total = _sum_over(F.col("sizes.column_bytes"))
+    total = array_sum(F.col("sizes.column_bytes"))
     return measured.select(
         F.inline("sizes"),
         (total / _MIB).alias("table_mib"),
@@ -192,22 +192,3 @@ def _comparable(value: Column, data_type: T.DataType) -> Column:
         return F.transform(value, lambda item: _comparable(item, data_type.elementType))
     fields = (_comparable(value[field.name], field.dataType) for field in data_type)
     return F.when(value.isNotNull(), F.struct(*fields))
-
-
-def _bytes_of(value: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        size = F.octet_length(value)
-    elif isinstance(data_type, T.StructType):
-        size = sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(0))
-    elif isinstance(data_type, T.ArrayType):
-        size = _sum_over(F.transform(value, lambda item: _bytes_of(item, data_type.elementType)))
-    elif isinstance(data_type, T.MapType):
-        key_bytes = _bytes_of(F.map_keys(value), T.ArrayType(data_type.keyType))
-        size = key_bytes + _bytes_of(F.map_values(value), T.ArrayType(data_type.valueType))
-    else:
-        size = F.when(value.isNotNull(), _TYPE_BYTES.get(type_name(data_type), 8))
-    return or_zero(size).cast("bigint")
-
-
-def _sum_over(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)

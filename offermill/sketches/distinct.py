@@ -80,7 +80,7 @@ def audience_overlap(prints: DataFrame) -> DataFrame:
     """
     partial = group_by_source(where_known(prints, *PAIR), OFFER).agg(_audience())
     audiences = partial.groupBy(OFFER).agg(F.hll_union_agg("audience").alias("audience"))
-    offers = LookupTable.of(number_rows(audiences, OFFER, ITEM_NO), row_bytes=1 << PRECISION)
+    offers = LookupTable.of(number_rows(audiences, OFFER, ITEM_NO), usual_row_bytes=1 << PRECISION)
     pairs = describe_pairs(
         catalog_pairs(prints.sparkSession, offers.row_count),
         offers,

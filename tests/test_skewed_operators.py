@@ -73,9 +73,26 @@ def test_a_retry_that_sees_rows_in_another_order_salts_them_alike(spark):
 
 
 def test_keys_of_different_width_still_match(spark, as_if_large):
-    rows = literal_table(spark, [(1,)] * 50, "key int")
+    rows = literal_table(spark, [(1,)] * 640, "key int")
     lookup = literal_table(spark, [(1, "x")], "key bigint, value string")
-    assert_same_rows(lookup_join(rows, lookup, ["key"]), [(1, "x")] * 50)
+    joined = lookup_join(rows, lookup, ["key"], hot=HotKeys.find(rows, ["key"]))
+    assert_same_rows(joined, [(1, "x")] * 640)
+    assert largest_task_share(joined) < 0.5
+
+
+def test_every_key_that_weighs_on_a_partition_is_hot_however_many(spark, as_if_large):
+    rows = spark.range(90_000).select((F.col("id") % 3000).alias("key"))
+    assert not HotKeys.find(rows, ["key"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(HotKeys.find(rows, ["key"]).hashes) == 3000
+
+
+def test_wide_lookup_rows_are_measured_before_any_reaches_the_driver(spark):
+    def of_width(width):
+        return LookupTable.of(spark.range(40).withColumn("text", F.repeat(F.lit("x"), width)))
+
+    assert not of_width(1 << 20).is_small
+    assert of_width(1 << 14).is_small and "FileScan" in plan_of(of_width(1 << 14).rows)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
@@ -104,6 +121,11 @@ def test_a_huge_count_is_expanded_by_many_tasks(spark, as_if_large):
     assert largest_task_share(expanded) < 0.4
 
 
+def test_small_counts_are_expanded_without_a_shuffle(spark):
+    pairs = spark.range(0, 100, numPartitions=1).withColumn("n", F.col("id") % 3)
+    assert largest_task_share(repeat_rows(pairs, "n", ["id"])) == 1
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_nearest_event_equals_brute_force_across_slices(spark, as_if_large, forward):
     rng = random.Random(2)
