@@ -1,15 +1,17 @@
 """Ranking offers by which one users pick when shown several on one day (a Bradley-Terry model)."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, EVENT_KEY, LOG, OFFER, PAIR, TIME, USER
-from offermill.frames import literal_table, record, where_known
+from offermill.frames import cached, literal_table, record, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import is_from, stack_logs
-from offermill.models.vectors import sparse_vector
 from offermill.operators.cooccurrence import (
     ITEM_NO,
     build_catalog,
@@ -22,18 +24,29 @@ from offermill.storage.scratch import materialize
 # Every offer is granted this many wins over every other, which keeps all strengths positive.
 PRIOR_WINS = 0.5
 
-_MOST_NEWTON_STEPS = 10_000
-_MOST_PASSES = 500
+# The fit has settled when no log strength would move by this much if it were solved for alone.
+_TOLERANCE = 1e-10
+
 
+class Balance(NamedTuple):
+    """Per offer, at some log strengths: its wins beyond the expected, and the variance of its wins.
+
+    ``response`` is how fast its expected wins grow as the strengths move in a given direction.
+    """
 
-def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000) -> DataFrame:
+    surplus: np.ndarray
+    variance: np.ndarray
+    response: np.ndarray
+
+
+def offer_strengths(prints: DataFrame, taps: DataFrame) -> DataFrame:
     """Each printed offer's ``wins``, ``losses`` and maximum-likelihood ``strength``.
 
     On a user's day, every shown offer that was tapped beats every one that was not. Strengths
     add up to 1, and an offer wins with the probability of its share of two strengths.
 
-    The logs reduce to one count per pair of offers. Up to ``dense_offers`` offers, that matrix is
-    solved directly; a larger one stays distributed and is fitted by MLlib.
+    The logs reduce to one count per pair of offers, and those counts stay on the cluster. Each
+    pass over them brings back two numbers per offer. `ArithmeticError` if the fit does not settle.
     """
     known = where_known(stack_logs({"prints": prints, "taps": taps}), *EVENT_KEY)
     events = materialize(known.select(LOG, *PAIR, F.to_date(TIME).alias(DAY)), "choices")
@@ -48,8 +61,8 @@ def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000
         count_meetings(days, [USER, DAY], winners, losers, catalog.row_count), "duels"
     )
 
-    solve = _solve_dense if catalog.row_count <= max(dense_offers, 1) else _solve_distributed
-    levels = solve(duels, catalog.row_count)
+    with cached(_with_prior(duels, catalog.row_count)) as wins:
+        levels = log_strengths(partial(_balance, wins), catalog.row_count)
     strengths = np.exp(levels - np.logaddexp.reduce(levels))
     fitted = literal_table(
         prints.sparkSession, enumerate(strengths), f"{ITEM_NO} bigint, strength double"
@@ -61,24 +74,43 @@ def offer_strengths(prints: DataFrame, taps: DataFrame, dense_offers: int = 1000
     )
 
 
-def log_strengths(wins: np.ndarray) -> np.ndarray:
-    """The likeliest log strengths for a matrix of wins, row over column, by Newton's method.
+def log_strengths(
+    balance: Callable[[np.ndarray, np.ndarray], Balance], offers: int, most_steps: int = 1000
+) -> np.ndarray:
+    """The log strengths at which every offer wins as often as expected, by Newton's method.
 
-    No step moves the difference of two levels by more than 1, which guarantees that it gains.
+    The likelihood is concave, so a step gains if it still leads uphill at its end, and also if it
+    moves no difference of two levels by more than 1. Any other step is halved.
     """
-    levels = np.zeros(len(wins))
-    # Huge counts leave fewer digits for the rest.
-    tolerance = 1e-10 + 1e-15 * wins.max()
-    for _ in range(_MOST_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, levels[None, :] - levels[:, None]))
-        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
-        variance = (wins + wins.T) * chance * chance.T
-        # Only differences of levels matter; the added constant pins their sum at 0.
-        step = np.linalg.solve(np.diag(variance.sum(axis=1)) - variance + variance.mean(), surplus)
-        levels += step / max(1.0, np.ptp(step))
-        if np.ptp(step) < tolerance:
+    levels = np.zeros(offers)
+    if offers < 2:
+        return levels
+    here = balance(levels, levels)
+    for _ in range(most_steps):
+        if np.abs(here.surplus / here.variance).max() < _TOLERANCE:
             return levels
-    raise ArithmeticError(f"the strengths did not settle in {_MOST_NEWTON_STEPS} steps")
+        step = _newton_step(partial(balance, levels), here)
+        while (here := balance(levels + step, step)).surplus @ step < 0 and np.ptp(step) > 1:
+            step /= 2
+        levels = levels + step
+    raise ArithmeticError(f"the strengths did not settle in {most_steps} steps")
+
+
+def _newton_step(along: Callable[[np.ndarray], Balance], here: Balance) -> np.ndarray:
+    """The move whose response makes up nearly all of the surplus, by conjugate gradients."""
+    # Surpluses add up to 0 but for rounding, and no move can change their sum.
+    residual = here.surplus - here.variance * here.surplus.sum() / here.variance.sum()
+    step, direction = np.zeros(len(residual)), residual / here.variance
+    first_size = size = residual @ direction
+    for _ in residual:
+        response = along(direction).response
+        length = size / (direction @ response)
+        step, residual = step + length * direction, residual - length * response
+        previous, size = size, residual @ (residual / here.variance)
+        if size < 1e-4 * first_size:
+            break
+        direction = residual / here.variance + size / previous * direction
+    return step - step.mean()
 
 
 def _win_loss_records(duels: DataFrame) -> DataFrame:
@@ -91,30 +123,33 @@ def _win_loss_records(duels: DataFrame) -> DataFrame:
     return duels.select(F.inline(sides)).groupBy(ITEM_NO).agg(*totals)
 
 
-def _solve_dense(duels: DataFrame, offers: int) -> np.ndarray:
-    if offers < 2:
-        return np.zeros(offers)
-    wins = PRIOR_WINS * (1 - np.eye(offers))
-    winner, loser, count = (column.to_numpy() for column in duels.toArrow().columns)
-    wins[winner, loser] += count
-    return log_strengths(wins)
-
-
-def _solve_distributed(duels: DataFrame, offers: int) -> np.ndarray:
-    """Log strengths as the weights of a logistic regression on +1 and -1 for a duel's offers."""
-    left, right = F.col("left_no"), F.col("right_no")
-    observed = duels.select(left, right, (left < right).alias("lower_won"), "baskets")
-    granted = catalog_pairs(duels.sparkSession, offers).select(
-        left,
-        right,
-        F.explode(F.lit([True, False])).alias("lower_won"),
-        F.lit(PRIOR_WINS).alias("baskets"),
-    )
-    contrast = sparse_vector(offers, F.sort_array(F.array(left, right)), F.lit([1.0, -1.0]))
-    examples = observed.unionByName(granted).select(
-        F.col("lower_won").cast("double").alias("label"), contrast.alias("features"), "baskets"
+def _with_prior(duels: DataFrame, offers: int) -> DataFrame:
+    lower_first = catalog_pairs(duels.sparkSession, offers)
+    granted = lower_first.union(lower_first.select("right_no", "left_no"))
+    wins = duels.unionByName(granted.withColumn("baskets", F.lit(PRIOR_WINS)))
+    return materialize(wins.groupBy("left_no", "right_no").agg(F.sum("baskets").alias("wins")))
+
+
+def _balance(wins: DataFrame, levels: np.ndarray, direction: np.ndarray) -> Balance:
+    """One pass over the pairs, in which the left offer beat the right one."""
+
+    def difference(values: np.ndarray) -> Column:
+        listed = F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
+        return listed[F.col("left_no").cast("int")] - listed[F.col("right_no").cast("int")]
+
+    surplus = F.col("wins") / (1 + F.exp("lead"))
+    variance = surplus / (1 + F.exp(-F.col("lead")))
+    response = variance * F.col("shift")
+    sides = F.array(
+        record(item_no=F.col("left_no"), surplus=surplus, variance=variance, response=response),
+        record(item_no=F.col("right_no"), surplus=-surplus, variance=variance, response=-response),
     )
-    regression = LogisticRegression(
-        fitIntercept=False, weightCol="baskets", maxIter=_MOST_PASSES, tol=1e-14
+    totals = (
+        wins.withColumns({"lead": difference(levels), "shift": difference(direction)})
+        .select(F.inline(sides))
+        .groupBy(ITEM_NO)
+        .agg(*(F.sum(name).alias(name) for name in Balance._fields))
+        .toArrow()
+        .sort_by(ITEM_NO)
     )
-    return regression.fit(materialize(examples, "contrasts")).coefficients.toArray()
+    return Balance(*(totals[name].to_numpy() for name in Balance._fields))

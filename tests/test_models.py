@@ -18,7 +18,7 @@ from offermill.models.ranker import rank_shown_offers
 from offermill.models.recommend import recommend
 from offermill.models.segments import segment_by_taps
 from offermill.models.spend import forecast_spend
-from offermill.models.strengths import log_strengths, offer_strengths
+from offermill.models.strengths import Balance, log_strengths, offer_strengths
 from offermill.plans.expected_sql import FLAT_DATASET, RAW_DATASET, earlier_dataset
 from offermill.session import side_by_side
 from offermill.sources.expected_sql import RAW_EVENTS, json_member
@@ -269,10 +269,9 @@ def test_lookalike_scores_equal_a_dense_walk(spark, unruly_dir):
     assert_same_rows(queries.expand_offer_audience(spark, unruly_dir), expected)
 
 
-@pytest.mark.parametrize("dense_offers", [1000, 0], ids=["dense", "distributed"])
-def test_offer_strengths_make_expected_wins_equal_real_ones(spark, unruly_dir, dense_offers):
+def test_offer_strengths_make_expected_wins_equal_real_ones(spark, unruly_dir):
     logs = load_feed(spark, unruly_dir)
-    fitted = frame(offer_strengths(logs.prints, logs.taps, dense_offers)).set_index("value_prop_id")
+    fitted = frame(offer_strengths(logs.prints, logs.taps)).set_index("value_prop_id")
     prints, taps, _ = events_of(unruly_dir)
     shown = with_clicks(prints, taps).drop_duplicates(KEY)
     duels = shown[shown["clicked"] == 1].merge(shown[shown["clicked"] == 0], on=["user", "day"])
@@ -294,11 +293,33 @@ def test_offer_strengths_make_expected_wins_equal_real_ones(spark, unruly_dir, d
 
 def test_strengths_converge_when_each_offer_always_beats_the_next():
     wins = 1e12 * np.eye(60, k=1) + 0.5 * (1 - np.eye(60))
-    levels = log_strengths(wins)
+
+    def balance(levels, direction):
+        chance = np.exp(-np.logaddexp(0, levels[None, :] - levels[:, None]))
+        variance = (wins + wins.T) * chance * chance.T
+        response = variance * (direction[:, None] - direction)
+        return Balance(*np.sum([wins * chance.T - wins.T * chance, variance, response], axis=2))
+
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        log_strengths(balance, 60, most_steps=3)
+    levels = log_strengths(balance, 60)
     chance = np.exp(-np.logaddexp(0, levels[None, :] - levels[:, None]))
     assert (wins * chance.T).sum(axis=1) == pytest.approx((wins.T * chance).sum(axis=1))
 
 
+def test_a_catalog_of_over_a_thousand_offers_is_fitted_as_exactly(spark):
+    offers, streak = 1100, 2000
+    duels = [(user, user, user + 1) for user in range(offers - 1)]
+    duels += [(-user, 0, 1) for user in range(1, streak)]
+    prints = [(f"u{user}", f"{offer:04}", "01-01") for user, *pair in duels for offer in pair]
+    fitted = offer_strengths(make_log(spark, prints), make_log(spark, prints[::2]))
+    strength = np.array([row["strength"] for row in sorted(fitted.collect())])
+    wins = np.eye(offers, k=1) + 0.5 * (1 - np.eye(offers))
+    wins[0, 1] += streak - 1
+    expected = ((wins + wins.T) * strength[:, None] / (strength[:, None] + strength)).sum(axis=1)
+    assert expected == pytest.approx(wins.sum(axis=1), rel=1e-8)
+
+
 def test_a_lone_offer_has_all_the_strength(spark):
     shown = make_log(spark, [("u", "a", "01-01")])
     assert_same_rows(offer_strengths(shown, shown), [("a", 0, 0, 1.0)])
