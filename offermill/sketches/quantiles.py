@@ -2,35 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.columns import FEATURES
-from offermill.frames import aggregate_to_rows
-from offermill.functions.values import value_or_null
+from offermill.frames import literal_table, record
+from offermill.functions.values import or_zero, value_or_null
+from offermill.sketches.merging import group_by_source
 
 
 def feature_quantiles(
     dataset: DataFrame,
     percents: Sequence[int] = (25, 50, 75, 90, 99),
     features: Sequence[str] = FEATURES,
-    accuracy: int = 4000,
+    accuracy: int = 2000,
 ) -> DataFrame:
-    """Estimate each feature's percentiles by values whose rank is off by ``1/accuracy`` at most."""
-    shares = [percent / 100 for percent in percents]
-    per_feature = aggregate_to_rows(
-        dataset,
-        (
-            {
-                "feature": F.lit(name),
-                "row_count": F.count("*"),
-                "estimates": F.percentile_approx(
-                    value_or_null(dataset.schema[name]).cast("double"), shares, accuracy
-                ),
-            }
-            for name in features
-        ),
+    """Estimate each feature's percentiles by values whose rank is off by ``1/accuracy`` at most.
+
+    Each group of input partitions merges its summaries and gives evenly ranked values, which stand
+    for equal shares of its rows. The percentiles are read off those, so the last step is bounded.
+    """
+    points = 2 * accuracy
+    ranks = ",".join(str((place + 1) / points) for place in range(points))
+    shares = F.split(F.lit(ranks), ",").cast("array<double>")
+    values = {name: value_or_null(dataset.schema[name]).cast("double") for name in features}
+    summaries = (
+        record(
+            feature=F.lit(name),
+            rows=F.count("*"),
+            known=F.count(value),
+            values=F.percentile_approx(value, shares, points),
+        )
+        for name, value in values.items()
+    )
+    weighted = (
+        group_by_source(dataset)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("feature", "rows", "known", F.posexplode_outer("values").alias("place", "value"))
+        .groupBy("feature", "value")
+        .agg(
+            F.sum("known").alias("weight"),
+            F.sum(F.when(or_zero("place") == 0, F.col("rows"))).alias("rows"),
+        )
+    )
+    feature, weight = Window.partitionBy("feature"), F.sum("weight")
+    reached = F.try_divide(weight.over(feature.orderBy("value")), weight.over(feature))
+    names = literal_table(dataset.sparkSession, [(name,) for name in features], "feature string")
+    estimate = F.min(F.when(100 * F.col("reached") >= F.col("percent"), F.col("value")))
+    return (
+        weighted.unionByName(names, allowMissingColumns=True)
+        .withColumn("reached", reached)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .groupBy("feature", "percent")
+        .agg(or_zero(F.sum("rows")).alias("row_count"), estimate.alias("estimate"))
     )
-    listed = per_feature.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-    estimate = F.get("estimates", F.col("place")).alias("estimate")
-    return listed.select("feature", "percent", "row_count", estimate)
