@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -37,15 +35,11 @@ class Location:
         """Whether a folder is stored here."""
         return self._system.isDirectory(self._handle)
 
-    def names(self, *, skip_empty_files: bool = False) -> list[str]:
+    def names(self) -> list[str]:
         """The sorted names of this folder's visible entries; none if there is no such folder."""
         if not self.is_folder():
             return []
-        names = (
-            entry.getPath().getName()
-            for entry in self._system.listStatus(self._handle)
-            if not (skip_empty_files and entry.isFile() and entry.getLen() == 0)
-        )
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in names if not is_hidden(name))
 
     def first_file_name(self) -> str | None:
@@ -101,26 +95,6 @@ class Location:
             stream.write(content)
         draft.move_file_to(self, replace=replace)
 
-    def join_files(self, names: Sequence[str], joined_name: str) -> Location:
-        """Join files of this folder end to end into a new one.
-
-        HDFS does this by relinking blocks. Elsewhere the bytes are streamed through a fixed
-        buffer, without being decoded.
-        """
-        joined = self / joined_name
-        pieces = self._spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(names))
-        for place, name in enumerate(names):
-            pieces[place] = self._hadoop.fs.Path(self._handle, name)
-        try:
-            joined.touch()
-            self._system.concat(joined._handle, pieces)
-        except UnsupportedOperationException:
-            with closing(self._system.create(joined._handle, True)) as output:
-                for piece in pieces:
-                    with closing(self._system.open(piece)) as source:
-                        self._hadoop.io.IOUtils.copyBytes(source, output, 1 << 20, False)
-        return joined
-
 
 class OwnFolder(Location):
     """A folder created by this very object: the only kind of path that the library removes."""

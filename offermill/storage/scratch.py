@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +38,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
-def materialize(table: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(
+    table: DataFrame, purpose: str = "table", partition_by: str | None = None
+) -> DataFrame:
     """Compute ``table`` once into shared scratch space and return it with its lineage cut.
 
     Unlike a cache it survives the loss of executors, and later readers get column pruning,
-    filter pushdown and a true size estimate.
+    filter pushdown and a true size estimate. The column ``partition_by`` divides it into folders
+    and comes last.
     """
     spark = table.sparkSession
     path = scratch_path(spark, purpose)
-    table.write.parquet(path)
+    arranged = table.hint("rebalance", partition_by) if partition_by else table
+    arranged.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -63,7 +69,11 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offermill-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="offermill-")).as_uri()

@@ -23,8 +23,8 @@ _CSV_OUTPUT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd
 def write_csv(table: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write ``table`` as a folder of headed CSV parts, or on request as one headed file.
 
-    For one file the rows are still formatted in parallel; the finished parts are then joined and
-    moved into place. That suits exports. Large datasets belong in a folder of parts.
+    For one file the rows are still computed in parallel, but a single executor writes them before
+    the file is moved into place. That suits exports. Large datasets belong in a folder of parts.
     """
     target = Location(table.sparkSession, path)
     if single_file:
@@ -49,10 +49,11 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_metadata(
-    spark: SparkSession, info: Mapping[str, Any], path: str, created_at: datetime
+    spark: SparkSession, info: Mapping[str, Any], path: str, created_at: datetime | None
 ) -> None:
     """Store the figures of a run as one JSON document of ``created_at`` and ``dataset_info``."""
-    document = {"created_at": created_at.isoformat(), "dataset_info": _json_safe(info)}
+    stamp = created_at and created_at.isoformat()
+    document = {"created_at": stamp, "dataset_info": _json_safe(info)}
     text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
     Location(spark, path).write_text(text + "\n")
 
@@ -62,11 +63,10 @@ def _write_csv_file(table: DataFrame, target: Location) -> None:
         raise IsADirectoryError(f"{target.path} is a folder; give the path of the file to write")
     _claim(target)
     with OwnFolder(table.sparkSession, target.draft().path) as draft:
-        table.limit(0).write.options(**_CSV_OUTPUT).csv(draft.path, header=True, mode="append")
-        header = draft.names()
-        table.write.options(**_CSV_OUTPUT).csv(draft.path, header=False, mode="append")
-        parts = [name for name in draft.names(skip_empty_files=True) if name not in header]
-        draft.join_files(header + parts, "joined.csv").move_file_to(target, replace=True)
+        writer = table.repartition(1).write.options(**_CSV_OUTPUT, maxRecordsPerFile=0)
+        writer.csv(draft.path, header=True, mode="append")
+        (name,) = draft.names()
+        (draft / name).move_file_to(target, replace=True)
 
 
 def _claim(target: Location) -> None:
