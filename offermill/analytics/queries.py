@@ -35,7 +35,7 @@ def evaluate_history_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the ranking by history foretells the taps of the recent window."""
     logs = load_feed(spark, sf_dir)
     windows = Windows().anchored(logs.prints)
-    return evaluate_ranking(rank_by_history(logs, windows), logs.taps.where(windows.recent()))
+    return evaluate_ranking(rank_by_history(logs, windows), logs.recent(windows).taps)
 
 
 def feature_click_signal(spark: SparkSession, sf_dir: str) -> DataFrame:

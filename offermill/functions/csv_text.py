@@ -20,6 +20,11 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def has_broken_quoting(line: Column) -> Column:
+    """Whether a quoted field of ``line`` is left open or followed by more text."""
+    return line.contains('"') & ~line.rlike(_RECORD)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

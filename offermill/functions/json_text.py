@@ -6,6 +6,7 @@ Damaged input must not yield a value here, so these expressions close those gaps
 """
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _SCALAR = rf"{_STRING}|0|-?[1-9]\d*|null"
 
 # Text that opens an object, in which every string is valid and no single quote stands outside one.
 _STANDARD_QUOTING = rf"""\A\s*+\{{(?:[^"']++|{_STRING})*+\z"""
+# Everything up to the next number that has a fraction or an exponent, and then that number.
+_UP_TO_A_DECIMAL = rf"""\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d[-+.\deE]*+)"""
 _END_MARK = "end of the enclosed record"
 
 
@@ -42,7 +45,32 @@ def json_field(text: Column, key: str) -> Column:
     much cheaper than a strict parse. All other text goes through the parser.
     """
     plain = F.get(F.regexp_extract_all(text, F.lit(_plain_object(key)), 1), 0)
-    return F.coalesce(plain, F.when(is_json_object(text), F.get_json_object(text, f"$.{key}")))
+    member = F.get_json_object(text, f"$.{key}")
+    as_written = F.get_json_object(quote_decimals(text), f"$.{key}")
+    parsed = F.when(holds_decimal(text, key), as_written).otherwise(member)
+    return F.coalesce(plain, F.when(is_json_object(text), parsed))
+
+
+def holds_decimal(text: Column, *keys: str) -> Column:
+    """Whether a member called one of ``keys``, at any depth, has a fraction or an exponent."""
+    return text.rlike(rf'"(?:{"|".join(keys)})"\s*:\s*-?\d+[.eE]')
+
+
+def quote_decimals(text: Column, mark: str = "") -> Column:
+    """Valid JSON ``text`` with its decimal numbers as strings, which a parser does not respell."""
+    return F.regexp_replace(text, _UP_TO_A_DECIMAL, f'$1"{mark}$2"')
+
+
+def member_as_json(text: Column, key: str, parsed: Column) -> Column:
+    """The member ``key`` of an object as JSON text, given what Spark's parser made of it as text.
+
+    That has lost the quotes of a string and the spelling of decimals, so such rows are read anew.
+    """
+    mark = uuid4().hex
+    member = F.try_variant_get(F.try_parse_json(quote_decimals(text, mark)), f"$.{key}", "variant")
+    exact = F.regexp_replace(F.to_json(member), f'"{mark}([^"]*)"', "$1")
+    is_affected = text.rlike(rf'"{key}"\s*:\s*"|(?:"\s*:|[,\[])\s*-?\d+[.eE]')
+    return F.coalesce(F.when(parsed.isNotNull() & is_affected, exact), parsed)
 
 
 def json_integer(text: Column, key: str) -> Column:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import AMOUNT, EVENT_KEY, LOG, OFFER, PAYLOAD, TIME, USER
+from offermill.columns import AMOUNT, DAY, EVENT_KEY, LOG, OFFER, PAYLOAD, TIME, USER
 from offermill.frames import union_named
 from offermill.functions.json_text import payload_field
+from offermill.functions.times import time_literal
 from offermill.functions.values import nan_to_null
+from offermill.windows import Windows
 
 # The stored columns that can supply each canonical column, in order of preference.
 SOURCE_COLUMNS = {
@@ -72,6 +75,11 @@ def stack_logs(logs: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     return union_named(aligned, LOG)
 
 
+def has_event_day(table: DataFrame) -> bool:
+    """Whether a log has the reserved column ``event_day``, the date of each event's time."""
+    return (DAY, "date") in table.dtypes
+
+
 def is_from(name: str) -> Column:
     """Whether a row of stacked logs comes from the log called ``name``."""
     return F.col(LOG) == name
@@ -106,6 +114,25 @@ class EventLogs(NamedTuple):
         """The rows of each log that meet ``condition``."""
         return self.map(lambda table: table.where(condition))
 
+    def between(self, first: datetime | None, last: datetime | None) -> EventLogs:
+        """The events of these canonical logs from ``first`` to ``last``, both included.
+
+        Parquet skips nothing for bounds on a zone-less time. So a log that has ``event_day``, as
+        all do that this library stores, is cut by that column as well.
+        """
+        bounds = time_literal(first), time_literal(last)
+        on_days = F.col(DAY).between(*map(F.to_date, bounds))
+        cut = self.map(lambda table: table.where(on_days) if has_event_day(table) else table)
+        return cut.where(F.col(TIME).between(*bounds))
+
+    def recent(self, windows: Windows) -> EventLogs:
+        """The events of the recent window."""
+        return self.between(windows.recent_start, windows.end)
+
+    def history(self, windows: Windows) -> EventLogs:
+        """The events of the history window."""
+        return self.between(windows.history_start, windows.history_end)
+
     def canonical(self, prefix: str = "") -> EventLogs:
         """The logs in canonical form. ``prefix`` is put before a log's name in errors."""
         return EventLogs(
@@ -115,12 +142,16 @@ class EventLogs(NamedTuple):
             )
         )
 
-    def without_extras(self) -> EventLogs:
-        """These canonical logs with their canonical columns only."""
+    def without_extras(self, *spared: str) -> EventLogs:
+        """These canonical logs with their canonical columns and any of ``spared`` only."""
+
+        def cut(table: DataFrame, *columns: str) -> DataFrame:
+            return table.select(*columns, *(name for name in spared if name in table.columns))
+
         return EventLogs(
-            self.prints.select(*EVENT_KEY),
-            self.taps.select(*EVENT_KEY),
-            self.pays.select(*EVENT_KEY, AMOUNT),
+            cut(self.prints, *EVENT_KEY),
+            cut(self.taps, *EVENT_KEY),
+            cut(self.pays, *EVENT_KEY, AMOUNT),
         )
 
     def pooled_with(self, other: EventLogs) -> EventLogs:

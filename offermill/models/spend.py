@@ -29,7 +29,7 @@ def forecast_spend(
 
 
 def _user_examples(logs: EventLogs, windows: Windows) -> DataFrame:
-    history = logs.where(windows.history())
+    history = logs.history(windows)
     events = history._replace(pays=logs.pays.where(windows.either())).stacked()
     spent = or_zero(F.sum(F.when(windows.recent(), F.col(AMOUNT))))
     return (

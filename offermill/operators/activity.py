@@ -51,7 +51,7 @@ def history_by(
 ) -> DataFrame:
     """The four measures of the history window, under ``names``, per non-null value of ``keys``."""
     extra = [key for key in keys if key not in EVENT_KEY]
-    events = where_known(logs.where(windows.history()).stacked(*extra), *keys)
+    events = where_known(logs.history(windows).stacked(*extra), *keys)
     return events.groupBy(*keys).agg(*measures(names))
 
 
@@ -69,7 +69,7 @@ def multi_key_history(
     """
     windows = windows.anchored(logs.prints)
     columns = dict.fromkeys(chain(EVENT_KEY, *key_sets.values()))
-    rows = logs.prints.where(windows.recent()).select(*columns)
+    rows = logs.recent(windows).prints.select(*columns)
     hot = HotKeys.find(rows, *key_sets.values())
     for prefix, keys in key_sets.items():
         names = [f"{prefix}_{measure}" for measure in (*EventLogs._fields, AMOUNT)]
@@ -102,7 +102,7 @@ def multi_window_history(
         for aggregate in measures([f"{name}_{days}d" for name in MEASURES], span(days))
     ]
     events = where_known(logs.where(span(max(lengths))).stacked(), *PAIR)
-    recent = logs.prints.where(windows.recent()).select(*EVENT_KEY)
+    recent = logs.recent(windows).prints.select(*EVENT_KEY)
     return attach_features(recent, events.groupBy(*PAIR).agg(*aggregates))
 
 

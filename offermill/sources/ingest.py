@@ -2,25 +2,29 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, EVENT_KEY, LOG, STACKED_SCHEMA, TIME
-from offermill.frames import union_named
+from offermill.frames import cached, union_named
 from offermill.functions.times import Instant, time_literal
-from offermill.logs import EventLogs
-from offermill.session import for_each
+from offermill.logs import EventLogs, MissingColumnError
+from offermill.session import for_each, side_by_side
 from offermill.sources.lines import FILE, LINE, LINE_NO
 from offermill.sources.parsing import (
     ACCEPTED,
+    EVENT_FIELDS,
     OUTCOME,
+    PAY_COLUMNS,
     REJECTIONS,
     is_accepted,
     is_rejected,
     judge_lines,
 )
-from offermill.storage.scratch import materialize, scratch_scope
+from offermill.storage.scratch import scratch_scope
 from offermill.storage.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -31,29 +35,43 @@ class RejectedLinesError(ValueError):
 
 
 def ingest_lines(
-    lines: Mapping[str, DataFrame], output: str, *, strict: bool = False
+    lines: Mapping[str, DataFrame],
+    output: str,
+    *,
+    strict: bool = False,
+    require_columns: bool = False,
 ) -> dict[str, DataFrame]:
     """Parse the lines of the named logs once, and store the sound and the damaged ones apart.
 
-    Accepted rows go to ``output/<log>`` and are returned. Rejected lines go to
-    ``output/quarantine/log_name=<log>`` with their file, line number, text and reason. With
-    ``strict``, a single rejected line fails the load before any output is touched.
+    Accepted rows go to ``output/<log>``, divided by ``event_day``, and are returned. Rejected
+    lines go to ``output/quarantine/log_name=<log>`` with their file, line number, text and reason.
+    The load fails before any output is touched: with ``strict`` if a single line is rejected, and
+    with ``require_columns`` if a log has records but none with one of its required fields.
     """
     spark = next(iter(lines.values())).sparkSession
 
     def judge(name: str) -> DataFrame:
-        verdicts = judge_lines(name, lines[name])
-        kept_text = F.when(is_rejected(), F.col(LINE))
-        return materialize(verdicts.withColumn(LINE, kept_text), f"judged-{name}")
+        return judge_lines(name, lines[name]).withColumn(LINE, F.when(is_rejected(), F.col(LINE)))
 
-    def store(name: str, judged: DataFrame) -> DataFrame:
+    def load(name: str, judged: DataFrame) -> DataFrame:
+        events = judged.where(is_accepted()).drop(LINE, OUTCOME).withColumn(DAY, F.to_date(TIME))
+        return write_table(events, f"{output}/{name}", partition_by=[DAY])
+
+    def set_aside(name: str, judged: DataFrame) -> None:
         write_table(quarantined(judged), f"{output}/quarantine/{LOG}={name}")
-        return write_table(judged.where(is_accepted()).drop(LINE, OUTCOME), f"{output}/{name}")
 
-    with scratch_scope(spark):
-        judged = for_each(spark, lines, judge)
-        _report_outcomes(union_named(judged, LOG), strict)
-        return for_each(spark, lines, lambda name: store(name, judged[name]))
+    with scratch_scope(spark), ExitStack() as caches:
+        judged = {
+            name: caches.enter_context(cached(table))
+            for name, table in for_each(spark, lines, judge).items()
+        }
+        outcomes = _count_outcomes(union_named(judged, LOG))
+        if require_columns:
+            for name, table in lines.items():
+                _require_columns(name, table, [row for row in outcomes if row[LOG] == name])
+        _report_outcomes(outcomes, strict)
+        writes = [partial(write, *entry) for write in (load, set_aside) for entry in judged.items()]
+        return dict(zip(judged, side_by_side(spark, writes)))
 
 
 def quarantined(judged: DataFrame, *extra: str) -> DataFrame:
@@ -83,17 +101,36 @@ def read_events(
         events = events.where(F.col(DAY) >= F.to_date(time_literal(first_day)))
     if last_day is not None:
         events = events.where(F.col(DAY) <= F.to_date(time_literal(last_day)))
-    return EventLogs.unstack(events.drop(DAY))
+    return EventLogs.unstack(events)
+
+
+def _count_outcomes(judged: DataFrame) -> list[Row]:
+    """Per log and outcome: the ``lines``, and whether each key column has a value in one."""
+    all_filled = F.least(*map(F.count, EVENT_KEY)) > 0
+    figures = F.count("*").alias("lines"), all_filled.alias("all_filled")
+    return sorted(judged.groupBy(LOG, OUTCOME).agg(*figures).collect())
+
+
+def _require_columns(name: str, lines: DataFrame, outcomes: list[Row]) -> None:
+    filled = {row[OUTCOME]: row["all_filled"] for row in outcomes}
+    if name == "pays":
+        if filled.keys() - {"header", "blank"} == {"missing_column"}:
+            raise MissingColumnError(f"no file of pays has all the columns {PAY_COLUMNS}")
+    elif not filled.get(ACCEPTED, True):
+        # A field that is always null is still there, so the records' own keys decide.
+        keys = F.json_object_keys(LINE)
+        holders = lines.agg(*(F.count_if(F.array_contains(keys, one)) for one in EVENT_FIELDS))
+        if absent := [field for field, count in zip(EVENT_FIELDS, holders.first()) if not count]:
+            raise MissingColumnError(f"no record of {name} has the fields {absent}")
 
 
-def _report_outcomes(judged: DataFrame, strict: bool) -> None:
+def _report_outcomes(outcomes: list[Row], strict: bool) -> None:
     damage = []
-    counts = judged.groupBy(LOG, OUTCOME).agg(F.count("*"), *map(F.count, EVENT_KEY))
-    for name, outcome, count, *filled in sorted(counts.collect()):
+    for name, outcome, count, all_filled in outcomes:
         if outcome == ACCEPTED:
             log.info("Loaded %d rows of %s", count, name)
-            if absent := [column for column, values in zip(EVENT_KEY, filled) if not values]:
-                log.warning("No row of %s has a value for %s", name, ", ".join(absent))
+            if not all_filled:
+                log.warning("The user, offer or time is null in every row of %s", name)
         elif outcome in REJECTIONS:
             damage.append(f"{count} of {name} as {outcome}")
     if damage and strict:

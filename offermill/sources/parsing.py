@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offermill.columns import AMOUNT, LOG, OFFER, PAYLOAD, TIME, USER
 from offermill.frames import computed_once, union_named
 from offermill.functions.csv_text import csv_fields
-from offermill.functions.json_text import is_json_object, json_field
+from offermill.functions.json_text import holds_decimal, is_json_object, json_field, quote_decimals
 from offermill.functions.times import parse_log_time
 from offermill.functions.values import any_of, is_blank, or_zero
 from offermill.logs import OFFER_ENTRY, EventLogs
@@ -40,10 +40,11 @@ def is_rejected() -> Column:
 
 def judge_json_lines(lines: DataFrame) -> DataFrame:
     """Judge and parse lines of print or tap files, each of which should be one JSON object."""
-    line = F.col(LINE)
-    fields = F.json_tuple(F.when(F.col("is_object"), line), *EVENT_FIELDS).alias(*EVENT_FIELDS)
+    line, record = F.col(LINE), F.col("record")
+    as_written = F.when(holds_decimal(line, USER, OFFER_ENTRY), quote_decimals(line))
+    fields = F.json_tuple(F.when(F.col("is_object"), record), *EVENT_FIELDS).alias(*EVENT_FIELDS)
     parsed = (
-        lines.withColumn("is_object", is_json_object(line))
+        lines.withColumns({"is_object": is_json_object(line), "record": as_written.otherwise(line)})
         .select("*", fields)
         .withColumn(TIME, parse_log_time(F.col("day")))
     )
@@ -54,7 +55,7 @@ def judge_json_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     # With escapes, a payload that reads like an object may really be a string that spells one.
-    offer = F.when(line.contains("\\"), F.get_json_object(line, f"$.{PAYLOAD}.{OFFER_ENTRY}"))
+    offer = F.when(line.contains("\\"), F.get_json_object(record, f"$.{PAYLOAD}.{OFFER_ENTRY}"))
     offer = offer.otherwise(json_field(F.col(PAYLOAD), OFFER_ENTRY))
     return parsed.select(
         FILE, LINE_NO, LINE, outcome.alias(OUTCOME), USER, offer.alias(OFFER), TIME

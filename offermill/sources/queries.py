@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.columns import LOG
+from offermill.columns import DAY, LOG
 from offermill.frames import union_named
 from offermill.sources.folder import line_paths, stored_feed
 from offermill.sources.ingest import ingest_lines, store_events
@@ -15,13 +15,13 @@ def ingest_json_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound lines of the print and tap files as canonical rows; the rest are quarantined."""
     paths = line_paths(sf_dir)
     lines = {"prints": read_lines(spark, paths.prints), "taps": read_lines(spark, paths.taps)}
-    return union_named(ingest_lines(lines, scratch_path(spark, "loaded")), LOG)
+    return union_named(ingest_lines(lines, scratch_path(spark, "loaded")), LOG).drop(DAY)
 
 
 def ingest_pay_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound lines of the payment files as canonical rows; the rest are quarantined."""
     lines = read_lines(spark, line_paths(sf_dir).pays)
-    return ingest_lines({"pays": lines}, scratch_path(spark, "loaded"))["pays"]
+    return ingest_lines({"pays": lines}, scratch_path(spark, "loaded"))["pays"].drop(DAY)
 
 
 def source_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:

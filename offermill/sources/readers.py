@@ -4,6 +4,7 @@ For files that may hold damaged lines, use `offermill.sources.ingest`.
 """
 
 import csv
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,16 +15,34 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import DATASET_TYPES, PAYLOAD
+from offermill.columns import AMOUNT, DATASET_TYPES, DAY, LANDED, OFFER, PAYLOAD, TIME, USER
 from offermill.frames import literal_table, union_all
-from offermill.functions.json_text import json_object
-from offermill.logs import EventLogs, MissingColumnError
+from offermill.functions.csv_text import has_broken_quoting
+from offermill.functions.json_text import (
+    holds_decimal,
+    is_json_object,
+    json_field,
+    json_object,
+    member_as_json,
+)
+from offermill.logs import OFFER_ENTRY, EventLogs, MissingColumnError, source_column
 from offermill.session import for_each
 from offermill.storage.files import Location
 from offermill.storage.scratch import materialize
 from offermill.storage.sinks import CSV_DIALECT
 
+log = logging.getLogger(__name__)
+
 _TEXT_MAP = "map<string,string>"
+# Fields that a layout does not declare are text, except for these.
+_EXTRA_TYPES = {LANDED: "date"}
+# An undeclared field of one of these names would be taken for a canonical column.
+_RESERVED_NAMES = {*DATASET_TYPES, AMOUNT, DAY, OFFER_ENTRY}
+_MOST_FIELDS = 10_000
+
+
+class MalformedRecordError(ValueError):
+    """A file that should be sound holds a damaged record."""
 
 
 class LogPaths(NamedTuple):
@@ -62,26 +81,42 @@ LAYOUTS = {
 
 
 def read_logs(
-    spark: SparkSession, paths: LogPaths, layout: str = "raw", *, parse_once: bool = True
+    spark: SparkSession,
+    paths: LogPaths,
+    layout: str = "raw",
+    *,
+    parse_once: bool = True,
+    line_breaks: bool = False,
 ) -> EventLogs:
     """Read the three logs as stored: each a Parquet table, or text files in the given layout.
 
+    Fields that the layout does not declare are kept too. One that has the name of a canonical or
+    dataset column gets the prefix ``extra_``, so that it cannot change a label or feature.
+
     Jobs scan a log several times for a few columns or days, which text cannot prune. So text is
-    parsed into scratch space right away; turn ``parse_once`` off for a single pass.
+    parsed into scratch space right away, divided by ``event_day``; turn ``parse_once`` off for a
+    single pass. ``line_breaks`` is that of `read_csv`.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"{layout!r} is not one of the layouts {sorted(LAYOUTS)}")
-    types = LAYOUTS[layout]
+    json_types, csv_types = LAYOUTS[layout].json_types, LAYOUTS[layout].csv_types
 
     def read(name: str) -> DataFrame:
-        path = getattr(paths, name)
+        path, types = getattr(paths, name), csv_types if name == "pays" else json_types
         if holds_parquet(spark, path):
-            return _with_declared_payload(spark.read.parquet(path), types.json_types)
+            return _with_declared_payload(spark.read.parquet(path), json_types)
         if name == "pays":
-            parsed = read_csv(spark, path, types.csv_types)
+            parsed = read_csv(spark, path, types, line_breaks=line_breaks)
         else:
-            parsed = read_json_lines(spark, path, types.json_types)
-        return materialize(parsed, name) if parse_once else parsed
+            parsed = read_json_lines(spark, path, types)
+        extras = set(parsed.columns) - types.keys()
+        parsed = parsed.withColumnsRenamed(
+            {field: f"extra_{field}" for field in extras if field.lower() in _RESERVED_NAMES}
+        )
+        if not parse_once:
+            return parsed
+        dated = parsed.withColumn(DAY, F.to_date(source_column(parsed, name, TIME)))
+        return materialize(dated, name, partition_by=DAY)
 
     return EventLogs(**for_each(spark, LogPaths._fields, read))
 
@@ -94,35 +129,66 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read JSON Lines under declared ``types``; fail if some field occurs in no record at all."""
-    _require_json_fields(spark, path, list(types))
+    """Read JSON Lines under declared ``types``; fail if some field occurs in no record at all.
+
+    Any other field, however rare, follows as text. A first pass finds those, and makes sure that
+    each line is blank or exactly one object: Spark's reader would ignore what follows the first.
+    """
+    present = _json_fields(spark, path)
+    if present is not None and (absent := [name for name in types if name not in present]):
+        raise MissingColumnError(f"no record of {path} has the fields {absent}")
     read_as = {name: "string" if kind == _TEXT_MAP else kind for name, kind in types.items()}
-    return _with_declared_payload(spark.read.json(path, _ddl(read_as), mode="FAILFAST"), types)
+    for name in sorted((present or set()) - types.keys()):
+        if name.lower() in map(str.lower, read_as):
+            log.warning("The field %s of %s is left out: another differs only in case", name, path)
+        else:
+            read_as[name] = _EXTRA_TYPES.get(name, "string")
+    line, fields = F.col("value"), F.col("fields")
+    values = {name: fields[name] for name in read_as}
+    for name in values.keys() & {USER, OFFER}:
+        as_written = F.when(holds_decimal(line, name), json_field(line, name))
+        values[name] = as_written.otherwise(values[name])
+    if PAYLOAD in values:
+        values[PAYLOAD] = member_as_json(line, PAYLOAD, values[PAYLOAD])
+    events = (
+        _filled_lines(spark, path)
+        .withColumn("fields", F.from_json(line, _ddl(read_as), {"mode": "FAILFAST"}))
+        .select(*(value.alias(name) for name, value in values.items()))
+    )
+    return _with_declared_payload(events, types)
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], *, require_all: bool = True
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    *,
+    require_all: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder, finding each file's columns by their header names.
 
-    Columns named in ``types`` get those types and others are text. Null, empty text, outer
-    spaces, quotes and line breaks all come back as `offermill.storage.sinks.write_csv` got them.
+    Columns named in ``types`` get those types and others are text. Null, empty text, outer spaces
+    and quotes all come back as `offermill.storage.sinks.write_csv` got them.
+
+    Each line is one record, and a quote that it leaves open is an error. Only with ``line_breaks``
+    may a quoted value go on in the next line; a file that has such values is read by one task.
     """
     tables = []
-    for header, has_line_breaks, files in _csv_file_groups(spark, path):
+    for header, spans_lines, paths in _csv_file_groups(spark, path, line_breaks):
         names = next(csv.reader([header]))
         if require_all and (absent := [name for name in types if name not in names]):
-            raise MissingColumnError(f"{unquote(files[0])} lacks the columns {absent}")
+            raise MissingColumnError(f"{paths[0]} lacks the columns {absent}")
         reader = spark.read.options(
             **CSV_DIALECT,
             header=True,
             mode="FAILFAST",
-            multiLine=has_line_breaks,
+            multiLine=spans_lines,
             # Spark takes quoted empty text for null too unless null is given another spelling.
             nullValue=uuid4().hex,
         )
-        schema = _ddl({name: types.get(name, "string") for name in names})
-        tables.append(reader.csv([_literal_path(file) for file in files], schema))
+        schema = _ddl({name: {**_EXTRA_TYPES, **types}.get(name, "string") for name in names})
+        tables.append(reader.csv(paths, schema))
     return union_all(tables) if tables else literal_table(spark, [], _ddl(types))
 
 
@@ -130,49 +196,69 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved dataset, one CSV file or a folder of parts, with whichever columns it has."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there is no dataset at {path}")
-    return read_csv(spark, path, DATASET_TYPES, require_all=False)
+    return read_csv(spark, path, DATASET_TYPES, require_all=False, line_breaks=True)
 
 
-def _csv_file_groups(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]:
-    """The files under ``path``, grouped by header and by whether a record spans lines.
+def _csv_file_groups(
+    spark: SparkSession, path: str, line_breaks: bool
+) -> list[tuple[str, bool, list[str]]]:
+    """The paths of the files under ``path``, by header and by whether a record spans lines.
 
     Spark binds CSV columns by position, so each header needs a read of its own. And it cannot
     split a file with multi-line records, so that mode is kept for the files that need it.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    is_open = quotes % 2 == 1 if line_breaks else has_broken_quoting(F.col("value"))
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
     )
+    open_lines = F.count_if(is_open)
     per_file = (
-        lines.where((F.col("split_start") == 0) | (quotes % 2 == 1))
+        lines.where((F.col("split_start") == 0) | is_open)
         .where(F.trim("value") != "")
         .groupBy("file")
         .agg(
             F.min(F.struct("split_start", "place", "value"))["value"].alias("header"),
-            F.bool_or(quotes % 2 == 1).alias("has_line_breaks"),
+            (open_lines > 0).alias("spans_lines"),
+            (open_lines % 2 == 1 if line_breaks else open_lines > 0).alias("is_broken"),
         )
     )
-    groups: dict[tuple[str, bool], list[str]] = {}
-    for file, header, has_line_breaks in sorted(per_file.collect()):
-        groups.setdefault((header, has_line_breaks), []).append(file)
-    return [(*shape, files) for shape, files in groups.items()]
-
-
-def _require_json_fields(spark: SparkSession, path: str, fields: list[str]) -> None:
-    """A declared schema would turn an absent field into nulls, so look at the records' own keys."""
-    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
-    wanted = F.array_intersect("keys", F.lit(fields))
-    if not keys.where(F.size(wanted) == len(fields)).isEmpty():
-        return
-    records, *holders = keys.agg(
-        F.count("keys"), *(F.count_if(F.array_contains("keys", name)) for name in fields)
-    ).first()
-    absent = [name for name, count in zip(fields, holders, strict=True) if count == 0]
-    if records and absent:
-        raise MissingColumnError(f"no record of {path} has the fields {absent}")
+    by_shape = per_file.groupBy("header", "spans_lines")
+    shapes = by_shape.agg(F.min(F.when(F.col("is_broken"), F.col("file")))).collect()
+    if broken := [unquote(file) for *_, file in shapes if file]:
+        raise MalformedRecordError(f"the quoting of a record in {broken[0]} is broken")
+    if len(shapes) <= 1:
+        return [(header, spans_lines, [path]) for header, spans_lines, _ in shapes]
+    return [
+        (header, spans_lines, sorted(map(_literal_path, files)))
+        for header, spans_lines, files in sorted(by_shape.agg(F.collect_list("file")).collect())
+    ]
+
+
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+
+
+def _json_fields(spark: SparkSession, path: str) -> set[str] | None:
+    """The names of all fields of the records under ``path``; None if there is no record."""
+    line = F.col("value")
+    damaged_file = F.when(~is_json_object(line), F.col("_metadata.file_path"))
+    found = (
+        _filled_lines(spark, path)
+        .select(damaged_file.alias("damaged"), F.json_object_keys(line).alias("fields"))
+        .distinct()
+        .select("damaged", F.explode_outer("fields"))
+        .distinct()
+        .take(_MOST_FIELDS + 1)
+    )
+    if damaged := [unquote(file) for file, _ in found if file]:
+        raise MalformedRecordError(f"a line of {damaged[0]} is not exactly one JSON object")
+    if len(found) > _MOST_FIELDS:
+        raise ValueError(f"{path} has more than {_MOST_FIELDS} different fields")
+    return {field for _, field in found if field is not None} if found else None
 
 
 def _with_declared_payload(events: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -23,7 +23,7 @@ class Windows:
 
     ``recent`` is ``[end - recent_days, end]`` and ``history`` is
     ``[end - lookback_days, end - recent_days)``. A day is 24 hours. The bounds enter plans as
-    literals, so they prune partitions and row groups at the scan. While ``end`` is None, both
+    literals, so they prune the scan of a log that has a date column. While ``end`` is None, both
     windows are empty; `anchored` fills it in from the data.
     """
 
@@ -45,6 +45,11 @@ class Windows:
         """The first instant of the history window."""
         return self._before_end(self.lookback_days)
 
+    @property
+    def history_end(self) -> datetime | None:
+        """The last instant of the history window."""
+        return self.end and self.recent_start - timedelta.resolution
+
     @property
     def recent_start(self) -> datetime | None:
         """The first instant of the recent window, at which history stops."""

@@ -16,7 +16,8 @@ from offermill.columns import DATASET_COLUMNS, DATASET_SCHEMA
 from offermill.frames import literal_table
 from offermill.sources.ingest import RejectedLinesError, ingest_lines, read_events, store_events
 from offermill.sources.lines import read_lines
-from offermill.sources.readers import LAYOUTS, read_csv, read_json_lines
+from offermill.sources.parsing import judge_json_lines
+from offermill.sources.readers import LAYOUTS, MalformedRecordError, read_csv, read_json_lines
 from offermill.storage.sinks import write_csv, write_table
 from tests.support import assert_same_rows, at, make_logs, plan_of, session_settings
 
@@ -36,6 +37,7 @@ AWKWARD_TEXT = [
     "é🎁",
     "\t",
 ]
+JANUARY_9 = date(2024, 1, 9)
 LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "\n"]
 
 
@@ -115,7 +117,7 @@ def test_raw_files_become_canonical(spark, tmp_path, layout):
             ("pays", "007", "a,b", at("01-09"), None),
         ],
     )
-    assert dict(logs.prints.dtypes) == LAYOUTS[layout].json_types
+    assert dict(logs.prints.dtypes) == {**LAYOUTS[layout].json_types, "event_day": "date"}
 
 
 def test_flat_files_keep_microseconds_and_each_csv_has_its_own_column_order(spark, tmp_path):
@@ -185,7 +187,7 @@ def test_damaged_lines_are_quarantined_or_fail_a_strict_load(spark, tmp_path):
     assert not output.exists()
 
     accepted = ingest_lines(lines, str(output))["pays"]
-    assert_same_rows(accepted.drop("file_id"), [(6, " u", None, at("01-09"), -1.5)])
+    assert_same_rows(accepted.drop("file_id"), [(6, " u", None, at("01-09"), -1.5, JANUARY_9)])
     quarantine = spark.read.parquet(str(output / "quarantine"))
     expected = [
         (f"file:{path}", number, *entry, "pays") for number, entry in enumerate(reasons.items(), 2)
@@ -201,3 +203,41 @@ def test_stored_events_are_replaced_on_a_rerun_and_read_by_day(spark, tmp_path):
     logs = read_events(spark, path, "2024-01-02", date(2024, 1, 2))
     assert_same_rows(logs.stacked(), [("prints", "u", "a", at("01-02 23:59"), None)])
     assert "DataFilters: []" in plan_of(logs.prints)
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_an_unclosed_quote_is_an_error_and_not_the_rest_of_the_file(spark, tmp_path, line_breaks):
+    (path,) = write_files(tmp_path, pays='total,offer\n1,a\n2,"open\n' + "3,b\n" * 100)
+    with pytest.raises(MalformedRecordError, match="quoting"):
+        read_csv(spark, path, {"total": "double"}, line_breaks=line_breaks)
+
+
+def test_a_quote_inside_a_value_leaves_a_log_splittable(spark, tmp_path):
+    (path,) = write_files(tmp_path, pays='total,offer\n1,5" disk\n' + "3,b\n" * 2000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        pays = read_csv(spark, path, {"total": "double"})
+        assert pays.rdd.getNumPartitions() > 1
+        assert_same_rows(pays, [(1.0, '5" disk')] + [(3.0, "b")] * 2000)
+
+
+def test_undeclared_fields_are_kept_and_cannot_pose_as_canonical_ones(spark, tmp_path):
+    events = (
+        '{"day":"2024-01-09","event_data":{"value_prop":"a"},"user_id":"u","value_prop_id":"z"}\n'
+        '{"day":null,"event_data":"{\\"value_prop\\":1}","landed_on":"2024-01-09","a.b":[1]}\n'
+    )
+    prints = read_logs(spark, LogPaths(*write_files(tmp_path, p=events, t="", y=""))).canonical()[0]
+    assert_same_rows(
+        prints.select("value_prop_id", "extra_value_prop_id", "landed_on", "`a.b`", "event_data"),
+        [
+            ("a", "z", None, None, '{"value_prop":"a"}'),
+            (None, None, JANUARY_9, "[1]", '"{\\"value_prop\\":1}"'),
+        ],
+    )
+
+
+def test_numbers_that_serve_as_keys_keep_their_digits(spark, tmp_path):
+    line = '{"day":"2024-01-09","event_data":{"x":"\\"","value_prop":1.50},"user_id":4100200300.0}'
+    paths = LogPaths(*write_files(tmp_path, p=line, t="", y=""))
+    judged = judge_json_lines(read_lines(spark, paths.prints))
+    for prints in (judged, read_logs(spark, paths).canonical().prints):
+        assert_same_rows(prints.select("user_id", "value_prop_id"), [("4100200300.0", "1.50")])
