@@ -23,7 +23,7 @@ from offermill.operators.activity import MEASURE_SCHEMA, measures
 from offermill.operators.history import attach_features
 from offermill.operators.skew import lookup_join, narrow_to_batch
 from offermill.storage.tables import AppendTable, VersionedTable
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, pair_bucket
 from offermill.windows import LOOKBACK_DAYS
 
 _LAST = "last_time"
@@ -34,17 +34,22 @@ class LiveHistory(StreamJob):
     """Keeps each pair's measures over the ``days`` up to its own latest event, from stacked logs.
 
     A window that slides by the microsecond needs the events themselves. They are kept in a table
-    by week and not in per-key state, which a busy pair would outgrow. A batch recomputes only
-    its own pairs, from the weeks that their windows reach. It upserts them by appending rows that
-    supersede the pairs' earlier ones, so the lookup table is not rewritten for every batch.
+    by week and not in per-key state, which a busy pair would outgrow. Both tables are also divided
+    into ``buckets`` of pairs, whose number must stay the same for a folder. A batch recomputes only
+    its own pairs, from their buckets of the weeks that their windows reach. It upserts them by
+    appending rows that supersede the pairs' earlier ones, so nothing is rewritten for it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, days: int = LOOKBACK_DAYS, buckets: int = 4
+    ) -> None:
         super().__init__(spark, folder)
         self._days = days
         schema = f"{PAIR_SCHEMA}, {_LAST} timestamp_ntz, {MEASURE_SCHEMA}, {_BATCH} bigint"
-        self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, week_start(TIME))
-        self.features = VersionedTable(spark, f"{folder}/features", schema, condense=_latest)
+        bucket = pair_bucket(buckets)
+        weekly_bucket = F.concat_ws("_", week_start(TIME), bucket)
+        self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, weekly_bucket)
+        self.features = VersionedTable(spark, f"{folder}/features", schema, bucket, _latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return where_known(stream, *EVENT_KEY)
@@ -63,7 +68,8 @@ class LiveHistory(StreamJob):
     def _window_ends(self, batch: DataFrame) -> DataFrame:
         """The latest time, stored or new, of each pair in the batch."""
         arrived = batch.select(*PAIR, F.col(TIME).alias(_LAST), F.lit(True).alias("arrived"))
-        stored = narrow_to_batch(self.features.read(), batch, PAIR).select(*PAIR, _LAST)
+        buckets = self.features.read(self.features.partitions_of(batch))
+        stored = narrow_to_batch(buckets, batch, PAIR).select(*PAIR, _LAST)
         return (
             union_all([arrived, stored])
             .groupBy(*PAIR)
@@ -73,9 +79,9 @@ class LiveHistory(StreamJob):
         )
 
     def _measures(self, ends: DataFrame) -> DataFrame:
-        last_days = ends.select(F.to_date(_LAST).alias("day")).distinct()
-        reach = F.explode(F.sequence(F.date_sub("day", self._days), "day"))
-        weeks = self.events.partitions_of(last_days.select(reach.alias(TIME)))
+        days_back = [*range(0, self._days, 7), self._days]
+        reach = F.explode(F.array(*(F.date_sub(F.to_date(_LAST), days) for days in days_back)))
+        weeks = self.events.partitions_of(ends.withColumn(TIME, reach))
         events = narrow_to_batch(self.events.read(weeks), ends, PAIR)
         return (
             lookup_join(events, ends, PAIR, keep_unmatched=False)

@@ -1,17 +1,18 @@
 """Streams that clean events on their way in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermill.columns import EVENT_KEY, EVENT_SCHEMA, LOG
 from offermill.frames import cached
 from offermill.logs import EventLogs
+from offermill.operators.skew import LookupTable
 from offermill.session import apply_defaults
 from offermill.sources.ingest import quarantined
-from offermill.sources.lines import FILE, LINE_NO, number_lines
-from offermill.sources.parsing import is_accepted, judge_logs
-from offermill.storage.tables import AppendTable
+from offermill.sources.lines import FILE, LINE, LINE_NO, number_lines
+from offermill.sources.parsing import is_accepted, judge_logs, judge_pay_lines
+from offermill.storage.tables import AppendTable, VersionedTable
 from offermill.streaming.job import StreamJob
 
 _OFF_HEAP_STATE = {
@@ -28,6 +29,9 @@ class LogFileIngest(StreamJob):
 
     It takes the stream of `offermill.streaming.landing.stream_lines`. Text files are identified
     by their path; for line tables, ``file_id_type`` names the type of their ids.
+
+    A line table may bring a payment file in parts, over several batches and in any order. So the
+    header of each file is kept, and its other lines wait in ``held`` until that has arrived.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_id_type: str = "string") -> None:
@@ -40,18 +44,46 @@ class LogFileIngest(StreamJob):
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{origin}, raw_line string, reason string"
         )
+        self.held = VersionedTable(
+            spark,
+            f"{folder}/held",
+            f"{FILE} {file_id_type}, {LINE_NO} bigint, {LINE} string",
+            F.when(_opens_file(), "headers").otherwise("waiting"),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn(FILE, F.col(FILE).cast(self._file_id_type))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if LINE_NO in batch.columns else number_lines(batch)
-        with cached(judge_logs(EventLogs.unstack(lines))) as judged:
+        if LINE_NO not in batch.columns:
+            self._load(EventLogs.unstack(number_lines(batch)), batch_id)
+        elif not self.held.has_applied(batch_id):
+            lines = EventLogs.unstack(batch)
+            pending = lines.pays.select(FILE, LINE_NO, LINE).union(self.held.read(["waiting"]))
+            pays = pending.union(self.held.read(["headers"]))
+            opened = pays.where(_opens_file()).select(FILE, F.lit(True).alias("ready")).distinct()
+            headed, is_ready = LookupTable.of(opened), F.col("ready").isNotNull()
+            ready = headed.attach_to(pays, [FILE]).where(is_ready)
+            self._load(lines._replace(pays=ready), batch_id)
+            held = headed.attach_to(pending, [FILE]).where(_opens_file() | ~is_ready)
+            self.held.commit(held, batch_id, drop=["waiting"])
+
+    def read(self) -> DataFrame:
+        """The stored events, and the waiting lines as they read if no earlier one ever comes."""
+        stored = self.events.read()
+        if "waiting" not in self.held.partitions:
+            return stored
+        waiting = judge_pay_lines(self.held.read(["waiting"])).where(is_accepted())
+        return stored.union(waiting.withColumn(LOG, F.lit("pays")).select(*stored.columns))
+
+    def _load(self, lines: EventLogs, batch_id: int) -> None:
+        with cached(judge_logs(lines)) as judged:
             self.events.append(judged.where(is_accepted()), batch_id)
             self.quarantine.append(quarantined(judged, LOG), batch_id)
 
-    def read(self) -> DataFrame:
-        return self.events.read()
+
+def _opens_file() -> Column:
+    return F.col(LINE_NO) <= 1
 
 
 class DistinctEvents(StreamJob):

@@ -2,13 +2,20 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offermill.columns import PAIR
 from offermill.frames import cached
 from offermill.storage.scratch import scratch_scope
 
 
+def pair_bucket(buckets: int) -> Column:
+    """Which of that many buckets a row's user and offer fall into."""
+    return F.pmod(F.xxhash64(*PAIR), F.lit(buckets))
+
+
 class StreamJob(ABC):
     """A stream that maintains stored tables, with its checkpoint beside them in ``folder``.
 

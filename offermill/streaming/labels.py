@@ -8,22 +8,25 @@ from offermill.logs import is_from
 from offermill.operators.labels import label_clicks
 from offermill.operators.skew import narrow_to_batch
 from offermill.storage.tables import VersionedTable
-from offermill.streaming.job import StreamJob
+from offermill.streaming.job import StreamJob, pair_bucket
 
 
 class LiveClickLabels(StreamJob):
     """Keeps every dated print of a stream of stacked prints and taps, with its current label.
 
-    A print and its tap have the same time, so they fall into the same partition of the two
-    tables. A batch reads only the partitions that it has events for. It appends its prints, and
-    rewrites only those partitions in which a stored label turns out wrong. Busy feeds can narrow
-    partitions to fewer ``partition_hours`` than a day.
+    A print and its tap have the same pair and time, so they fall into the same partition of the
+    two tables: one of ``buckets`` within a period. A batch reads only the partitions that it has
+    events for. It appends its prints, and rewrites only those partitions in which a stored label
+    turns out wrong. Busy feeds need more buckets or fewer ``partition_hours``; both must stay the
+    same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_hours: int = 24) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_hours: int = 24, buckets: int = 4
+    ) -> None:
         super().__init__(spark, folder)
         first_hour = F.hour(TIME) - F.hour(TIME) % partition_hours
-        period = F.concat_ws("T", F.to_date(TIME).cast("string"), first_hour.cast("string"))
+        period = F.concat_ws("_", F.to_date(TIME), first_hour, pair_bucket(buckets))
         self.taps = VersionedTable(spark, f"{folder}/taps", EVENT_SCHEMA, period)
         self.prints = VersionedTable(
             spark, f"{folder}/prints", f"{EVENT_SCHEMA}, {LABEL} int", period

@@ -33,10 +33,7 @@ def stream_logs(
 def stream_lines(
     spark: SparkSession, paths: LogPaths, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of all three logs, with ``log_name``, as text files or line tables land.
-
-    A line table must deliver all lines of a log file in the same Parquet file.
-    """
+    """The lines of all three logs, with ``log_name``, as text files or line tables land."""
 
     def lines(path: str) -> DataFrame:
         if holds_parquet(spark, path):

@@ -12,7 +12,6 @@ from offermill.streaming.labels import LiveClickLabels
 from offermill.streaming.landing import stream_lines, stream_logs, stream_table
 from offermill.streaming.metrics import DailyOfferMetrics, QualityMonitor
 from offermill.streaming.scoring import PrintScorer
-from offermill.windows import Windows
 
 
 def stream_ingest_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,9 +59,8 @@ def stream_enrich_prints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_prints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every recent flat print, scored on arrival by a saved model of the week before."""
-    logs = load_feed(spark, sf_dir, FLAT)
-    job = PrintScorer(spark, scratch_path(spark, "scored"), Windows().anchored(logs.prints))
-    job.train(logs)
+    job = PrintScorer(spark, scratch_path(spark, "scored"))
+    job.train(load_feed(spark, sf_dir, FLAT))
     return job.catch_up(_stream_log(spark, sf_dir, "flat_prints"))
 
 

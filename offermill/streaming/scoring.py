@@ -1,22 +1,24 @@
 """Click models on streams: scoring prints as they arrive, and retraining as labels come in."""
 
+import json
 import logging
-from dataclasses import replace
-from datetime import timedelta
+from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.columns import EVENT_KEY, EVENT_SCHEMA, FEATURE_SCHEMA, PAIR, STACKED_SCHEMA, TIME
 from offermill.frames import literal_table
-from offermill.functions.times import time_literal, week_start, weeks_before
-from offermill.logs import EventLogs, is_from
+from offermill.functions.times import week_start, weeks_before
+from offermill.logs import EventLogs
 from offermill.models.click import ClickModel, log_loss, run_training
 from offermill.operators.activity import pair_history
 from offermill.operators.history import attach_features
 from offermill.operators.skew import narrow_to_batch
 from offermill.plans.dataset import build_dataset
 from offermill.session import side_by_side
+from offermill.storage.files import Location
 from offermill.storage.sinks import write_table
 from offermill.storage.tables import AppendTable, VersionedTable
 from offermill.streaming.job import StreamJob
@@ -24,6 +26,8 @@ from offermill.windows import Windows
 
 log = logging.getLogger(__name__)
 
+# A day has real volume if it has this share of the prints of a typical day.
+_LEAST_DAY_SHARE = 0.1
 _DECISION_SCHEMA = (
     "batch_id bigint, window_end timestamp_ntz, training_rows bigint, holdout_rows bigint, "
     "champion_log_loss double, challenger_log_loss double, published boolean, model_version int"
@@ -31,15 +35,16 @@ _DECISION_SCHEMA = (
 
 
 class PrintScorer(StreamJob):
-    """Appends each arriving print of the recent window with its features and click probability.
+    """Appends each arriving print with its features and click probability.
 
-    ``windows`` must have its end set. `train` saves the model and the features that a start of
-    the stream loads.
+    `train` saves the model, the features and their windows, and every start of the stream loads
+    them. So a resumed stream scores as before until `train` is called again. Prints are scored
+    from the start of the recent window on, however new; earlier ones are part of the features.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, windows: Windows) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._windows = windows
+        self._windows_file = Location(spark, f"{folder}/windows.json")
         self._model_path = f"{folder}/model.json"
         self._features_path = f"{folder}/features"
         self._model: ClickModel | None = None
@@ -47,20 +52,31 @@ class PrintScorer(StreamJob):
         schema = f"{EVENT_SCHEMA}, {FEATURE_SCHEMA}, score double"
         self.scores = AppendTable(spark, f"{folder}/scores", schema)
 
-    def train(self, logs: EventLogs) -> None:
+    @property
+    def is_trained(self) -> bool:
+        """Whether a `train` has finished in this folder."""
+        return self._windows_file.exists()
+
+    def train(self, logs: EventLogs, windows: Windows = Windows()) -> None:
         """Save a model of the preceding windows' dataset, and these windows' history features."""
+        windows = windows.anchored(logs.prints)
         side_by_side(
             self.spark,
             [
-                lambda: run_training(logs, self._model_path, self._windows.preceding()),
-                lambda: write_table(pair_history(logs, self._windows), self._features_path),
+                lambda: run_training(logs, self._model_path, windows.preceding()),
+                lambda: write_table(pair_history(logs, windows), self._features_path),
             ],
         )
+        self._windows_file.write_text(json.dumps(asdict(windows), default=str))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self.is_trained:
+            raise RuntimeError("train the scorer before starting the stream")
+        windows = Windows(**json.loads(self._windows_file.read_text()))
         self._model = ClickModel.load(self.spark, self._model_path)
         self._features = self.spark.read.parquet(self._features_path)
-        return stream.where(self._windows.recent()).select(*EVENT_KEY)
+        is_due = ~windows.past() if windows.end else F.col(TIME).isNotNull()
+        return stream.where(is_due).select(*EVENT_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enriched = attach_features(batch, narrow_to_batch(self._features, batch, PAIR))
@@ -76,6 +92,9 @@ class ClickModelUpdater(StreamJob):
     After each batch both datasets are rebuilt from the stored events, so late taps correct their
     labels. A challenger learns from the preceding windows. It and the model in use are then
     tested on the recent window, which neither has seen. Version 0 is the untrained model.
+
+    The windows end on the latest day that has real volume. A stray print dated beyond it is kept
+    but plays no part until its day comes. The clock is never asked, so a replay decides alike.
     """
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows = Windows()) -> None:
@@ -90,9 +109,9 @@ class ClickModelUpdater(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.decisions.has_applied(batch_id):
             return
-        windows = self._windows_after(batch)
-        self._store_events(batch, batch_id, windows)
+        self.events.commit(batch, batch_id, drop=self._expired_weeks())
         logs = EventLogs.unstack(self.events.read())
+        windows = self._windows_of(logs.prints)
         challenger = ClickModel.fit(build_dataset(logs, windows.preceding()))
         version, champion = self.model_in_use()
         losses = (log_loss(model.probability()) for model in (champion, challenger))
@@ -121,17 +140,20 @@ class ClickModelUpdater(StreamJob):
     def _model_path(self, version: int) -> str:
         return f"{self.folder}/models/{version}.json"
 
-    def _windows_after(self, batch: DataFrame) -> Windows:
-        """The end moves up to the latest print, but not to one that is dated in the future."""
-        plausible = F.col(TIME) <= F.localtimestamp() + F.lit(timedelta(days=1))
-        print_times = batch.where(is_from("prints") & plausible).select(TIME)
-        earlier_ends = self.decisions.read().select(F.col("window_end").alias(TIME))
-        return replace(self._lengths, end=None).anchored(print_times.unionByName(earlier_ends))
-
-    def _store_events(self, batch: DataFrame, batch_id: int, windows: Windows) -> None:
-        horizon = windows.preceding().history_start
-        if horizon is None:
-            self.events.commit(batch, batch_id)
-        else:
-            needed = batch.where(F.col(TIME) >= time_literal(horizon))
-            self.events.commit(needed, batch_id, drop=weeks_before(self.events.partitions, horizon))
+    def _windows_of(self, prints: DataFrame) -> Windows:
+        """The typical day is that of the median print, so many stray days do not lower the bar."""
+        days = prints.groupBy(F.to_date(TIME)).agg(F.count("*"), F.max(TIME)).collect()
+        if not days:
+            return replace(self._lengths, end=None)
+        counts = [count for _, count, _ in days]
+        typical = np.quantile(counts, 0.5, weights=counts, method="inverted_cdf")
+        end = max(last for _, count, last in days if count >= _LEAST_DAY_SHARE * typical)
+        return replace(self._lengths, end=end)
+
+    def _expired_weeks(self) -> set[str]:
+        """The stored weeks that already lay behind all windows of the last decision."""
+        (end,) = self.decisions.read().agg(F.max_by("window_end", "batch_id")).first()
+        if end is None:
+            return set()
+        horizon = replace(self._lengths, end=end).preceding().history_start
+        return weeks_before(self.events.partitions, horizon)

@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offermill import LogPaths, Windows, build_dataset
+from offermill import LogPaths, build_dataset
 from offermill.columns import LABEL, LANDED, STACKED_SCHEMA
 from offermill.frames import literal_table
 from offermill.models.click import ClickModel
 from offermill.sources.expected_sql import LINE_EVENTS
 from offermill.sources.folder import FLAT, feed_paths, line_paths, load_feed
+from offermill.storage.tables import VersionedTable
 from offermill.streaming import expected_sql
 from offermill.streaming.features import LiveHistory, PrintEnricher
 from offermill.streaming.ingest import DistinctEvents, LogFileIngest
@@ -27,10 +28,10 @@ from tests.unruly import unruly_tables, write_table
 
 @pytest.fixture(scope="module")
 def landing(tmp_path_factory):
-    """The unruly tables as three files each: log files stay whole, other rows fall at random."""
+    """The unruly tables as three files each, into which their rows and lines fall at random."""
     folder, rng = tmp_path_factory.mktemp("landing"), random.Random(6)
     for name, rows in unruly_tables().items():
-        parts = [row[0] if name.endswith("_lines") else rng.randrange(3) for row in rows]
+        parts = [rng.randrange(3) for _ in rows]
         (folder / f"{name}.parquet").mkdir()
         for number in range(3):
             share = [row for row, part in zip(rows, parts) if part == number]
@@ -64,7 +65,7 @@ def file_by_file(spark, landing, prefix=FLAT):
 
 def line_ingest(spark, landing, folder):
     lines = stream_lines(spark, line_paths(landing), files_per_batch=1)
-    job = run_with_a_stop(lambda: LogFileIngest(spark, folder, "bigint"), lines)
+    job = run_with_a_stop(lambda: LogFileIngest(spark, folder, "bigint"), lines, "held")
     assert_matches_sql(job.read(), landing, LINE_EVENTS)
 
 
@@ -107,11 +108,8 @@ def enriched_prints(spark, landing, folder):
 
 def scored_prints(spark, landing, folder):
     logs = load_feed(spark, landing, FLAT)
-    windows = Windows().anchored(logs.prints)
-    PrintScorer(spark, folder, windows).train(logs)
-    job = run_with_a_stop(
-        lambda: PrintScorer(spark, folder, windows), file_by_file(spark, landing).prints
-    )
+    PrintScorer(spark, folder).train(logs)
+    job = run_with_a_stop(lambda: PrintScorer(spark, folder), file_by_file(spark, landing).prints)
     score = ClickModel.load(spark, f"{folder}/model.json").probability()
     assert_same_rows(job.read(), build_dataset(logs).drop(LABEL).withColumn("score", score))
 
@@ -238,3 +236,49 @@ def test_late_taps_get_a_model_published_and_a_worse_one_is_held_back(spark, tmp
     # These taps make a few old days misleading: idle users click there and never again.
     job, misled = deliver(events("taps", idle, range(14, 21)))
     assert not misled["published"] and job.model_in_use() == champion
+
+
+def test_payment_lines_wait_for_the_header_of_their_file(spark, tmp_path):
+    lines = [(3, "u,a,2024-01-02,2.5"), (1, "user_id,value_prop,pay_date,total"), (2, "v,b,,1")]
+    job, stored = LogFileIngest(spark, str(tmp_path), "bigint"), []
+    for batch_id, line in enumerate(lines):
+        schema = "log_name string, file_id bigint, line_no bigint, raw_line string"
+        job.process(literal_table(spark, [("pays", 7, *line)], schema), batch_id)
+        stored.append(sorted(row["amount"] for row in job.events.read().collect()))
+    assert stored == [[], [2.5], [1.0, 2.5]] and job.quarantine.read().isEmpty()
+    assert job.read().count() == 2
+
+
+def test_a_misdated_print_neither_moves_the_updater_nor_drops_its_events(spark, tmp_path):
+    def prints(days):
+        times = [datetime(2024, 3, 1) + timedelta(days=day) for day in days]
+        return [("prints", f"u{user}", "a", time, None) for user in range(20) for time in times]
+
+    stray = [("prints", "u0", "a", datetime(2025, 3, 1), None)]
+    job = ClickModelUpdater(spark, str(tmp_path))
+    for batch_id, rows in enumerate([prints(range(25)), stray, prints([25])]):
+        job.process(literal_table(spark, rows, STACKED_SCHEMA), batch_id)
+    assert_same_rows(
+        job.read().select("batch_id", "window_end", "training_rows"),
+        [(0, at("03-25"), 160), (1, at("03-25"), 160), (2, at("03-26"), 160)],
+    )
+    assert job.events.read().count() == 26 * 20 + 1
+
+
+@pytest.mark.parametrize("job_class", [LiveClickLabels, LiveHistory])
+def test_one_late_tap_touches_only_the_bucket_of_its_pair(spark, tmp_path, monkeypatch, job_class):
+    prints = [("prints", f"u{user}", "a", at("01-01"), None) for user in range(400)]
+    job, read, rows_read = job_class(spark, str(tmp_path), buckets=8), VersionedTable.read, []
+    job.process(literal_table(spark, prints, STACKED_SCHEMA).transform(job.prepare), 0)
+
+    def counted(table, partitions=None):
+        rows_read.append(read(table, partitions).count())
+        return read(table, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", counted)
+        tap = literal_table(spark, [("taps", *prints[0][1:])], STACKED_SCHEMA)
+        job.process(job.prepare(tap), 1)
+    assert 0 < max(rows_read) < 80
+    tapped = LABEL if job_class is LiveClickLabels else "tap_count"
+    assert_same_rows(job.read().groupBy(tapped).count(), [(0, 399), (1, 1)])
