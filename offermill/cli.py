@@ -17,6 +17,8 @@ from offermill.logs import EventLogs, stack_logs
 from offermill.models.click import run_scoring, run_training
 from offermill.plans.backfill import backfill, weekly_ends
 from offermill.plans.build import publish_release, run_build, run_build_from_lines
+from offermill.plans.cleaning import build_without_abnormal_users, build_without_resent_rows
+from offermill.plans.dataset import enrich_recent_prints
 from offermill.plans.reconcile import run_comparison
 from offermill.quality.quarantine import quarantine_events
 from offermill.session import build_session
@@ -108,6 +110,21 @@ def _build_from_lines(spark: SparkSession, args: Args) -> None:
     )
 
 
+def _build_without_resent(spark: SparkSession, args: Args) -> None:
+    """Build the dataset without the rows that an earlier delivery already brought."""
+    build_without_resent_rows(_stored_logs(spark, args), args.output, _windows(args))
+
+
+def _build_without_abnormal(spark: SparkSession, args: Args) -> None:
+    """Build the dataset without shared accounts and robots, and report what that removes."""
+    build_without_abnormal_users(_stored_logs(spark, args), args.output, _windows(args))
+
+
+def _enrich(spark: SparkSession, args: Args) -> None:
+    """Store the recent prints with their label, their features and all their own fields."""
+    write_table(enrich_recent_prints(_logs(spark, args), _windows(args)), args.output)
+
+
 def _publish(spark: SparkSession, args: Args) -> None:
     """Store the dataset together with its summary report and metadata."""
     publish_release(_logs(spark, args), args.output, _windows(args))
@@ -138,7 +155,7 @@ def _normalize(spark: SparkSession, args: Args) -> None:
 
 def _quarantine(spark: SparkSession, args: Args) -> None:
     """Store valid and invalid delivered events apart."""
-    quarantine_events(read_logs(spark, _paths(args), args.layout), args.output)
+    quarantine_events(_stored_logs(spark, args), args.output)
 
 
 def _merge_activity(spark: SparkSession, args: Args) -> None:
@@ -174,7 +191,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
         stream = stream_lines(spark, paths, args.files_per_batch)
     elif args.job in _EVENT_STREAMS:
         job_class, select = _EVENT_STREAMS[args.job]
-        job = job_class(spark, args.output)
+        job = job_class(spark, args.output, **({"buckets": args.buckets} if args.buckets else {}))
         stream = select(stream_logs(spark, paths, args.files_per_batch))
     else:
         job = _prepared_print_job(spark, args)
@@ -183,13 +200,15 @@ def _stream(spark: SparkSession, args: Args) -> None:
 
 
 def _prepared_print_job(spark: SparkSession, args: Args) -> PrintEnricher | PrintScorer:
-    landed = _logs(spark, args)
+    """The job with what an earlier start saved; the logs are learned from only when needed."""
     if args.job == "enrich":
         enricher = PrintEnricher(spark, args.output)
-        enricher.store_features(landed)
+        if args.retrain or enricher.features.position is None:
+            enricher.store_features(_logs(spark, args))
         return enricher
-    scorer = PrintScorer(spark, args.output, _windows(args).anchored(landed.prints))
-    scorer.train(landed)
+    scorer = PrintScorer(spark, args.output)
+    if args.retrain or not scorer.is_trained:
+        scorer.train(_logs(spark, args), _windows(args))
     return scorer
 
 
@@ -206,8 +225,12 @@ def _paths(args: Args) -> LogPaths:
     return LogPaths(args.prints, args.taps, args.pays)
 
 
+def _stored_logs(spark: SparkSession, args: Args) -> EventLogs:
+    return read_logs(spark, _paths(args), args.layout, line_breaks=args.csv_line_breaks)
+
+
 def _logs(spark: SparkSession, args: Args) -> EventLogs:
-    return read_logs(spark, _paths(args), args.layout).canonical()
+    return _stored_logs(spark, args).canonical()
 
 
 def _windows(args: Args) -> Windows:
@@ -232,6 +255,7 @@ _OPTIONS = {
         "default": "raw",
         "help": "columns of JSON and CSV logs",
     },
+    "--csv-line-breaks": {"action": "store_true", "help": "let quoted CSV values span lines"},
     "--end": {
         "help": "ISO date or time at which the recent window ends; default: the latest print",
     },
@@ -265,12 +289,18 @@ _OPTIONS = {
     "--every": {
         "help": "keep running at this interval, such as '5 minutes'; default: catch up and end",
     },
+    "--retrain": {
+        "action": "store_true",
+        "help": "renew the saved model and features of 'score' or 'enrich' before resuming",
+    },
+    "--buckets": {"type": int, "help": "pair buckets of 'labels' or 'history'; keep it unchanged"},
     "--files-per-batch": {"type": int, "help": "most files of one log in a micro-batch"},
 }
 _FILES = ("--prints", "--taps", "--pays", "--output")
-_LOGS = (*_FILES, "--layout")
+_LOGS = (*_FILES, "--layout", "--csv-line-breaks")
 _LENGTHS = ("--recent-days", "--lookback-days")
 _WINDOWS = ("--end", *_LENGTHS)
+_STREAMING = ("--every", "--files-per-batch", "--retrain", "--buckets")
 _COMMANDS = {
     "build": (_build, *_LOGS, *_WINDOWS, "--single-file", "--null-keys-match"),
     "build-from-lines": (
@@ -281,6 +311,9 @@ _COMMANDS = {
         "--strict",
         "--single-file",
     ),
+    "build-without-resent": (_build_without_resent, *_LOGS, *_WINDOWS),
+    "build-without-abnormal": (_build_without_abnormal, *_LOGS, *_WINDOWS),
+    "enrich": (_enrich, *_LOGS, *_WINDOWS),
     "publish": (_publish, *_LOGS, *_WINDOWS),
     "backfill": (_backfill, *_LOGS, *_WINDOWS, "--weeks", "--rebuild"),
     "compare": (_compare, "--left", "--right", "--output", "--left-name", "--right-name"),
@@ -292,7 +325,7 @@ _COMMANDS = {
     "snapshot": (_snapshot, *_LOGS, *_WINDOWS),
     "train": (_train, *_LOGS, *_WINDOWS),
     "score": (_score, *_LOGS, *_WINDOWS, "--model"),
-    "stream": (_stream, "job", *_LOGS, *_WINDOWS, "--every", "--files-per-batch"),
+    "stream": (_stream, "job", *_LOGS, *_WINDOWS, *_STREAMING),
 }
 
 

@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import DATASET_COLUMNS, DATASET_SCHEMA, TIME
+from offermill.columns import DATASET_COLUMNS, DATASET_SCHEMA, DAY, TIME
 from offermill.frames import literal_table
-from offermill.functions.times import time_literal
+from offermill.functions.times import as_datetime
 from offermill.logs import EventLogs
 from offermill.plans.dataset import build_dataset
 from offermill.session import for_each, side_by_side
@@ -27,18 +27,18 @@ RUN_END = "run_end"
 _FINISHED = "_FINISHED"
 
 
-def weekly_ends(windows: Windows, weeks: int) -> list[date]:
-    """The day on which ``windows`` end and the same weekday before it, ``weeks`` dates in all."""
+def weekly_ends(windows: Windows, weeks: int) -> list[datetime]:
+    """The end of ``windows`` and the same instant of the weeks before it, ``weeks`` in all."""
     if windows.end is None:
         return []
-    return [windows.end.date() - timedelta(weeks=back) for back in range(weeks)]
+    return [windows.end - timedelta(weeks=back) for back in range(weeks)]
 
 
 def stage_span(logs: EventLogs, runs: Sequence[Windows]) -> EventLogs:
-    """Parse and store, once, the part of canonical logs that several overlapping runs read."""
-    first, last = min(run.history_start for run in runs), max(run.end for run in runs)
-    needed = logs.where(F.col(TIME).between(time_literal(first), time_literal(last)))
-    writes = [partial(materialize, table, "span") for table in needed.without_extras()]
+    """Parse and store, once and divided by day, the part of canonical logs that ``runs`` read."""
+    needed = logs.between(min(run.history_start for run in runs), max(run.end for run in runs))
+    dated = needed.without_extras().map(lambda table: table.withColumn(DAY, F.to_date(TIME)))
+    writes = [partial(materialize, table, "span", partition_by=DAY) for table in dated]
     return EventLogs(*side_by_side(logs.spark, writes))
 
 
@@ -50,18 +50,26 @@ def backfill(
     *,
     rebuild: bool = False,
 ) -> list[date]:
-    """Store the dataset of each of ``ends`` under ``output/run_end=<end>``; return those built.
+    """Store the dataset of each of ``ends`` under ``output/run_end=<date>``; return those built.
 
-    A run that finished earlier is kept unless ``rebuild`` is set. Runs for other ends are never
-    touched. ``windows`` supplies the window lengths.
+    An end is a date or an exact time, and a day has one run. One that finished earlier with the
+    same end is kept unless ``rebuild`` is set. Runs of other days are never touched. ``windows``
+    supplies the window lengths.
     """
-    done = () if rebuild else finished_runs(logs.spark, output)
-    runs = {end: replace(windows, end=end) for end in sorted(ends) if end not in done}
+    root = Location(logs.spark, output)
+    folders = {end: root / f"{RUN_END}={as_datetime(end).date()}" for end in sorted(ends)}
+    if len({folder.path for folder in folders.values()}) < len(folders):
+        raise ValueError("two runs cannot end on the same day")
+
+    def is_done(end: date) -> bool:
+        mark = folders[end] / _FINISHED
+        return mark.exists() and mark.read_text() == as_datetime(end).isoformat()
+
+    runs = {end: replace(windows, end=end) for end in folders if rebuild or not is_done(end)}
 
     def build(source: EventLogs, end: date) -> None:
-        folder = Location(logs.spark, output) / f"{RUN_END}={end}"
-        write_table(build_dataset(source, runs[end]), folder.path)
-        (folder / _FINISHED).write_text("")
+        write_table(build_dataset(source, runs[end]), folders[end].path)
+        (folders[end] / _FINISHED).write_text(as_datetime(end).isoformat())
         log.info("Stored the run that ends on %s", end)
 
     with scratch_scope(logs.spark):

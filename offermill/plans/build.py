@@ -1,20 +1,24 @@
 """Jobs that take logs all the way to a validated, saved dataset."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from offermill.columns import FEATURES, LABEL
-from offermill.frames import literal_table
+from offermill.columns import FEATURES, LABEL, LANDED
+from offermill.frames import literal_table, record
+from offermill.functions.values import value_or_null
 from offermill.logs import EventLogs
 from offermill.operators.labels import label_clicks
+from offermill.plans.backfill import stage_span
 from offermill.plans.dataset import build_dataset
-from offermill.quality.profiling import column_summary, overview
+from offermill.quality.profiling import overview
 from offermill.quality.report import fixed, write_summary_report
-from offermill.quality.validation import warn_of_violations
+from offermill.quality.validation import findings_aggregate, warn_of_violations
 from offermill.session import side_by_side
 from offermill.sources.ingest import ingest_lines
 from offermill.storage.scratch import materialize
@@ -47,25 +51,38 @@ def run_build(
     *,
     single_file: bool = False,
     nulls_match: bool = True,
+    before_saving: Callable[[], None] = lambda: None,
 ) -> BuildResult:
     """Build the dataset from logs of any layout, save it as headed CSV, and report on it.
 
     The dataset is complete in scratch space before ``output`` is touched, so a missing column or
-    a malformed record leaves the earlier output as it was. Bad values only cause warnings.
+    a malformed record leaves the earlier output as it was. ``before_saving`` is called in between.
+    Bad values only cause warnings. Logs without a date column, whose scans cannot skip anything,
+    are read once for both windows.
     """
-    logs = logs.canonical()
-    dataset = materialize(build_dataset(logs, windows, nulls_match=nulls_match), "dataset")
-    _, input_rows, headline, features, findings = side_by_side(
+    source = logs = logs.canonical()
+    windows = windows.anchored(logs.prints)
+    if windows.end and not any(kind == "date" for _, kind in logs.prints.drop(LANDED).dtypes):
+        source = stage_span(logs, [windows])
+    built, seen = build_dataset(source, windows, nulls_match=nulls_match), Observation()
+    values = {name: value_or_null(built.schema[name]) for name in FEATURES}
+    moments = (
+        record(column_name=F.lit(name), mean=F.avg(value), std=F.stddev_samp(value))
+        for name, value in values.items()
+    )
+    figures = findings_aggregate().alias("findings"), F.array(*moments).alias("features")
+    dataset = materialize(built.observe(seen, *figures), "dataset")
+    before_saving()
+    _, input_rows, headline = side_by_side(
         logs.spark,
         [
             lambda: write_csv(dataset, output, single_file=single_file),
             lambda: dict(logs.row_counts().collect()),
             lambda: overview(dataset).first(),
-            lambda: column_summary(dataset.select(*FEATURES)).collect(),
-            lambda: warn_of_violations(dataset),
         ],
     )
-    result = BuildResult(dataset, input_rows, headline, features, findings)
+    findings = warn_of_violations(seen.get["findings"])
+    result = BuildResult(dataset, input_rows, headline, seen.get["features"], findings)
     _log_result(result, output)
     return result
 
@@ -81,10 +98,11 @@ def run_build_from_lines(
 ) -> BuildResult:
     """Load the lines of log files into ``output``, then save their dataset there as ``name``.
 
-    Damaged lines are quarantined and affect nothing; with ``strict`` they fail the run.
+    Damaged lines are quarantined and affect nothing; with ``strict`` they fail the run. So does
+    a log none of whose records has a required field. Either failure leaves ``output`` untouched.
     """
-    loaded = EventLogs(**ingest_lines(lines.by_name(), f"{output}/loaded", strict=strict))
-    return run_build(loaded, f"{output}/{name}", windows, single_file=single_file)
+    loaded = ingest_lines(lines.by_name(), f"{output}/loaded", strict=strict, require_columns=True)
+    return run_build(EventLogs(**loaded), f"{output}/{name}", windows, single_file=single_file)
 
 
 def publish_release(
@@ -92,11 +110,12 @@ def publish_release(
 ) -> DataFrame:
     """Store ``dataset``, ``summary.txt`` and ``metadata.json`` in ``output``; return the metadata.
 
-    All three describe one computation of the dataset. The metadata is written last, so its
-    ``created_at`` tells that the release is complete.
+    All three describe one computation of the dataset. The metadata is emptied before anything else
+    changes and filled last, so a release is complete exactly if it has a ``created_at``.
     """
-    created_at = created_at or datetime.now()
-    built = run_build(logs, f"{output}/dataset", windows)
+    created_at, metadata = created_at or datetime.now(), f"{output}/metadata.json"
+    withdraw = partial(write_metadata, logs.spark, {}, metadata, created_at=None)
+    built = run_build(logs, f"{output}/dataset", windows, before_saving=withdraw)
     write_summary_report(built.dataset, f"{output}/summary.txt", created_at)
     figures = built.overview
     records = figures["total_records"]
@@ -107,7 +126,7 @@ def publish_release(
         "unique_users": figures["unique_users"],
         "unique_value_props": figures["unique_value_props"],
     }
-    write_metadata(logs.spark, info, f"{output}/metadata.json", created_at)
+    write_metadata(logs.spark, info, metadata, created_at)
     return literal_table(logs.spark, [(created_at, *info.values())], _RELEASE_SCHEMA)
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.columns import DATASET_COLUMNS, EVENT_KEY, LOG, PAIR, TIME
+from offermill.columns import DATASET_COLUMNS, DAY, EVENT_KEY, LOG, PAIR, TIME
 from offermill.frames import union_named
 from offermill.functions.times import time_literal
 from offermill.logs import EventLogs
 from offermill.operators.activity import pair_history
 from offermill.operators.history import attach_features
 from offermill.operators.labels import label_clicks
-from offermill.operators.skew import HotKeys
+from offermill.operators.skew import SALT, HotKeys
 from offermill.windows import Windows
 
 
@@ -24,17 +24,24 @@ def enrich_recent_prints(
     user or offer be clicked by a like tap; such a print never has history.
     """
     windows = windows.anchored(logs.prints)
-    recent = logs.where(windows.recent())
+    recent = logs.recent(windows)
     hot = HotKeys.find(recent.prints, EVENT_KEY, PAIR)
-    labelled = label_clicks(recent.prints, recent.taps, nulls_match=nulls_match, hot=hot)
-    return attach_features(labelled, pair_history(logs, windows), PAIR, hot)
+    prints = hot.salted(recent.prints, EVENT_KEY, PAIR)
+    labelled = label_clicks(prints, recent.taps, nulls_match=nulls_match, hot=hot)
+    return attach_features(labelled, pair_history(logs, windows), PAIR, hot).drop(SALT)
+
+
+def label_recent_prints(logs: EventLogs, windows: Windows = Windows()) -> DataFrame:
+    """The keys and labels of the dataset, for figures that need no history."""
+    recent = logs.recent(windows.anchored(logs.prints)).without_extras()
+    return label_clicks(recent.prints, recent.taps)
 
 
 def build_dataset(
     logs: EventLogs, windows: Windows = Windows(), *, nulls_match: bool = True
 ) -> DataFrame:
     """`enrich_recent_prints` cut to the eight columns of the training dataset, in their order."""
-    enriched = enrich_recent_prints(logs.without_extras(), windows, nulls_match=nulls_match)
+    enriched = enrich_recent_prints(logs.without_extras(DAY), windows, nulls_match=nulls_match)
     return enriched.select(*DATASET_COLUMNS)
 
 

@@ -36,6 +36,12 @@ FLAT_DATASET = dataset(FLAT_EVENTS)
 POOLED_DATASET = dataset(f"{NORMALIZED_EVENTS} UNION ALL {FLAT_EVENTS}")
 LOG_FILE_DATASET = dataset(LINE_EVENTS)
 
+_FIRST_DELIVERIES = f"""
+SELECT * FROM ({RAW_EVENTS})
+QUALIFY landed_on = min(landed_on) OVER (
+  PARTITION BY log_name, user_id, value_prop_id, event_day, amount, event_data)"""
+DATASET_OF_FIRST_DELIVERIES = dataset(_FIRST_DELIVERIES)
+
 EVENT_TABLE_DATASET = dataset(r"""
 SELECT CASE event_type WHEN 'view' THEN 'prints' WHEN 'click' THEN 'taps' ELSE 'pays' END
          AS log_name,

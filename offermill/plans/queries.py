@@ -9,6 +9,7 @@ from offermill.functions.times import Instant
 from offermill.functions.values import cents
 from offermill.plans.backfill import backfill, read_runs, weekly_ends
 from offermill.plans.build import publish_release, run_build, run_build_from_lines, run_labelling
+from offermill.plans.cleaning import build_without_abnormal_users, build_without_resent_rows
 from offermill.plans.dataset import build_dataset, window_coverage
 from offermill.plans.reconcile import late_row_changes
 from offermill.sources.event_table import EventMapping, split_event_table
@@ -78,6 +79,18 @@ def build_dataset_from_event_table(spark: SparkSession, sf_dir: str) -> DataFram
     return build_dataset(split_event_table(load_table(spark, sf_dir, "events"), mapping))
 
 
+def drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw feed's dataset without the rows that an earlier delivery already brought."""
+    logs = read_logs(spark, feed_paths(sf_dir))
+    return build_without_resent_rows(logs, scratch_path(spark, "dataset")).dataset
+
+
+def build_dataset_without_abnormal_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw feed's dataset without shared accounts and robots."""
+    logs = read_logs(spark, feed_paths(sf_dir))
+    return build_without_abnormal_users(logs, scratch_path(spark, "cleaned")).dataset
+
+
 def publish_dataset_with_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Release the flat feed's dataset with its report and metadata; return the metadata."""
     logs = read_logs(spark, feed_paths(sf_dir, FLAT), layout="flat")

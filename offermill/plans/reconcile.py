@@ -37,8 +37,11 @@ def run_comparison(
     Each dataset is a CSV file or a folder of parts. If one is missing, `FileNotFoundError` names
     it and nothing is stored.
     """
-    reads = [partial(read_dataset, spark, path) for path in (left_path, right_path)]
-    left, right = side_by_side(spark, reads)
+
+    def parse_once(path: str) -> DataFrame:
+        return materialize(read_dataset(spark, path), "saved")
+
+    left, right = side_by_side(spark, [partial(parse_once, one) for one in (left_path, right_path)])
     comparison = compare_datasets(left, right)
     measures = sorted(comparison.collect(), key=lambda row: row[:2])
     for measure, column, left_value, right_value, gap in measures:
@@ -61,7 +64,7 @@ def late_row_changes(logs: EventLogs, windows: Windows) -> DataFrame:
     built for just the pairs with a late row; all others would cancel out.
     """
     on_time = F.col(LANDED) <= F.to_date(time_literal(windows.end))
-    events = logs.where(windows.either()).stacked(LANDED)
+    events = logs.between(windows.history_start, windows.end).stacked(LANDED)
     late_pairs = computed_once(events.where(~on_time), OFFER).select(*PAIR).distinct()
     affected = lookup_join(events, late_pairs, PAIR, keep_unmatched=False, nulls_match=True)
     rebuilt = EventLogs.unstack(materialize(affected, "affected"))

@@ -11,6 +11,9 @@ from offermill.logs import EventLogs, source_column
 # A day is judged against the median of the week before it.
 BASELINE_DAYS = 7
 
+COPIES = "_copies"
+IS_NEW = "_is_new"
+
 
 def audit_deliveries(logs: EventLogs, very_late_days: int = 7) -> DataFrame:
     """Per log and delivery: how many rows were new, repeated within it, sent before, or late.
@@ -59,24 +62,33 @@ def volume_anomalies(logs: EventLogs, low: float = 0.5, high: float = 1.5) -> Da
     )
 
 
+def delivered_copies(table: DataFrame) -> DataFrame:
+    """A log's distinct rows with their number of `COPIES`, and whether each `IS_NEW`.
+
+    A row is new unless an earlier delivery brought one that is equal in all other columns. NaN is
+    taken as null. Copies collapse first, so the window sees at most one row per delivery.
+    """
+    content = [f"c{place}" for place in range(len(table.columns))]
+    values = (value_or_null(field).alias(name) for field, name in zip(table.schema, content))
+    landed = content[table.columns.index(LANDED)]
+    same_content = per_key(*(name for name in content if name != landed))
+    return (
+        table.groupBy(*values)
+        .count()
+        .withColumn("is_new", F.col(landed).eqNullSafe(F.min(landed).over(same_content)))
+        .toDF(*table.columns, COPIES, IS_NEW)
+    )
+
+
 def _audit(table: DataFrame, name: str, very_late_days: int) -> DataFrame:
-    fields = [field for field in table.schema if field.name != LANDED]
-    content = [f"c{place}" for place in range(len(fields))]
-    day = F.to_date(source_column(table, name, TIME))
-    # Copies collapse first, so the window below sees at most one row per delivery.
-    deliveries = table.groupBy(
-        *(value_or_null(field).alias(alias) for field, alias in zip(fields, content)),
-        LANDED,
-        F.datediff(LANDED, day).alias("delay"),
-    ).agg(F.count("*").alias("copies"))
-    first_time = F.col(LANDED) == F.min(LANDED).over(per_key(*content))
-    is_new, copies, delay = F.col("is_new"), F.col("copies"), F.col("delay")
+    is_new, copies = F.col(IS_NEW), F.col(COPIES)
+    delay = F.datediff(LANDED, F.to_date(source_column(table, name, TIME)))
 
     def total(rows: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
-        deliveries.withColumn("is_new", first_time)
+        delivered_copies(table)
         .groupBy(LANDED)
         .agg(
             F.sum(copies).alias("row_count"),

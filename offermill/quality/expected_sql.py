@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from offermill.operators.expected_sql import SAME_PAIR
-from offermill.plans.expected_sql import LABELLED_PRINTS, RAW_DATASET, earlier_dataset
+from offermill.plans.expected_sql import LABELLED_PRINTS, RAW_DATASET, dataset, earlier_dataset
 from offermill.sources.expected_sql import FLAT_EVENTS, RAW_EVENTS
 
 _RAW = {"day": "date", "event_data": "string", "user_id": "string", "landed_on": "date"}
@@ -174,6 +174,10 @@ SELECT * FROM (
 WHERE high_volume OR rarely_clicks OR mostly_clicks
 """
 
+DATASET_OF_NORMAL_USERS = dataset(
+    f"SELECT * FROM ({RAW_EVENTS}) ANTI JOIN ({ABNORMAL_USERS}) USING (user_id)"
+)
+
 VOLUME_ANOMALIES = f"""
 WITH e AS ({RAW_EVENTS}),
 calendar AS (

@@ -4,17 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offermill.columns import LOG
+from offermill.columns import DATASET_COLUMNS, LOG
 from offermill.frames import literal_table, union_named
 from offermill.logs import EventLogs
-from offermill.plans.dataset import build_dataset
+from offermill.plans.dataset import build_dataset, label_recent_prints
 from offermill.quality import profiling
 from offermill.quality.comparison import compare_layouts, compare_values, distribution_drift
 from offermill.quality.deliveries import audit_deliveries, volume_anomalies
 from offermill.quality.integrity import abnormal_users, orphan_events
 from offermill.quality.quarantine import quarantine_events
 from offermill.quality.report import write_summary_report
-from offermill.quality.validation import FINDING_SCHEMA, check_schema, warn_of_violations
+from offermill.quality.validation import (
+    FINDING_SCHEMA,
+    check_schema,
+    validation_findings,
+    warn_of_violations,
+)
 from offermill.session import for_each
 from offermill.sources.folder import FLAT, load_feed, load_log, load_table, stored_feed
 from offermill.storage.scratch import scratch_path
@@ -42,8 +47,8 @@ def check_log_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dataset_validation_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The violations of each output rule in the current dataset, each also logged as a warning."""
-    findings = warn_of_violations(build_dataset(load_feed(spark, sf_dir)))
-    return literal_table(spark, findings, FINDING_SCHEMA)
+    findings = validation_findings(build_dataset(load_feed(spark, sf_dir))).collect()
+    return literal_table(spark, warn_of_violations(findings), FINDING_SCHEMA)
 
 
 def quarantine_invalid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def feature_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headline figures of the current dataset."""
-    return profiling.overview(build_dataset(load_feed(spark, sf_dir)))
+    return profiling.overview(label_recent_prints(load_feed(spark, sf_dir)), len(DATASET_COLUMNS))
 
 
 def dataset_column_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from offermill.columns import EVENT_KEY, FEATURES, LABEL
-from offermill.frames import aggregate_to_rows, literal_table
+from offermill.frames import literal_table, record
 from offermill.functions.values import cents, type_name
 
 log = logging.getLogger(__name__)
@@ -42,41 +42,39 @@ def check_schema(table: DataFrame, expected: Mapping[str, str], name: str = "tab
     return literal_table(table.sparkSession, findings, _COLUMN_CHECK_SCHEMA)
 
 
-def validation_findings(dataset: DataFrame) -> DataFrame:
-    """Count the rows that break each output rule, per column, in one pass.
+def findings_aggregate() -> Column:
+    """Aggregate over a dataset: a list with the rows that break each output rule, per column.
 
     Keys must not be null, the label must be 0 or 1, and no feature may be negative to the cent.
     """
 
-    def finding(rule: str, column: str, broken: Column) -> dict[str, Column]:
-        return {
-            "rule": F.lit(rule),
-            "column_name": F.lit(column),
-            "checked_rows": F.count("*"),
-            "violations": F.count_if(broken),
-        }
+    def finding(rule: str, column: str, broken: Column) -> Column:
+        return record(
+            rule=F.lit(rule),
+            column_name=F.lit(column),
+            checked_rows=F.count("*"),
+            violations=F.count_if(broken),
+            status=F.when(F.count_if(broken) > 0, "warn").otherwise("ok"),
+        )
 
     not_binary = F.col(LABEL).isNull() | ~F.col(LABEL).isin(0, 1)
-    counts = aggregate_to_rows(
-        dataset,
-        [
-            *(finding("null_key", key, F.col(key).isNull()) for key in EVENT_KEY),
-            finding("non_binary", LABEL, not_binary),
-            *(
-                finding("negative", name, (F.col(name) < 0) & (cents(name) < 0))
-                for name in FEATURES
-            ),
-        ],
+    return F.array(
+        *(finding("null_key", key, F.col(key).isNull()) for key in EVENT_KEY),
+        finding("non_binary", LABEL, not_binary),
+        *(finding("negative", name, (F.col(name) < 0) & (cents(name) < 0)) for name in FEATURES),
     )
-    return counts.withColumn("status", F.when(F.col("violations") > 0, "warn").otherwise("ok"))
 
 
-def warn_of_violations(dataset: DataFrame) -> list[Row]:
-    """Log a warning for each violated rule and column, and return all `validation_findings`.
+def validation_findings(dataset: DataFrame) -> DataFrame:
+    """The `findings_aggregate` of a dataset, one row per rule and column, in one pass."""
+    return dataset.agg(findings_aggregate().alias("findings")).select(F.inline("findings"))
+
+
+def warn_of_violations(findings: list[Row]) -> list[Row]:
+    """Log a warning for each violated rule and column among ``findings``, and return them all.
 
     Bad values never fail a run, and no row is dropped for them.
     """
-    findings = validation_findings(dataset).collect()
     for rule, column, checked_rows, violations, _ in findings:
         if violations:
             log.warning("%d of %d rows break %s in %s", violations, checked_rows, rule, column)

@@ -112,6 +112,18 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(table):
+    """Run a table's plan and count the rows that its file scans deliver."""
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fixed_plan = table.select("*")
+        fixed_plan.collect()
+    leaves = fixed_plan._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName()
+    )
+
+
 def _bag(rows):
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
 

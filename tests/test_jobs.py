@@ -10,12 +10,23 @@ import pytest
 
 from offermill import Windows, build_dataset, publish_release, read_dataset, run_build
 from offermill.cli import folder_queries, main
+from offermill.columns import DATASET_COLUMNS, EVENT_KEY, PAIR
+from offermill.incremental.activity import DailyActivity
+from offermill.incremental.refresh import IncrementalDataset
+from offermill.incremental.snapshot import FeatureSnapshot
+from offermill.operators.activity import daily_activity, pair_history
 from offermill.plans import backfill as backfill_module
 from offermill.plans.backfill import backfill, finished_runs, read_runs
+from offermill.plans.expected_sql import FLAT_DATASET
 from offermill.quality.quarantine import quarantine_events
-from offermill.sources.folder import feed_paths, stored_feed
+from offermill.sources.folder import FLAT, feed_paths, stored_feed
+from offermill.sources.ingest import read_events
 from offermill.storage.sinks import write_csv
-from tests.support import assert_same_rows, make_logs
+from offermill.streaming.expected_sql import DELIVERY_FAULTS
+from offermill.streaming.features import PrintEnricher
+from offermill.streaming.metrics import QualityMonitor
+from offermill.streaming.scoring import PrintScorer
+from tests.support import assert_matches_sql, assert_same_rows, interrupt, make_log, make_logs
 from tests.test_dataset import DATASET, PAYS, PRINTS, TAPS
 
 
@@ -27,14 +38,15 @@ def logs(spark):
 @pytest.fixture
 def log_files(spark, tmp_path):
     """Command line options for the hand-made logs, written in the raw file layout."""
+    landed = {"landed_on": "2024-02-01"}
     for name, events in (("prints", PRINTS), ("taps", TAPS)):
         records = (
             {"day": day and f"2024-{day}", "event_data": {"value_prop": offer}, "user_id": user}
             for user, offer, day in events
         )
-        (tmp_path / name).write_text("".join(json.dumps(record) + "\n" for record in records))
-    pays = "".join(f"2024-{day},{paid or ''},{user},{offer}\n" for user, offer, day, paid in PAYS)
-    (tmp_path / "pays").write_text("pay_date,total,user_id,value_prop\n" + pays)
+        (tmp_path / name).write_text("".join(json.dumps(one | landed) + "\n" for one in records))
+    pays = (f"2024-{day},{paid or ''},{who},2024-02-01,{offer}\n" for who, offer, day, paid in PAYS)
+    (tmp_path / "pays").write_text("pay_date,total,user_id,landed_on,value_prop\n" + "".join(pays))
     return [f"--{name}={tmp_path / name}" for name in ("prints", "taps", "pays")]
 
 
@@ -64,24 +76,108 @@ def test_build_from_lines_sets_damage_aside_unless_strict(spark, tmp_path, log_f
 
 
 @pytest.mark.parametrize(
-    "command",
+    ("name", "made_up_damage"),
     [
-        "backfill --weeks=1 --end=2024-03-17",
-        "merge-activity --through=2024-02-13",
-        "refresh --through=2024-02-13 --recent-days=1",
-        "snapshot",
-        "publish",
-        "normalize",
-        "quarantine",
-        "stream quality",
-        "stream enrich",
-        "stream score",
+        ("pays", '2024-01-09,1,u1,"open\n2024-01-09,1,u1,a\n'),
+        ("prints", '{"day":"2024-01-30"}{"day":"2024-01-30"}\n'),
+        ("taps", '{"day":"2024-01-30"} junk\n'),
     ],
 )
-def test_other_commands_store_their_output(spark, small_dir, tmp_path, command):
+def test_damage_that_would_lose_records_fails_the_build(tmp_path, log_files, name, made_up_damage):
+    (tmp_path / name).write_text((tmp_path / name).read_text() + made_up_damage)
+    assert main(["build", *log_files, f"--output={tmp_path / 'out'}"]) == 1
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(("name", "field"), [("prints", '"day"'), ("pays", "total")])
+def test_a_renamed_field_stops_the_line_build_before_any_write(tmp_path, log_files, name, field):
+    (tmp_path / name).write_text((tmp_path / name).read_text().replace(field, field.upper()))
+    assert main(["build-from-lines", *log_files, f"--output={tmp_path / 'out'}"]) == 1
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize(
+    ("command", "read"),
+    [
+        ("backfill --weeks=1", lambda spark, out: read_runs(spark, out).drop("run_end")),
+        ("refresh --through=2024-02-01", lambda spark, out: IncrementalDataset(spark, out).read()),
+        ("publish", lambda spark, out: read_dataset(spark, f"{out}/dataset")),
+        ("build-without-resent", read_dataset),
+        ("enrich", lambda spark, out: spark.read.parquet(out).where("landed_on = '2024-02-01'")),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_commands_that_store_the_dataset_of_text_logs(spark, tmp_path, log_files, command, read):
+    output = str(tmp_path / "out")
+    assert main([*command.split(), *log_files, f"--output={output}"]) == 0
+    assert_same_rows(read(spark, output).select(*DATASET_COLUMNS), DATASET)
+
+
+def test_commands_that_store_the_events_of_text_logs(spark, logs, tmp_path, log_files):
+    def run(command, *options):
+        assert main([command, *options, *log_files, f"--output={tmp_path / command}"]) == 0
+        return str(tmp_path / command)
+
+    events = logs.stacked()
+    assert_same_rows(read_events(spark, run("normalize")).stacked(), events)
+    activity = DailyActivity(spark, run("merge-activity", "--through=2024-02-01")).read()
+    dated = daily_activity(events.where("timestamp IS NOT NULL"))
+    assert_same_rows(activity.select(dated.columns), dated)
+    history = pair_history(logs, Windows().anchored(logs.prints))
+    assert_same_rows(FeatureSnapshot(spark, run("snapshot")).read(), history)
+    faulty = events.where(
+        "value_prop_id IS NULL OR timestamp IS NULL OR timestamp > '2024-02-01' "
+        "OR user_id IS NULL OR log_name = 'pays' AND amount IS NULL"
+    )
+    quarantine = spark.read.parquet(f"{run('quarantine')}/quarantine")
+    assert_same_rows(quarantine.select("log_name", *PAIR), faulty.select("log_name", *PAIR))
+
+
+def test_a_resumed_scorer_takes_newer_prints_with_the_saved_model(spark, logs, tmp_path):
+    for name, table in logs.by_name().items():
+        table.write.parquet(str(tmp_path / name))
+    paths = [f"--{name}={tmp_path / name}" for name in logs._fields]
+
+    def run(job, *options):
+        assert main(["stream", job, *paths, *options, f"--output={tmp_path / job}"]) == 0
+        return str(tmp_path / job)
+
+    model_file = Path(run("score"), "model.json")
+    model, edition = model_file.read_text(), PrintEnricher(spark, run("enrich")).features.position
+    newer = [("u1", "a", "02-20"), ("u9", "z", "03-15 10:00")]
+    make_log(spark, newer).write.parquet(str(tmp_path / "prints"), mode="append")
+
+    scores = PrintScorer(spark, run("score")).read()
+    expected = [row[:3] for row in DATASET] + make_log(spark, newer).collect()
+    assert_same_rows(scores.select(*EVENT_KEY), expected)
+    assert model_file.read_text() == model
+    assert scores.where("user_id = 'u1'").select("score").distinct().count() == 1
+    enricher = PrintEnricher(spark, run("enrich"))
+    assert (enricher.features.position, enricher.read().count()) == (edition, len(PRINTS) + 2)
+    run("score", "--retrain")
+    assert model_file.read_text() != model
+
+
+def test_the_quality_stream_command_accounts_for_every_row(spark, small_dir, tmp_path):
     paths = [f"--{name}={path}" for name, path in feed_paths(small_dir)._asdict().items()]
-    assert main([*command.split(), *paths, f"--output={tmp_path}"]) == 0
-    assert any(tmp_path.rglob("part-*"))
+    assert main(["stream", "quality", *paths, f"--output={tmp_path}"]) == 0
+    assert_matches_sql(QualityMonitor(spark, str(tmp_path)).read(), small_dir, DELIVERY_FAULTS)
+
+
+def test_the_newest_backfill_run_of_exact_times_equals_a_build(spark, small_dir, tmp_path):
+    paths = [f"--{name}={path}" for name, path in feed_paths(small_dir, FLAT)._asdict().items()]
+    assert main(["backfill", "--weeks=2", *paths, f"--output={tmp_path}"]) == 0
+    runs, newest = read_runs(spark, str(tmp_path)), max(finished_runs(spark, str(tmp_path)))
+    assert_matches_sql(runs.where(f"run_end = '{newest}'").drop("run_end"), small_dir, FLAT_DATASET)
+
+
+def test_a_release_that_is_stopped_half_way_does_not_look_complete(logs, tmp_path, monkeypatch):
+    publish_release(logs, str(tmp_path), Windows("2024-01-10"))
+    monkeypatch.setattr("offermill.plans.build.write_summary_report", interrupt)
+    with pytest.raises(InterruptedError):
+        publish_release(logs, str(tmp_path))
+    stored = json.loads((tmp_path / "metadata.json").read_text())
+    assert stored == {"created_at": None, "dataset_info": {}}
 
 
 @pytest.mark.parametrize(("command", "table"), [("ingest", "pays"), ("stream ingest", "events")])

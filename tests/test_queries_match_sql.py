@@ -45,6 +45,8 @@ EXPECTED = {
     plans.build_dataset_from_log_files: plans_sql.LOG_FILE_DATASET,
     plans.build_dataset_from_event_table: plans_sql.EVENT_TABLE_DATASET,
     release_figures: plans_sql.RELEASE_FIGURES,
+    plans.drop_resent_rows: plans_sql.DATASET_OF_FIRST_DELIVERIES,
+    plans.build_dataset_without_abnormal_users: quality_sql.DATASET_OF_NORMAL_USERS,
     plans.window_bounds: plans_sql.WINDOW_COVERAGE,
     plans.label_all_prints: plans_sql.LABELLED_PRINTS,
     plans.backfill_weekly_datasets: plans_sql.WEEKLY_DATASETS,
