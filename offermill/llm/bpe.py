@@ -1,12 +1,13 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word once. The frequent
+Tasks cut the texts into words, and the tokenizer sees each distinct word once. The frequent
 words, up to a fixed number of bytes, are broadcast and joined to their places inside the tasks.
 The rare ones leave numbered gaps, which a shuffle join with the rest of the table fills. So a
 frequent word is never a shuffle key, and the corpus is never shuffled word by word.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,11 +23,15 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from offermill.functions.values import named
-from offermill.llm.tables import ROW_KEY_TYPE, keyed_texts, map_batches, stored
+from offermill.llm.tables import ROW_KEY_TYPE, Batches, keyed_texts, map_batches, stored
 from offermill.llm.words import Ragged, offsets_of, places_within, sliced, utf8_bytes
 
-_TOKENS_AT_A_TIME = 2 << 20
+_TEXT_BYTES_AT_A_TIME = 8 << 20
+_CODE_BYTES_AT_A_TIME = 1 << 20
 _ENTRY_OVERHEAD_BYTES = 16
+_IDS_PER_ROW = 16
+# The first UTF-8 bytes of all Unicode white space beyond ASCII.
+_MAY_BEGIN_WHITE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 @dataclass(frozen=True)
@@ -70,12 +75,6 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def split(self, text: Column) -> Column:
-        """Cut ``text`` into words whose encodings, end to end, are the encoding of the text."""
-        if self.is_byte_level:
-            return F.split(text, r"(?U)(?= \S)")
-        return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
-
     def pieces(self, spark: SparkSession) -> DataFrame:
         """Each ``id``, and as ``piece`` the bytes it adds to decoded text, separator included."""
         tokens = self.tokenizer().get_vocab()
@@ -91,22 +90,24 @@ class Vocabulary:
         else:
             pieces = [f" {token}".encode() for token in tokens]
         ids = pa.array(tokens.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
+        return stored(spark.createDataFrame(pa.table({"id": ids, "piece": pieces})), "pieces")
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 24 << 20
+    documents: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 20 << 20
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole text; none for a null or empty one.
 
     No special tokens are added; those that a text spells out are recognised. ``broadcast_bytes``
     bounds the part of the word table that every task gets, and changes no result.
     """
-    words = keyed_texts(documents).select("key", vocabulary.split(F.col("text")).alias("words"))
+    texts = keyed_texts(documents)
+    if not vocabulary.is_byte_level:
+        texts = texts.withColumn("text", F.replace("text", F.lit("\n"), F.lit(" ")))
     table = stored(
-        words.select(F.explode_outer("words").alias("word"))
+        map_batches(texts.select("text"), _count_words, "word string, count long")
         .groupBy("word")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .transform(
             map_batches, partial(_encode_words, vocabulary), "word string, count long, codes binary"
         ),
@@ -114,7 +115,7 @@ def encode(
     )
     is_frequent = _most_frequent(table, broadcast_bytes)
     frequent = table.where(is_frequent).select("word", "codes").toArrow().combine_chunks()
-    gaps = words.transform(
+    gaps = texts.transform(
         map_batches,
         partial(_list_gaps, frequent.select(["word"])),
         f"key {ROW_KEY_TYPE}, gap int, word string",
@@ -129,7 +130,7 @@ def encode(
     )
     code_type = vocabulary.code_type
     return (
-        words.transform(
+        texts.transform(
             map_batches,
             partial(_join_frequent, frequent, code_type),
             f"key {ROW_KEY_TYPE}, length long, packed binary",
@@ -143,14 +144,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``decoded`` text, special tokens included.
 
     Null and unknown ids add nothing, so a null list gives an empty text. An earlier column
-    ``decoded`` is replaced. Nothing is shuffled: the join with the broadcast pieces leaves a row's
-    tokens next to each other, and they are joined up as they stream by.
+    ``decoded`` is replaced. Nothing is shuffled: joins with the broadcast pieces leave a row's
+    tokens next to each other, and they are put together as they stream by. A row per token would
+    cost far more than its join, so each row takes a run of ids, with one join per place in it.
     """
     others = [named(name) for name in encoded.drop("ids", "decoded").columns]
-    spelled = (
-        encoded.select(F.struct(*others).alias("row"), F.posexplode_outer("ids").alias("at", "id"))
-        .join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left")
-        .select(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
+    last = F.greatest(F.array_size("ids") - 1, F.lit(0))
+    starts = F.explode_outer(F.sequence(F.lit(0), last, F.lit(_IDS_PER_ROW)))
+    runs = encoded.select(F.struct(*others).alias("row"), "ids", starts.alias("start"))
+    pieces, places = F.broadcast(vocabulary.pieces(encoded.sparkSession)), range(_IDS_PER_ROW)
+    for place in places:
+        is_spelled_by = F.get("ids", F.col("start") + place) == F.col(f"id_{place}")
+        runs = runs.join(pieces.toDF(f"id_{place}", f"piece_{place}"), is_spelled_by, "left")
+    spelled = runs.select(
+        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places)).alias("piece"),
     )
     schema = T.StructType([spelled.schema["row"], T.StructField("decoded", T.StringType())])
     separator_bytes = 0 if vocabulary.is_byte_level else 1
@@ -168,9 +176,34 @@ def _most_frequent(table: DataFrame, most_bytes: int) -> Column:
     return band > max(too_many, default=-1)
 
 
-def _encode_words(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Slices of documents, all their words end to end, and where each document's words begin.
+
+    A word starts at a space that is followed by something else than white space. Both kinds of
+    tokenizer break there, so the encodings of the words, end to end, are that of the text.
+    """
+    begins_word = np.arange(256) > ord(" ")
+    begins_word[_MAY_BEGIN_WHITE_SPACE] = False
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        for part in sliced(batch, sizes, _TEXT_BYTES_AT_A_TIME):
+            data, offsets = utf8_bytes(part["text"])
+            is_cut = np.zeros(len(data) + 1, bool)
+            is_cut[:-2] = (data[:-1] == ord(" ")) & begins_word[data[1:]]
+            is_cut[offsets] = True
+            cuts = np.flatnonzero(is_cut).astype(np.int32)
+            words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+            yield part, words, np.searchsorted(cuts, offsets)
+
+
+def _count_words(batches: Batches) -> Batches:
+    for _, words, _ in _words(batches):
+        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+
+
+def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    # A task has one core, whatever the machine has.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, code_type = None, vocabulary.code_type
     for batch in batches:
         tokenizer = tokenizer or vocabulary.tokenizer()
@@ -179,49 +212,37 @@ def _encode_words(
         yield batch.append_column("codes", pa.array(codes, pa.binary()))
 
 
-def _matched(
-    frequent: pa.Table, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Slices of documents, with each word's row in ``frequent``; one past the last if rare."""
-    for batch in batches:
-        for part in sliced(batch, batch["words"].value_lengths().to_numpy(), _TOKENS_AT_A_TIME):
-            rows = pc.index_in(part["words"].flatten(), frequent["word"]).fill_null(len(frequent))
-            lengths = part["words"].value_lengths().to_numpy()
-            yield part, Ragged(rows.to_numpy(), offsets_of(lengths))
-
-
-def _list_gaps(frequent: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, rows in _matched(frequent, batches):
-        rare = np.flatnonzero(rows.values == len(frequent))
-        counts = np.diff(np.searchsorted(rare, rows.offsets))
+def _list_gaps(frequent: pa.Table, batches: Batches) -> Batches:
+    for batch, words, firsts in _words(batches):
+        rare = pc.indices_nonzero(pc.invert(pc.is_in(words, frequent["word"]))).to_numpy()
+        counts = np.diff(np.searchsorted(rare, firsts))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(np.repeat(np.arange(len(counts)), counts)),
                 "gap": places_within(counts).astype(np.int32),
-                "word": batch["words"].flatten().take(rare),
+                "word": words.take(rare),
             }
         )
 
 
-def _join_frequent(
-    frequent: pa.Table, code_type: np.dtype, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _join_frequent(frequent: pa.Table, code_type: np.dtype, batches: Batches) -> Batches:
     gap = pa.array([b"\xff" * code_type.itemsize], frequent["codes"].type)
     codes = pa.concat_arrays([*frequent["codes"].chunks, gap])
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch, rows in _matched(frequent, batches):
-        by_word = utf8_bytes(codes.take(rows.values))
-        by_document = Ragged(by_word.values, by_word.offsets[rows.offsets])
+    for batch, words, firsts in _words(batches):
+        rows = pc.index_in(words, frequent["word"]).fill_null(len(frequent))
+        by_word = utf8_bytes(codes.take(rows))
+        by_document = Ragged(by_word.values, by_word.offsets[firsts])
         packed = [compressor.compress(row) for row in by_document.rows()]
         yield pa.record_batch(
             {"key": batch["key"], "length": by_document.lengths, "packed": packed}
         )
 
 
-def _fill_gaps(code_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_gaps(code_type: np.dtype, batches: Batches) -> Batches:
     decompressor, gap = zstandard.ZstdDecompressor(), np.iinfo(code_type).max
     for batch in batches:
-        for part in sliced(batch, batch["length"].to_numpy(), _TOKENS_AT_A_TIME):
+        for part in sliced(batch, batch["length"].to_numpy(), _CODE_BYTES_AT_A_TIME):
             unpacked = b"".join(map(decompressor.decompress, part["packed"].to_pylist()))
             known = np.frombuffer(unpacked, code_type)
             fillings = utf8_bytes(part["fillings"].flatten())
@@ -235,9 +256,7 @@ def _fill_gaps(code_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"doc_id": part["key"].field("doc_id"), "ids": lists})
 
 
-def _join_pieces(
-    separator_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _join_pieces(separator_bytes: int, batches: Batches) -> Batches:
     """Make one text of the pieces from each non-null ``row`` up to the next, across batches."""
 
     def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:

@@ -43,11 +43,9 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     vocabulary = word_vocabulary()
+    decimals = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     encoded = bpe.encode(load_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        }
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(decimals, 256)}
     )
     return bpe.decode(encoded, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")

@@ -108,8 +108,14 @@ def map_batches(
     table: DataFrame, function: Callable[[Batches], Batches], schema: T.StructType | str
 ) -> DataFrame:
     """``mapInArrow`` with a function of this package, which executors need not have installed."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers are reused, and an idle one should not sit on the memory of its last task.
+        pa.default_memory_pool().release_unused()
+
     _supply_package(table.sparkSession)
-    return table.mapInArrow(function, schema)
+    return table.mapInArrow(run_task, schema)
 
 
 def summed(
