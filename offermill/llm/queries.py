@@ -61,7 +61,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by basic kind, ``kind:start:end`` spans, counts by verdict.
 
-    ``base_sha256`` is the digest of the spans that the basic detectors alone find.
+    A span covers a whole match. ``base_sha256`` is the digest of those that the basic detectors
+    alone find, and ``base_secrets_sha256`` that of the same spans narrowed to the secret itself.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -77,12 +78,15 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return [F.size(having(field, value)).cast("long").alias(f"n_{value}") for value in values]
 
     kinds = [detector.kind for detector in BASE_DETECTORS]
+    base = having("kind", *kinds)
+    narrowed = F.transform(base, lambda one: one.withField("start", one["secret_start"]))
     return summarize_secrets(load_table(spark, data_dir, "documents")).select(
         "doc_id",
         *counts("kind", *kinds),
-        F.sha2(listed(having("kind", *kinds)), 256).alias("base_sha256"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
         *counts("verdict", "live", "weak", "shared", "example"),
+        F.sha2(listed(F.sort_array(narrowed)), 256).alias("base_secrets_sha256"),
     )
 
 

@@ -82,7 +82,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 def summarize_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """``doc_id`` and the ``findings`` of each row, ordered by start and then by detector."""
-    finding = F.struct("start", "rank", "kind", "end", "verdict")
+    finding = F.struct("start", "rank", "kind", "end", "secret_start", "verdict")
     found = (
         _findings(documents, ownership)
         .groupBy("key")
