@@ -8,34 +8,37 @@ words themselves: by their longest common subsequence, and by looking for the it
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from offermill.frames import literal_table, union_all
 from offermill.llm import latent
 from offermill.llm.tables import (
-    ROW_KEY_TYPE,
+    Batches,
     bounded_sample,
     keyed_texts,
     map_batches,
     stored,
     stored_with_total,
     whole_text,
-    without_keys,
 )
 from offermill.llm.words import hashed_terms, text_slices
 
-_LEAK = (
-    f"key {ROW_KEY_TYPE}, item_id long, cosine double, overlap double, common_words int, "
-    "answer_found boolean"
+_LEAK_FIELDS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "item_id": pa.int64(),
+        "cosine": pa.float64(),
+        "overlap": pa.float64(),
+        "common_words": pa.int32(),
+        "answer_found": pa.bool_(),
+    }
 )
 _BLOCKS_PER_SCAN = 16
 # In the SVD, the corpus sample weighs about this much beside a block of the benchmark.
@@ -87,9 +90,15 @@ def find_leaks(
     items too short to be told from chance, match nothing; repeated rows give one row.
     """
     evidence = F.struct("overlap", "common_words", "answer_found", "cosine")
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    schema = from_arrow_schema(_LEAK_FIELDS).toDDL()
+    leaks = [
+        stored(map_batches(texts, searcher.list_leaks, schema), "leaks")
+        for searcher in _searchers(documents, benchmark, rules)
+    ]
     return (
-        _leaks(documents, benchmark, rules)
-        .groupBy("key.doc_id", "item_id")
+        union_all([literal_table(documents.sparkSession, [], schema), *leaks])
+        .groupBy("doc_id", "item_id")
         .agg(F.max(evidence).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
@@ -98,8 +107,11 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The documents in which `find_leaks` finds nothing."""
-    return without_keys(documents, _leaks(documents, benchmark, rules))
+    """The documents in which `find_leaks` finds nothing, filtered where they lie."""
+    kept = documents
+    for scan, searcher in enumerate(_searchers(documents, benchmark, rules)):
+        kept = (stored(kept, "clean") if scan else kept).where(searcher.is_clean(whole_text()))
+    return kept
 
 
 def common_subsequence(
@@ -121,7 +133,64 @@ def common_subsequence(
     return float(weight), int(length)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+@dataclass(frozen=True)
+class _Searcher:
+    """As many indexed blocks of the benchmark as one scan of the corpus looks for."""
+
+    blocks: list[tuple[tuple[_Passage, ...], latent.LatentIndex]]
+    idf: np.ndarray
+    rules: LeakRules
+
+    def list_leaks(self, batches: Batches) -> Batches:
+        """A row of evidence for each passage of a document that leaks a benchmark passage."""
+        for batch in text_slices(batches):
+            ids = batch["doc_id"].to_pylist()
+            leaks = [{"doc_id": ids[row], **leak} for row, leak in self._search(batch["text"])]
+            yield pa.RecordBatch.from_pylist(leaks, _LEAK_FIELDS)
+
+    def is_clean(self, text: Column) -> Column:
+        """Whether ``text`` is free of leaks."""
+
+        @F.arrow_udf("boolean")
+        def are_clean(texts: pa.Array) -> pa.Array:
+            verdicts: list[bool] = []
+            for batch in text_slices([pa.record_batch({"text": texts})]):
+                leaking = {row for row, _ in self._search(batch["text"])}
+                verdicts += (row not in leaking for row in range(batch.num_rows))
+            return pa.array(verdicts, pa.bool_())
+
+        return are_clean(text)
+
+    def _search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        words = hashed_terms(texts)
+        spans, terms = latent.passage_terms(words)
+        for block, index in self.blocks:
+            for span, number, cosine in index.search(terms, self.idf, self.rules.candidate_share):
+                row = int(spans.owners[span])
+                start = max(spans.starts[span] - latent.STRIDE, words.offsets[row])
+                stop = min(spans.stops[span] + latent.PASSAGE_WORDS, words.offsets[row + 1])
+                if evidence := self._verify(block[number], words.values[start:stop]):
+                    yield row, {"cosine": cosine, **evidence}
+
+    def _verify(self, passage: _Passage, nearby: np.ndarray) -> dict | None:
+        """The evidence that the words ``nearby`` leak ``passage``; None if they do not."""
+        rules, weights = self.rules, self.idf[latent.term_numbers(passage.words)].astype(np.float64)
+        weight, common_words = common_subsequence(passage.words, weights, nearby)
+        overlap = round(weight / weights.sum(), 9)
+        if common_words < rules.least_words or overlap < rules.weak_overlap:
+            return None
+        answer_found = passage.answer.tobytes() in nearby.tobytes()
+        if overlap < rules.sure_overlap and not answer_found and common_words < rules.many_words:
+            return None
+        return {
+            "item_id": passage.item_id,
+            "overlap": overlap,
+            "common_words": common_words,
+            "answer_found": answer_found,
+        }
+
+
+def _searchers(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[_Searcher]:
     spark, texts = documents.sparkSession, keyed_texts(documents)
     idf = latent.inverse_frequencies(texts)
     sample, sample_bytes = stored_with_total(
@@ -137,14 +206,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         terms = np.array([passage.terms for passage in block])
         return latent.LatentIndex.fit(terms, training, idf, rules.rank)
 
-    schema = T.StructType.fromDDL(_LEAK)
-    leaks = [literal_table(spark, [], _LEAK)]
     blocks = batched(_benchmark_passages(benchmark, rules), rules.block_passages)
     for some in batched(blocks, _BLOCKS_PER_SCAN):
-        indexed = [(block, index(block)) for block in some]
-        search = partial(_search, indexed, idf, rules, to_arrow_schema(schema))
-        leaks.append(stored(texts.transform(map_batches, search, schema), "leaks"))
-    return union_all(leaks)
+        yield _Searcher([(block, index(block)) for block in some], idf, rules)
 
 
 def _benchmark_passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[_Passage]:
@@ -164,45 +228,3 @@ def _benchmark_passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[_Pas
         spans, terms = latent.passage_terms(words)
         for start, stop, row in zip(spans.starts, spans.stops, terms, strict=True):
             yield _Passage(item.item_id, item.text, words.values[start:stop], row, answer)
-
-
-def _search(
-    blocks: list[tuple[tuple[_Passage, ...], latent.LatentIndex]],
-    idf: np.ndarray,
-    rules: LeakRules,
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = hashed_terms(batch["text"])
-        spans, terms = latent.passage_terms(words)
-        leaks = []
-        for block, index in blocks:
-            for row, number, cosine in index.search(terms, idf, rules.candidate_share):
-                document = spans.owners[row]
-                start = max(spans.starts[row] - latent.STRIDE, words.offsets[document])
-                stop = min(spans.stops[row] + latent.PASSAGE_WORDS, words.offsets[document + 1])
-                if evidence := _verify(block[number], words.values[start:stop], idf, rules):
-                    key = batch["key"][document].as_py()
-                    leaks.append({"key": key, "cosine": cosine} | evidence)
-        yield pa.RecordBatch.from_pylist(leaks, schema)
-
-
-def _verify(
-    passage: _Passage, nearby: np.ndarray, idf: np.ndarray, rules: LeakRules
-) -> dict | None:
-    """The evidence that the words ``nearby`` leak ``passage``; None if they do not."""
-    weights = idf[latent.term_numbers(passage.words)].astype(np.float64)
-    weight, common_words = common_subsequence(passage.words, weights, nearby)
-    overlap = round(weight / weights.sum(), 9)
-    if common_words < rules.least_words or overlap < rules.weak_overlap:
-        return None
-    answer_found = passage.answer.tobytes() in nearby.tobytes()
-    if overlap < rules.sure_overlap and not answer_found and common_words < rules.many_words:
-        return None
-    return {
-        "item_id": passage.item_id,
-        "overlap": overlap,
-        "common_words": common_words,
-        "answer_found": answer_found,
-    }

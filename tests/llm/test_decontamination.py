@@ -89,6 +89,15 @@ def test_odd_rows_stay_and_an_item_in_most_documents_is_still_found(spark):
     assert_same_rows(kept, documents(spark, ODD_ROWS))
 
 
+def test_a_benchmark_too_large_for_one_scan_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr("offermill.llm.decontamination._BLOCKS_PER_SCAN", 1)
+    items = [(number, prose(8000 + number, 40)) for number in range(3)]
+    rows = [(key, planted(key, text)) for key, text in items] + [(9, prose(9))]
+    tables = documents(spark, rows), benchmark(spark, items), LeakRules(block_passages=2)
+    assert pairs(find_leaks(*tables)) == {(0, 0), (1, 1), (2, 2)}
+    assert_same_rows(drop_contaminated(*tables).select("doc_id"), [(9,)])
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
     assert find_leaks(documents(spark, [(1, None)]), benchmark(spark, [])).collect() == []
