@@ -114,20 +114,17 @@ def encode(
         "words",
     )
     is_frequent = _most_frequent(table, broadcast_bytes)
-    frequent = table.where(is_frequent).select("word", "codes").toArrow().combine_chunks()
+    frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+    frequent = frequent.drop_columns("count").combine_chunks()
     gaps = texts.transform(
         map_batches,
         partial(_list_gaps, frequent.select(["word"])),
         f"key {ROW_KEY_TYPE}, gap int, word string",
     )
-    filling = F.struct("gap", F.hex("codes").alias("codes"))
-    fillings = stored(
-        gaps.join(table.where(~is_frequent), "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(filling)).alias("all"))
-        .select("key", F.transform("all.codes", lambda codes: F.unhex(codes)).alias("fillings")),
-        "rare-words",
-    )
+    # No key is hot here: the words of a much repeated row are frequent ones.
+    in_order = F.sort_array(F.collect_set(F.struct("gap", "codes")))["codes"]
+    filled = gaps.join(table.where(~is_frequent), "word").drop("word").repartition("key")
+    fillings = stored(filled.groupBy("key").agg(in_order.alias("fillings")), "rare-words")
     code_type = vocabulary.code_type
     return (
         texts.transform(
