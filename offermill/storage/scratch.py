@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the application ends, or within a `scratch_scope` until that does.
     """
-    return f"{_SCOPE.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_SCOPE.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -54,7 +53,8 @@ def materialize(
     return spark.read.schema(table.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared scratch folder of this application, which is removed when that ends."""
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _FOLDERS:
@@ -76,4 +76,4 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_root() -> str:
-    return Path(tempfile.mkdtemp(prefix="offermill-")).as_uri()
+    return "file://" + tempfile.mkdtemp(prefix="offermill-")

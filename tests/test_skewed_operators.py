@@ -87,7 +87,7 @@ def test_every_key_that_weighs_on_a_partition_is_hot_however_many(spark, as_if_l
         assert len(HotKeys.find(rows, ["key"]).hashes) == 3000
 
 
-def test_wide_lookup_rows_are_measured_before_any_reaches_the_driver(spark):
+def test_wide_lookup_rows_are_measured_before_any_is_fetched(spark):
     def of_width(width):
         return LookupTable.of(spark.range(40).withColumn("text", F.repeat(F.lit("x"), width)))
 

@@ -9,6 +9,7 @@ import pytest
 
 from offermill import MissingColumnError, read_dataset
 from offermill.analytics import queries as analytics
+from offermill.columns import FEATURES
 from offermill.plans import queries as plans
 from offermill.plans.cleaning import build_without_abnormal_users, build_without_resent_rows
 from offermill.quality import queries as quality
@@ -65,7 +66,8 @@ def test_funnel_parts_sunday_from_monday_and_a_null_offer_from_a_subtotal(spark,
 
 
 def test_an_exposure_is_a_day_and_its_own_click_is_not_an_earlier_one(spark, feed):
-    prints = [event("u", "a", on) for on in (1, 1, 3, 9)] + [event("v", "a", 2), event(None, "a", 2)]
+    prints = [event("u", "a", on) for on in (1, 1, 3, 9)]
+    prints += [event("v", "a", 2), event(None, "a", 2)]
     folder = feed(prints=prints, taps=[event("u", "a", 2), event("u", "a", 3), event("v", "a", 2)])
     assert_same_rows(
         analytics.click_rate_by_exposure(spark, folder),
@@ -112,10 +114,10 @@ def test_ranking_breaks_ties_and_is_scored_against_recent_taps(spark, feed):
 def test_signal_counts_ties_half_and_has_no_correlation_for_a_constant(spark, feed):
     recent = [event(user, "a", 30) for user in "uvw"]
     folder = feed(prints=[*recent, event("u", "a", 10), event("v", "a", 10)], taps=recent[:1])
-    constant = ("tap_count_3w", "pay_count_3w", "total_amount_3w")
+    constants = [(name, 0.0, 0.0, None, 0.5) for name in FEATURES[1:]]
     assert_same_rows(
         analytics.feature_click_signal(spark, folder),
-        [("print_count_3w", 1.0, 0.5, 0.5, 0.75), *((one, 0.0, 0.0, None, 0.5) for one in constant)],
+        [("print_count_3w", 1.0, 0.5, 0.5, 0.75), *constants],
     )
 
 
@@ -202,8 +204,9 @@ def test_resent_rows_are_counted_and_dropped_but_repeats_stay(spark, feed, tmp_p
 
 
 def test_only_rows_that_landed_after_the_release_change_it(spark, feed):
+    on_time = [event("u", "a", 16), event("v", "a", 16)]
     folder = feed(
-        prints=[event("u", "a", 16), event("v", "a", 16), event("w", "a", 9, 17), event("x", "a", 30)],
+        prints=[*on_time, event("w", "a", 9, 17), event("x", "a", 30)],
         taps=[event("u", "a", 16, 17), event("v", "a", 16, 16)],
         pays=[pay("u", "a", 8, 2.5, landed=20), pay("v", "a", 9, landed=20)],
     )
