@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from operator import add
 from pathlib import Path
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from offermill.functions.values import named
 from offermill.session import apply_defaults
 from offermill.storage.files import Location
-from offermill.storage.scratch import scratch_path
+from offermill.storage.scratch import application_folder, scratch_path
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -145,7 +146,7 @@ def _supply_package(spark: SparkSession) -> None:
     with ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = scratch_path(spark, package.name) + ".zip"
+    path = f"{application_folder(spark)}/{package.name}-{uuid4().hex}.zip"
     Location(spark, path).write_bytes(content.getvalue())
     context.addPyFile(path)
     _SUPPLIED_APPLICATIONS.add(context.applicationId)

@@ -1,6 +1,7 @@
 """Small made-up corpora, and the odd rows that every operator has to take."""
 
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ CLASHING_NAMES = (
 )
 
 _SYLLABLES = "ba co di fu ge ha ji ko lu me na po qui ra su te vo wa xi zo".split()
-_WORDS = [one + two + three for three in ["", *_SYLLABLES] for two in _SYLLABLES for one in _SYLLABLES]
+_WORDS = [one + two + three for three, two, one in product(["", *_SYLLABLES], *[_SYLLABLES] * 2)]
 _FREQUENCIES = [1 / rank for rank in range(1, len(_WORDS) + 1)]
 
 

@@ -83,7 +83,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
 
 def test_odd_rows_stay_and_an_item_in_most_documents_is_still_found(spark):
     item = prose(77, 30)
-    leaking = [(None, planted(0, item)), *((seed, planted(seed, item.upper())) for seed in range(99))]
+    leaking = [(seed, planted(seed, item.upper())) for seed in range(99)]
+    leaking.append((None, planted(0, item)))
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, prose(78, 500))]
     kept = drop_contaminated(documents(spark, ODD_ROWS + leaking), benchmark(spark, items))
     assert_same_rows(kept, documents(spark, ODD_ROWS))
@@ -115,7 +116,9 @@ def test_the_randomised_basis_is_about_as_good_as_an_exact_svd(spark):
     np.testing.assert_allclose(np.linalg.norm(index.points / lengths, axis=0), exact, rtol=1e-2)
 
 
-@given(st.lists(st.integers(0, 4), min_size=5, max_size=9), st.lists(st.integers(0, 4), max_size=10))
+@given(
+    st.lists(st.integers(0, 4), min_size=5, max_size=9), st.lists(st.integers(0, 4), max_size=10)
+)
 def test_common_subsequence_matches_its_recursive_definition(wanted, found):
     @cache
     def best(one, other):

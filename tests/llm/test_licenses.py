@@ -24,7 +24,7 @@ UNSEEN_NOTICES = {
     "Wir fahren mit dem Rad zum MIT und mit dem Bus zurück.": UNKNOWN,
     "Licensed under the Frobnitz Community License.": UNKNOWN,
 }
-STATED_IN_THE_DATA = {
+PHRASES_IN_USE = {
     "MIT License": "MIT",
     "Apache License": "Apache",
     "General Public": "GPL",
@@ -57,7 +57,7 @@ def test_the_report_finds_what_the_documents_state(spark, medium_dir):
     wrong = [
         doc_id
         for doc_id, text in sql_rows(medium_dir, "SELECT doc_id, text FROM documents")
-        if found[doc_id] != sorted(name for mark, name in STATED_IN_THE_DATA.items() if mark in text)
+        if found[doc_id] != sorted(name for mark, name in PHRASES_IN_USE.items() if mark in text)
     ]
     assert len(wrong) <= 1 and sum(map(bool, found.values())) > 20
 

@@ -96,13 +96,14 @@ def test_pairs_on_the_threshold_share_a_band_and_are_estimated_without_bias(size
         registers = sketches(own, other)
         bands = hyperminhash.band_keys(registers, hyperminhash.band_width(0.8))
         assert (bands[0] == bands[1]).any()
-        sizes = np.array([len(other)])
-        estimates.append(hyperminhash.estimate_jaccard(registers[0], registers[1:], len(own), sizes))
+        sizes = len(own), np.array([len(other)])
+        estimates.append(hyperminhash.estimate_jaccard(registers[0], registers[1:], *sizes))
     assert np.mean([estimate for estimate, _ in estimates]) == pytest.approx(0.8, abs=0.006)
 
 
 def test_the_correction_equals_the_collisions_of_disjoint_sets():
     registers = sketches(*np.random.default_rng(0).integers(0, 2**64, (400, 2000), np.uint64))
-    seen = [np.count_nonzero((one == other) & (one > 0)) for one, other in combinations(registers, 2)]
+    pairs = combinations(registers, 2)
+    seen = [np.count_nonzero((one == other) & (one > 0)) for one, other in pairs]
     expected = hyperminhash.expected_collisions(2000, np.array([2000]))[0]
     assert np.mean(seen) == pytest.approx(expected, rel=0.1)

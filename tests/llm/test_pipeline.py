@@ -20,7 +20,8 @@ def write_folder(spark, folder, rows, given):
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("offermill.llm.tables._BROADCAST_BYTES", -1)
-    rows = [(seed, prose(seed, 200)) for seed in range(60)] + [(at, junk(at)) for at in range(60, 80)]
+    rows = [(seed, prose(seed, 200)) for seed in range(60)]
+    rows += [(seed, junk(seed)) for seed in range(60, 80)]
     # The password is made up.
     rows += [(80, edited(prose(1, 200), 0, 1)), (81, f"{prose(81)}\n{ITEM}")]
     rows += [(82, f"{prose(82)} password=k3Yb0ard77 end."), *ODD_ROWS]

@@ -46,7 +46,7 @@ def test_the_report_rates_every_document(spark, small_dir):
 def test_hosts_and_paths_decide_doubtful_texts_and_sparse_sites_shrink(spark, classifier):
     sites = {"good.example/a/": prose, "bad.example/a/": junk}
     sites |= {"mixed.example/blog/": prose, "mixed.example/ads/": junk}
-    rows = [(None, make(seed), f"http://{site}") for site, make in sites.items() for seed in range(60)]
+    rows = [(None, make(at), f"http://{site}") for site, make in sites.items() for at in range(60)]
     rows += [(doc_id, DOUBTFUL, f"http://{site}page") for doc_id, site in enumerate(sites)]
     rows += [(4, prose(1), "http://bad.example/a/"), (5, DOUBTFUL, "no url")]
     rows += [(6, DOUBTFUL, "http://tiny.example/"), (None, junk(1), "http://tiny.example/")]

@@ -112,7 +112,7 @@ def test_endless_and_crowded_conversations_are_cut_into_bounded_records(spark):
 
 
 def test_logs_without_tool_columns_or_rows(spark):
-    plain = literal_table(spark, [say(1, 0, "hi")], SCHEMA).select("conv_id", "turn", "role", "text")
+    plain = literal_table(spark, [(1, 0, "user", "hi")], SCHEMA.partition(", call_id")[0])
     assert steps(format_conversations(plain, {}).collect()) == ["hi"]
     assert records(spark, []) == []
 
@@ -135,7 +135,11 @@ def test_schema_rules_at_any_depth(spark):
         '{"n":0.5,"mode":"1"}': ["$.n: type", "$.n: minimum", "$.mode: enum"],
         '{"n":"9","a.b":"yyy"}': ["$.n: type", "$.a.b: pattern", "$.a.b: maxLength"],
         '{"list":[],"more":null}': ["$.list: minItems", "$: additionalProperties"],
-        '{"list":[{},null,{"k":1}]}': ["$.list[].k: required", "$.list[]: type", "$.list[].*: type"],
+        '{"list":[{},null,{"k":1}]}': [
+            "$.list[].k: required",
+            "$.list[]: type",
+            "$.list[].*: type",
+        ],
         '{"a.b":null}': ["$.a.b: type"],
         "[1]": ["$: type"],
     }

@@ -40,7 +40,8 @@ def expected_records(rows):
     for page_id, _, html in rows:
         payload, original = (html or "").encode(), largest[html or ""]
         kind = ("response", None) if original == page_id else ("revisit", original)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def archive(spark, tmp_path_factory):
 
 def test_the_round_trip_report(spark, medium_dir):
     rows = sql_rows(medium_dir, "SELECT page_id, url, html FROM pages")
-    assert_same_rows(archive_round_trip(spark, medium_dir).drop("url"), list(expected_records(rows)))
+    records = archive_round_trip(spark, medium_dir).drop("url")
+    assert_same_rows(records, list(expected_records(rows)))
 
 
 def test_equal_payloads_are_stored_once(archive):
@@ -69,7 +71,7 @@ def test_selected_pages_come_back_exactly_even_without_their_response(archive):
     assert_same_rows(chosen, [page for page in PAGES if page[0] in (1, 10, 300)])
 
 
-def test_a_sequential_reader_finds_every_record_and_reference(archive):
+def test_a_sequential_reader_finds_every_record_and_what_revisits_point_to(archive):
     records = []
     for file in archive[0].glob("*.warc.gz"):
         rest = gzip.decompress(file.read_bytes())
