@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.llm.tables import lookup, stored_with_total
+from offermill.frames import record
+from offermill.llm.tables import stored, stored_with_total
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where(node != peer).select(
         F.greatest(node, peer).alias("node"), F.least(node, peer).alias("peer")
     )
-    edges, moved = stored_with_total(downward, "links", F.lit(1))
-    while moved:
-        parents = lookup(edges.groupBy("node").agg(F.min("peer").alias("parent")))
+    edges = stored(downward, "links")
+    ends = F.array(record(node=node, peer=peer), record(node=peer, peer=F.lit(None).cast("long")))
+    while True:
+        # A node is settled if its one link leads to a smaller node, or if all lead to larger ones.
+        nodes = edges.select(F.inline(ends)).groupBy("node")
+        figures = F.min("peer").alias("parent"), (F.count("*") > 1).alias("unsettled")
+        parents, unsettled = stored_with_total(
+            nodes.agg(*figures).where(parent.isNotNull()), "parents", F.col("unsettled")
+        )
+        parents = parents.drop("unsettled")
+        if not unsettled:
+            return parents.toDF("node", "peer")
         rewired = (
             edges.join(parents, "node")
             .join(parents.toDF("peer", "grandparent"), "peer", "left")
             .select(
                 F.when(peer == parent, node).otherwise(peer).alias("node"),
                 F.coalesce(F.when(peer == parent, F.col("grandparent")), parent).alias("peer"),
-                ((peer != parent) | F.col("grandparent").isNotNull()).alias("moved"),
             )
-            .groupBy("node", "peer")
-            .agg(F.bool_or("moved").alias("moved"))
         )
-        edges, moved = stored_with_total(rewired, "links", F.col("moved"))
-    return edges.select("node", "peer")
+        edges = stored(rewired.distinct(), "links")

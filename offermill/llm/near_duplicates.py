@@ -6,7 +6,8 @@
    cell: by band, then by the collision-corrected estimate, then exactly. It reports only links
    that join two groups, so a thousand near copies give a thousand links and not half a million.
 4. Where a bucket still spans several groups, its cells are compared with each other, except those
-   that already belong to one group. No bucket is capped, and none is gathered in one task.
+   that already belong to one group, and except the sets that have too many shingles of their own
+   to be linked with anything in it. No bucket is capped, and none is gathered in one task.
 """
 
 from collections.abc import Iterator
@@ -21,10 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.values import or_zero
 from offermill.llm import hyperminhash
 from offermill.llm.components import connected_components
 from offermill.llm.tables import (
     ROW_KEY_TYPE,
+    Batches,
     keyed_texts,
     lookup,
     map_batches,
@@ -59,6 +62,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def sets(self, texts: pa.Array) -> Ragged:
         """The sorted distinct shingles of each text."""
         ordered = map(np.sort, shingles(hashed_words(texts), self.shingle_words).rows())
@@ -118,23 +126,25 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     first_key = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     sets = stored(
         sketches.where(F.col("n_shingles") > 0)
-        .groupBy("fingerprint")
+        .groupBy("fingerprint", "n_shingles")
         .agg(first_key.alias("key"), F.first("registers").alias("registers"))
         .withColumn("node", F.monotonically_increasing_id()),
         "sets",
     )
     members = _shared_buckets(sets, similarity)
-    wanted = lookup(sets.join(_anchors(members), "node").select("key", "node", "anchor"))
+    wanted = lookup(sets.join(_anchors(members), "node").drop("fingerprint", "registers"))
     candidates = stored(
         texts.join(wanted, "key")
-        .groupBy("node", "anchor")
+        .groupBy("node", "anchor", "n_shingles")
         .agg(F.first("text").alias("text"))
         .withColumn("weight", F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))),
         "candidates",
     )
     groups = connected_components(_links_within_cells(candidates, similarity))
-    across = _links_across_cells(candidates, members, groups, similarity)
-    groups = connected_components(groups.union(across))
+    pending = _pending_members(candidates, members, groups, similarity)
+    if pending is not None:
+        across = _links_across_cells(candidates, pending, similarity)
+        groups = connected_components(groups.union(across))
 
     labelled = _with_group(sets.select("node", "fingerprint", "key"), groups)
     keepers = lookup(labelled.groupBy("group").agg(first_key.alias("keeper")))
@@ -147,7 +157,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``node`` and the bucket's smallest node, for the buckets of several sets."""
 
-    def to_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_bands(batches: Batches) -> Batches:
         for batch in batches:
             registers = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint16)
             keys = similarity.bands(registers.reshape(-1, hyperminhash.BUCKETS))
@@ -193,23 +203,58 @@ def _links_within_cells(candidates: DataFrame, similarity: Similarity) -> DataFr
     return _compare(tiles, similarity)
 
 
-def _links_across_cells(
+def _pending_members(
     candidates: DataFrame, members: DataFrame, groups: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Compare the cells that meet in a bucket whose sets are not yet all in one group.
+) -> DataFrame | None:
+    """The members that could still be linked with another group in their bucket; None if none.
 
-    A large group gets cells of its own, which are never paired with each other. The work thus
-    follows the sets that resemble a group without belonging to it, and not the group's square.
+    Texts that merely share a passage crowd into the same buckets. But a shingle that no other of
+    these sets has cannot be in common, and so each set has a ``slack``: how far its other shingles
+    exceed its half of what a link needs. A link needs two slacks that add up to 0 or more.
     """
-    nodes = _with_group(candidates.drop("text"), groups)
-    placed = members.join(nodes, "node")
+    placed = members.join(_with_group(candidates.drop("text"), groups), "node")
     unsettled = placed.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    pending, count = stored_with_total(
-        placed.join(lookup(unsettled.where("mixed")), "bucket"), "pending", F.lit(1)
+    mixed, count = stored_with_total(
+        placed.join(lookup(unsettled.where("mixed")), "bucket"), "mixed", F.lit(1)
     )
     if not count:
-        return groups.limit(0)
+        return None
+    texts = candidates.join(mixed.select("node").distinct(), "node").select("node", "text")
+    private = (
+        map_batches(texts, partial(_list_shingles, similarity), "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("sets"))
+        .where(F.col("sets") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    (part, whole), size = similarity.ratio, F.col("n_shingles")
+    shared = size - or_zero("private")
+    able = (
+        mixed.join(lookup(private), "node", "left")
+        .where(shared * whole >= size * part)
+        .withColumn("slack", shared * (whole + part) - 2 * part * size)
+    )
+    best = lookup(able.groupBy("bucket").agg(F.max(F.struct("slack", "group")).alias("best")))
+    slack, is_rival = F.col("slack"), F.col("group") != F.col("best.group")
+    hopeful = able.join(best, "bucket").where(slack + F.col("best.slack") >= 0)
+    rivals = lookup(hopeful.where(is_rival).groupBy("bucket").agg(F.max(slack).alias("rival")))
+    pending, count = stored_with_total(
+        hopeful.join(rivals, "bucket").where(is_rival | (slack + F.col("rival") >= 0)),
+        "pending",
+        F.lit(1),
+    )
+    return pending if count else None
+
 
+def _links_across_cells(
+    candidates: DataFrame, pending: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Pack the ``pending`` sets into new cells, and compare the cells that meet in a bucket.
+
+    A large group gets cells of its own, which are never paired with each other. The work thus
+    follows the sets that resemble a group without belonging to it, and not the group's square.
+    """
     sets = pending.select("node", "anchor", "group", "weight").distinct()
     weights = lookup(sets.groupBy("group").agg(F.sum("weight").alias("group_weight")))
     is_large = F.col("group_weight") * 2 > similarity.cell_bytes
@@ -225,7 +270,8 @@ def _links_across_cells(
             .alias("cell"),
         )
     )
-    tiles = _cell_pairs(pending.join(cells, "node").select("bucket", "cell", "owner").distinct())
+    by_cell = pending.join(cells, "node").groupBy("bucket", "cell", "owner")
+    tiles = _cell_pairs(by_cell.agg(F.max("slack").alias("slack")))
     seats = tiles.withColumn("cell", F.explode("tile"))
     return _compare(candidates.join(cells, "node").join(seats, "cell"), similarity)
 
@@ -241,8 +287,8 @@ def _cell_pairs(bucket_cells: DataFrame) -> DataFrame:
     return (
         cells.join(largest, "bucket")
         .where(foreign_to("largest"))
-        .join(cells.toDF("bucket", "other_cell", "other_owner"), "bucket")
-        .where(foreign_to("other_owner"))
+        .join(cells.toDF("bucket", "other_cell", "other_owner", "other_slack"), "bucket")
+        .where(foreign_to("other_owner") & (F.col("slack") + F.col("other_slack") >= 0))
         .select(F.sort_array(F.array_distinct(F.array("cell", "other_cell"))).alias("tile"))
         .distinct()
     )
@@ -259,9 +305,7 @@ def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _sketch_texts(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(similarity: Similarity, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         sets = similarity.sets(batch["text"])
         yield pa.record_batch(
@@ -274,9 +318,14 @@ def _sketch_texts(
         )
 
 
-def _link_tiles(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        sets = similarity.sets(batch["text"])
+        nodes = batch["node"].to_numpy()[sets.owners]
+        yield pa.record_batch({"node": nodes, "shingle": sets.values.view(np.int64)})
+
+
+def _link_tiles(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
         for part in sliced(batch, batch["weight"].to_numpy(), 2 * similarity.cell_bytes):
             entries = part["sets"].flatten()
@@ -298,7 +347,7 @@ class _Comparer:
 
     def __init__(self, texts: pa.Array, similarity: Similarity) -> None:
         sets = similarity.sets(texts)
-        self.threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+        self.similarity = similarity
         self.sizes = sets.lengths
         self.registers = hyperminhash.sketch(sets)
         self.bands = similarity.bands(self.registers)
@@ -335,7 +384,7 @@ class _Comparer:
         estimates, buckets = hyperminhash.estimate_jaccard(
             self.registers[own], self.registers[others], self.sizes[own], self.sizes[others]
         )
-        least = float(self.threshold)
+        least = self.similarity.threshold
         return estimates >= least - _STANDARD_ERRORS * np.sqrt(least * (1 - least) / buckets)
 
     def _are_similar(self, own: int, others: np.ndarray) -> np.ndarray:
@@ -344,4 +393,5 @@ class _Comparer:
         self.marks[self.shingles[own]] = False
         common = np.add.reduceat(hits, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
         union = self.sizes[own] + self.sizes[others] - common
-        return common * self.threshold.denominator >= union * self.threshold.numerator
+        part, whole = self.similarity.ratio
+        return common * whole >= union * part

@@ -22,7 +22,10 @@ ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _BROADCAST_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 32
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _SUPPLIED_APPLICATIONS: set[str] = set()
 
 type Batches = Iterator[pa.RecordBatch]
@@ -66,11 +69,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Compute ``table`` once into the shared checkpoint folder, where it outlives executors.
 
-    The shuffle files that led to it are released at once, since no later step can need them.
+    The shuffle files that led to it are released at once, since no later step can need them. Its
+    joins have their hot keys split even where that costs the next aggregation a shuffle.
     """
     spark = table.sparkSession
     path = scratch_path(spark, purpose)
-    changed = apply_defaults(spark, _FREE_SHUFFLE_FILES)
+    changed = apply_defaults(spark, _STEP_SETTINGS)
     try:
         table.write.parquet(path, compression="zstd")
     finally:

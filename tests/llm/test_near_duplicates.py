@@ -14,7 +14,7 @@ from offermill.llm.near_duplicates import Similarity, drop_near_duplicates, near
 from offermill.llm.queries import near_duplicate_report
 from offermill.llm.words import Ragged, offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, interrupt, sql_rows
 
 
 def shingle_set(text, size):
@@ -67,6 +67,20 @@ def test_odd_rows_chains_and_a_large_borderline_group_match_all_pairs(spark):
     assert_same_rows(found, groups_by_all_pairs(rows, 2))
 
 
+def test_texts_that_only_share_a_passage_are_never_compared_across_cells(spark, monkeypatch):
+    monkeypatch.setattr("offermill.llm.near_duplicates._links_across_cells", interrupt)
+    rows = [(seed, f"{prose(1000, 170)} {prose(seed, 30)}") for seed in range(400)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(cell_bytes=100_000))
+    assert found.where("kept").count() == len(rows)
+
+
+def test_copies_that_resemble_only_their_original_all_find_it(spark):
+    original = prose(1000, 170)
+    rows = [*((seed, f"{original} {prose(seed, 30)}") for seed in range(400)), (400, original)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(cell_bytes=100_000))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, len(rows))])
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 300)
     staying = [(1, edited(text, 0, 2)), (5, prose(2)), (6, None), (6, None), (7, ""), (None, "z")]
