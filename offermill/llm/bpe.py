@@ -26,7 +26,7 @@ from offermill.functions.values import named
 from offermill.llm.tables import ROW_KEY_TYPE, Batches, keyed_texts, map_batches, stored
 from offermill.llm.words import Ragged, offsets_of, places_within, sliced, utf8_bytes
 
-_TEXT_BYTES_AT_A_TIME = 8 << 20
+_TEXT_BYTES_AT_A_TIME = 4 << 20
 _CODE_BYTES_AT_A_TIME = 1 << 20
 _ENTRY_OVERHEAD_BYTES = 16
 _IDS_PER_ROW = 16
@@ -209,9 +209,18 @@ def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
         yield batch.append_column("codes", pa.array(codes, pa.binary()))
 
 
+def _rows_in(frequent: pa.Table, words: pa.Array) -> np.ndarray:
+    """Each word's row in ``frequent``, or one past the last, by hashing the smaller side."""
+    encoded = words.dictionary_encode()
+    found = pc.index_in(frequent["word"], encoded.dictionary).fill_null(-1).to_numpy()
+    rows = np.full(len(encoded.dictionary), len(frequent), np.int32)
+    rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return rows[encoded.indices.to_numpy()]
+
+
 def _list_gaps(frequent: pa.Table, batches: Batches) -> Batches:
     for batch, words, firsts in _words(batches):
-        rare = pc.indices_nonzero(pc.invert(pc.is_in(words, frequent["word"]))).to_numpy()
+        rare = np.flatnonzero(_rows_in(frequent, words) == len(frequent))
         counts = np.diff(np.searchsorted(rare, firsts))
         yield pa.record_batch(
             {
@@ -227,8 +236,7 @@ def _join_frequent(frequent: pa.Table, code_type: np.dtype, batches: Batches) ->
     codes = pa.concat_arrays([*frequent["codes"].chunks, gap])
     compressor = zstandard.ZstdCompressor(level=1)
     for batch, words, firsts in _words(batches):
-        rows = pc.index_in(words, frequent["word"]).fill_null(len(frequent))
-        by_word = utf8_bytes(codes.take(rows))
+        by_word = utf8_bytes(codes.take(_rows_in(frequent, words)))
         by_document = Ragged(by_word.values, by_word.offsets[firsts])
         packed = [compressor.compress(row) for row in by_document.rows()]
         yield pa.record_batch(

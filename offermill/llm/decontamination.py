@@ -24,6 +24,7 @@ from offermill.llm.tables import (
     bounded_sample,
     keyed_texts,
     map_batches,
+    release_free_memory,
     stored,
     stored_with_total,
     whole_text,
@@ -152,12 +153,11 @@ class _Searcher:
         """Whether ``text`` is free of leaks."""
 
         @F.arrow_udf("boolean")
-        def are_clean(texts: pa.Array) -> pa.Array:
-            verdicts: list[bool] = []
-            for batch in text_slices([pa.record_batch({"text": texts})]):
+        def are_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
                 leaking = {row for row, _ in self._search(batch["text"])}
-                verdicts += (row not in leaking for row in range(batch.num_rows))
-            return pa.array(verdicts, pa.bool_())
+                yield pa.array([row not in leaking for row in range(batch.num_rows)])
+            release_free_memory()
 
         return are_clean(text)
 

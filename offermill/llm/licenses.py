@@ -7,7 +7,7 @@ A long paragraph is read in overlapping windows, so a notice inside it is not dr
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from offermill.llm.license_texts import FAMILIES, GRANTS, LOOKALIKES, Family, templates
 from offermill.llm.logistic import fit_softmax, log_softmax
-from offermill.llm.tables import bounded_sample, map_batches, whole_text
+from offermill.llm.tables import Batches, bounded_sample, map_batches, whole_text
 from offermill.llm.words import (
     Passages,
     Ragged,
@@ -134,7 +134,7 @@ def scan_licenses(
     name. Both are `UNKNOWN` if there is none, as for a null or empty text.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         numbers = classifier.row_numbers()
         for batch in batches:
             for part in sliced(batch, batch["size"].to_numpy(), _SLICE_BYTES):

@@ -8,7 +8,6 @@ the prior that the classifier learned, so a doubtful text follows its neighbours
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +19,7 @@ from offermill.functions.values import clip
 from offermill.llm.logistic import fit_softmax
 from offermill.llm.tables import (
     ROW_KEY_TYPE,
+    Batches,
     bounded_sample,
     keyed_texts,
     lookup,
@@ -108,7 +108,7 @@ class TextClassifier:
         weights = np.array(slopes) / scale
         return cls(weights, float(10 * level - weights @ centre), float(good.mean()))
 
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(self, batches: Batches) -> Batches:
         """Replace the ``text`` of each row by its ``log_odds``."""
         for batch in text_slices(batches):
             log_odds = _features(batch["text"]) @ self.weights + self.intercept
@@ -219,7 +219,7 @@ def _priors(hosts: DataFrame) -> tuple[float, float, float]:
     return (totals.good + 1) / (totals.rows + 2), of_hosts, of_paths
 
 
-def _describe_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_examples(batches: Batches) -> Batches:
     for batch in text_slices(batches):
         features = [row.tobytes() for row in _features(batch["text"])]
         ids = batch["doc_id"].cast(pa.int64())

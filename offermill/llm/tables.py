@@ -1,8 +1,9 @@
 """DataFrame helpers that the corpus operators share: row keys, stored steps and safe lookups."""
 
+import ctypes
 import io
+import sys
 from collections.abc import Callable, Iterator
-from operator import add
 from pathlib import Path
 from uuid import uuid4
 from zipfile import ZipFile
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.functions.values import named
+from offermill.functions.values import named, row_bytes
 from offermill.session import apply_defaults
 from offermill.storage.files import Location
 from offermill.storage.scratch import application_folder, scratch_path
@@ -21,11 +22,13 @@ from offermill.storage.scratch import application_folder, scratch_path
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _BROADCAST_BYTES = 16 << 20
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 64
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_BLOCK_NUMBERS = 4096
 _SUPPLIED_APPLICATIONS: set[str] = set()
 
 type Batches = Iterator[pa.RecordBatch]
@@ -96,7 +99,7 @@ def lookup(table: DataFrame) -> DataFrame:
     It is stored and measured, and broadcast only if it is small. A larger one is shuffled straight
     from storage, which is the shape in which adaptive execution splits the other side's hot keys.
     """
-    width = sum(map(_value_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    width = row_bytes(table.schema) + _ROW_OVERHEAD_BYTES
     rows, size = stored_with_total(table, "lookup", width)
     return F.broadcast(rows) if size <= _BROADCAST_BYTES else rows
 
@@ -112,13 +115,17 @@ def bounded_sample(table: DataFrame, most_rows: int) -> DataFrame:
 def map_batches(
     table: DataFrame, function: Callable[[Batches], Batches], schema: T.StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with a function of this package, which executors need not have installed."""
+    """``mapInArrow`` with a function of this package, which executors need not have installed.
+
+    Unless the session has chosen a size for Arrow batches, it is given a small one: a batch of
+    texts is held several times over, and outside the executor's heap.
+    """
 
     def run_task(batches: Batches) -> Batches:
         yield from function(batches)
-        # Workers are reused, and an idle one should not sit on the memory of its last task.
-        pa.default_memory_pool().release_unused()
+        release_free_memory()
 
+    apply_defaults(table.sparkSession, _SMALL_BATCHES)
     _supply_package(table.sparkSession)
     return table.mapInArrow(run_task, schema)
 
@@ -126,19 +133,40 @@ def map_batches(
 def summed(
     table: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of the arrays that ``partial`` makes of each batch, added up a tree of tasks."""
+    """The sum of the arrays that ``partial`` makes of each batch.
+
+    Each task adds up its own. The totals are then cut into blocks, which other tasks add up.
+    """
 
     def per_task(batches: Batches) -> Batches:
-        total = None
+        total = np.ravel(sum(map(partial, batches), 0.0))
+        starts = range(0, len(total) if total.any() else 0, _BLOCK_NUMBERS)
+        yield _as_blocks({start: total[start : start + _BLOCK_NUMBERS] for start in starts})
+
+    def per_block(batches: Batches) -> Batches:
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            total = np.zeros(shape) if total is None else total
-            total += partial(batch)
-        if total is not None:
-            yield pa.record_batch({"total": [total.tobytes()]})
+            for start, numbers in zip(*batch.to_pydict().values(), strict=True):
+                totals[start] = totals.get(start, 0) + np.frombuffer(numbers)
+        yield _as_blocks(totals)
+
+    blocks = map_batches(table, per_task, "start long, numbers binary").repartition("start")
+    total = np.zeros(shape)
+    for start, numbers in map_batches(blocks, per_block, blocks.schema).collect():
+        total.ravel()[start : start + _BLOCK_NUMBERS] = np.frombuffer(numbers)
+    return total
 
-    totals = map_batches(table, per_task, "total binary").rdd
-    total = totals.map(lambda row: np.frombuffer(row.total)).treeAggregate(0.0, add, add, depth=3)
-    return (np.zeros(shape).ravel() + total).reshape(shape)
+
+def _as_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    numbers = pa.array([block.astype(float).tobytes() for block in blocks.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(blocks), pa.int64()), "numbers": numbers})
+
+
+def release_free_memory() -> None:
+    """Workers are reused, and an idle one should not sit on the memory of its largest task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _supply_package(spark: SparkSession) -> None:
@@ -154,11 +182,3 @@ def _supply_package(spark: SparkSession) -> None:
     Location(spark, path).write_bytes(content.getvalue())
     context.addPyFile(path)
     _SUPPLIED_APPLICATIONS.add(context.applicationId)
-
-
-def _value_bytes(field: T.StructField) -> Column:
-    if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
-        return F.lit(8)
-    value = named(field.name)
-    content = value if isinstance(field.dataType, T.BinaryType) else value.cast("string")
-    return 8 + F.coalesce(F.octet_length(content).cast("bigint"), F.lit(0))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offermill.frames import shuffle_partitions
-from offermill.llm.tables import lookup, map_batches
+from offermill.llm.tables import Batches, lookup, map_batches
 from offermill.storage.files import OwnFolder
 
 _ENTRY = [
@@ -136,9 +136,7 @@ def coalesce_ranges(entries: Iterable[Fields], gap_bytes: int) -> Iterator[list[
         yield run
 
 
-def _write_files(
-    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_files(folder: str, date: str, file_bytes: int, batches: Batches) -> Batches:
     def entries() -> Iterator[Fields]:
         system, root = _file_system(folder)
         pages = _rows(batches)
@@ -157,9 +155,7 @@ def _write_files(
         yield pa.RecordBatch.from_pylist(list(rows), _INDEX)
 
 
-def _read_ranges(
-    folder: str, gap_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_ranges(folder: str, gap_bytes: int, batches: Batches) -> Batches:
     system, root = _file_system(folder)
     for name, entries in groupby(_rows(batches), itemgetter("file")):
         with system.open_input_file(f"{root}/{name}") as archive:
@@ -170,7 +166,7 @@ def _read_ranges(
                 yield pa.RecordBatch.from_pylist(list(map(_parse_record, members)), _RECORDS)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+def _rows(batches: Batches) -> Iterator[Fields]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
             yield from batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
