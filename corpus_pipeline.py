@@ -44,7 +44,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens`` and a digest of what the ids decode to."""
     vocabulary = word_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).withColumn("token_ids", F.col("ids"))
+    # With the ids stored in between, a task needs one Python worker at a time and not two.
+    encoded = stored(bpe.encode(docs, vocabulary), "ids").withColumn("token_ids", F.col("ids"))
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "token_ids",
