@@ -28,6 +28,8 @@ TUNING_DEFAULTS = {
     # Logs compress to a few bytes per row and cost CPU to parse: small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # A few months of day folders are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
