@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.columns import (
+    DAY,
     EVENT_KEY,
     EVENT_SCHEMA,
     FEATURE_SCHEMA,
@@ -19,7 +20,7 @@ from offermill.columns import (
 from offermill.frames import cached, rank_within, union_all, where_known
 from offermill.functions.times import week_start
 from offermill.logs import EventLogs
-from offermill.operators.activity import MEASURE_SCHEMA, measures
+from offermill.operators.activity import MEASURE_SCHEMA, daily_activity, measures, summed
 from offermill.operators.history import attach_features
 from offermill.operators.skew import lookup_join, narrow_to_batch
 from offermill.storage.tables import AppendTable, VersionedTable
@@ -33,11 +34,12 @@ _BATCH = "batch_id"
 class LiveHistory(StreamJob):
     """Keeps each pair's measures over the ``days`` up to its own latest event, from stacked logs.
 
-    A window that slides by the microsecond needs the events themselves. They are kept in a table
-    by week and not in per-key state, which a busy pair would outgrow. Both tables are also divided
-    into ``buckets`` of pairs, whose number must stay the same for a folder. A batch recomputes only
-    its own pairs, from their buckets of the weeks that their windows reach. It upserts them by
-    appending rows that supersede the pairs' earlier ones, so nothing is rewritten for it.
+    A window is added up from daily totals. Only its first day, which it cuts at a microsecond,
+    needs the events themselves. Both are kept in tables and not in per-key state, which a busy pair
+    would outgrow. All tables are divided into ``buckets`` of pairs, whose number must stay the same
+    for a folder. A batch recomputes only its own pairs, from their buckets of the days that their
+    windows reach. It upserts them by appending rows that supersede the pairs' earlier ones, so
+    nothing is rewritten for it.
     """
 
     def __init__(
@@ -46,9 +48,12 @@ class LiveHistory(StreamJob):
         super().__init__(spark, folder)
         self._days = days
         schema = f"{PAIR_SCHEMA}, {_LAST} timestamp_ntz, {MEASURE_SCHEMA}, {_BATCH} bigint"
+        totals = f"{DAY} date, {PAIR_SCHEMA}, {MEASURE_SCHEMA}"
         bucket = pair_bucket(buckets)
-        weekly_bucket = F.concat_ws("_", week_start(TIME), bucket)
-        self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, weekly_bucket)
+        daily_bucket = F.concat_ws("_", F.to_date(TIME), bucket)
+        weekly_bucket = F.concat_ws("_", week_start(DAY), bucket)
+        self.events = VersionedTable(spark, f"{folder}/events", STACKED_SCHEMA, daily_bucket)
+        self.totals = VersionedTable(spark, f"{folder}/totals", totals, weekly_bucket, _added_up)
         self.features = VersionedTable(spark, f"{folder}/features", schema, bucket, _latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,6 +63,7 @@ class LiveHistory(StreamJob):
         if self.features.has_applied(batch_id):
             return
         self.events.commit(batch, batch_id)
+        self.totals.commit(daily_activity(batch), batch_id)
         with cached(self._window_ends(batch)) as ends:
             changed = self._measures(ends).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
             self.features.commit(changed, batch_id)
@@ -79,16 +85,32 @@ class LiveHistory(StreamJob):
         )
 
     def _measures(self, ends: DataFrame) -> DataFrame:
+        """The measures of each window: its first day's events plus the totals of its others."""
+        start = F.col(_LAST) - F.lit(timedelta(days=self._days))
         days_back = [*range(0, self._days, 7), self._days]
         reach = F.explode(F.array(*(F.date_sub(F.to_date(_LAST), days) for days in days_back)))
-        weeks = self.events.partitions_of(ends.withColumn(TIME, reach))
-        events = narrow_to_batch(self.events.read(weeks), ends, PAIR)
-        return (
+
+        def stored(table: VersionedTable, wanted: DataFrame) -> DataFrame:
+            return narrow_to_batch(table.read(table.partitions_of(wanted)), ends, PAIR)
+
+        events = stored(self.events, ends.withColumn(TIME, start))
+        first_day = (
             lookup_join(events, ends, PAIR, keep_unmatched=False)
-            .where(F.col(TIME) >= F.col(_LAST) - F.lit(timedelta(days=self._days)))
-            .groupBy(*PAIR)
-            .agg(F.max(_LAST).alias(_LAST), *measures())
+            .where((F.col(TIME) >= start) & (F.to_date(TIME) == F.to_date(start)))
+            .groupBy(*PAIR, _LAST)
+            .agg(*measures())
         )
+        other_days = (
+            stored(self.totals, ends.withColumn(DAY, reach))
+            .join(ends, list(PAIR))
+            .where(F.col(DAY) > F.to_date(start))
+        )
+        return union_all([first_day, other_days]).groupBy(*PAIR, _LAST).agg(*summed())
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    """One row per day and pair, from those that its batches left."""
+    return totals.groupBy(DAY, *PAIR).agg(*summed())
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -173,6 +173,30 @@ def test_live_history_slides_its_window_and_sheds_superseded_rows(spark, tmp_pat
     assert job.features.read().count() == 2
 
 
+def test_live_history_reads_the_events_of_a_window_s_first_day_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("offermill.storage.tables.MOST_FOLDERS", 2)
+    job = LiveHistory(spark, str(tmp_path))
+    batches = [
+        ["01-01 23:00", "01-02 11:59:59.999999", "01-02 12:00", "01-03", "01-10"],
+        ["01-03", "01-03 08:00"],
+        ["01-23 12:00"],
+    ]
+    read, counts = job.events.read, []
+
+    def counted_read(partitions):
+        counts.append(read(partitions).count())
+        return read(partitions)
+
+    job.events.read = counted_read
+    for batch_id, times in enumerate(batches):
+        pays = [("pays", "u", "a", at(time), 1.5) for time in times]
+        job.process(literal_table(spark, pays, STACKED_SCHEMA), batch_id)
+    assert_same_rows(job.read(), [("u", "a", at("01-23 12:00"), 0, 0, 6, 9.0)])
+    # The last batch compacts the three events of January 3, then reads the two of January 2.
+    assert counts == [0, 0, 3, 2]
+    assert job.totals.read().count() == 5
+
+
 @pytest.mark.parametrize("job_class", [LiveClickLabels, LiveHistory, ClickModelUpdater])
 def test_replaying_a_finished_batch_changes_nothing(spark, tmp_path, job_class):
     events = [(name, "u", "a", at("01-01"), None) for name in ("taps", "prints")]
