@@ -1,15 +1,18 @@
-"""Writing pages as WARC 1.1 archives with an index, and reading chosen records by byte range.
+"""Writing and indexing WARC archives, and reading chosen records by byte range.
 
 Each record is a gzip member of its own, so its offset and length are enough to fetch it. The
-index is a Parquet table: select from it, and only the ranges of those records are read.
+index is a Parquet table: select from it, and only the ranges of those records are read. Archives
+written here get theirs as they are written, and those of a crawler from one pass by `index_warc`.
 """
 
 import base64
 import gzip
 import hashlib
+import re
 import string
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
@@ -42,6 +45,8 @@ _RECORDS = pa.schema([*_ENTRY, ("payload", pa.binary())])
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _ROWS_AT_A_TIME = 256
+_SCAN_BYTES = 16 << 10
+_BUFFER_BYTES = 1 << 20
 
 type Fields = dict[str, Any]
 
@@ -73,12 +78,20 @@ def write_warc(
         .where(F.col("pages") > 1)
     )
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    index = digested.join(lookup(repeated.drop("pages")), "sha1", "left").transform(
-        map_batches,
-        partial(_write_files, folder, date, file_bytes), from_arrow_schema(_INDEX)
-    )
-    index.write.parquet(f"{folder}/index")
-    return read_index(spark, folder)
+    marked = digested.join(lookup(repeated.drop("pages")), "sha1", "left")
+    return _write_index(marked, partial(_write_files, folder, date, file_bytes), f"{folder}/index")
+
+
+def index_warc(spark: SparkSession, folder: str, index_path: str) -> DataFrame:
+    """Index the ``*.warc.gz`` files in ``folder``; store the index at a new path and return it.
+
+    Every record that has a target URL gets a row, with a null ``page_id`` unless it was written
+    by `write_warc`. A task streams through its files and holds one record at a time. A file that
+    is cut short, damaged or not compressed record by record fails the job.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("file"))
+    return _write_index(names, partial(_scan_files, folder), index_path)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +106,7 @@ def read_records(
 
     Files are dealt to tasks in stretches of ``range_bytes``. Within one, records that lie at most
     ``gap_bytes`` apart are fetched by a single read. A record that fails its digest fails the job.
+    Payloads come as they were archived: no HTTP transfer or content encoding is undone.
     """
     in_file_order = (
         selected.select("file", "offset", "length")
@@ -104,19 +118,20 @@ def read_records(
     return map_batches(in_file_order, fetch, from_arrow_schema(_RECORDS))
 
 
-def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+def read_pages(selected: DataFrame, folder: str, index: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of the ``selected`` index rows, with revisits resolved.
 
-    Each payload is fetched once, whether or not its response record was selected.
+    Each payload is fetched once, whether or not its response record was selected. It is looked up
+    in ``index``, by default the folder's own; ``html`` is null where no response has it.
     """
+    index = read_index(selected.sparkSession, folder) if index is None else index
     responses = (
-        read_index(selected.sparkSession, folder)
-        .where(F.col("record_type") == "response")
+        index.where(F.col("record_type") == "response")
         .join(lookup(selected.select("payload_digest").distinct()), "payload_digest")
         .dropDuplicates(["payload_digest"])
     )
     payloads = read_records(responses, folder).select("payload_digest", "payload")
-    return selected.join(payloads, "payload_digest").select(
+    return selected.join(payloads, "payload_digest", "left").select(
         "page_id", "url", F.col("payload").cast("string").alias("html")
     )
 
@@ -136,23 +151,62 @@ def coalesce_ranges(entries: Iterable[Fields], gap_bytes: int) -> Iterator[list[
         yield run
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Batches) -> Batches:
-    def entries() -> Iterator[Fields]:
-        system, root = _file_system(folder)
-        pages = _rows(batches)
-        for first in pages:
-            name, offset = f"pages-{uuid.uuid4().hex}.warc.gz", 0
-            with system.open_output_stream(f"{root}/{name}", None, 1 << 20) as archive:
-                offset += archive.write(_info_record(name, date))
-                for page in chain([first], pages):
-                    entry, member = _page_record(page, date)
-                    yield entry | {"file": name, "offset": offset, "length": len(member)}
-                    offset += archive.write(member)
-                    if offset >= file_bytes:
-                        break
+def _write_index(
+    table: DataFrame, entries: Callable[[Iterator[Fields]], Iterator[Fields]], path: str
+) -> DataFrame:
+    """Store the index ``entries`` that each task makes of its rows, and return them as stored."""
+
+    def in_batches(batches: Batches) -> Batches:
+        for rows in batched(entries(_rows(batches)), _ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_pylist(list(rows), _INDEX)
 
-    for rows in batched(entries(), _ROWS_AT_A_TIME):
-        yield pa.RecordBatch.from_pylist(list(rows), _INDEX)
+    index = map_batches(table, in_batches, from_arrow_schema(_INDEX))
+    index.write.parquet(path)
+    return table.sparkSession.read.schema(index.schema).parquet(path)
+
+
+def _write_files(
+    folder: str, date: str, file_bytes: int, pages: Iterator[Fields]
+) -> Iterator[Fields]:
+    system, root = _file_system(folder)
+    for first in pages:
+        name, offset = f"pages-{uuid.uuid4().hex}.warc.gz", 0
+        with system.open_output_stream(f"{root}/{name}", None, _BUFFER_BYTES) as archive:
+            offset += archive.write(_info_record(name, date))
+            for page in chain([first], pages):
+                entry, member = _page_record(page, date)
+                yield entry | {"file": name, "offset": offset, "length": len(member)}
+                offset += archive.write(member)
+                if offset >= file_bytes:
+                    break
+
+
+def _scan_files(folder: str, files: Iterator[Fields]) -> Iterator[Fields]:
+    system, root = _file_system(folder)
+    for file in files:
+        with system.open_input_stream(f"{root}/{file['file']}", None, _BUFFER_BYTES) as archive:
+            offset = 0
+            for length, content in _gzip_members(archive):
+                entry = _parse_record(content)
+                del entry["payload"]
+                if entry["url"] is not None:
+                    yield entry | file | {"offset": offset, "length": length}
+                offset += length
+
+
+def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+    """The compressed length and the content of one gzip member after another."""
+    unread = b""
+    while unread := unread or stream.read(_SCAN_BYTES):
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        length, parts = len(unread), [inflater.decompress(unread)]
+        while not inflater.eof:
+            if not (more := stream.read(_SCAN_BYTES)):
+                raise ValueError("the archive ends inside a record")
+            length += len(more)
+            parts.append(inflater.decompress(more))
+        unread = inflater.unused_data
+        yield length - len(unread), b"".join(parts)
 
 
 def _read_ranges(folder: str, gap_bytes: int, batches: Batches) -> Batches:
@@ -163,7 +217,8 @@ def _read_ranges(folder: str, gap_bytes: int, batches: Batches) -> Batches:
                 start, stop = run[0]["offset"], run[-1]["offset"] + run[-1]["length"]
                 data = memoryview(archive.read_at(stop - start, start))
                 members = (data[entry["offset"] - start :][: entry["length"]] for entry in run)
-                yield pa.RecordBatch.from_pylist(list(map(_parse_record, members)), _RECORDS)
+                records = [_parse_record(gzip.decompress(member)) for member in members]
+                yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
 def _rows(batches: Batches) -> Iterator[Fields]:
@@ -225,27 +280,50 @@ def _page_record(page: Fields, date: str) -> tuple[Fields, bytes]:
     return entry, _member(fields, head)
 
 
-def _parse_record(member: memoryview) -> Fields:
-    fields, rest = _split_head(gzip.decompress(member))
-    block = rest[: int(fields["Content-Length"])]
-    http, payload = _split_head(block)
-    is_response = fields["WARC-Type"] == "response"
-    if fields["WARC-Block-Digest"] != _digest(block) or (
-        is_response and fields["WARC-Payload-Digest"] != _digest(payload)
+def _parse_record(content: bytes) -> Fields:
+    fields, rest = _split_head(content)
+    size, name = int(fields["content-length"]), fields["warc-record-id"]
+    block, is_revisit = rest[:size], fields["warc-type"] == "revisit"
+    if len(block) < size or rest[size:].strip():
+        raise ValueError(f"record {name} does not fill a gzip member of its own")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(block) if is_http else ({}, block)
+    digest = fields.get("warc-payload-digest")
+    # Crawlers disagree on whether the digest of a chunked payload covers the chunk marks.
+    is_comparable = not is_revisit and "transfer-encoding" not in http
+    if _differs(fields.get("warc-block-digest"), block) or (
+        is_comparable and _differs(digest, payload)
     ):
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
+        raise ValueError(f"record {name} does not match its digest")
+    digest = digest if digest or is_revisit else _digest(payload)
+    url = fields.get("warc-target-uri")
     return {
-        "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": refers_to and int(refers_to),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(http["Content-Length"]),
-        "payload": payload if is_response else None,
+        "page_id": _number(fields, "page-id"),
+        # Some writers of WARC 1.0 put the URL in angle brackets.
+        "url": url and (url.strip("<>") if content.startswith(b"WARC/1.0") else url),
+        "record_type": fields["warc-type"],
+        "refers_to": _number(fields, "refers-to-page-id"),
+        "payload_digest": digest and digest.partition(":")[2],
+        "payload_bytes": _number(http, "content-length") if is_revisit else len(payload),
+        "payload": None if is_revisit else payload,
     }
 
 
+def _number(fields: Fields, name: str) -> int | None:
+    value = fields.get(name, "")
+    return int(value) if re.fullmatch("-?[0-9]+", value) else None
+
+
+def _differs(stated: str | None, content: bytes) -> bool:
+    """Whether a digest ``algorithm:value``, in base32 or hex, is known not to fit ``content``."""
+    algorithm, _, value = (stated or "").lower().partition(":")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    actual = hashlib.new(algorithm, content).digest()
+    spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") not in spellings
+
+
 def _member(fields: Fields, block: bytes) -> bytes:
     fields = fields | {"WARC-Block-Digest": _digest(block), "Content-Length": len(block)}
     return gzip.compress(_head("WARC/1.1", fields) + block + _BLANK_LINE, compresslevel=3, mtime=0)
@@ -257,8 +335,10 @@ def _head(first_line: str, fields: Fields) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[Fields, bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    """The fields of a WARC or HTTP message under lower-case names, and its body."""
+    head, *body = re.split(rb"\n\r?\n", message, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(body)
 
 
 def _digest(content: bytes) -> str:

@@ -109,3 +109,60 @@ def test_a_damaged_record_fails_the_read_and_a_folder_is_never_reused(spark, tmp
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     folder = str(tmp_path / "archive")
     assert warc.read_pages(warc.write_warc(pages(spark, []), folder), folder).collect() == []
+
+
+def crawled_records():
+    """A made-up crawl in the manner of other programs, as uncompressed WARC 1.0 records."""
+
+    def record(kind, block, *fields):
+        lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Record-ID: <urn:test:{len(block)}>"]
+        head = "\r\n".join([*lines, *fields, f"content-length: {len(block)}"])
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    def http(kind, name, block, *fields):
+        url = f"WARC-Target-URI: <http://{name}.example/>"
+        return record(kind, block, url, "Content-Type: application/http", *fields)
+
+    digest = f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'first').hexdigest()}"
+    return [
+        record("warcinfo", b"software: made up"),
+        http("request", "a", b"GET / HTTP/1.1\r\n\r\n"),
+        http("response", "a", b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\nfirst", digest),
+        http("response", "b", b"HTTP/1.0 200 OK\n\n" + prose(1, 50_000).encode()),
+        http("revisit", "c", b"", digest),
+        http("revisit", "d", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Payload-Digest: sha1:ELSEWHERE"),
+    ]
+
+
+def test_a_scan_rebuilds_the_index_that_was_written(spark, archive, tmp_path):
+    folder, index = archive
+    rebuilt = warc.index_warc(spark, str(folder), str(tmp_path / "index"))
+    assert_same_rows(rebuilt.drop("url"), index.drop("url").collect())
+
+
+def test_a_crawler_s_archive_is_indexed_and_read(spark, tmp_path):
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawled_records())))
+    index = warc.index_warc(spark, str(tmp_path), str(tmp_path / "offsets"))
+    assert_same_rows(
+        warc.read_pages(index.where("record_type != 'request'"), str(tmp_path), index),
+        [
+            (None, "http://a.example/", "first"),
+            (None, "http://b.example/", prose(1, 50_000)),
+            (None, "http://c.example/", "first"),
+            (None, "http://d.example/", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("complaint", ["ends inside", "member of its own", "match its digest"])
+def test_a_broken_archive_is_not_indexed(spark, tmp_path, complaint):
+    records = crawled_records()
+    # Made-up damage: a cut file, one compressed as a whole, and an altered payload.
+    broken = {
+        "ends inside": gzip.compress(records[2])[:-5],
+        "member of its own": gzip.compress(b"".join(records)),
+        "match its digest": gzip.compress(records[2].replace(b"first", b"other")),
+    }
+    (tmp_path / "broken.warc.gz").write_bytes(broken[complaint])
+    with pytest.raises(PythonException, match=complaint):
+        warc.index_warc(spark, str(tmp_path), str(tmp_path / "offsets"))
