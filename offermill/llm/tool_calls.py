@@ -133,7 +133,9 @@ def _dependency_order(calls: DataFrame, links: DataFrame) -> DataFrame:
 
     Every call starts at its logged turn and is pushed one level behind the latest call it needs,
     until nothing moves. A log that is already in order thus takes a single step, however long its
-    chains. A call remembers which calls pushed it, and one that pushes itself is on a cycle.
+    chains. A call remembers the chain of calls that pushed it, and lies on or behind a cycle if
+    that repeats a call. It also follows the head of that chain directly, so the chain doubles per
+    step, and one that was logged backwards takes steps by the logarithm of its length.
     """
     made = links.where(F.col("calls").isNotNull()).select("call", "call_turn")
     wanted = calls.select("call", F.explode(F.array_compact("depends_on")).alias("id")).select(
@@ -161,17 +163,25 @@ def _dependency_order(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
     states, moved = stored_with_total(start, "call-order", F.col("moved"))
     state, push = F.col("state"), F.col("push")
-    pushers = F.array_append(state["pushers"], F.col("needs.call_id"))
+    pushers = F.concat(state["pushers"], "chain")
+    with_call = F.array_append(pushers, F.col("call.call_id"))
     behind = record(
-        cyclic=state["cyclic"] | F.array_contains(pushers, F.col("call.call_id")),
-        due=record(turn=state["due"]["turn"], level=state["due"]["level"] + 1),
+        cyclic=state["cyclic"] | (F.size(F.array_distinct(with_call)) < F.size(with_call)),
+        due=record(turn=state["due"]["turn"], level=F.size(pushers)),
         pushers=pushers,
     )
     is_stronger = push["cyclic"] | (push["due"] > state["due"])
     gives_way = push.isNotNull() & ~state["cyclic"] & is_stronger
+    direct = edges.select("call", F.array("needs.call_id").alias("chain"))
     while moved:
-        front = states.where("moved").select(F.col("call").alias("needs"), "state")
-        pushes = edges.join(front, "needs").groupBy("call").agg(F.max(behind).alias("push"))
+        delayed = states.where(state["due"]["level"] > 0)
+        shortcuts = delayed.select("call", state["pushers"].alias("chain"))
+        pushes = (
+            _with_head_state(direct, states.where("moved"))
+            .union(_with_head_state(shortcuts.where(F.size("chain") > 1), delayed))
+            .groupBy("call")
+            .agg(F.max(behind).alias("push"))
+        )
         pushed = states.join(pushes, "call", "left").select(
             "call",
             "dangling",
@@ -184,6 +194,13 @@ def _dependency_order(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _with_head_state(chains: DataFrame, states: DataFrame) -> DataFrame:
+    """Each ``call`` and ``chain`` with the ``state`` of the chain's first call, if it has one."""
+    head = record(conv_id=F.col("call.conv_id"), call_id=F.get("chain", 0))
+    heads = states.select(F.col("call").alias("head"), "state")
+    return chains.withColumn("head", head).join(heads, "head")
+
+
 def _message_json() -> Column:
     """Arguments that are no JSON object are kept as the string that was logged."""
     call = record(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from offermill.frames import literal_table
 from offermill.llm.json_schema import violations
-from offermill.llm.tool_calls import format_conversations
+from offermill.llm.tables import stored_with_total
+from offermill.llm.tool_calls import format_conversations, link_tool_calls
 from tests.llm.corpus import assert_runs_in_the_jvm
 
 SCHEMA = (
@@ -81,6 +82,36 @@ def test_every_call_follows_what_it_needs_in_a_random_graph(spark):
         assert all(order.index(f"<{other}") < order.index(f">{name}") for other in needed)
 
 
+def due_places(turns, needs):
+    """The turn and level of each call that no cycle leads to, by taking away ready calls."""
+    due = {}
+    while ready := [name for name in needs.keys() - due.keys() if due.keys() >= set(needs[name])]:
+        for name in ready:
+            pushes = [(due[other][0], due[other][1] + 1) for other in needs[name]]
+            due[name] = max([(turns[name], 0), *pushes])
+    return due
+
+
+def test_backward_chains_and_tangles_are_ordered_in_few_steps(spark, monkeypatch):
+    rng, stored_steps = random.Random(5), []
+    needs = {f"chain{at}": [f"chain{at - 1}"] if at else [] for at in range(200)}
+    needs |= {f"ring{at}": [f"ring{(at - 1) % 50}"] for at in range(50)}
+    needs |= {f"net{at}": [f"net{rng.randrange(90)}" for _ in range(at % 3)] for at in range(90)}
+    needs["behind"] = ["ring7", "chain3"]
+    turns = {name: rng.randrange(5) for name in needs} | {f"chain{at}": -at for at in range(200)}
+
+    def counted(*arguments):
+        stored_steps.append(arguments)
+        return stored_with_total(*arguments)
+
+    monkeypatch.setattr("offermill.llm.tool_calls.stored_with_total", counted)
+    rows = [call(1, turns[name], name, *needs[name]) for name in needs]
+    linked = link_tool_calls(literal_table(spark, rows, SCHEMA), TOOLS).collect()
+    places = [row.place for row in linked if "cyclic_dependency" not in row.problems]
+    assert {one.call_id: (one.turn, one.level) for one in places} == due_places(turns, needs)
+    assert len(linked) == len(rows) and len(stored_steps) < 20
+
+
 def test_each_flaw_is_named_and_no_message_is_lost(spark):
     cases = [
         ([call(0, 0, "a")], ["no_result"]),
