@@ -6,6 +6,7 @@ For files that may hold damaged lines, use `offermill.sources.ingest`.
 import csv
 import logging
 import re
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,6 +26,15 @@ from offermill.functions.json_text import (
     json_object,
     member_as_json,
 )
+from offermill.functions.plain_json import (
+    has_value,
+    is_plain_field,
+    is_plain_record,
+    plain_map,
+    plain_members,
+    plain_value,
+)
+from offermill.functions.values import all_of
 from offermill.logs import OFFER_ENTRY, EventLogs, MissingColumnError, source_column
 from offermill.session import for_each
 from offermill.storage.files import Location
@@ -39,6 +49,8 @@ _EXTRA_TYPES = {LANDED: "date"}
 # An undeclared field of one of these names would be taken for a canonical column.
 _RESERVED_NAMES = {*DATASET_TYPES, AMOUNT, DAY, OFFER_ENTRY}
 _MOST_FIELDS = 10_000
+_MOST_USUAL_FIELDS = 32
+_FIRST_RECORDS = 1000
 
 
 class MalformedRecordError(ValueError):
@@ -133,8 +145,12 @@ def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
     Any other field, however rare, follows as text. A first pass finds those, and makes sure that
     each line is blank or exactly one object: Spark's reader would ignore what follows the first.
+
+    In both passes, a plain record of the usual fields is read by one pattern, and all other lines
+    by the parser. Which fields are usual affects only the speed.
     """
-    present = _json_fields(spark, path)
+    usual = _usual_fields(spark, path, types)
+    present = _json_fields(spark, path, usual)
     if present is not None and (absent := [name for name in types if name not in present]):
         raise MissingColumnError(f"no record of {path} has the fields {absent}")
     read_as = {name: "string" if kind == _TEXT_MAP else kind for name, kind in types.items()}
@@ -150,9 +166,14 @@ def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) ->
         values[name] = as_written.otherwise(values[name])
     if PAYLOAD in values:
         values[PAYLOAD] = member_as_json(line, PAYLOAD, values[PAYLOAD])
+    kinds = {name: kind for name, kind in usual.items() if name in read_as}
+    is_plain = F.col("is_plain")
+    for place, name in enumerate(kinds, 1):
+        values[name] = F.when(is_plain, F.col(f"plain_{place}")).otherwise(values[name])
+    parsed = F.from_json(line, _ddl(read_as), {"mode": "FAILFAST"})
     events = (
-        _filled_lines(spark, path)
-        .withColumn("fields", F.from_json(line, _ddl(read_as), {"mode": "FAILFAST"}))
+        _with_plain_values(_filled_lines(spark, path), kinds)
+        .withColumn("fields", F.when(~is_plain, parsed))
         .select(*(value.alias(name) for name, value in values.items()))
     )
     return _with_declared_payload(events, types)
@@ -239,15 +260,50 @@ def _csv_file_groups(
 
 
 def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    line = F.col("value")
+    return spark.read.text(path).where(line.startswith("{") | line.rlike(r"\S"))
+
+
+def _usual_fields(spark: SparkSession, path: str, types: Mapping[str, str]) -> dict[str, str]:
+    """The commonest fields of the first records that a pattern can read, with their kinds."""
+    names = F.slice(F.json_object_keys("value"), 1, _MOST_USUAL_FIELDS)
+    first = _filled_lines(spark, path).select(names).take(_FIRST_RECORDS)
+    counts = Counter(name for (fields,) in first for name in fields or ())
+    declared = {**_EXTRA_TYPES, **types}
+    kinds = {
+        name: declared.get(name, "string") for name, _ in counts.most_common(_MOST_USUAL_FIELDS)
+    }
+    if kinds.get(PAYLOAD) in ("string", _TEXT_MAP):
+        kinds[PAYLOAD] = "object"
+    return {name: kind for name, kind in kinds.items() if is_plain_field(name, kind)}
+
+
+def _with_plain_values(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Add ``plain_1``, ``plain_2`` and so on for the fields ``kinds``, valid where ``is_plain``."""
+    members, places = F.col("members"), list(enumerate(kinds.values(), 1))
+    times_exist = all_of(
+        F.col(f"plain_{place}").isNotNull() | ~has_value(F.get(members, place))
+        for place, kind in places
+        if kind not in ("string", "object")
+    )
+    values = {f"plain_{place}": plain_value(F.get(members, place), kind) for place, kind in places}
+    return (
+        lines.withColumn("members", plain_members(F.col("value"), kinds))
+        .select("*", *(value.alias(name) for name, value in values.items()))
+        .withColumn("is_plain", (F.size(members) > 1) & times_exist)
+    )
+
 
+def _json_fields(spark: SparkSession, path: str, usual: Mapping[str, str]) -> set[str] | None:
+    """The names of all fields of the records under ``path``; None if there is no record.
 
-def _json_fields(spark: SparkSession, path: str) -> set[str] | None:
-    """The names of all fields of the records under ``path``; None if there is no record."""
+    The ``usual`` ones are known to occur, so a plain record of those has nothing to add.
+    """
     line = F.col("value")
     damaged_file = F.when(~is_json_object(line), F.col("_metadata.file_path"))
+    lines = _filled_lines(spark, path)
     found = (
-        _filled_lines(spark, path)
+        (lines.where(~is_plain_record(line, usual)) if usual else lines)
         .select(damaged_file.alias("damaged"), F.json_object_keys(line).alias("fields"))
         .distinct()
         .select("damaged", F.explode_outer("fields"))
@@ -258,12 +314,14 @@ def _json_fields(spark: SparkSession, path: str) -> set[str] | None:
         raise MalformedRecordError(f"a line of {damaged[0]} is not exactly one JSON object")
     if len(found) > _MOST_FIELDS:
         raise ValueError(f"{path} has more than {_MOST_FIELDS} different fields")
-    return {field for _, field in found if field is not None} if found else None
+    fields = {*usual, *(field for _, field in found if field is not None)}
+    return fields if found or usual else None
 
 
 def _with_declared_payload(events: DataFrame, types: Mapping[str, str]) -> DataFrame:
     if types.get(PAYLOAD) == _TEXT_MAP and (PAYLOAD, "string") in events.dtypes:
-        return events.withColumn(PAYLOAD, json_object(F.col(PAYLOAD), _TEXT_MAP))
+        text = F.col(PAYLOAD)
+        return events.withColumn(PAYLOAD, F.coalesce(plain_map(text), json_object(text, _TEXT_MAP)))
     return events
 
 
