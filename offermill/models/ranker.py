@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offermill.analytics.ranking import RANK
 from offermill.columns import DAY, LABEL, OFFER, PAIR, TIME, USER
-from offermill.frames import per_key, rank_within, where_known
+from offermill.frames import per_key, rank_within
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs
 from offermill.models.click import ClickModel
@@ -31,9 +31,10 @@ def rank_shown_offers(logs: EventLogs, windows: Windows = Windows(lookback_days=
     """
     windows = windows.anchored(logs.prints)
     training = windows.preceding()
-    events = where_known(logs.where(windows.either() | training.either()).stacked(), *PAIR)
+    events = logs.where(windows.either() | training.either()).stacked()
+    activity = daily_activity(events).dropna(subset=PAIR)
     days = materialize(
-        daily_activity(events).select(
+        activity.select(
             *PAIR,
             F.col(DAY).cast("timestamp_ntz").alias(TIME),
             (F.col("print_count") > 0).cast("int").alias("shown"),

@@ -11,7 +11,7 @@ from offermill.frames import computed_once, per_key, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, is_from
 from offermill.operators.history import attach_features
-from offermill.operators.skew import HotKeys, LookupTable, repeat_rows
+from offermill.operators.skew import COPIES, HotKeys, LookupTable, repeat_rows
 from offermill.windows import LOOKBACK_DAYS, Windows
 
 MEASURES = ("print_count", "tap_count", "pay_count", "total_amount")
@@ -31,14 +31,22 @@ def summed(names: Sequence[str] = MEASURES) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def daily_activity(events: DataFrame, *extra: Column) -> DataFrame:
+def daily_activity(events: DataFrame, *extra: Column, together: Sequence[str] = PAIR) -> DataFrame:
     """The measures of stacked logs per day, user and offer; a null is a key of its own.
 
     However many events a pair has, it is left with one row per calendar day. That is what makes
-    window functions by pair safe on this table.
+    window functions by pair safe on this table. The rows that share ``together``, the pair or the
+    user, lie in one task, so grouping them further takes no second shuffle. The aggregates
+    ``extra`` must be indifferent to repeats, as a maximum is.
+
+    The users of ``events`` are sampled first. Filter by offer afterwards, or that pass has to
+    parse every payload too.
     """
-    by_day = computed_once(events, OFFER).groupBy(F.to_date(TIME).alias(DAY), *PAIR)
-    return by_day.agg(*measures(), *extra)
+    dated = computed_once(events, OFFER).withColumn(DAY, F.to_date(TIME)).drop(TIME)
+    gathered = HotKeys.find(events, [USER]).gathered(dated, together, [USER], sums=[AMOUNT])
+    parts = [*(F.when(is_from(name), F.col(COPIES)) for name in EventLogs._fields), F.col(AMOUNT)]
+    totals = (or_zero(F.sum(part)).alias(name) for name, part in zip(MEASURES, parts, strict=True))
+    return gathered.groupBy(DAY, *PAIR).agg(*totals, *extra)
 
 
 def clicked_prints() -> Column:

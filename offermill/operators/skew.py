@@ -8,6 +8,7 @@ processed: every row is joined exactly once whatever it shows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offermill.frames import shuffle_partitions
-from offermill.functions.values import all_of, any_of, named, row_bytes
+from offermill.functions.values import all_of, any_of, named, or_zero, row_bytes
 from offermill.storage.scratch import materialize
 
-# Session settings: the rows from which a key counts as hot, and the most rows to broadcast.
+# Session settings: the rows from which a key counts as hot, the most rows to broadcast, and the
+# rows that one task groups.
 HOT_KEY_ROWS = "spark.offermill.hotKeyRows"
 BROADCAST_ROWS = "spark.offermill.broadcastRows"
+TASK_ROWS = "spark.offermill.taskRows"
 
+_DEFAULT_TASK_ROWS = 750_000
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_BROADCAST_ROWS = 20_000
 _BROADCAST_BYTES = 32 << 20
@@ -33,6 +37,7 @@ _MOST_SHARDS = 4096
 _MOST_RUNS = 1_000_000
 _SHARD = "_shard"
 SALT = "_row_salt"
+COPIES = "_copies"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -40,11 +45,19 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks must share ``rows`` to keep all cores busy and each one's part in memory."""
+    per_task = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(cores, math.ceil(rows / per_task))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's fullest keys; empty, and false, if no key is hot."""
 
     hashes: frozenset[int] = frozenset()
+    estimated_table_rows: int = 0
 
     @classmethod
     def find(cls, table: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
@@ -66,7 +79,8 @@ class HotKeys:
             .take(most + 1)
         )
         total = counts.pop(None, 0)
-        return cls(frozenset(key for key, count in counts.items() if count * most >= total))
+        hashes = frozenset(key for key, count in counts.items() if count * most >= total)
+        return cls(hashes, round(total / fraction / len(key_sets)))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -79,6 +93,30 @@ class HotKeys:
         """``rows`` with a column `SALT` that one `lookup_join` after another can use."""
         return with_salt(rows, SALT, any_of(map(self.contain, key_sets))) if self else rows
 
+    def gathered(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        found_by: Sequence[str],
+        sums: Sequence[str] = (),
+    ) -> DataFrame:
+        """Bring together the ``rows`` that share ``keys``, each with the `COPIES` it stands for.
+
+        This is for grouping rows that are nearly all different. Grouped where it is read, a whole
+        split of a log is held in memory to no gain. Here rows stream into a shuffle whose tasks
+        grow in number with the table. Only those with a hot value of ``found_by``, a part of
+        ``keys``, are merged first: equal but for the columns ``sums``, which are added up.
+        """
+        counted = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
+        if self:
+            is_hot = self.contain(found_by)
+            alike = (named(name) for name in rows.columns if name not in sums)
+            totals = (F.sum(named(name)).alias(name) for name in (*sums, COPIES))
+            merged = counted.where(is_hot).groupBy(*alike).agg(*totals)
+            counted = counted.where(~is_hot).unionByName(merged)
+        tasks = tasks_for(rows.sparkSession, self.estimated_table_rows)
+        return counted.repartition(tasks, *map(named, keys))
+
 
 def with_salt(rows: DataFrame, name: str, needed: Column) -> DataFrame:
     """Give the rows that meet ``needed`` all different numbers, even copies of one row; others 0.
@@ -172,6 +210,18 @@ class LookupTable:
         count, size = stored.agg(F.count("*"), F.sum(width)).first()
         return cls(stored, count, is_small=count <= configured and size <= _BROADCAST_BYTES)
 
+    @classmethod
+    def stored(cls, table: DataFrame) -> LookupTable:
+        """Compute a table of many narrow rows into shared storage, and judge it by its bytes.
+
+        The number of rows limits its broadcast only if the session sets `BROADCAST_ROWS`.
+        """
+        stored = materialize(table, "lookup")
+        width = row_bytes(table.schema) + _BROADCAST_BYTES_PER_HASH
+        count, size = stored.agg(F.count("*"), or_zero(F.sum(width))).first()
+        most_rows = int(table.sparkSession.conf.get(BROADCAST_ROWS, str(count)))
+        return cls(stored, count, is_small=count <= most_rows and size <= _BROADCAST_BYTES)
+
     def select(self, *columns: Column | str) -> LookupTable:
         """The same rows with other columns."""
         return replace(self, rows=self.rows.select(*columns))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offermill.columns import LANDED, USER
+from offermill.columns import DAY, LANDED, USER
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, MissingColumnError
 from offermill.operators.activity import measures
@@ -64,8 +64,12 @@ def build_without_abnormal_users(
     """
     logs = logs.canonical()
     flagged = abnormal_users(logs.prints, logs.taps).select(USER, F.struct(*_FLAGS).alias("_flags"))
-    users = LookupTable.of(flagged)
+    users = LookupTable.stored(flagged)
     marked = logs.map(lambda table: users.attach_to(table, [USER]))
+    if not users.is_small:
+        # Each of the passes below would shuffle the logs again.
+        needed = marked.without_extras(DAY, "_flags")
+        marked = needed.map(lambda table: materialize(table, "marked"))
     is_abnormal = F.col("_flags").isNotNull()
     built = run_build(marked.where(~is_abnormal), f"{output}/dataset", windows)
 

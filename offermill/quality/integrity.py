@@ -66,7 +66,7 @@ def abnormal_users(
     events = stack_logs({"prints": prints, "taps": taps}).where(F.col(USER).isNotNull())
     shown, clicked = F.col("print_count"), F.col("clicked_prints")
     users = materialize(
-        daily_activity(events)
+        daily_activity(events, together=[USER])
         .groupBy(USER)
         .agg(F.sum(shown).alias("print_count"), F.sum(clicked_prints()).alias("clicked_prints"))
         .where(shown > 0),
