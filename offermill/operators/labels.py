@@ -10,7 +10,7 @@ from offermill.frames import computed_once
 from offermill.functions.times import micros_between
 from offermill.functions.values import or_zero
 from offermill.operators.asof import nearest_event_times
-from offermill.operators.skew import HotKeys, lookup_join
+from offermill.operators.skew import SALT, HotKeys, lookup_join
 
 
 def label_clicks(
@@ -19,7 +19,15 @@ def label_clicks(
     """Set ``clicked`` to 1 where a tap has the print's user, offer and exact time, else to 0.
 
     A null equals a null unless ``nulls_match`` is off. Repeated taps count once.
+
+    Unless the prints bring a `SALT`, those of a hot key are spread by the partition they come
+    from. That needs no sort of the log, and no share is larger than what one task has read.
     """
+    if SALT not in prints.columns:
+        hot = HotKeys.find(prints, EVENT_KEY) if hot is None else hot
+        if hot:
+            salted = prints.withColumn(SALT, F.spark_partition_id())
+            return label_clicks(salted, taps, nulls_match=nulls_match, hot=hot).drop(SALT)
     tapped = computed_once(taps.select(*EVENT_KEY), OFFER).distinct().withColumn(LABEL, F.lit(1))
     joined = lookup_join(prints.drop(LABEL), tapped, EVENT_KEY, nulls_match=nulls_match, hot=hot)
     return joined.withColumn(LABEL, or_zero(LABEL))

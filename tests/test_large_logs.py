@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from offermill.operators import skew
 from offermill.operators.activity import daily_activity
+from offermill.operators.labels import label_clicks
 from offermill.plans.cleaning import build_without_abnormal_users
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
 
@@ -64,3 +66,12 @@ def test_no_log_is_shuffled_twice_to_remove_abnormal_users(
     by_user = re.compile(r"SortMergeJoin \[user_id#\d+\],")
     joined = [path for path, plan in written_plans.items() if by_user.search(plan)]
     assert len(joined) == shuffled_logs and all("/marked-" in path for path in joined)
+
+
+def test_hot_prints_are_spread_for_labelling_without_a_sort_of_the_log(spark, as_if_large):
+    logs = make_logs(spark, [("hot", "a", "01-01")] * 640, [("hot", "a", "01-01")])
+    labelled = label_clicks(logs.prints.repartition(32), logs.taps)
+    assert "Sort [CASE" not in plan_of(labelled)
+    shares = labelled.groupBy(F.spark_partition_id()).agg(F.sum("clicked")).collect()
+    clicks = [count for _, count in shares]
+    assert sum(clicks) == 640 and max(clicks) <= 320
