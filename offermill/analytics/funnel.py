@@ -6,29 +6,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.columns import DAY, EVENT_KEY, OFFER, PAIR, TIME, USER, WEEK
-from offermill.frames import per_key, where_known
+from offermill.frames import per_key, record, where_known
 from offermill.functions.times import micros_between, week_start
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.activity import MEASURES, clicked_prints, daily_activity, summed
 from offermill.operators.asof import nearest_event_times
 
-# The level of a funnel row, by which of offer and week it sums over: neither, week, offer, both.
-_LEVELS = ["offer_week", "offer", "week", "all"]
+# The levels of a funnel row, with the columns that each is grouped by.
+_LEVELS = {"offer_week": (OFFER, WEEK), "offer": (OFFER,), "week": (WEEK,), "all": ()}
 
 
 def weekly_funnel(logs: EventLogs) -> DataFrame:
     """Prints, clicks, payments, revenue and users of daily logs per offer and week, with subtotals.
 
     Each level is first summed per user. Counting those rows then gives exact distinct users,
-    and no group ever has to hold the set of its users.
+    and no group ever has to hold the set of its users. The events are shuffled once, by user,
+    and only the totals of the groups leave those tasks.
     """
     additive = (*MEASURES, "clicked_prints")
-    activity = daily_activity(logs.where(F.col(TIME).isNotNull()).stacked()).withColumns(
-        {WEEK: week_start(DAY), "clicked_prints": clicked_prints()}
+    activity = daily_activity(logs.where(F.col(TIME).isNotNull()).stacked(), together=[USER])
+    groups = (
+        record(
+            level=F.lit(level),
+            **{key: F.when(F.lit(key in keys), F.col(key)) for key in (OFFER, WEEK)},
+        )
+        for level, keys in _LEVELS.items()
     )
-    levels = [(USER, OFFER, WEEK), (USER, OFFER), (USER, WEEK), (USER,)]
-    per_user = activity.groupingSets(levels, USER, OFFER, WEEK).agg(
-        F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level"), *summed(additive)
+    # Unlike grouping sets, a generator lets Spark see that a user's rows still lie together.
+    per_user = (
+        activity.withColumns({WEEK: week_start(DAY), "clicked_prints": clicked_prints()})
+        .select(USER, *additive, F.inline(F.array(*groups)))
+        .groupBy(USER, "level", OFFER, WEEK)
+        .agg(*summed(additive))
     )
 
     def users_with(count: str) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from offermill.analytics.funnel import weekly_funnel
 from offermill.operators import skew
 from offermill.operators.activity import daily_activity
 from offermill.operators.labels import label_clicks
@@ -75,3 +76,10 @@ def test_hot_prints_are_spread_for_labelling_without_a_sort_of_the_log(spark, as
     shares = labelled.groupBy(F.spark_partition_id()).agg(F.sum("clicked")).collect()
     clicks = [count for _, count in shares]
     assert sum(clicks) == 640 and max(clicks) <= 320
+
+
+def test_the_funnel_shuffles_the_events_once_and_then_only_totals(logs):
+    funnel = weekly_funnel(logs)
+    assert shuffles(plan_of(funnel)) == 2
+    expected = [("all", None, None, 60, 30, 30, 60.0, 30, 0.5, 30, 30)]
+    assert_same_rows(funnel.where("level = 'all'"), expected)
