@@ -7,8 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from offermill import LogPaths, read_logs
 from offermill.sources import readers
 from offermill.sources.readers import LAYOUTS, read_json_lines
+from tests.support import assert_same_rows
 from tests.test_files import write_files
 
 LINE = '{"day":"2024-01-09","event_data":{"position": 1, "value_prop": "a"},"user_id":7}'
@@ -55,3 +57,16 @@ def test_patterns_and_parser_read_the_same_values(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(readers, "is_plain_field", lambda *_: False)
     monkeypatch.setattr(readers, "plain_map", lambda _: F.lit(None))
     assert found == read_json_lines(spark, path, LAYOUTS[layout].json_types).collect()
+
+
+def test_usual_extra_fields_need_no_parser(spark, tmp_path, without_parser):
+    line = LINE[:-1] + ',"landed_on":"2024-01-10"}'
+    prints = read_logs(spark, LogPaths(*write_files(tmp_path, p=line, t="", y=""))).prints
+    expected = [(date(2024, 1, 10), '{"position":1,"value_prop":"a"}')]
+    assert_same_rows(prints.select("landed_on", "event_data"), expected)
+
+
+def test_a_field_that_only_a_late_record_has_is_kept(spark, tmp_path):
+    (path,) = write_files(tmp_path, prints=f"{LINE}\n" * 1500 + '{"user_id":"u","rare":"x"}')
+    prints = read_json_lines(spark, path, LAYOUTS["raw"].json_types)
+    assert_same_rows(prints.select("user_id", "rare"), [("7", None)] * 1500 + [("u", "x")])
