@@ -5,12 +5,14 @@ import random
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offermill import LogPaths, read_logs
 from offermill.sources import readers
-from offermill.sources.readers import LAYOUTS, read_json_lines
-from tests.support import assert_same_rows
+from offermill.sources.readers import LAYOUTS, MalformedRecordError, read_json_lines
+from tests.support import assert_same_rows, at
 from tests.test_files import write_files
 
 LINE = '{"day":"2024-01-09","event_data":{"position": 1, "value_prop": "a"},"user_id":7}'
@@ -70,3 +72,23 @@ def test_a_field_that_only_a_late_record_has_is_kept(spark, tmp_path):
     (path,) = write_files(tmp_path, prints=f"{LINE}\n" * 1500 + '{"user_id":"u","rare":"x"}')
     prints = read_json_lines(spark, path, LAYOUTS["raw"].json_types)
     assert_same_rows(prints.select("user_id", "rare"), [("7", None)] * 1500 + [("u", "x")])
+
+
+def test_plain_raw_records_are_checked_and_read_by_pattern(
+    spark, tmp_path, monkeypatch, without_parser
+):
+    monkeypatch.setattr(readers, "is_json_object", lambda _: F.lit(False))
+    (path,) = write_files(tmp_path, prints=LINE)
+    prints = read_json_lines(spark, path, LAYOUTS["raw"].json_types)
+    assert_same_rows(prints, [(at("01-09"), '{"position":1,"value_prop":"a"}', "7")])
+
+
+def test_damage_after_many_plain_records_still_fails_the_read(spark, tmp_path):
+    sound = f"{LINE}\n" * 1500
+    glued, misdated = write_files(
+        tmp_path, glued=sound + LINE + LINE, misdated=sound + LINE.replace("01-09", "02-30")
+    )
+    with pytest.raises(MalformedRecordError):
+        read_json_lines(spark, glued, LAYOUTS["raw"].json_types)
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        read_json_lines(spark, misdated, LAYOUTS["raw"].json_types).collect()
