@@ -9,6 +9,7 @@ from offermill.columns import DAY, LANDED, PAIR, PAIR_SCHEMA, TIME
 from offermill.incremental.deliveries import landed_between
 from offermill.logs import EventLogs
 from offermill.operators.activity import MEASURE_SCHEMA, daily_activity, summed
+from offermill.operators.skew import tasks_for
 from offermill.storage.tables import VersionedTable
 
 ACTIVITY_SCHEMA = f"{DAY} date, {PAIR_SCHEMA}, {MEASURE_SCHEMA}"
@@ -36,13 +37,17 @@ class DailyActivity:
         events = batch.where(F.col(TIME).isNotNull()).stacked(LANDED)
         touched = self.table.partitions_of(events.select(F.to_date(TIME).alias(DAY)))
         merged = daily_activity(events, F.max(LANDED).alias(_LAST_LANDED))
-        if touched & self.table.partitions:
+        if overlaps := bool(touched & self.table.partitions):
+            stored = self.table.read(touched)
+            tasks = tasks_for(logs.spark, stored.count() + events.count())
+            # Ranges of days serve both the merge and the layout of the files.
             merged = (
-                merged.unionByName(self.table.read(touched))
+                merged.unionByName(stored)
+                .repartitionByRange(tasks, DAY, *PAIR)
                 .groupBy(DAY, *PAIR)
                 .agg(*summed(), F.max(_LAST_LANDED).alias(_LAST_LANDED))
             )
-        self.table.commit(merged, position, drop=touched)
+        self.table.commit(merged, position, drop=touched, rebalance=not overlaps)
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

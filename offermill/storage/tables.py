@@ -111,10 +111,18 @@ class VersionedTable:
             return literal_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def commit(self, rows: DataFrame, position: int | str, drop: Collection[str] = ()) -> None:
+    def commit(
+        self,
+        rows: DataFrame,
+        position: int | str,
+        drop: Collection[str] = (),
+        *,
+        rebalance: bool = True,
+    ) -> None:
         """Drop the stored rows of the partitions ``drop`` and add ``rows``, as one change.
 
-        A partition that many changes have added to is compacted along the way.
+        A partition that many changes have added to is compacted along the way. Turn ``rebalance``
+        off if each task's rows belong to a few partitions already; they are then not shuffled.
         """
         if self.has_applied(position):
             return
@@ -124,7 +132,7 @@ class VersionedTable:
         if scattered := {name for name in folders if len(folders[name]) >= MOST_FOLDERS}:
             rows = rows.unionByName(self._condense(self.read(scattered)))
             folders = {name: folders[name] for name in folders.keys() - scattered}
-        for name, folder in self._write(rows).items():
+        for name, folder in self._write(rows, rebalance).items():
             folders.setdefault(name, []).append(folder)
         version = self._current["version"] + 1
         upcoming = {"version": version, "position": position, "folders": folders}
@@ -176,13 +184,14 @@ class VersionedTable:
     def _partition_name(self) -> Column:
         return F.coalesce(self._partition_by.cast("string"), F.lit("none"))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         change = f"data/{uuid4().hex}"
         path = f"{self._folder.path}/{change}"
         if self._partition_by is None:
             rows.write.parquet(path)
         else:
-            arranged = rows.withColumn(_PART, self._partition_name()).hint("rebalance", _PART)
+            placed = rows.withColumn(_PART, self._partition_name())
+            arranged = placed.hint("rebalance", _PART) if rebalance else placed
             arranged.write.partitionBy(_PART).parquet(path)
         return self._folders_of(change)
 

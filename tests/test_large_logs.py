@@ -1,12 +1,14 @@
 """Jobs over whole logs shuffle them seldom and hold only a bounded part in any task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from offermill.analytics.funnel import weekly_funnel
+from offermill.incremental.activity import DailyActivity
 from offermill.operators import skew
 from offermill.operators.activity import daily_activity
 from offermill.operators.labels import label_clicks
@@ -83,3 +85,14 @@ def test_the_funnel_shuffles_the_events_once_and_then_only_totals(logs):
     assert shuffles(plan_of(funnel)) == 2
     expected = [("all", None, None, 60, 30, 30, 60.0, 30, 0.5, 30, 30)]
     assert_same_rows(funnel.where("level = 'all'"), expected)
+
+
+def test_a_merge_shuffles_the_stored_days_once(spark, logs, tmp_path, written_plans):
+    activity = DailyActivity(spark, str(tmp_path))
+    for landed in (date(2024, 1, 10), date(2024, 1, 11)):
+        delivery = logs._make(table.withColumn("landed_on", F.lit(landed)) for table in logs)
+        activity.merge(delivery, landed)
+    *_, merge_plan = written_plans.values()
+    assert shuffles(merge_plan) == 2
+    found = activity.read().select("print_count", "last_landed_on")
+    assert_same_rows(found, [(2, date(2024, 1, 11))] * 60)
