@@ -10,7 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from offermill.analytics.funnel import weekly_funnel
 from offermill.incremental.activity import DailyActivity
 from offermill.operators import skew
-from offermill.operators.activity import daily_activity
+from offermill.operators.activity import daily_activity, rolling_history
 from offermill.operators.labels import label_clicks
 from offermill.plans.cleaning import build_without_abnormal_users
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
@@ -96,3 +96,12 @@ def test_a_merge_shuffles_the_stored_days_once(spark, logs, tmp_path, written_pl
     assert shuffles(merge_plan) == 2
     found = activity.read().select("print_count", "last_landed_on")
     assert_same_rows(found, [(2, date(2024, 1, 11))] * 60)
+
+
+def test_rolling_history_is_computed_in_tasks_of_bounded_size(spark, logs):
+    with session_settings(spark, {skew.HOT_KEY_ROWS: "20", skew.TASK_ROWS: "10"}):
+        history = rolling_history(logs)
+    by_pair = r"Exchange hashpartitioning\(user_id#\d+, value_prop_id#\d+, (\d+)\)"
+    assert set(re.findall(by_pair, plan_of(history))) == {"12"}
+    assert "ENSURE_REQUIREMENTS" not in plan_of(history)
+    assert_same_rows(history.select("clicked", "total_amount_21d"), [(1, 0.0), (0, 2.0)] * 30)
