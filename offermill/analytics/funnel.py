@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offermill.columns import DAY, EVENT_KEY, OFFER, PAIR, TIME, USER, WEEK
-from offermill.frames import per_key, record, where_known
+from offermill.columns import DAY, OFFER, PAIR, TIME, USER, WEEK
+from offermill.frames import per_key, record
 from offermill.functions.times import micros_between, week_start
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.activity import MEASURES, clicked_prints, daily_activity, summed
@@ -56,8 +56,8 @@ def exposure_curves(prints: DataFrame, taps: DataFrame) -> DataFrame:
 
     The rates are split by whether the user had clicked the offer on an earlier such day.
     """
-    events = where_known(stack_logs({"prints": prints, "taps": taps}), *EVENT_KEY)
-    exposures = daily_activity(events).where(F.col("print_count") > 0)
+    activity = daily_activity(stack_logs({"prints": prints, "taps": taps}))
+    exposures = activity.dropna(subset=[DAY, *PAIR]).where(F.col("print_count") > 0)
     clicked = F.col("tap_count") > 0
     by_day = per_key(*PAIR).orderBy(DAY)
     earlier_clicks = F.count_if(clicked).over(by_day.rowsBetween(Window.unboundedPreceding, -1))

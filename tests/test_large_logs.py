@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from offermill.analytics.funnel import weekly_funnel
+from offermill.analytics.funnel import exposure_curves, weekly_funnel
 from offermill.incremental.activity import DailyActivity
 from offermill.operators import skew
 from offermill.operators.activity import daily_activity, rolling_history
@@ -105,3 +105,10 @@ def test_rolling_history_is_computed_in_tasks_of_bounded_size(spark, logs):
     assert set(re.findall(by_pair, plan_of(history))) == {"12"}
     assert "ENSURE_REQUIREMENTS" not in plan_of(history)
     assert_same_rows(history.select("clicked", "total_amount_21d"), [(1, 0.0), (0, 2.0)] * 30)
+
+
+def test_exposures_are_numbered_in_the_shuffle_that_finds_them(logs):
+    curves = exposure_curves(logs.prints, logs.taps)
+    assert shuffles(plan_of(curves)) == 2
+    expected = [(1, False, 15, 15, 1.0), (2, True, 15, 0, 0.0)] * 2
+    assert_same_rows(curves.drop("value_prop_id"), expected)
