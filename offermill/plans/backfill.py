@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.columns import DATASET_COLUMNS, DATASET_SCHEMA, DAY, TIME
+from offermill.columns import DATASET_COLUMNS, DATASET_SCHEMA, DAY, OFFER, TIME, USER
 from offermill.frames import literal_table
 from offermill.functions.times import as_datetime
 from offermill.logs import EventLogs
@@ -35,11 +35,15 @@ def weekly_ends(windows: Windows, weeks: int) -> list[datetime]:
 
 
 def stage_span(logs: EventLogs, runs: Sequence[Windows]) -> EventLogs:
-    """Parse and store, once and divided by day, the part of canonical logs that ``runs`` read."""
+    """Parse and store, once and divided by day, the part of canonical logs that ``runs`` read.
+
+    A day's events are sorted by offer and user. Neighbouring rows are then nearly equal, so the
+    files and the shuffles of every run compress far better than in order of arrival.
+    """
     needed = logs.between(min(run.history_start for run in runs), max(run.end for run in runs))
     dated = needed.without_extras().map(lambda table: table.withColumn(DAY, F.to_date(TIME)))
-    writes = [partial(materialize, table, "span", partition_by=DAY) for table in dated]
-    return EventLogs(*side_by_side(logs.spark, writes))
+    store = partial(materialize, purpose="span", partition_by=DAY, order=[OFFER, USER])
+    return EventLogs(*side_by_side(logs.spark, [partial(store, table) for table in dated]))
 
 
 def backfill(

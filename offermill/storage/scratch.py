@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -38,17 +38,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    table: DataFrame, purpose: str = "table", partition_by: str | None = None
+    table: DataFrame,
+    purpose: str = "table",
+    partition_by: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Compute ``table`` once into shared scratch space and return it with its lineage cut.
 
     Unlike a cache it survives the loss of executors, and later readers get column pruning,
     filter pushdown and a true size estimate. The column ``partition_by`` divides it into folders
-    and comes last.
+    and comes last. The rows of each file are sorted by the columns ``order``.
     """
     spark = table.sparkSession
     path = scratch_path(spark, purpose)
     arranged = table.hint("rebalance", partition_by) if partition_by else table
+    if order:
+        arranged = arranged.sortWithinPartitions(*filter(None, (partition_by, *order)))
     arranged.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(table.schema).parquet(path)
 

@@ -3,15 +3,18 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from offermill import Windows
 from offermill.analytics.funnel import exposure_curves, weekly_funnel
 from offermill.incremental.activity import DailyActivity
 from offermill.operators import skew
 from offermill.operators.activity import daily_activity, rolling_history
 from offermill.operators.labels import label_clicks
+from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
 
@@ -112,3 +115,12 @@ def test_exposures_are_numbered_in_the_shuffle_that_finds_them(logs):
     assert shuffles(plan_of(curves)) == 2
     expected = [(1, False, 15, 15, 1.0), (2, True, 15, 0, 0.0)] * 2
     assert_same_rows(curves.drop("value_prop_id"), expected)
+
+
+def test_a_staged_day_is_stored_in_order_of_offer_and_user(logs):
+    files = stage_span(logs, [Windows("2024-01-09")]).prints.inputFiles()
+    assert len(files) == 2
+    for file in files:
+        day = pq.ParquetFile(file.removeprefix("file://")).read().to_pylist()
+        pairs = [(row["value_prop_id"], row["user_id"]) for row in day]
+        assert len(pairs) == 30 and pairs == sorted(pairs)
