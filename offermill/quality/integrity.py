@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.columns import DAY, EVENT_KEY, PAIR, USER
-from offermill.frames import per_key, record, where_known
+from offermill.columns import DAY, PAIR, USER
+from offermill.frames import per_key, record
 from offermill.logs import EventLogs, stack_logs
 from offermill.operators.activity import clicked_prints, daily_activity
 from offermill.operators.ordered import distributions, quantile
@@ -18,7 +18,7 @@ def orphan_events(logs: EventLogs, lookback_days: int = LOOKBACK_DAYS) -> DataFr
     A tap needs a print of its user and offer on the same day. A pay needs a print, and in a
     second check a tap, on its day or in the ``lookback_days`` before.
     """
-    activity = daily_activity(where_known(logs.stacked(), *EVENT_KEY))
+    activity = daily_activity(logs.stacked()).dropna(subset=[DAY, *PAIR])
     so_far = per_key(*PAIR).orderBy(DAY)
 
     def days_since(count: str) -> Column:

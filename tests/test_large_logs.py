@@ -16,6 +16,7 @@ from offermill.operators.activity import daily_activity, rolling_history
 from offermill.operators.labels import label_clicks
 from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
+from offermill.quality.integrity import orphan_events
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
 
 
@@ -124,3 +125,9 @@ def test_a_staged_day_is_stored_in_order_of_offer_and_user(logs):
         day = pq.ParquetFile(file.removeprefix("file://")).read().to_pylist()
         pairs = [(row["value_prop_id"], row["user_id"]) for row in day]
         assert len(pairs) == 30 and pairs == sorted(pairs)
+
+
+def test_orphans_are_found_in_one_shuffle_of_the_pairs(logs):
+    orphans = orphan_events(logs)
+    assert len(re.findall(r"Exchange .*value_prop_id", plan_of(orphans))) == 1
+    assert_same_rows(orphans.select("checked_rows", "orphan_rows"), [(30, 0)] * 3)
