@@ -7,11 +7,11 @@ from offermill.columns import DAY, LANDED, LOG, TIME
 from offermill.frames import per_key, union_named
 from offermill.functions.values import or_zero, value_or_null
 from offermill.logs import EventLogs, source_column
+from offermill.operators.skew import COPIES, HotKeys
 
 # A day is judged against the median of the week before it.
 BASELINE_DAYS = 7
 
-COPIES = "_copies"
 IS_NEW = "_is_new"
 
 
@@ -67,14 +67,18 @@ def delivered_copies(table: DataFrame) -> DataFrame:
 
     A row is new unless an earlier delivery brought one that is equal in all other columns. NaN is
     taken as null. Copies collapse first, so the window sees at most one row per delivery.
+    Both steps share one shuffle.
     """
     content = [f"c{place}" for place in range(len(table.columns))]
     values = (value_or_null(field).alias(name) for field, name in zip(table.schema, content))
     landed = content[table.columns.index(LANDED)]
-    same_content = per_key(*(name for name in content if name != landed))
+    keys = [name for name in content if name != landed]
+    rows, same_content = table.select(*values), per_key(*keys)
     return (
-        table.groupBy(*values)
-        .count()
+        HotKeys.find(rows, keys)
+        .gathered(rows, keys, keys)
+        .groupBy(*content)
+        .agg(F.sum(COPIES))
         .withColumn("is_new", F.col(landed).eqNullSafe(F.min(landed).over(same_content)))
         .toDF(*table.columns, COPIES, IS_NEW)
     )

@@ -16,6 +16,7 @@ from offermill.operators.activity import daily_activity, rolling_history
 from offermill.operators.labels import label_clicks
 from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
+from offermill.quality.deliveries import delivered_copies
 from offermill.quality.integrity import orphan_events
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
 
@@ -131,3 +132,10 @@ def test_orphans_are_found_in_one_shuffle_of_the_pairs(logs):
     orphans = orphan_events(logs)
     assert len(re.findall(r"Exchange .*value_prop_id", plan_of(orphans))) == 1
     assert_same_rows(orphans.select("checked_rows", "orphan_rows"), [(30, 0)] * 3)
+
+
+def test_copies_are_counted_and_dated_in_one_shuffle(logs):
+    deliveries = [date(2024, 1, 10), date(2024, 1, 10), date(2024, 1, 11)]
+    copies = delivered_copies(logs.prints.withColumn("landed_on", F.explode(F.lit(deliveries))))
+    assert shuffles(plan_of(copies)) == 1
+    assert_same_rows(copies.select("_copies", "_is_new"), [(2, True), (1, False)] * 60)
