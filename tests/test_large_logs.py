@@ -17,7 +17,7 @@ from offermill.operators.labels import label_clicks
 from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
 from offermill.quality.deliveries import delivered_copies
-from offermill.quality.integrity import orphan_events
+from offermill.quality.integrity import abnormal_users, orphan_events
 from tests.support import assert_same_rows, make_logs, plan_of, session_settings
 
 
@@ -139,3 +139,10 @@ def test_copies_are_counted_and_dated_in_one_shuffle(logs):
     copies = delivered_copies(logs.prints.withColumn("landed_on", F.explode(F.lit(deliveries))))
     assert shuffles(plan_of(copies)) == 1
     assert_same_rows(copies.select("_copies", "_is_new"), [(2, True), (1, False)] * 60)
+
+
+def test_users_are_totalled_in_one_shuffle(spark, logs, written_plans):
+    pooled = logs.pooled_with(make_logs(spark, [("robot", "a", "01-09")] * 140))
+    flagged = abnormal_users(pooled.prints, pooled.taps)
+    assert [shuffles(plan) for path, plan in written_plans.items() if "/users-" in path] == [1]
+    assert_same_rows(flagged, [("robot", 140, 0, 0.7, True, True, False)])
