@@ -1,27 +1,35 @@
-"""Patterns that read plain JSON, which most log records are, at a fraction of a parser's cost.
+"""Reading plain JSON, which most log records are, at a fraction of a parser's cost.
 
 Plain JSON has strings without escapes, whole numbers, constants and objects of those, with at most
 one space after a comma or colon. The patterns match valid JSON only and give what Spark's parser
 gives. Text that they do not match must go through the parser.
+
+Records are matched and cut up in Arrow batches, because a pattern over a whole line costs several
+times as much in the JVM.
 """
 
 import re
-from collections.abc import Mapping
-
-from pyspark.sql import Column
+import sys
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Java looks up characters that are listed one by one in a table, which it does not do for ranges.
-_ASCII = "[" + "".join(rf"\x{code:02x}" for code in range(32, 127) if chr(code) not in '"\\') + "]"
-# No string starts or ends like a spaced separator, so that `_without_spacing` cannot change one.
-_STRING = rf'"(?!: ){_ASCII}*(?:"|(?:[\xa0-\ud7ff]{_ASCII}*)++")(?<!, ")'
+# Tasks bring these functions along, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STRING = r'"[ !#-\[\]-~\x{a0}-\x{d7ff}]*"'
 _INTEGER = r"0|-?[1-9]\d{0,17}"
 _SCALAR = f"{_STRING}|{_INTEGER}|true|false"
 _DAY = r"\d\d\d\d-\d\d-\d\d"
 
 
 def _object_of(member: str) -> str:
-    return rf'\{{(?:(?:{member})(?:, ?(?=")|(?=\}})))*+\}}'
+    return rf"\{{(?:(?:{member})(?:, ?(?:{member}))*)?\}}"
 
 
 _INNER_OBJECT = _object_of(rf'"\w+": ?(?:{_SCALAR}|null)')
@@ -34,6 +42,7 @@ _VALUES = {
     "date": f'"{_DAY}"',
     "timestamp_ntz": rf'"{_DAY}(?:"|[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?")',
 }
+_TIME_TYPES = {"date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
 _MOST_MAP_ENTRIES = 8
 
 
@@ -42,33 +51,38 @@ def is_plain_field(name: str, kind: str) -> bool:
     return kind in _VALUES and re.fullmatch(r"\w+", name, re.ASCII) is not None
 
 
-def is_plain_record(line: Column, kinds: Mapping[str, str]) -> Column:
-    """Whether ``line`` is a plain object with some of the fields ``kinds``, in any order."""
-    return line.rlike(_record(kinds))
+def without_plain_records(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """The ``lines`` that are not a plain object with some of the fields ``kinds``, in any order."""
+    pattern = _record(kinds)
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.invert(pc.match_substring_regex(batch["value"], pattern)))
 
-def plain_members(line: Column, kinds: Mapping[str, str]) -> Column:
-    """A list whose items from 1 on are the JSON texts of the fields ``kinds``; empty if absent.
+    return lines.mapInArrow(sift, lines.schema) if kinds else lines
 
-    Unless ``line``, which holds no line feed, `is_plain_record`, the list has only its item 0.
-    """
-    listed = "".join(f"\n${place}" for place in range(1, len(kinds) + 1))
-    return F.split(F.regexp_replace(line, _record(kinds), listed), "\n")
 
+def read_plain_records(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Read the fields ``kinds`` of plain records into ``plain_1``, ``plain_2`` and so on.
 
-def has_value(member: Column) -> Column:
-    """Whether an item of `plain_members` is neither absent nor null."""
-    return (member != "") & (member != "null")
+    Every line keeps its row. Its text, ``value``, stays only if it is left to the parser.
+    """
+    pattern = _record(kinds)
+    names = ["value", *(f"plain_{place}" for place in range(1, len(kinds) + 1))]
+    types = ["string", *(kind if kind in _TIME_TYPES else "string" for kind in kinds.values())]
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["value"]
+            try:
+                columns = _columns(texts, pc.match_substring_regex(texts, pattern), kinds)
+            except pa.ArrowInvalid:
+                # A date or time that does not exist is for the parser to report.
+                columns = _columns(texts, pa.repeat(False, len(texts)), kinds)
+            yield pa.record_batch(columns, names)
 
-def plain_value(member: Column, kind: str) -> Column:
-    """The value of an item of `plain_members`; null also for a date or time that does not exist."""
-    unquoted = F.when(member.startswith('"'), _inside(member))
-    if kind in ("date", "timestamp_ntz"):
-        return unquoted.try_cast(kind)
-    return unquoted.when(member.startswith("{"), _without_spacing(member)).when(
-        has_value(member), member
-    )
+    schema = ", ".join(map(" ".join, zip(names, types, strict=True)))
+    return lines.mapInArrow(read, schema) if kinds else lines
 
 
 def plain_map(text: Column) -> Column:
@@ -78,20 +92,64 @@ def plain_map(text: Column) -> Column:
         is_new = "".join(rf'(?!\{earlier}")' for earlier in range(1, place + 1))
         rest = rf"(?:\}}|, ?{entries})" if entries else r"\}"
         entries = rf'"{is_new}(\w+)": ?(?:"\w*"|{_INTEGER}){rest}'
-    bare = F.replace(_inside(text), F.lit('"'))
+    bare = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('"'))
     inner = F.when(text.contains(" "), F.replace(bare, F.lit(" "))).otherwise(bare)
     return F.when(text.rlike(rf"\A\{{{entries}\z"), F.str_to_map(inner))
 
 
 def _record(kinds: Mapping[str, str]) -> str:
-    members = "|".join(f'"{name}": ?({_VALUES[kind]}|null)' for name, kind in kinds.items())
-    return rf"\A{_object_of(members or '(?!)')}\z"
-
-
-def _inside(text: Column) -> Column:
-    return text.substr(F.lit(2), F.length(text) - 2)
-
-
-def _without_spacing(text: Column) -> Column:
-    tight = F.replace(F.replace(text, F.lit('": '), F.lit('":')), F.lit(', "'), F.lit(',"'))
-    return F.when(text.contains(" "), tight).otherwise(text)
+    members = (
+        f'"(?:{names})": ?(?:{value}|null)'
+        for kind, value in _VALUES.items()
+        if (names := "|".join(name for name in kinds if kinds[name] == kind))
+    )
+    return rf"\A{_object_of('|'.join(members))}\z"
+
+
+def _columns(texts: pa.Array, is_plain: pa.Array, kinds: Mapping[str, str]) -> list[pa.Array]:
+    """The texts that are not plain, and then each field of the others; the last of a name wins."""
+    data, starts, stops, records = _members(texts.filter(is_plain))
+    rows = pc.indices_nonzero(is_plain).to_numpy().astype(np.intp)[records]
+    members = _pieces(data, starts)
+    columns = [pc.if_else(is_plain, None, texts)]
+    for name, kind in kinds.items():
+        key = f'"{name}":'
+        found = np.flatnonzero(pc.starts_with(members, key))
+        start, stop = starts[found] + len(key), stops[found]
+        is_quoted, is_null = data[start] == ord('"'), data[start] == ord("n")
+        values_and_gaps = _pieces(data, np.column_stack([start + is_quoted, stop - is_quoted]))
+        places = np.full(len(texts), -1)
+        places[rows[found]] = np.where(is_null, -1, 2 * np.arange(len(found)))
+        values = values_and_gaps.take(pa.array(places, mask=places < 0))
+        columns.append(values.cast(_TIME_TYPES.get(kind, texts.type)))
+    return columns
+
+
+def _members(records: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of plain records without spacing, and each outer member's start, stop and record.
+
+    Plain strings hold no escapes, so every quote opens or closes one.
+    """
+    listed = pa.ListArray.from_arrays([0, len(records)], records)
+    joined = pc.binary_join(listed, pa.scalar("", records.type))[0]
+    data = np.frombuffer(joined.as_buffer(), np.uint8)
+    is_mark = data == ord('"')
+    for sign in b"{}, ":
+        is_mark |= data == sign
+    marks = np.flatnonzero(is_mark)
+    is_quote = data.take(marks) == ord('"')
+    marks = marks.compress(~(is_quote | np.logical_xor.accumulate(is_quote)))
+    signs = data.take(marks)
+    if (spaces := signs == ord(" ")).any():
+        data, marks = np.delete(data, marks[spaces]), marks - np.cumsum(spaces)
+    opens, closes = signs == ord("{"), signs == ord("}")
+    depth = np.cumsum(opens.astype(np.int8) - closes, dtype=np.int8) + closes
+    outer = np.flatnonzero((depth == 1) & ~spaces)
+    cuts, leading = marks[outer], np.flatnonzero(~closes[outer])
+    return data, cuts[leading] + 1, cuts[leading + 1], np.cumsum(opens[outer[leading]]) - 1
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``data`` as texts that run from each of ``starts`` to the next, without a copy."""
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64, copy=False))
+    return pa.LargeStringArray.from_buffers(starts.size, offsets, pa.py_buffer(data))

@@ -27,14 +27,11 @@ from offermill.functions.json_text import (
     member_as_json,
 )
 from offermill.functions.plain_json import (
-    has_value,
     is_plain_field,
-    is_plain_record,
     plain_map,
-    plain_members,
-    plain_value,
+    read_plain_records,
+    without_plain_records,
 )
-from offermill.functions.values import all_of
 from offermill.logs import OFFER_ENTRY, EventLogs, MissingColumnError, source_column
 from offermill.session import for_each
 from offermill.storage.files import Location
@@ -146,7 +143,7 @@ def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     Any other field, however rare, follows as text. A first pass finds those, and makes sure that
     each line is blank or exactly one object: Spark's reader would ignore what follows the first.
 
-    In both passes, a plain record of the usual fields is read by one pattern, and all other lines
+    In both passes, a plain record of the usual fields is read in an Arrow batch, and all other lines
     by the parser. Which fields are usual affects only the speed.
     """
     usual = _usual_fields(spark, path, types)
@@ -167,12 +164,12 @@ def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     if PAYLOAD in values:
         values[PAYLOAD] = member_as_json(line, PAYLOAD, values[PAYLOAD])
     kinds = {name: kind for name, kind in usual.items() if name in read_as}
-    is_plain = F.col("is_plain")
+    is_plain = line.isNull()
     for place, name in enumerate(kinds, 1):
         values[name] = F.when(is_plain, F.col(f"plain_{place}")).otherwise(values[name])
     parsed = F.from_json(line, _ddl(read_as), {"mode": "FAILFAST"})
     events = (
-        _with_plain_values(_filled_lines(spark, path), kinds)
+        read_plain_records(_filled_lines(spark, path), kinds)
         .withColumn("fields", F.when(~is_plain, parsed))
         .select(*(value.alias(name) for name, value in values.items()))
     )
@@ -278,40 +275,26 @@ def _usual_fields(spark: SparkSession, path: str, types: Mapping[str, str]) -> d
     return {name: kind for name, kind in kinds.items() if is_plain_field(name, kind)}
 
 
-def _with_plain_values(lines: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Add ``plain_1``, ``plain_2`` and so on for the fields ``kinds``, valid where ``is_plain``."""
-    members, places = F.col("members"), list(enumerate(kinds.values(), 1))
-    times_exist = all_of(
-        F.col(f"plain_{place}").isNotNull() | ~has_value(F.get(members, place))
-        for place, kind in places
-        if kind not in ("string", "object")
-    )
-    values = {f"plain_{place}": plain_value(F.get(members, place), kind) for place, kind in places}
-    return (
-        lines.withColumn("members", plain_members(F.col("value"), kinds))
-        .select("*", *(value.alias(name) for name, value in values.items()))
-        .withColumn("is_plain", (F.size(members) > 1) & times_exist)
-    )
-
-
 def _json_fields(spark: SparkSession, path: str, usual: Mapping[str, str]) -> set[str] | None:
     """The names of all fields of the records under ``path``; None if there is no record.
 
     The ``usual`` ones are known to occur, so a plain record of those has nothing to add.
     """
     line = F.col("value")
-    damaged_file = F.when(~is_json_object(line), F.col("_metadata.file_path"))
+    is_damaged = ~is_json_object(line)
     lines = _filled_lines(spark, path)
     found = (
-        (lines.where(~is_plain_record(line, usual)) if usual else lines)
-        .select(damaged_file.alias("damaged"), F.json_object_keys(line).alias("fields"))
+        without_plain_records(lines, usual)
+        .select(is_damaged.alias("damaged"), F.json_object_keys(line).alias("fields"))
         .distinct()
         .select("damaged", F.explode_outer("fields"))
         .distinct()
         .take(_MOST_FIELDS + 1)
     )
-    if damaged := [unquote(file) for file, _ in found if file]:
-        raise MalformedRecordError(f"a line of {damaged[0]} is not exactly one JSON object")
+    if any(damaged for damaged, _ in found):
+        located = without_plain_records(lines.select(line, "_metadata.file_path"), usual)
+        file = unquote(located.where(is_damaged).first()["file_path"])
+        raise MalformedRecordError(f"a line of {file} is not exactly one JSON object")
     if len(found) > _MOST_FIELDS:
         raise ValueError(f"{path} has more than {_MOST_FIELDS} different fields")
     fields = {*usual, *(field for _, field in found if field is not None)}

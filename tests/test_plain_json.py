@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offermill import LogPaths, read_logs
 from offermill.sources import readers
 from offermill.sources.readers import LAYOUTS, MalformedRecordError, read_json_lines
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, plan_of, session_settings
 from tests.test_files import write_files
 
 LINE = '{"day":"2024-01-09","event_data":{"position": 1, "value_prop": "a"},"user_id":7}'
@@ -92,3 +92,31 @@ def test_damage_after_many_plain_records_still_fails_the_read(spark, tmp_path):
         read_json_lines(spark, glued, LAYOUTS["raw"].json_types)
     with pytest.raises((Py4JJavaError, PySparkException)):
         read_json_lines(spark, misdated, LAYOUTS["raw"].json_types).collect()
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "100"])
+def test_records_are_cut_up_in_batches_of_any_mix(spark, tmp_path, batch_rows):
+    lines = [
+        LINE,
+        "{}",
+        '{"user_id":"a\\"b","day":"2024-01-10 10:00:00"}',
+        '{"user_id": ": {x}, ", "event_data": {"day": "y", "user_id": {"a": "}"}}}',
+        '{"user_id":"first","day":null,"user_id":"null"}',
+    ]
+    (path,) = write_files(tmp_path, prints="\n".join(lines))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        prints = read_json_lines(spark, path, LAYOUTS["raw"].json_types)
+        assert "MapInArrow" in plan_of(prints)
+        assert list(map(tuple, prints.collect())) == [
+            (at("01-09"), '{"position":1,"value_prop":"a"}', "7"),
+            (None, None, None),
+            (at("01-10 10:00"), None, 'a"b'),
+            (None, '{"day":"y","user_id":{"a":"}"}}', ": {x}, "),
+            (None, None, "null"),
+        ]
+
+
+def test_the_damaged_file_is_named_among_sound_ones(spark, tmp_path):
+    write_files(tmp_path, first=LINE, cut_off=f"{LINE}\n{LINE[:-1]}", last=LINE)
+    with pytest.raises(MalformedRecordError, match="/cut_off is not"):
+        read_json_lines(spark, str(tmp_path), LAYOUTS["raw"].json_types)
