@@ -143,8 +143,8 @@ def read_json_lines(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     Any other field, however rare, follows as text. A first pass finds those, and makes sure that
     each line is blank or exactly one object: Spark's reader would ignore what follows the first.
 
-    In both passes, a plain record of the usual fields is read in an Arrow batch, and all other lines
-    by the parser. Which fields are usual affects only the speed.
+    In both passes, a plain record of the usual fields is read in an Arrow batch, and all other
+    lines by the parser. Which fields are usual affects only the speed.
     """
     usual = _usual_fields(spark, path, types)
     present = _json_fields(spark, path, usual)
