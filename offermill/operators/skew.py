@@ -26,6 +26,8 @@ HOT_KEY_ROWS = "spark.offermill.hotKeyRows"
 BROADCAST_ROWS = "spark.offermill.broadcastRows"
 TASK_ROWS = "spark.offermill.taskRows"
 
+_SCAN_SPLITS = "spark.sql.files.minPartitionNum"
+_GROUPING_TASKS_PER_SPLIT = 3
 _DEFAULT_TASK_ROWS = 750_000
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_BROADCAST_ROWS = 20_000
@@ -52,6 +54,21 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(cores, math.ceil(rows / per_task))
 
 
+def bounded_shuffle(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle a table of about ``rows`` rows by ``keys``, in tasks of bounded size at both ends.
+
+    A task that feeds a wide shuffle holds all that it has read, and Spark splits files by bytes,
+    of which a stored event takes only a few. So the session's least number of splits is raised
+    to suit the rows. It stays raised, because the files are split only when the result is used.
+    """
+    spark = table.sparkSession
+    tasks = tasks_for(spark, rows)
+    splits = math.ceil(tasks / _GROUPING_TASKS_PER_SPLIT)
+    if splits > int(spark.conf.get(_SCAN_SPLITS, None) or spark.sparkContext.defaultParallelism):
+        spark.conf.set(_SCAN_SPLITS, splits)
+    return table.repartition(tasks, *map(named, keys))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's fullest keys; empty, and false, if no key is hot."""
@@ -114,8 +131,7 @@ class HotKeys:
             totals = (F.sum(named(name)).alias(name) for name in (*sums, COPIES))
             merged = counted.where(is_hot).groupBy(*alike).agg(*totals)
             counted = counted.where(~is_hot).unionByName(merged)
-        tasks = tasks_for(rows.sparkSession, self.estimated_table_rows)
-        return counted.repartition(tasks, *map(named, keys))
+        return bounded_shuffle(counted, keys, self.estimated_table_rows)
 
 
 def with_salt(rows: DataFrame, name: str, needed: Column) -> DataFrame:

@@ -146,3 +146,21 @@ def test_users_are_totalled_in_one_shuffle(spark, logs, written_plans):
     flagged = abnormal_users(pooled.prints, pooled.taps)
     assert [shuffles(plan) for path, plan in written_plans.items() if "/users-" in path] == [1]
     assert_same_rows(flagged, [("robot", 140, 0, 0.7, True, True, False)])
+
+
+def test_a_larger_log_is_read_in_more_splits_for_its_rolling_history(spark, logs, tmp_path):
+    settings = {
+        skew.HOT_KEY_ROWS: "20",
+        skew.TASK_ROWS: "5",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    for copies in (1, 4):
+        path = str(tmp_path / str(copies))
+        repeated = logs.prints.crossJoin(spark.range(copies)).drop("id").coalesce(1)
+        repeated.write.option("maxRecordsPerFile", 5).parquet(path)
+        with session_settings(spark, settings):
+            stored = make_logs(spark)._replace(prints=spark.read.parquet(path))
+            assert rolling_history(stored).count() == 60 * copies
+            splits = stored.prints.groupBy(F.spark_partition_id()).count().collect()
+        assert max(rows for _, rows in splits) <= 15
