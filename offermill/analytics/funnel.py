@@ -9,7 +9,13 @@ from offermill.columns import DAY, OFFER, PAIR, TIME, USER, WEEK
 from offermill.frames import per_key, record
 from offermill.functions.times import micros_between, week_start
 from offermill.logs import EventLogs, stack_logs
-from offermill.operators.activity import MEASURES, clicked_prints, daily_activity, summed
+from offermill.operators.activity import (
+    MEASURES,
+    clicked_prints,
+    daily_activity,
+    summarize_users,
+    summed,
+)
 from offermill.operators.asof import nearest_event_times
 
 # The levels of a funnel row, with the columns that each is grouped by.
@@ -20,29 +26,31 @@ def weekly_funnel(logs: EventLogs) -> DataFrame:
     """Prints, clicks, payments, revenue and users of daily logs per offer and week, with subtotals.
 
     Each level is first summed per user. Counting those rows then gives exact distinct users,
-    and no group ever has to hold the set of its users. The events are shuffled once, by user,
-    and only the totals of the groups leave those tasks.
+    and no group ever has to hold the set of its users. The events of all but hot users are
+    shuffled once, by user, and only the totals of the groups leave those tasks.
     """
     additive = (*MEASURES, "clicked_prints")
-    activity = daily_activity(logs.where(F.col(TIME).isNotNull()).stacked(), together=[USER])
-    groups = (
+    groups = [
         record(
             level=F.lit(level),
             **{key: F.when(F.lit(key in keys), F.col(key)) for key in (OFFER, WEEK)},
         )
         for level, keys in _LEVELS.items()
-    )
-    # Unlike grouping sets, a generator lets Spark see that a user's rows still lie together.
-    per_user = (
-        activity.withColumns({WEEK: week_start(DAY), "clicked_prints": clicked_prints()})
-        .select(USER, *additive, F.inline(F.array(*groups)))
-        .groupBy(USER, "level", OFFER, WEEK)
-        .agg(*summed(additive))
-    )
+    ]
+
+    def sum_levels(activity: DataFrame) -> DataFrame:
+        # Unlike grouping sets, a generator lets Spark see that a user's rows still lie together.
+        return (
+            activity.withColumns({WEEK: week_start(DAY), "clicked_prints": clicked_prints()})
+            .select(USER, *additive, F.inline(F.array(*groups)))
+            .groupBy(USER, "level", OFFER, WEEK)
+            .agg(*summed(additive))
+        )
 
     def users_with(count: str) -> Column:
         return F.count(F.when(F.col(count) > 0, F.col(USER)))
 
+    per_user = summarize_users(logs.where(F.col(TIME).isNotNull()).stacked(), sum_levels)
     return per_user.groupBy("level", OFFER, WEEK).agg(
         *summed(additive),
         F.try_divide(F.sum("clicked_prints"), F.sum("print_count")).alias("click_rate"),

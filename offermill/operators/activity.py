@@ -1,6 +1,6 @@
 """The four measures of activity (prints, taps, pays and amount paid) over various spans."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from offermill.frames import computed_once, per_key, where_known
 from offermill.functions.values import or_zero
 from offermill.logs import EventLogs, is_from
 from offermill.operators.history import attach_features
-from offermill.operators.skew import COPIES, HotKeys, LookupTable, repeat_rows
+from offermill.operators.skew import COPIES, HotKeys, LookupTable, bounded_shuffle, repeat_rows
 from offermill.windows import LOOKBACK_DAYS, Windows
 
 MEASURES = ("print_count", "tap_count", "pay_count", "total_amount")
@@ -31,24 +31,40 @@ def summed(names: Sequence[str] = MEASURES) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def daily_activity(events: DataFrame, *extra: Column, together: Sequence[str] = PAIR) -> DataFrame:
+def daily_activity(events: DataFrame, *extra: Column) -> DataFrame:
     """The measures of stacked logs per day, user and offer; a null is a key of its own.
 
     However many events a pair has, it is left with one row per calendar day. That is what makes
-    window functions by pair safe on this table. The rows that share ``together``, the pair or the
-    user, lie in one task, so grouping them further takes no second shuffle. The aggregates
-    ``extra`` must be indifferent to repeats, as a maximum is.
+    window functions by pair safe on this table. The rows of a pair lie in one task, so grouping
+    them further takes no second shuffle. The aggregates ``extra`` must be indifferent to repeats,
+    as a maximum is.
 
     The users of ``events`` are sampled first. Filter by offer afterwards, or that pass has to
     parse every payload too.
     """
-    dated = computed_once(events, OFFER).withColumn(DAY, F.to_date(TIME)).drop(TIME)
-    gathered = HotKeys.find(events, [USER]).gathered(dated, together, [USER], sums=[AMOUNT])
+    gathered = HotKeys.find(events, [USER]).gathered(_dated(events), PAIR, [USER], sums=[AMOUNT])
     parts = [*(F.when(is_from(name), F.col(COPIES)) for name in EventLogs._fields), F.col(AMOUNT)]
     totals = (or_zero(F.sum(part)).alias(name) for name, part in zip(MEASURES, parts, strict=True))
     return gathered.groupBy(DAY, *PAIR).agg(*totals, *extra)
 
 
+def summarize_users(events: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, which groups by user and perhaps more, to the `daily_activity`.
+
+    An ordinary user's days lie in one task, so that takes no second shuffle. A robot or shared
+    account can have a row for every offer and day, which is too much for one task. The days of
+    hot users therefore stay spread over many, and are summarized apart from the others.
+    """
+
+    def summary(rows: DataFrame) -> DataFrame:
+        return summarize(rows.groupBy(DAY, *PAIR).agg(*measures()))
+
+    dated, hot = _dated(events), HotKeys.find(events, [USER])
+    is_hot = hot.contain([USER]) if hot else F.lit(False)
+    ordinary = summary(bounded_shuffle(dated.where(~is_hot), [USER], hot.estimated_table_rows))
+    return ordinary.unionByName(summary(dated.where(is_hot))) if hot else ordinary
+
+
 def clicked_prints() -> Column:
     """For a row of `daily_activity`, how many of its prints were tapped that day."""
     return F.when(F.col("tap_count") > 0, F.col("print_count")).otherwise(0)
@@ -136,3 +152,7 @@ def rolling_history(logs: EventLogs, days: int = LOOKBACK_DAYS) -> DataFrame:
         "print_count",
     )
     return repeat_rows(entries, "print_count", EVENT_KEY)
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return computed_once(events, OFFER).withColumn(DAY, F.to_date(TIME)).drop(TIME)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.columns import DAY, PAIR, USER
 from offermill.frames import per_key, record
 from offermill.logs import EventLogs, stack_logs
-from offermill.operators.activity import clicked_prints, daily_activity
+from offermill.operators.activity import clicked_prints, daily_activity, summarize_users
 from offermill.operators.ordered import distributions, quantile
 from offermill.storage.scratch import materialize
 from offermill.windows import LOOKBACK_DAYS
@@ -65,13 +65,9 @@ def abnormal_users(
     """
     events = stack_logs({"prints": prints, "taps": taps}).where(F.col(USER).isNotNull())
     shown, clicked = F.col("print_count"), F.col("clicked_prints")
-    users = materialize(
-        daily_activity(events, together=[USER])
-        .groupBy(USER)
-        .agg(F.sum(shown).alias("print_count"), F.sum(clicked_prints()).alias("clicked_prints"))
-        .where(shown > 0),
-        "users",
-    )
+    totals = F.sum(shown).alias("print_count"), F.sum(clicked_prints()).alias("clicked_prints")
+    per_user = summarize_users(events, lambda days: days.groupBy(USER).agg(*totals))
+    users = materialize(per_user.where(shown > 0), "users")
     upper_fence = quantile(0.75) + fence * (quantile(0.75) - quantile(0.25))
     volumes = distributions(users, {"prints": shown})
     most_usual, all_prints = volumes.agg(upper_fence, F.sum("mass")).first()

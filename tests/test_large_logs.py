@@ -12,7 +12,7 @@ from offermill import Windows
 from offermill.analytics.funnel import exposure_curves, weekly_funnel
 from offermill.incremental.activity import DailyActivity
 from offermill.operators import skew
-from offermill.operators.activity import daily_activity, rolling_history
+from offermill.operators.activity import daily_activity, rolling_history, summarize_users
 from offermill.operators.labels import label_clicks
 from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
@@ -164,3 +164,18 @@ def test_a_larger_log_is_read_in_more_splits_for_its_rolling_history(spark, logs
             assert rolling_history(stored).count() == 60 * copies
             splits = stored.prints.groupBy(F.spark_partition_id()).count().collect()
         assert max(rows for _, rows in splits) <= 15
+
+
+def test_the_days_of_a_robot_with_many_offers_stay_spread(spark, logs, as_if_large, written_plans):
+    crawl = [("robot", f"offer{offer}", "01-09") for offer in range(340)]
+    pooled = logs.pooled_with(make_logs(spark, crawl, crawl[:200]))
+    flagged = abnormal_users(pooled.prints, pooled.taps)
+    assert_same_rows(flagged, [("robot", 340, 200, 0.85, True, False, True)])
+    (plan,) = (plan for path, plan in written_plans.items() if "/users-" in path)
+    assert re.search(r"hashpartitioning\(event_day#\d+, user_id#\d+, value_prop_id#", plan)
+
+    shares = summarize_users(
+        pooled.stacked(), lambda days: days.groupBy("user_id", F.spark_partition_id()).count()
+    )
+    held = [rows for user, _, rows in shares.collect() if user == "robot"]
+    assert sum(held) == 340 and max(held) <= 170
