@@ -1,6 +1,8 @@
 """A stored table of daily activity per user and offer, into which deliveries are merged."""
 
+from collections import Counter
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,13 @@ from offermill.columns import DAY, LANDED, PAIR, PAIR_SCHEMA, TIME
 from offermill.incremental.deliveries import landed_between
 from offermill.logs import EventLogs
 from offermill.operators.activity import MEASURE_SCHEMA, daily_activity, summed
-from offermill.operators.skew import tasks_for
+from offermill.operators.skew import LookupTable, tasks_for
 from offermill.storage.tables import VersionedTable
 
 ACTIVITY_SCHEMA = f"{DAY} date, {PAIR_SCHEMA}, {MEASURE_SCHEMA}"
 
 _LAST_LANDED = "last_landed_on"
+_TASK = "_task"
 
 
 class DailyActivity:
@@ -35,16 +38,19 @@ class DailyActivity:
             return
         batch = landed_between(logs, self.table.position, through)
         events = batch.where(F.col(TIME).isNotNull()).stacked(LANDED)
-        touched = self.table.partitions_of(events.select(F.to_date(TIME).alias(DAY)))
         merged = daily_activity(events, F.max(LANDED).alias(_LAST_LANDED))
+        if not self.table.partitions:
+            self.table.commit(merged, position)
+            return
+        days = LookupTable.of(events.groupBy(F.to_date(TIME).alias(DAY)).count()).rows
+        touched = self.table.partitions_of(days)
         if overlaps := bool(touched & self.table.partitions):
             stored = self.table.read(touched)
-            tasks = tasks_for(logs.spark, stored.count() + events.count())
+            counts = stored.groupBy(DAY).count().unionByName(days)
             # Ranges of days serve both the merge and the layout of the files.
             merged = (
-                merged.unionByName(stored)
-                .repartitionByRange(tasks, DAY, *PAIR)
-                .groupBy(DAY, *PAIR)
+                _in_day_ranges(merged.unionByName(stored), counts)
+                .groupBy(_TASK, DAY, *PAIR)
                 .agg(*summed(), F.max(_LAST_LANDED).alias(_LAST_LANDED))
             )
         self.table.commit(merged, position, drop=touched, rebalance=not overlaps)
@@ -52,3 +58,25 @@ class DailyActivity:
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         return self.table.read()
+
+
+def _in_day_ranges(activity: DataFrame, counts: DataFrame) -> DataFrame:
+    """Shuffle ``activity`` into equally full ranges of days, numbered in the column `_TASK`.
+
+    The ranges are cut from the ``counts`` of rows per day, because ``repartitionByRange`` would
+    compute all rows an extra time to sample them. A day that spans several is divided by pair.
+    """
+    per_day = Counter()
+    for day, count in counts.select(F.unix_date(DAY), "count").collect():
+        per_day[day] += count
+    days = sorted(per_day)
+    sizes = [per_day[day] for day in days]
+    *starts, total = accumulate(sizes, initial=0)
+    start, size = (
+        F.map_from_arrays(F.lit(days), F.lit(values))[F.unix_date(DAY)]
+        for values in (starts, sizes)
+    )
+    place = start + F.pmod(F.xxhash64(*PAIR), size)
+    tasks = tasks_for(activity.sparkSession, total)
+    numbered = activity.withColumn(_TASK, (place / total * tasks).cast("int"))
+    return numbered.repartitionById(tasks, _TASK)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from offermill.columns import EVENT_SCHEMA
 from offermill.frames import literal_table
@@ -124,6 +125,17 @@ def rows_scanned(table):
     )
 
 
+def tallied(table, tally):
+    """``table``, adding one to the accumulator ``tally`` whenever one of its rows is read."""
+
+    @F.udf("boolean")
+    def count(_):
+        tally.add(1)
+        return True
+
+    return table.where(count("user_id"))
+
+
 def _bag(rows):
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from offermill import Windows, build_dataset
 from offermill.incremental.activity import DailyActivity
@@ -36,6 +37,27 @@ def test_merges_may_repeat_or_stop_and_leave_other_days_alone(spark, logs, unrul
     assert old_day and activity().table.read({"2024-02-05"}).inputFiles() == old_day
 
 
+def test_null_keys_repeats_and_far_days_are_merged_and_empty_batches_change_nothing(
+    spark, tmp_path
+):
+    pairs = [(None, None), (None, "a"), ("a", None), ("", "a")]
+    pays = [(*pair, "01-01", amount) for pair in pairs for amount in (1.5, 1.5, None)]
+    logs = make_logs(spark, [("u", "a", None)], [("far", "a", "01-01")], pays)
+    far = F.lit("+12024-01-01").cast("timestamp_ntz")
+    logs = logs._replace(taps=logs.taps.withColumn("timestamp", far))
+    twice = F.explode(F.lit([date(2024, 1, 2), date(2024, 1, 4)]))
+    activity = DailyActivity(spark, str(tmp_path))
+    for day in range(1, 6):
+        activity.merge(logs.map(lambda log: log.withColumn("landed_on", twice)), date(2024, 1, day))
+    assert_same_rows(
+        activity.read().withColumn("event_day", F.year("event_day")),
+        [
+            *((2024, *pair, 0, 0, 6, 6.0, date(2024, 1, 4)) for pair in pairs),
+            (12024, "far", "a", 0, 2, 0, 0.0, date(2024, 1, 4)),
+        ],
+    )
+
+
 def test_each_refresh_from_its_own_delivery_equals_a_full_build(spark, logs, tmp_path):
     previous = None
     for through in (date(2024, 2, 20), date(2024, 3, 13), LAST_DAY):

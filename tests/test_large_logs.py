@@ -18,7 +18,7 @@ from offermill.plans.backfill import stage_span
 from offermill.plans.cleaning import build_without_abnormal_users
 from offermill.quality.deliveries import delivered_copies
 from offermill.quality.integrity import abnormal_users, orphan_events
-from tests.support import assert_same_rows, make_logs, plan_of, session_settings
+from tests.support import assert_same_rows, make_logs, plan_of, session_settings, tallied
 
 
 @pytest.fixture
@@ -46,6 +46,10 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+def landing(logs, landed):
+    return logs.map(lambda table: table.withColumn("landed_on", F.lit(landed)))
+
+
 def test_daily_activity_takes_more_tasks_for_more_events_and_one_shuffle(spark, logs):
     with session_settings(spark, {skew.HOT_KEY_ROWS: "20", skew.TASK_ROWS: "10"}):
         once = daily_activity(logs.stacked())
@@ -103,6 +107,31 @@ def test_a_merge_shuffles_the_stored_days_once(spark, logs, tmp_path, written_pl
     assert_same_rows(found, [(2, date(2024, 1, 11))] * 60)
 
 
+def test_a_merge_makes_no_needless_pass_over_its_batch_or_the_stored_days(spark, logs, tmp_path):
+    print_reads, stored_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    watched = logs._replace(prints=tallied(logs.prints, print_reads))
+    activity = DailyActivity(spark, str(tmp_path))
+    read = activity.table.read
+    activity.table.read = lambda days: tallied(read(days), stored_reads)
+    for day, batch_passes, stored_passes in [(10, 2, 0), (11, 3, 2)]:
+        print_reads.value = stored_reads.value = 0
+        activity.merge(landing(watched, date(2024, 1, day)), date(2024, 1, day))
+        assert (print_reads.value, stored_reads.value) == (60 * batch_passes, 60 * stored_passes)
+
+
+def test_a_merge_divides_a_full_day_and_keeps_a_small_one_together(spark, tmp_path, as_if_large):
+    crowd = [(f"u{user}", "a", "01-09") for user in range(1000)]
+    small = [(f"u{user}", "a", "01-01") for user in range(20)]
+    activity = DailyActivity(spark, str(tmp_path))
+    with session_settings(spark, {skew.TASK_ROWS: "130"}):
+        for landed, prints in {date(2024, 1, 10): small, date(2024, 1, 11): small + crowd}.items():
+            activity.merge(landing(make_logs(spark, prints), landed), landed)
+    files = activity.read().groupBy("event_day", F.input_file_name()).count().collect()
+    assert [rows for day, _, rows in files if day.day == 1] == [20]
+    shares = [rows for day, _, rows in files if day.day == 9]
+    assert len(shares) == 8 and sum(shares) == 1000 and max(shares) < 170
+
+
 def test_rolling_history_is_computed_in_tasks_of_bounded_size(spark, logs):
     with session_settings(spark, {skew.HOT_KEY_ROWS: "20", skew.TASK_ROWS: "10"}):
         history = rolling_history(logs)
