Stop rescanning the stored rows in drop_resent_rows

Symptom: drop_resent_rows read 67.7M rows to build a dataset from 10.5M events.
Evidence: The 7.6M stored distinct prints were read in full five times. They lay in hash order, so no date filter could skip any, and each read had a second scan that looked for rows with very many copies.
Fix: Make the pass that stores the distinct rows serve the build. Its existing sort now leaves them in order of day, so Parquet skips the pages outside a window. It also notes the latest print and the most copies of a row, which spares the scan for the end and, unless a count is large, the second scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1587 -> 1290 s, shuffle 4.96 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.14 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 6579 -> 6046 s, shuffle 30.03 -> 29.78 GB, spill 0.00 -> 0.00 GB, read 31.37 -> 14.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1356 -> 1206 s, shuffle 4.51 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 1.99 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from offermill.functions.values import all_of, named
+from offermill.functions.values import all_of, named, or_zero
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -51,13 +51,17 @@ def where_known(table: DataFrame, *names: str) -> DataFrame:
     return computed_once(table, *names).where(all_of(named(name).isNotNull() for name in names))
 
 
-def per_key(*keys: str) -> WindowSpec:
+def per_key(*keys: str, by_day_of: str | None = None) -> WindowSpec:
     """A window over the rows that share ``keys``.
 
     The leading hash changes no group. It lets the sort settle most comparisons on one number
-    instead of on several texts.
+    instead of on several texts. ``by_day_of`` names a time among ``keys``. The hash then only
+    places a row within its day, so that each task's rows come out in order of day.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    place = F.xxhash64(*keys)
+    if by_day_of:
+        place = or_zero(F.unix_date(named(by_day_of).try_cast("date"))) + place / 2.0**64
+    return Window.partitionBy(place, *keys)
 
 
 def rank_within(

@@ -263,28 +263,29 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return stored.join(F.broadcast(wanted), _key_hash(keys) == F.col("_wanted"), "left_semi")
 
 
-def repeat_rows(table: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
+def repeat_rows(
+    table: DataFrame, copies: str, keys: Sequence[str], most_copies: float = math.inf
+) -> DataFrame:
     """Expand each row, identified by ``keys``, into as many as its column ``copies`` says.
 
     Small counts are expanded where they are. A large one is cut into runs that are shuffled apart
-    first, so no task has to emit it alone.
+    first, so no task has to emit it alone. That takes a second scan of ``table``, which is spared
+    if ``most_copies``, the largest count, is known to be small.
     """
     spark, count = table.sparkSession, F.col(copies)
     longest_in_place = max(hot_key_rows(spark) // 10, 1)
-    run_length = F.greatest(F.lit(longest_in_place), F.ceil(count / _MOST_RUNS))
-    runs = (
-        table.where(count > longest_in_place)
-        .withColumn("_run_start", F.explode(F.sequence(F.lit(0), count - 1, run_length)))
-        .repartition(shuffle_partitions(spark), *map(named, keys), "_run_start")
-        .withColumn(copies, F.least(count - F.col("_run_start"), run_length))
-        .drop("_run_start")
-    )
-    return (
-        table.where(count.between(1, longest_in_place))
-        .union(runs)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
-        .drop(copies, "_copy")
-    )
+    runs = table.where(count.between(1, longest_in_place))
+    if most_copies > longest_in_place:
+        run_length = F.greatest(F.lit(longest_in_place), F.ceil(count / _MOST_RUNS))
+        runs = runs.union(
+            table.where(count > longest_in_place)
+            .withColumn("_run_start", F.explode(F.sequence(F.lit(0), count - 1, run_length)))
+            .repartition(shuffle_partitions(spark), *map(named, keys), "_run_start")
+            .withColumn(copies, F.least(count - F.col("_run_start"), run_length))
+            .drop("_run_start")
+        )
+    each_copy = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
+    return runs.withColumn("_copy", each_copy).drop(copies, "_copy")
 
 
 def _key_hash(keys: Sequence[str | Column]) -> Column:

@@ -1,14 +1,15 @@
 """Builds that first take out events which would distort the dataset, and report on them."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offermill.columns import DAY, LANDED, USER
+from offermill.columns import DAY, LANDED, TIME, USER
 from offermill.functions.values import or_zero
-from offermill.logs import EventLogs, MissingColumnError
+from offermill.logs import EventLogs, MissingColumnError, source_column
 from offermill.operators.activity import measures
 from offermill.operators.skew import LookupTable, repeat_rows
 from offermill.plans.build import BuildResult, run_build
@@ -34,23 +35,34 @@ def build_without_resent_rows(
 
     Equal rows within their first delivery all stay, since an event can really repeat. The rows
     read and dropped are logged per log.
+
+    The distinct rows are stored in order of day, so that the build can skip the days outside its
+    windows. The pass that stores them also finds the latest print and the most copies of a row.
     """
     for name, table in logs.canonical().by_name().items():
         if LANDED not in table.columns:
             raise MissingColumnError(f"{name} needs a column called {LANDED}")
 
+    seen = {name: Observation() for name in EventLogs._fields}
+
     def first_deliveries(name: str) -> DataFrame:
-        table, seen = getattr(logs, name), Observation()
-        counted = delivered_copies(table).observe(
-            seen,
+        table = getattr(logs, name)
+        time = source_column(table, name, TIME)
+        counted = delivered_copies(table, by_day_of=time).observe(
+            seen[name],
             or_zero(F.sum(COPIES)).alias("read"),
             or_zero(F.sum(F.when(~F.col(IS_NEW), F.col(COPIES)))).alias("dropped"),
+            or_zero(F.max(COPIES)).alias("most_copies"),
+            F.max(F.col(time).try_cast("timestamp_ntz")).cast("string").alias("latest"),
         )
-        distinct = materialize(counted, f"deliveries-{name}")
-        log.info("Dropped %d of %d %s as sent before", seen.get["dropped"], seen.get["read"], name)
-        return repeat_rows(distinct.where(IS_NEW).drop(IS_NEW), COPIES, [USER])
+        kept = materialize(counted, f"deliveries-{name}").where(IS_NEW).drop(IS_NEW)
+        figures = seen[name].get
+        log.info("Dropped %d of %d %s as sent before", figures["dropped"], figures["read"], name)
+        return repeat_rows(kept, COPIES, [USER], figures["most_copies"])
 
     remaining = EventLogs(**for_each(logs.spark, EventLogs._fields, first_deliveries))
+    # A dropped row leaves a copy with the same time, so the latest print is among those remaining.
+    windows = replace(windows, end=windows.end or seen["prints"].get["latest"])
     return run_build(remaining, output, windows)
 
 

@@ -62,18 +62,20 @@ def volume_anomalies(logs: EventLogs, low: float = 0.5, high: float = 1.5) -> Da
     )
 
 
-def delivered_copies(table: DataFrame) -> DataFrame:
+def delivered_copies(table: DataFrame, by_day_of: str | None = None) -> DataFrame:
     """A log's distinct rows with their number of `COPIES`, and whether each `IS_NEW`.
 
     A row is new unless an earlier delivery brought one that is equal in all other columns. NaN is
     taken as null. Copies collapse first, so the window sees at most one row per delivery.
-    Both steps share one shuffle.
+    Both steps share one shuffle. If ``by_day_of`` names the log's time, the window also leaves
+    each task's rows in order of day.
     """
     content = [f"c{place}" for place in range(len(table.columns))]
     values = (value_or_null(field).alias(name) for field, name in zip(table.schema, content))
     landed = content[table.columns.index(LANDED)]
     keys = [name for name in content if name != landed]
-    rows, same_content = table.select(*values), per_key(*keys)
+    time = by_day_of and content[table.columns.index(by_day_of)]
+    rows, same_content = table.select(*values), per_key(*keys, by_day_of=time)
     return (
         HotKeys.find(rows, keys)
         .gathered(rows, keys, keys)

@@ -15,10 +15,10 @@ from offermill.operators import skew
 from offermill.operators.activity import daily_activity, rolling_history, summarize_users
 from offermill.operators.labels import label_clicks
 from offermill.plans.backfill import stage_span
-from offermill.plans.cleaning import build_without_abnormal_users
+from offermill.plans.cleaning import build_without_abnormal_users, build_without_resent_rows
 from offermill.quality.deliveries import delivered_copies
 from offermill.quality.integrity import abnormal_users, orphan_events
-from tests.support import assert_same_rows, make_logs, plan_of, session_settings, tallied
+from tests.support import assert_same_rows, at, make_logs, plan_of, session_settings, tallied
 
 
 @pytest.fixture
@@ -170,6 +170,26 @@ def test_copies_are_counted_and_dated_in_one_shuffle(logs):
     assert_same_rows(copies.select("_copies", "_is_new"), [(2, True), (1, False)] * 60)
 
 
+@pytest.mark.parametrize(
+    ("end", "expected"),
+    [
+        (None, [(None, None, at("01-30 10:00:00.000001"), 1, 0, 0, 0, 0.0)] * 30),
+        ("2024-01-10", [("u", "a", at("01-10"), 0, 0, 0, 2, 5.0)]),
+    ],
+)
+def test_resending_null_keys_and_many_repeats_changes_nothing_with_or_without_an_end(
+    spark, tmp_path, as_if_large, end, expected
+):
+    unknown = (None, None, "01-30 10:00:00.000001")
+    prints = [unknown] * 30 + [("u", "a", "01-10"), ("u", "a", None)]
+    logs = make_logs(spark, prints, [unknown, ("u", "a", "03-01")], [("u", "a", "01-01", 2.5)] * 2)
+    twice = F.explode(F.lit([date(2024, 3, 1), date(2024, 3, 2)]))
+    resent = logs.map(lambda table: table.withColumn("landed_on", twice))
+    built = build_without_resent_rows(resent, str(tmp_path), Windows(end))
+    assert built.input_rows == {"prints": 32, "taps": 2, "pays": 2}
+    assert_same_rows(built.dataset, expected)
+
+
 def test_users_are_totalled_in_one_shuffle(spark, logs, written_plans):
     pooled = logs.pooled_with(make_logs(spark, [("robot", "a", "01-09")] * 140))
     flagged = abnormal_users(pooled.prints, pooled.taps)

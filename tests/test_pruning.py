@@ -4,14 +4,16 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from offermill import EventLogs, LogPaths, Windows, build_dataset, read_logs
+from offermill.plans import cleaning
 from offermill.plans.backfill import stage_span
 from offermill.quality.queries import dataset_overview
 from offermill.sources.folder import load_feed
 from offermill.sources.ingest import ingest_lines, store_events
 from offermill.sources.lines import read_log_lines
-from tests.support import plan_of, rows_scanned
+from tests.support import plan_of, rows_scanned, session_settings
 
 USERS = 10
 WINDOWS = Windows("2024-02-01 23:00", recent_days=2, lookback_days=5)
@@ -60,6 +62,27 @@ def test_a_build_scans_only_the_days_of_its_windows(spark, text_paths, tmp_path,
     assert rows_scanned(dataset) == (recent_dates + history_dates) * USERS
 
 
+def test_a_build_without_resent_rows_knows_its_end_and_skips_other_days(
+    spark, tmp_path, monkeypatch
+):
+    events = spark.range(100_000).select(
+        F.date_add(F.lit("2024-01-01"), (F.col("id") % 100).cast("int")).alias("day"),
+        F.col("id").cast("string").alias("user_id"),
+        F.lit("a").alias("value_prop"),
+        F.lit(1.0).alias("total"),
+        F.to_date(F.lit("2024-05-01")).alias("landed_on"),
+    )
+    logs = EventLogs(events, events.limit(1), events.limit(1))
+    monkeypatch.setattr(cleaning, "run_build", lambda remaining, _, windows: (remaining, windows))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        remaining, windows = cleaning.build_without_resent_rows(logs, str(tmp_path))
+    assert windows.end == datetime(2024, 4, 9)
+    recent = remaining.canonical().recent(windows).prints
+    assert plan_of(recent).count("FileScan") == 1
+    rows_of_a_parquet_page = 20_000
+    assert recent.count() == 8_000 and rows_scanned(recent) <= rows_of_a_parquet_page
+
+
 def test_hot_prints_are_salted_once_and_the_overview_reads_no_history(
     spark, unruly_dir, as_if_large
 ):
