@@ -122,7 +122,9 @@ def _build_without_abnormal(spark: SparkSession, args: Args) -> None:
 
 def _enrich(spark: SparkSession, args: Args) -> None:
     """Store the recent prints with their label, their features and all their own fields."""
-    write_table(enrich_recent_prints(_logs(spark, args), _windows(args)), args.output)
+    logs = _logs(spark, args)
+    windows = _windows(args).anchored_by_day(logs.prints)
+    write_table(enrich_recent_prints(logs, windows), args.output)
 
 
 def _publish(spark: SparkSession, args: Args) -> None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.columns import TIME
+from offermill.columns import DAY, TIME
 from offermill.functions.times import Instant, as_datetime, time_literal
 from offermill.functions.values import named
 
@@ -16,6 +17,8 @@ from offermill.functions.values import named
 RECENT_DAYS = 7
 LOOKBACK_DAYS = 21
 
+_DAY_FOLDER = re.compile(rf"/{DAY}=(\d{{4}}-\d\d-\d\d)/")
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -62,6 +65,18 @@ class Windows:
         latest = events.agg(F.max(named(time)).cast("timestamp_ntz")).first()[0]
         return replace(self, end=latest)
 
+    def anchored_by_day(self, events: DataFrame) -> Windows:
+        """`anchored` on a canonical log, of whose ``event_day`` folders the last is tried first.
+
+        Earlier days are read only if that one has no event, as after a filter.
+        """
+        if self.end is None and (last_day := _last_day_folder(events)):
+            may_be_latest = (F.col(DAY) >= F.lit(last_day).try_cast("date")) | F.col(DAY).isNull()
+            found = self.anchored(events.where(may_be_latest))
+            if found.end and found.end.date().isoformat() >= last_day:
+                return found
+        return self.anchored(events)
+
     def earlier(self, days: int) -> Windows:
         """The same windows moved back by ``days``."""
         return replace(self, end=self._before_end(days))
@@ -88,3 +103,11 @@ class Windows:
 
     def _before_end(self, days: int) -> datetime | None:
         return None if self.end is None else self.end - timedelta(days=days)
+
+
+def _last_day_folder(events: DataFrame) -> str | None:
+    """The date of the last ``event_day`` folder that ``events`` are read from; no row is read."""
+    if (DAY, "date") not in events.dtypes:
+        return None
+    days = (day for file in events.inputFiles() for day in _DAY_FOLDER.findall(file))
+    return max(days, default=None)

@@ -6,14 +6,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from offermill import EventLogs, LogPaths, Windows, build_dataset, read_logs
+from offermill import EventLogs, LogPaths, Windows, build_dataset, cli, read_logs
 from offermill.plans import cleaning
 from offermill.plans.backfill import stage_span
 from offermill.quality.queries import dataset_overview
 from offermill.sources.folder import load_feed
 from offermill.sources.ingest import ingest_lines, store_events
 from offermill.sources.lines import read_log_lines
-from tests.support import plan_of, rows_scanned, session_settings
+from offermill.storage.scratch import materialize
+from tests.support import at, make_log, plan_of, rows_scanned, session_settings, tallied
 
 USERS = 10
 WINDOWS = Windows("2024-02-01 23:00", recent_days=2, lookback_days=5)
@@ -62,6 +63,48 @@ def test_a_build_scans_only_the_days_of_its_windows(spark, text_paths, tmp_path,
     assert rows_scanned(dataset) == (recent_dates + history_dates) * USERS
 
 
+def test_enrich_finds_the_latest_print_in_the_last_day_alone(
+    spark, text_paths, tmp_path, monkeypatch
+):
+    reads, output = spark.sparkContext.accumulator(0), str(tmp_path / "enriched")
+    logs, enrich = read_logs(spark, text_paths).canonical(), cli.enrich_recent_prints
+    monkeypatch.setattr(cli, "_logs", lambda *_: logs._replace(prints=tallied(logs.prints, reads)))
+    # Only the search for the end gets the tallied prints.
+    monkeypatch.setattr(
+        cli,
+        "enrich_recent_prints",
+        lambda watched, windows: enrich(logs, windows.anchored(watched.prints)),
+    )
+    options = (f"--{name}={path}" for name, path in text_paths._asdict().items())
+    assert cli.main(["enrich", *options, f"--output={output}"]) == 0
+    enriched = spark.read.parquet(output).agg(F.count("*"), F.max("timestamp"))
+    assert tuple(enriched.first()) == (8 * USERS, at("02-09 12:00"))
+    assert reads.value == USERS
+
+
+def test_day_folders_never_change_the_latest_time(spark):
+    def dated(rows):
+        return make_log(spark, rows).withColumn("event_day", F.to_date("timestamp"))
+
+    def end(events):
+        return Windows().anchored_by_day(events).end
+
+    rows = [("u", "a", "01-01 10:00"), *[(None, None, "01-02 09:00")] * 2, ("u", "a", None)]
+    stored = materialize(dated(rows), partition_by="event_day")
+
+    def with_dayless(events, time):
+        return events.unionByName(make_log(spark, [("u", "a", time)]), allowMissingColumns=True)
+
+    assert end(stored) == at("01-02 09:00")
+    assert end(stored.where("timestamp IS NULL")) is None
+    assert end(materialize(dated([]), partition_by="event_day")) is None
+    assert end(stored.union(dated([("u", "a", "01-05")]))) == at("01-05")
+    assert end(with_dayless(stored, "01-05")) == at("01-05")
+    assert end(with_dayless(stored.where("user_id = 'u'"), "01-01")) == at("01-01 10:00")
+    assert end(stored.drop("event_day")) == at("01-02 09:00")
+    assert WINDOWS.anchored_by_day(stored) == WINDOWS
+
+
 def test_a_build_without_resent_rows_knows_its_end_and_skips_other_days(
     spark, tmp_path, monkeypatch
 ):
